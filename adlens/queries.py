@@ -14,9 +14,11 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import explore, metrics, reports
+from adlens.operators import audience, audits, explore, metrics, performance, propensity, reports
 from adlens.plans import batch
 from adlens.plans.layers import Layers
+from adlens.sources.raw import read_raw
+from adlens.sources.schemas import RAW_TABLES
 
 
 # Silver -------------------------------------------------------------------
@@ -177,3 +179,135 @@ def gold_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def raw_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     return batch.raw_csv_roundtrip(batch.dataset_store(spark, source_dir), spark, source_dir)
+
+
+# Raw-data audits --------------------------------------------------------------
+
+def _raw_tables(spark: SparkSession, source_dir: str) -> dict:
+    return {name: read_raw(spark, source_dir, name) for name in RAW_TABLES}
+
+
+def raw_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.raw_quality_profile(_raw_tables(spark, source_dir))
+
+
+def duplicate_row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.duplicate_row_audit(_raw_tables(spark, source_dir))
+
+
+def referential_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.referential_integrity_audit(_raw_tables(spark, source_dir))
+
+
+# Propensity inputs ------------------------------------------------------------
+
+def conversion_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return propensity.conversion_labels(layers.clicks, layers.orders)
+
+
+def engagement_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return propensity.engagement_features(layers.impressions, layers.clicks)
+
+
+def propensity_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return propensity.propensity_training_set(layers.impressions, layers.clicks, layers.orders)
+
+
+# Audience -----------------------------------------------------------------------
+
+def campaign_reach_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audience.campaign_reach_frequency(Layers(spark, source_dir).impressions)
+
+
+def frequency_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audience.frequency_distribution(Layers(spark, source_dir).impressions)
+
+
+def hourly_traffic_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return audience.hourly_traffic_profile(layers.impressions, layers.clicks)
+
+
+def device_country_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return audience.device_country_kpis(layers.impressions, layers.clicks)
+
+
+def placement_device_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return audience.placement_device_kpis(layers.impressions, layers.clicks)
+
+
+def approx_daily_campaign_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audience.approx_daily_campaign_reach(Layers(spark, source_dir).impressions)
+
+
+def approx_channel_weekly_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return audience.approx_channel_weekly_reach(layers.campaigns, layers.impressions, layers.clicks)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audience.approx_order_value_quantiles(Layers(spark, source_dir).orders)
+
+
+def frequent_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audience.frequent_campaigns(Layers(spark, source_dir).impressions)
+
+
+# Performance, attribution checks, budgets, cohorts ----------------------------------
+
+def campaign_lifetime_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    l = Layers(spark, source_dir)
+    return performance.campaign_lifetime_totals(l.campaigns, l.spend, l.impressions, l.clicks, l.orders)
+
+
+def top_campaigns_by_roas(spark: SparkSession, source_dir: str) -> DataFrame:
+    return performance.top_campaigns_by_roas(campaign_lifetime_totals(spark, source_dir))
+
+
+def attribution_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    l = Layers(spark, source_dir)
+    return performance.attribution_reconciliation(l.orders, l.clicks, l.daily_totals)
+
+
+def unattributed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    l = Layers(spark, source_dir)
+    return performance.unattributed_orders(l.orders, l.clicks)
+
+
+def multi_campaign_credit(spark: SparkSession, source_dir: str) -> DataFrame:
+    l = Layers(spark, source_dir)
+    return performance.multi_campaign_credit(l.clicks, l.orders)
+
+
+def campaign_budget_pacing(spark: SparkSession, source_dir: str) -> DataFrame:
+    l = Layers(spark, source_dir)
+    return performance.campaign_budget_pacing(l.campaigns, l.spend)
+
+
+def spend_outside_flight(spark: SparkSession, source_dir: str) -> DataFrame:
+    l = Layers(spark, source_dir)
+    return performance.spend_outside_flight(l.campaigns, l.spend)
+
+
+def kpi_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return performance.kpi_rollup(Layers(spark, source_dir).campaign_daily)
+
+
+def signup_to_first_order_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    l = Layers(spark, source_dir)
+    return performance.signup_to_first_order_lag(l.customers, l.orders)
+
+
+def cohort_weekly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    l = Layers(spark, source_dir)
+    return performance.cohort_weekly_revenue(l.customers, l.orders)
+
+
+def channel_weekly_cac(spark: SparkSession, source_dir: str) -> DataFrame:
+    l = Layers(spark, source_dir)
+    return performance.channel_weekly_cac(l.campaigns, l.spend, l.customers)
