@@ -14,8 +14,9 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import audience, audits, explore, metrics, performance, propensity, reports
-from adlens.plans import batch
+from adlens.operators import (audience, audits, explore, forecast, metrics, models, performance,
+                              propensity, reports)
+from adlens.plans import batch, training
 from adlens.plans.layers import Layers
 from adlens.sources.raw import read_raw
 from adlens.sources.schemas import RAW_TABLES
@@ -311,3 +312,49 @@ def cohort_weekly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def channel_weekly_cac(spark: SparkSession, source_dir: str) -> DataFrame:
     l = Layers(spark, source_dir)
     return performance.channel_weekly_cac(l.campaigns, l.spend, l.customers)
+
+
+# Forecasts ------------------------------------------------------------------------
+
+def revenue_forecast(spark: SparkSession, source_dir: str,
+                     as_of: _dt.date | str | None = None) -> DataFrame:
+    return forecast.revenue_forecast(Layers(spark, source_dir).daily_totals, as_of=as_of)
+
+
+def channel_revenue_forecast(spark: SparkSession, source_dir: str,
+                             as_of: _dt.date | str | None = None) -> DataFrame:
+    return forecast.channel_revenue_forecast(Layers(spark, source_dir).channel_daily, as_of=as_of)
+
+
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_backtest(Layers(spark, source_dir).daily_totals)
+
+
+# Propensity models ------------------------------------------------------------------
+
+def propensity_model_search(spark: SparkSession, source_dir: str,
+                            timeout_minutes: float = 10.0) -> DataFrame:
+    """Trials of the time-boxed search; the best model is saved under the dataset's store."""
+    store = batch.dataset_store(spark, source_dir)
+    return training.run_model_search(store, Layers(spark, source_dir), timeout_minutes).trials
+
+
+def propensity_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scores every training row with the saved best model, reloaded from its path."""
+    store = batch.dataset_store(spark, source_dir)
+    layers = Layers(spark, source_dir)
+    loaded = training.load_best_model(store)
+    if loaded is None:
+        training.run_model_search(store, layers)
+        loaded = training.load_best_model(store)
+    model, _ = loaded
+    return models.score(model, training.training_set(store, layers))
+
+
+def propensity_logistic_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.logistic_coefficients(propensity_training_set(spark, source_dir))
+
+
+def propensity_training_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = batch.dataset_store(spark, source_dir)
+    return training.propensity_training_job(store, Layers(spark, source_dir))

@@ -71,13 +71,13 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def committed_versions(self, name: str) -> list[str]:
+    def committed_versions(self, name: str, marker: str = SUCCESS_MARKER) -> list[str]:
         base = self.table_dir(name)
         return [v for v in self._fs.list_dirs(base)
-                if v.startswith("v") and self._fs.exists(f"{base}/{v}/{SUCCESS_MARKER}")]
+                if v.startswith("v") and self._fs.exists(f"{base}/{v}/{marker}")]
 
-    def current_path(self, name: str) -> str | None:
-        versions = self.committed_versions(name)
+    def current_path(self, name: str, marker: str = SUCCESS_MARKER) -> str | None:
+        versions = self.committed_versions(name, marker)
         return f"{self.table_dir(name)}/{versions[-1]}" if versions else None
 
     def exists(self, name: str) -> bool:
