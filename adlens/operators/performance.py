@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from adlens.functions.kpi import ratio_or_null, ratio_or_zero, week_monday
 from adlens.operators.clean import SILVER_CTES_SQL
-from adlens.operators.metrics import (GOLD_CTES_SQL, _matched_clickers, _reduce_activity,
-                                      _stacked_activity, daily_user_revenue)
+from adlens.operators.metrics import (GOLD_CTES_SQL, matched_clickers, reduce_activity,
+                                      stacked_activity, daily_user_revenue)
 
 
 def _known(df: DataFrame, *cols: str) -> DataFrame:
@@ -32,12 +32,12 @@ def campaign_lifetime_totals(campaigns: DataFrame, spend: DataFrame, impressions
     Master rows never multiply a campaign: its channel is the smallest
     non-NULL channel text among them.
     """
-    matched = _known(_matched_clickers(clicks, orders), "campaign_id").select(
+    matched = _known(matched_clickers(clicks, orders), "campaign_id").select(
         "date", "campaign_id",
         F.lit(None).cast("double").alias("spend_usd"), F.lit(None).cast("bigint").alias("impressions"),
         F.lit(None).cast("bigint").alias("clicks"), F.lit(1).cast("bigint").alias("buyers"),
         "revenue_usd", F.lit(3).alias("_src"))
-    daily = _known(_reduce_activity(_stacked_activity(spend, impressions, clicks) + [matched]),
+    daily = _known(reduce_activity(stacked_activity(spend, impressions, clicks) + [matched]),
                    "date", "campaign_id")
     # A (date, campaign) present only through attribution has no activity row;
     # that cannot happen because every attributed key is also a click key.

@@ -18,6 +18,7 @@ from adlens.operators import (audience, audits, explore, forecast, metrics, mode
                               propensity, reports)
 from adlens.plans import batch, training
 from adlens.plans.layers import Layers
+from adlens.streaming import jobs as streams
 from adlens.sources.raw import read_raw
 from adlens.sources.schemas import RAW_TABLES
 
@@ -358,3 +359,48 @@ def propensity_logistic_coefficients(spark: SparkSession, source_dir: str) -> Da
 def propensity_training_job(spark: SparkSession, source_dir: str) -> DataFrame:
     store = batch.dataset_store(spark, source_dir)
     return training.propensity_training_job(store, Layers(spark, source_dir))
+
+
+# Streaming jobs (run until the available input is processed; restartable) ----------
+
+def stream_clean_impressions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_clean_events(streams.StreamContext(spark, source_dir), "impressions",
+                                       "clean_impressions")
+
+
+def stream_clean_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_clean_events(streams.StreamContext(spark, source_dir), "ad_clicks",
+                                       "clean_clicks")
+
+
+def stream_daily_campaign_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_daily_campaign_counts(streams.StreamContext(spark, source_dir))
+
+
+def stream_hourly_campaign_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_hourly_campaign_clicks(streams.StreamContext(spark, source_dir))
+
+
+def stream_same_day_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_same_day_attribution(streams.StreamContext(spark, source_dir))
+
+
+def stream_channel_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    ctx = streams.StreamContext(spark, source_dir)
+    return streams.stream_channel_daily_kpis(ctx, streams.master_campaigns(spark, source_dir))
+
+
+def stream_daily_spend_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_daily_spend_upsert(streams.StreamContext(spark, source_dir))
+
+
+def stream_user_daily_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_user_daily_engagement(streams.StreamContext(spark, source_dir))
+
+
+def stream_daily_order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_daily_order_revenue(streams.StreamContext(spark, source_dir))
+
+
+def stream_conversion_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_conversion_labels(streams.StreamContext(spark, source_dir))
