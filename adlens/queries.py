@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens.operators import (audience, audits, explore, forecast, metrics, models, performance,
                               propensity, reports)
 from adlens.plans import batch, training
+from adlens.plans.incremental import IncrementalGold
 from adlens.plans.layers import Layers
 from adlens.streaming import jobs as streams
 from adlens.sources.raw import read_raw
@@ -174,6 +175,11 @@ def publish_reporting_views(spark: SparkSession, source_dir: str) -> DataFrame:
     return batch.publish_reporting_views(store)
 
 
+def gold_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the incrementally maintained gold tables up to date with the folder's files."""
+    return IncrementalGold(spark, source_dir).run()
+
+
 def gold_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     store = batch.dataset_store(spark, source_dir)
     return batch.gold_csv_export(store, Layers(spark, source_dir).channel_daily)

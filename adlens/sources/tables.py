@@ -94,9 +94,9 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def write_version(self, df: DataFrame, name: str, fmt: str, options: dict | None = None,
-                      partition_by: list[str] | None = None) -> str:
+                      partition_by: list[str] | None = None, tag: str | None = None) -> str:
         """Write ``df`` in format ``fmt`` to a new version folder of ``name``; return its path."""
-        path = self.new_version_path(name)
+        path = self.new_version_path(name, tag)
         writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
