@@ -96,12 +96,13 @@ def silver_refresh(store: TableStore) -> DataFrame:
     rows = []
     for silver_name, (raw_name, cleaner, keep, unparsed) in SILVER_TABLES.items():
         raw = store.read(raw_name)
-        stored = store.write(cleaner(raw), silver_name)
-        kept = raw if keep is None else raw.where(keep())
-        stats = kept.agg(F.count(F.when(unparsed(), True)).alias("unparsed")).first()
-        raw_rows = raw.count()
-        stored_rows = stored.count()
-        rows.append((silver_name, stored_rows, raw_rows - stored_rows, stats["unparsed"]))
+        store.write(cleaner(raw), silver_name)
+        kept = F.lit(True) if keep is None else keep()
+        # One pass over the raw table gives all three counts.
+        stats = raw.agg(F.count(F.lit(1)).alias("raw"),
+                        F.count(F.when(kept, True)).alias("kept"),
+                        F.count(F.when(kept & unparsed(), True)).alias("unparsed")).first()
+        rows.append((silver_name, stats["kept"], stats["raw"] - stats["kept"], stats["unparsed"]))
     return _report(spark, rows,
                    "table_name string, rows bigint, dropped_rows bigint, unparsed_rows bigint")
 
