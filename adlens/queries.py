@@ -269,8 +269,9 @@ def frequent_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
 # Performance, attribution checks, budgets, cohorts ----------------------------------
 
 def campaign_lifetime_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    l = Layers(spark, source_dir)
-    return performance.campaign_lifetime_totals(l.campaigns, l.spend, l.impressions, l.clicks, l.orders)
+    layers = Layers(spark, source_dir)
+    return performance.campaign_lifetime_totals(layers.campaigns, layers.spend, layers.impressions,
+                                                layers.clicks, layers.orders)
 
 
 def top_campaigns_by_roas(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -278,28 +279,28 @@ def top_campaigns_by_roas(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def attribution_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    l = Layers(spark, source_dir)
-    return performance.attribution_reconciliation(l.orders, l.clicks, l.daily_totals)
+    layers = Layers(spark, source_dir)
+    return performance.attribution_reconciliation(layers.orders, layers.clicks, layers.daily_totals)
 
 
 def unattributed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    l = Layers(spark, source_dir)
-    return performance.unattributed_orders(l.orders, l.clicks)
+    layers = Layers(spark, source_dir)
+    return performance.unattributed_orders(layers.orders, layers.clicks)
 
 
 def multi_campaign_credit(spark: SparkSession, source_dir: str) -> DataFrame:
-    l = Layers(spark, source_dir)
-    return performance.multi_campaign_credit(l.clicks, l.orders)
+    layers = Layers(spark, source_dir)
+    return performance.multi_campaign_credit(layers.clicks, layers.orders)
 
 
 def campaign_budget_pacing(spark: SparkSession, source_dir: str) -> DataFrame:
-    l = Layers(spark, source_dir)
-    return performance.campaign_budget_pacing(l.campaigns, l.spend)
+    layers = Layers(spark, source_dir)
+    return performance.campaign_budget_pacing(layers.campaigns, layers.spend)
 
 
 def spend_outside_flight(spark: SparkSession, source_dir: str) -> DataFrame:
-    l = Layers(spark, source_dir)
-    return performance.spend_outside_flight(l.campaigns, l.spend)
+    layers = Layers(spark, source_dir)
+    return performance.spend_outside_flight(layers.campaigns, layers.spend)
 
 
 def kpi_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -307,18 +308,18 @@ def kpi_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def signup_to_first_order_lag(spark: SparkSession, source_dir: str) -> DataFrame:
-    l = Layers(spark, source_dir)
-    return performance.signup_to_first_order_lag(l.customers, l.orders)
+    layers = Layers(spark, source_dir)
+    return performance.signup_to_first_order_lag(layers.customers, layers.orders)
 
 
 def cohort_weekly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    l = Layers(spark, source_dir)
-    return performance.cohort_weekly_revenue(l.customers, l.orders)
+    layers = Layers(spark, source_dir)
+    return performance.cohort_weekly_revenue(layers.customers, layers.orders)
 
 
 def channel_weekly_cac(spark: SparkSession, source_dir: str) -> DataFrame:
-    l = Layers(spark, source_dir)
-    return performance.channel_weekly_cac(l.campaigns, l.spend, l.customers)
+    layers = Layers(spark, source_dir)
+    return performance.channel_weekly_cac(layers.campaigns, layers.spend, layers.customers)
 
 
 # Forecasts ------------------------------------------------------------------------

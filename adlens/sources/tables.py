@@ -128,3 +128,12 @@ class TableStore:
             self.spark.sql(f"REFRESH TABLE {qualified}")
         else:
             self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+
+
+def read_table(spark: SparkSession, name: str, columns: list[str] | None = None) -> DataFrame:
+    """A catalog table by (optionally schema-qualified) name, whole or by column.
+
+    Selecting columns here lets Catalyst prune the Parquet scan to them.
+    """
+    df = spark.table(name)
+    return df.select(*columns) if columns else df
