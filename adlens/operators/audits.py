@@ -98,20 +98,26 @@ def raw_quality_profile(raw_tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, table_name: str, id_column: str | None) -> DataFrame:
-    """Rows, distinct rows, exact repeats and repeated identifiers of one raw table."""
-    key = F.lit(table_name).alias("table_name")
-    total = df.agg(F.count(F.lit(1)).alias("total_rows")).select(key, "total_rows")
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows")).select(key, "distinct_rows")
-    out = total.join(distinct, "table_name")
-    if id_column is None:
-        repeated = F.lit(None).cast("bigint")
-        out = out.withColumn("repeated_ids", repeated)
-    else:
+    """Rows, distinct rows, exact repeats and repeated identifiers of one raw table.
+
+    Rows are grouped by all columns once (a partial aggregate folds repeats
+    inside each task first); identifiers are grouped separately. The two
+    one-row results are combined by a union and one small aggregate.
+    """
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    rows = per_row.agg(F.sum("n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    parts = rows.select(F.col("total_rows").cast("bigint"), F.col("distinct_rows").cast("bigint"),
+                        F.lit(None).cast("bigint").alias("repeated_ids"))
+    if id_column is not None:
         ids = (df.where(F.col(id_column).isNotNull()).groupBy(id_column).count()
-               .agg(F.count(F.when(F.col("count") > 1, True)).alias("repeated_ids"))
-               .select(key, "repeated_ids"))
-        out = out.join(ids, "table_name")
-    return out.select("table_name", "total_rows", "distinct_rows",
+               .agg(F.count(F.when(F.col("count") > 1, True)).alias("repeated_ids")))
+        parts = parts.unionByName(ids.select(
+            F.lit(None).cast("bigint").alias("total_rows"),
+            F.lit(None).cast("bigint").alias("distinct_rows"), "repeated_ids"))
+    out = parts.agg(F.coalesce(F.max("total_rows"), F.lit(0)).alias("total_rows"),
+                    F.coalesce(F.max("distinct_rows"), F.lit(0)).alias("distinct_rows"),
+                    F.max("repeated_ids").alias("repeated_ids"))
+    return out.select(F.lit(table_name).alias("table_name"), "total_rows", "distinct_rows",
                       (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows"),
                       "repeated_ids")
 

@@ -39,15 +39,8 @@ def _t_quantile(z: float, dof: Column) -> Column:
     return F.lit(z) + F.lit(g1) / v + F.lit(g2) / (v * v) + F.lit(g3) / (v * v * v)
 
 
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join on ``keys`` treating NULL as a value (a NULL channel is its own series)."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c)
-                             for c in right.columns])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+# Days are counted from a fixed epoch, so no per-series origin needs joining back.
+_EPOCH = "2000-01-01"
 
 
 def forecast(series: DataFrame, time_col: str, value_col: str, end_date,
@@ -57,71 +50,75 @@ def forecast(series: DataFrame, time_col: str, value_col: str, end_date,
     Rows run from the day after the series' last observation through
     ``end_date`` (a date, string or Column) inclusive; none when that end is
     not after the last observation. NULL dates and values are ignored.
+
+    Plan: one aggregation per (series, weekday), one per series that also
+    collects the at most seven weekday summaries into a map, then one
+    ``explode`` of the forecast dates. No join is needed.
     """
-    out_keys = list(keys or [])
-    # A single series still gets a (constant) key, so every join has an equality condition.
-    keys = out_keys or ["_series"]
-    if not out_keys:
-        series = series.withColumn("_series", F.lit(0))
+    keys = list(keys or [])
     z = NormalDist().inv_cdf(0.5 + interval_width / 2)
     end = end_date if isinstance(end_date, Column) else F.lit(str(end_date)).cast("date")
+    epoch = F.lit(_EPOCH).cast("date")
     obs = (series.where(F.col(time_col).isNotNull() & F.col(value_col).isNotNull())
            .select(*keys, F.col(time_col).cast("date").alias("_d"),
                    F.col(value_col).cast("double").alias("_y")))
-    obs = obs.withColumn("_t0", F.min("_d").over(Window.partitionBy(*keys)))
-    obs = obs.select(*keys, "_d", "_y", "_t0",
-                     F.datediff("_d", "_t0").cast("double").alias("_t"),
+    obs = obs.select(*keys, "_d", "_y", F.datediff("_d", epoch).cast("double").alias("_t"),
                      F.dayofweek("_d").alias("_w"))
 
     per_day = (obs.groupBy(*keys, "_w")
                .agg(F.count(F.lit(1)).alias("n_w"), F.avg("_t").alias("t_w"), F.avg("_y").alias("y_w"),
                     F.regr_sxx("_y", "_t").alias("sxx_w"), F.regr_sxy("_y", "_t").alias("sxy_w"),
-                    F.regr_syy("_y", "_t").alias("syy_w")))
-    overall = (obs.groupBy(*keys)
-               .agg(F.count(F.lit(1)).alias("n"), F.avg("_t").alias("t_all"), F.avg("_y").alias("y_all"),
-                    F.regr_sxx("_y", "_t").alias("sxx_all"), F.regr_sxy("_y", "_t").alias("sxy_all"),
-                    F.regr_syy("_y", "_t").alias("syy_all"),
-                    F.max("_d").alias("last_date"), F.min("_d").alias("first_date")))
-    pooled = (per_day.groupBy(*keys)
-              .agg(F.count(F.lit(1)).alias("k"), F.min("n_w").alias("min_n_w"),
-                   F.sum("sxx_w").alias("sxx_wk"), F.sum("sxy_w").alias("sxy_wk"),
-                   F.sum("syy_w").alias("syy_wk")))
-    fit = _join_on_keys(overall, pooled, keys, "inner")
+                    F.regr_syy("_y", "_t").alias("syy_w"),
+                    F.min("_d").alias("first_w"), F.max("_d").alias("last_w")))
+    n_w, t_w, y_w = F.col("n_w"), F.col("t_w"), F.col("y_w")
+    fit = (per_day.groupBy(*keys)
+           .agg(F.sum(n_w).alias("n"), F.count(F.lit(1)).alias("k"), F.min(n_w).alias("min_n_w"),
+                (F.sum(n_w * t_w) / F.sum(n_w)).alias("t_all"),
+                (F.sum(n_w * y_w) / F.sum(n_w)).alias("y_all"),
+                F.sum(n_w * t_w * t_w).alias("stt"), F.sum(n_w * t_w * y_w).alias("sty"),
+                F.sum(n_w * y_w * y_w).alias("syy_m"),
+                F.sum("sxx_w").alias("sxx_wk"), F.sum("sxy_w").alias("sxy_wk"),
+                F.sum("syy_w").alias("syy_wk"),
+                F.max("last_w").alias("last_date"),
+                F.map_from_entries(F.collect_list(F.struct("_w", F.struct("n_w", "t_w", "y_w"))))
+                .alias("weekdays")))
+    n, t_all, y_all = F.col("n"), F.col("t_all"), F.col("y_all")
+    # Pooled within-weekday sums plus the between-weekday part give the plain-trend sums.
+    sxx_all = F.col("sxx_wk") + F.col("stt") - n * t_all * t_all
+    sxy_all = F.col("sxy_wk") + F.col("sty") - n * t_all * y_all
+    syy_all = F.col("syy_wk") + F.col("syy_m") - n * y_all * y_all
     weekly = (F.col("k") == 7) & (F.col("min_n_w") >= 2)
-    sxx = F.when(weekly, F.col("sxx_wk")).otherwise(F.col("sxx_all"))
-    sxy = F.when(weekly, F.col("sxy_wk")).otherwise(F.col("sxy_all"))
-    syy = F.when(weekly, F.col("syy_wk")).otherwise(F.col("syy_all"))
-    groups = F.when(weekly, F.lit(7)).otherwise(F.lit(1))
+    sxx = F.when(weekly, F.col("sxx_wk")).otherwise(sxx_all)
+    sxy = F.when(weekly, F.col("sxy_wk")).otherwise(sxy_all)
+    syy = F.when(weekly, F.col("syy_wk")).otherwise(syy_all)
+    dof = n - F.when(weekly, F.lit(7)).otherwise(F.lit(1)) - 1
     fit = fit.select(
-        *keys, "n", "t_all", "y_all", "last_date", "first_date", weekly.alias("weekly"),
+        *keys, "n", "t_all", "y_all", "last_date", "weekdays", weekly.alias("weekly"),
         sxx.alias("sxx"),
         F.when(sxx > 0, sxy / sxx).otherwise(F.lit(0.0)).alias("slope"),
-        (F.col("n") - groups - 1).alias("dof"),
-        F.when(F.col("n") - groups - 1 > 0,
-               F.greatest(F.lit(0.0), syy - F.when(sxx > 0, sxy * sxy / sxx).otherwise(F.lit(0.0)))
-               / (F.col("n") - groups - 1)).alias("s2"))
-
-    horizon = fit.where(end > F.col("last_date")).select(
-        *keys, "n", "t_all", "y_all", "weekly", "sxx", "slope", "dof", "s2", "first_date",
-        F.explode(F.sequence(F.date_add("last_date", 1), end)).alias("date"))
-    horizon = horizon.withColumn("_w", F.dayofweek("date")).withColumn(
-        "_t", F.datediff("date", "first_date").cast("double"))
-    joined = _join_on_keys(horizon, per_day, keys + ["_w"], "left")
-    weekly = F.col("weekly")
-    n_g = F.when(weekly, F.col("n_w")).otherwise(F.col("n"))
-    t_g = F.when(weekly, F.col("t_w")).otherwise(F.col("t_all"))
-    y_g = F.when(weekly, F.col("y_w")).otherwise(F.col("y_all"))
-    slope = F.when(F.col("n") >= 3, F.col("slope")).otherwise(F.lit(0.0))
-    yhat = y_g + slope * (F.col("_t") - t_g)
+        dof.alias("dof"),
+        F.when(dof > 0, F.greatest(F.lit(0.0), syy - F.when(sxx > 0, sxy * sxy / sxx)
+                                   .otherwise(F.lit(0.0))) / dof).alias("s2"))
+
+    horizon = (fit.where(end > F.col("last_date"))
+               .select("*", F.explode(F.sequence(F.date_add("last_date", 1), end)).alias("date")))
+    day = F.col("weekdays")[F.dayofweek("date")]
+    t = F.datediff("date", epoch).cast("double")
+    is_weekly = F.col("weekly")
+    n_g = F.when(is_weekly, day["n_w"]).otherwise(n)
+    t_g = F.when(is_weekly, day["t_w"]).otherwise(t_all)
+    y_g = F.when(is_weekly, day["y_w"]).otherwise(y_all)
+    slope = F.when(n >= 3, F.col("slope")).otherwise(F.lit(0.0))
+    yhat = y_g + slope * (t - t_g)
     se = F.sqrt(F.col("s2") * (F.lit(1.0) + F.lit(1.0) / n_g
-                               + F.when(F.col("sxx") > 0, (F.col("_t") - t_g) ** 2 / F.col("sxx"))
+                               + F.when(F.col("sxx") > 0, (t - t_g) ** 2 / F.col("sxx"))
                                .otherwise(F.lit(0.0))))
-    half = F.when((F.col("n") >= 3) & F.col("s2").isNotNull(), _t_quantile(z, F.col("dof")) * se)
+    half = F.when((n >= 3) & F.col("s2").isNotNull(), _t_quantile(z, F.col("dof")) * se)
     name = value_col
-    return joined.select(*out_keys, "date",
-                         yhat.alias(f"{name}_forecast"),
-                         (yhat - half).alias(f"{name}_lower"),
-                         (yhat + half).alias(f"{name}_upper"))
+    return horizon.select(*keys, "date",
+                          yhat.alias(f"{name}_forecast"),
+                          (yhat - half).alias(f"{name}_lower"),
+                          (yhat + half).alias(f"{name}_upper"))
 
 
 def revenue_forecast(totals: DataFrame, as_of: _dt.date | str | None = None,

@@ -143,11 +143,14 @@ def spend_outside_flight(campaigns: DataFrame, spend: DataFrame) -> DataFrame:
     s = _known(spend, "date", "campaign_id").join(flight, "campaign_id", "inner")
     before = F.col("start").isNotNull() & (F.col("date") < F.col("start"))
     after = F.col("end").isNotNull() & (F.col("date") > F.col("end"))
-    return (s.where(before | after).groupBy("campaign_id")
-            .agg(F.count_distinct("date").alias("days"),
-                 F.sum("spend_usd").alias("spend_usd"),
-                 F.count_distinct(F.when(before, F.col("date"))).alias("before_start"),
-                 F.count_distinct(F.when(after, F.col("date"))).alias("after_end")))
+    # Days first, then campaigns: three distinct-date counts without a multi-distinct expansion.
+    per_day = (s.where(before | after).groupBy("campaign_id", "date")
+               .agg(F.sum("spend_usd").alias("spend_usd"),
+                    F.max(before.cast("int")).alias("before"), F.max(after.cast("int")).alias("after")))
+    return (per_day.groupBy("campaign_id")
+            .agg(F.count(F.lit(1)).alias("days"), F.sum("spend_usd").alias("spend_usd"),
+                 F.sum("before").cast("bigint").alias("before_start"),
+                 F.sum("after").cast("bigint").alias("after_end")))
 
 
 def kpi_rollup(campaign_daily: DataFrame) -> DataFrame:
