@@ -36,20 +36,37 @@ def _label_counts(clicks: DataFrame, orders: DataFrame) -> DataFrame:
     return n_clicks.join(n_orders, ["user_id", "date"], "left")
 
 
-def _fan_out(counts: DataFrame, *extra: str) -> DataFrame:
-    """One row per (click, matching order) pair, or per click when nothing matched."""
+# Largest number of identical label rows one task generates for one user-day.
+FAN_OUT_CHUNK = 100_000
+
+
+def fan_out(counts: DataFrame, *extra: str) -> DataFrame:
+    """One row per (click, matching order) pair, or per click when nothing matched.
+
+    A user-day's copies are first split into chunks of at most
+    ``FAN_OUT_CHUNK`` rows; only the small chunk descriptors are shuffled, so
+    a hot user-day (say an automated user with many clicks and orders)
+    generates its rows across many tasks instead of one.
+    """
     matched = F.col("n_orders").isNotNull()
     copies = F.when(matched, F.col("n_clicks") * F.col("n_orders")).otherwise(F.col("n_clicks"))
-    return counts.select(
+    chunk = F.lit(FAN_OUT_CHUNK)
+    chunks = counts.select(
         "user_id", "date",
         F.when(matched, F.lit(1)).otherwise(F.lit(0)).alias("converted"),
         *extra,
-        F.explode(F.sequence(F.lit(1), copies.cast("int"))).alias("_copy")).drop("_copy")
+        copies.alias("_copies"),
+        F.explode(F.sequence(F.lit(0), F.floor((copies - 1) / chunk))).alias("_chunk"))
+    rows_in_chunk = F.least(chunk, F.col("_copies") - F.col("_chunk") * chunk)
+    return (chunks.repartition("user_id", "date", "_chunk")
+            .select("user_id", "date", "converted", *extra,
+                    F.explode(F.sequence(F.lit(1), rows_in_chunk.cast("int"))).alias("_copy"))
+            .drop("_copy"))
 
 
 def conversion_labels(clicks: DataFrame, orders: DataFrame) -> DataFrame:
     """(user_id, date, converted) per click and matching same-day order."""
-    return _fan_out(_label_counts(clicks, orders))
+    return fan_out(_label_counts(clicks, orders))
 
 
 def engagement_features(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -72,7 +89,7 @@ def propensity_training_set(impressions: DataFrame, clicks: DataFrame,
     """
     features = _known_user_day(engagement_features(impressions, clicks))
     counts = _label_counts(clicks, orders).join(features, ["user_id", "date"], "left")
-    return _fan_out(counts, "impressions", "clicks")
+    return fan_out(counts, "impressions", "clicks")
 
 
 # Reference SQL (DuckDB) over the raw tables; it joins rows directly.

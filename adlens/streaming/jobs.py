@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adlens.operators import clean, metrics
+from adlens.operators import clean, metrics, propensity
 from adlens.operators.clean import CLEAN_CLICKS_SQL, CLEAN_IMPRESSIONS_SQL, SILVER_CTES_SQL
 from adlens.operators.metrics import (CHANNEL_DAILY_KPIS_SQL, DAILY_CAMPAIGN_SPEND_SQL,
                                       GOLD_CTES_SQL)
@@ -284,10 +284,7 @@ def stream_conversion_labels(ctx: StreamContext) -> DataFrame:
                            & F.col("date").isNotNull()).select("user_id", "date",
                                                                 F.col("rows").alias("n_orders"))
     counts = n_clicks.join(n_orders, ["user_id", "date"], "left")
-    matched = F.col("n_orders").isNotNull()
-    copies = F.when(matched, F.col("n_clicks") * F.col("n_orders")).otherwise(F.col("n_clicks"))
-    return counts.select("user_id", "date", F.when(matched, 1).otherwise(0).alias("converted"),
-                         F.explode(F.sequence(F.lit(1), copies.cast("int"))).alias("_c")).drop("_c")
+    return propensity.fan_out(counts)
 
 
 def stream_channel_daily_kpis(ctx: StreamContext, campaigns: DataFrame) -> DataFrame:

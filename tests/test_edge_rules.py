@@ -105,3 +105,15 @@ def test_training_set_fan_out(raw):
     assert counts[(13, _d(D2), 1, None, None)] == 1
     assert counts[(14, None, 0, None, None)] == 1
     assert sum(counts.values()) == 9
+
+
+def test_fan_out_chunks_keep_every_copy(spark, monkeypatch):
+    monkeypatch.setattr(propensity, "FAN_OUT_CHUNK", 4)
+    counts = spark.createDataFrame(
+        [(1, dt.date(2024, 1, 1), 5, 2), (2, dt.date(2024, 1, 1), 3, None), (None, None, 1, None)],
+        "user_id int, date date, n_clicks bigint, n_orders bigint")
+    rows = propensity.fan_out(counts).collect()
+    per_user = {}
+    for r in rows:
+        per_user[(r.user_id, r.converted)] = per_user.get((r.user_id, r.converted), 0) + 1
+    assert per_user == {(1, 1): 10, (2, 0): 3, (None, 0): 1}
