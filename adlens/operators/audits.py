@@ -164,7 +164,7 @@ def referential_integrity_audit(raw_tables: dict[str, DataFrame]) -> DataFrame:
 _DATE_BAD = "({c} IS NOT NULL AND NOT (regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST({c} AS DATE) IS NOT NULL))"
 _TS_BAD = ("({c} IS NOT NULL AND NOT (regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?') "
            "AND TRY_CAST(replace({c}, 'T', ' ') AS TIMESTAMP) IS NOT NULL))")
-_MONEY_BAD = "({c} IS NOT NULL AND (isnan({c}) OR {c} < 0))"
+_MONEY_BAD = "({c} IS NOT NULL AND (lower(CAST({c} AS VARCHAR)) LIKE '%nan%' OR {c} < 0))"
 
 _RAW_COLUMNS = {
     "campaigns": ["campaign_id", "campaign_name", "channel", "start_date", "end_date", "budget_usd", "objective"],

@@ -73,7 +73,9 @@ def clean_orders(raw: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for each cleaned table, over the raw tables by name.
-# The KPI oracles reuse them as common table expressions.
+# The KPI oracles reuse them as common table expressions. NaN is recognised
+# through its text form: DuckDB can fold isnan() to false from Parquet column
+# statistics that do not record NaN.
 
 SQL_DATE = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({c} AS DATE) END"
 SQL_TS = (
@@ -94,7 +96,7 @@ SELECT CAST(campaign_id AS INTEGER) AS campaign_id,
        {SQL_DATE.format(c='date')} AS date,
        CAST(spend_usd AS DOUBLE) AS spend_usd
 FROM daily_spend
-WHERE spend_usd >= 0 AND NOT isnan(spend_usd)
+WHERE spend_usd >= 0 AND NOT lower(CAST(spend_usd AS VARCHAR)) LIKE '%nan%'
 """
 
 _CLEAN_EVENTS_SQL = f"""
@@ -120,7 +122,7 @@ SELECT CAST(user_id AS INTEGER) AS user_id,
        {SQL_DATE.format(c='order_date')} AS order_date,
        CAST(revenue_usd AS DOUBLE) AS revenue_usd
 FROM purchases
-WHERE revenue_usd >= 0 AND NOT isnan(revenue_usd)
+WHERE revenue_usd >= 0 AND NOT lower(CAST(revenue_usd AS VARCHAR)) LIKE '%nan%'
 """
 
 # CTE prefix giving every cleaned table its silver name.
