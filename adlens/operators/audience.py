@@ -12,8 +12,6 @@ campaign-to-channel map, never from a join of events with campaigns.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

@@ -113,21 +113,43 @@ def spend_revenue_correlation(totals: DataFrame, x: str = "spend_usd",
         .cast("double").alias(f"corr_{x.removesuffix('_usd')}_{y.removesuffix('_usd')}"))
 
 
+def _recent_totals(channel_daily: DataFrame, as_of, days: int) -> DataFrame:
+    ref = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
+    return (channel_daily.where(F.col("date") >= F.date_sub(ref, days))
+            .groupBy("channel")
+            .agg(F.sum("revenue_usd").alias("revenue_usd"),
+                 F.sum("spend_usd").alias("spend_usd"),
+                 F.sum("clicks").alias("clicks")))
+
+
 def recent_channel_totals(channel_daily: DataFrame, as_of: _dt.date | str | None = None,
                           days: int = 7) -> DataFrame:
     """Per channel totals from ``days`` days before ``as_of`` (default today) onward.
 
     There is no upper bound: dates after ``as_of`` count too.
     """
-    ref = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
-    return (channel_daily.where(F.col("date") >= F.date_sub(ref, days))
-            .groupBy("channel")
-            .agg(F.sum("revenue_usd").alias("revenue_usd"),
-                 F.sum("spend_usd").alias("spend_usd"),
-                 F.sum("clicks").alias("clicks"))
+    return (_recent_totals(channel_daily, as_of, days)
             .orderBy(F.col("revenue_usd").desc_nulls_last(), F.col("channel").asc_nulls_last()))
 
 
+def recent_channel_share(channel_daily: DataFrame, as_of: _dt.date | str | None = None,
+                         days: int = 7) -> DataFrame:
+    """Each channel's share of revenue, spend and clicks from ``days`` days before ``as_of`` on.
+
+    Shares divide the channel's total by the all-channel total of the same
+    window (NULL when that total is zero or NULL). The window over channel
+    totals holds one row per channel.
+    """
+    totals = _recent_totals(channel_daily, as_of, days)
+    everything = Window.partitionBy()
+    out = totals.select(
+        "channel", "revenue_usd", "spend_usd", "clicks",
+        *[F.when(F.sum(c).over(everything) > 0, F.col(c) / F.sum(c).over(everything))
+          .cast("double").alias(f"{c.removesuffix('_usd')}_share")
+          for c in ("revenue_usd", "spend_usd", "clicks")])
+    return out.orderBy(F.col("revenue_usd").desc_nulls_last(), F.col("channel").asc_nulls_last())
+
+
 # Reference SQL (DuckDB) over the raw tables.
 
 CHANNEL_DAILY_SORTED_SQL = f"""WITH {GOLD_CTES_SQL}
@@ -176,3 +198,10 @@ SELECT channel, SUM(revenue_usd) AS revenue_usd, SUM(spend_usd) AS spend_usd,
        CAST(SUM(clicks) AS BIGINT) AS clicks
 FROM channel_daily WHERE date >= CURRENT_DATE - 7
 GROUP BY channel ORDER BY revenue_usd DESC NULLS LAST, channel ASC NULLS LAST"""
+
+RECENT_CHANNEL_SHARE_SQL = f"""WITH t AS ({RECENT_CHANNEL_TOTALS_SQL})
+SELECT channel, revenue_usd, spend_usd, clicks,
+       CASE WHEN SUM(revenue_usd) OVER () > 0 THEN revenue_usd / SUM(revenue_usd) OVER () END AS revenue_share,
+       CASE WHEN SUM(spend_usd) OVER () > 0 THEN spend_usd / SUM(spend_usd) OVER () END AS spend_share,
+       CASE WHEN SUM(clicks) OVER () > 0 THEN clicks * 1.0 / SUM(clicks) OVER () END AS clicks_share
+FROM t ORDER BY revenue_usd DESC NULLS LAST, channel ASC NULLS LAST"""

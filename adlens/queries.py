@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import (audience, audits, explore, forecast, metrics, models, performance,
-                              propensity, reports)
+                              propensity)
 from adlens.plans import batch, training
 from adlens.plans.incremental import IncrementalGold
 from adlens.plans.layers import Layers
@@ -131,6 +131,11 @@ def recent_channel_totals(spark: SparkSession, source_dir: str,
     return explore.recent_channel_totals(Layers(spark, source_dir).channel_daily, as_of=as_of)
 
 
+def recent_channel_share(spark: SparkSession, source_dir: str,
+                         as_of: _dt.date | str | None = None) -> DataFrame:
+    return explore.recent_channel_share(Layers(spark, source_dir).channel_daily, as_of=as_of)
+
+
 # Reporting views -----------------------------------------------------------
 
 def channel_cost_kpis(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -103,3 +103,13 @@ def test_recent_totals_and_forecast_follow_reference_date(spark):
     fc = queries.revenue_forecast(spark, folder, as_of="2026-03-01").collect()
     assert [r.date for r in fc] == [dt.date(2026, 3, 2) + dt.timedelta(days=i) for i in range(14)]
     assert all(r.revenue_usd_lower <= r.revenue_usd_forecast <= r.revenue_usd_upper for r in fc)
+
+
+def test_recent_channel_share_sums_to_one(spark):
+    from adlens.operators import explore
+    folder = data_dir("sf0.01")
+    rows = queries.recent_channel_share(spark, folder, as_of="2026-02-20").collect()
+    assert sum(r.spend_share for r in rows) == pytest.approx(1.0)
+    assert sum(r.clicks_share for r in rows) == pytest.approx(1.0)
+    sql = explore.RECENT_CHANNEL_SHARE_SQL.replace("CURRENT_DATE - 7", "DATE '2026-02-13'")
+    assert_same(queries.recent_channel_share(spark, folder, as_of="2026-02-20"), sql, folder, ordered=True)
