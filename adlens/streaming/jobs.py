@@ -10,11 +10,12 @@ Two sink patterns are used:
 * Row-preserving jobs (cleaning) append to a Parquet file sink, which is
   exactly-once through its metadata log.
 * Aggregating jobs let Spark's state store keep the running totals per key
-  and emit changed keys in ``update`` mode; ``foreachBatch`` upserts those
-  rows by key into a stored table. Replacing a key's row with its running
-  total is idempotent, so a micro-batch replayed after a failure rewrites
-  the same values. Derived result tables (for example channel-day KPIs)
-  are rebuilt from the upserted state table in the same micro-batch.
+  and emit changed keys in ``update`` mode; ``foreachBatch`` appends those
+  rows to a keyed change log (:class:`KeyedChangeLog`), whose newest row per
+  key is the current value. Each micro-batch writes only its changed keys,
+  and a replayed micro-batch rewrites the same values. Derived result tables
+  (for example channel-day KPIs) are rebuilt from the resolved state in the
+  same micro-batch.
 
 Event-time aggregations carry a watermark longer than the 72 hours by which
 rows may arrive late, so their state stays bounded without dropping
@@ -87,44 +88,82 @@ def _run(writer) -> None:
     query.awaitTermination()
 
 
-def _null_safe_anti(old: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
-    renamed = changed.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
-    cond: Column | None = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_u_{k}"))
-        cond = c if cond is None else cond & c
-    return old.join(renamed, cond, "left_anti")
-
-
-def upsert(store: TableStore, table: str, changed: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace the rows of ``table`` whose keys appear in ``changed`` (NULL keys match NULL)."""
-    if store.exists(table):
-        merged = _null_safe_anti(store.read(table), changed, keys).unionByName(changed)
-    else:
-        merged = changed
-    return store.write(merged, table)
+class KeyedChangeLog:
+    """A keyed table kept as the log of its changed rows, one increment per micro-batch.
 
+    ``update``-mode aggregations emit each changed key once per micro-batch
+    with its running total, so the newest row of a key is its current value.
+    Appending the changed rows costs O(changes) per micro-batch; readers
+    resolve the newest row per key (NULL keys group as values). Every
+    ``compact_every`` increments a snapshot is written, so a read never
+    scans more than that many increments on top of the last snapshot.
+    Increments are tagged with their batch id: a replayed batch writes
+    another attempt with identical rows and readers keep one attempt per id.
+    """
 
-def _upsert_batches(store: TableStore, table: str, keys: list[str],
-                    after: Callable[[DataFrame], None] | None = None):
+    def __init__(self, store: TableStore, name: str, keys: list[str], schema,
+                 compact_every: int = 32):
+        self.store, self.name, self.keys, self.compact_every = store, name, keys, compact_every
+        self.schema = schema
+
+    def _latest_attempts(self, name: str) -> list[tuple[int, str]]:
+        newest: dict[int, str] = {}
+        for version in self.store.committed_versions(name):
+            newest[int(version.rsplit("-b", 1)[-1])] = version
+        return sorted(newest.items())
+
+    def append(self, changed: DataFrame, batch_id: int) -> None:
+        self.store.write_version(changed.withColumn("_batch", F.lit(batch_id).cast("bigint")),
+                                 self.name, "parquet", tag=f"b{batch_id:012d}")
+        snapshot = self._latest_attempts(f"{self.name}__snapshot")
+        since = snapshot[-1][0] if snapshot else -1
+        pending = [b for b, _ in self._latest_attempts(self.name) if b > since]
+        if len(pending) >= self.compact_every:
+            resolved = self.read().withColumn("_batch", F.lit(batch_id).cast("bigint"))
+            self.store.write_version(resolved, f"{self.name}__snapshot", "parquet",
+                                     tag=f"b{batch_id:012d}")
+
+    def exists(self) -> bool:
+        return bool(self._latest_attempts(self.name))
+
+    def read(self) -> DataFrame:
+        snapshot = self._latest_attempts(f"{self.name}__snapshot")
+        since = snapshot[-1][0] if snapshot else -1
+        paths = [f"{self.store.table_dir(self.name)}/{v}"
+                 for b, v in self._latest_attempts(self.name) if b > since]
+        if snapshot:
+            paths.append(f"{self.store.table_dir(self.name + '__snapshot')}/{snapshot[-1][1]}")
+        if not paths:
+            return self.store.spark.createDataFrame([], self.schema)
+        rows = self.store.spark.read.parquet(*paths)
+        values = [c for c in rows.columns if c not in self.keys and c != "_batch"]
+        newest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
+        return newest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def _upsert_batches(log: KeyedChangeLog, after: Callable[[DataFrame], None] | None = None):
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if batch.isEmpty():
                 return
-            state = upsert(store, table, batch, keys)
+            log.append(batch, batch_id)
             if after is not None:
-                after(state)
+                after(log.read())
         finally:
             batch.unpersist()
     return apply
 
 
 def _aggregate_stream(ctx: StreamContext, job: str, stream: DataFrame, state_table: str,
-                      keys: list[str], after: Callable[[DataFrame], None] | None = None) -> None:
+                      keys: list[str], after: Callable[[DataFrame], None] | None = None
+                      ) -> KeyedChangeLog:
+    log = KeyedChangeLog(ctx.store, state_table, keys, stream.schema)
     _run(stream.writeStream.outputMode("update")
          .option("checkpointLocation", ctx.checkpoint(job))
-         .foreachBatch(_upsert_batches(ctx.store, state_table, keys, after)))
+         .foreachBatch(_upsert_batches(log, after)))
+    return log
 
 
 # Row-preserving cleaning ----------------------------------------------------------
@@ -157,9 +196,9 @@ def stream_daily_campaign_counts(ctx: StreamContext) -> DataFrame:
     """Running impression and click counts per (event date, campaign) from both streams."""
     counts = _event_counts(ctx, ["campaign_id"], "1 day").select(
         F.col("w.start").cast("date").alias("date"), "campaign_id", "impressions", "clicks")
-    _aggregate_stream(ctx, "daily_campaign_counts", counts, "daily_campaign_counts",
-                      ["date", "campaign_id"])
-    return ctx.store.read("daily_campaign_counts")
+    log = _aggregate_stream(ctx, "daily_campaign_counts", counts, "daily_campaign_counts",
+                            ["date", "campaign_id"])
+    return log.read()
 
 
 def stream_user_daily_engagement(ctx: StreamContext) -> DataFrame:
@@ -176,9 +215,8 @@ def stream_user_daily_engagement(ctx: StreamContext) -> DataFrame:
               .agg(F.sum("is_impression").cast("bigint").alias("impressions"),
                    F.sum("is_click").cast("bigint").alias("clicks"))
               .select("user_id", F.col("w.start").cast("date").alias("date"), "impressions", "clicks"))
-    _aggregate_stream(ctx, "user_daily_engagement", counts, "user_daily_engagement_state",
-                      ["user_id", "date"])
-    state = ctx.store.read("user_daily_engagement_state")
+    state = _aggregate_stream(ctx, "user_daily_engagement", counts,
+                              "user_daily_engagement_state", ["user_id", "date"]).read()
     return state.where(F.col("impressions") > 0).select(
         "user_id", "date", "impressions",
         F.when(F.col("clicks") > 0, F.col("clicks")).alias("clicks"))
@@ -196,9 +234,9 @@ def stream_hourly_campaign_clicks(ctx: StreamContext) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("clicks"))
                 .select("campaign_id", F.col("w.start").alias("window_start"),
                         F.col("w.end").alias("window_end"), "user_id", "clicks"))
-    _aggregate_stream(ctx, "hourly_campaign_clicks", per_user, "hourly_campaign_click_users",
-                      ["campaign_id", "window_start", "user_id"])
-    state = ctx.store.read("hourly_campaign_click_users")
+    state = _aggregate_stream(ctx, "hourly_campaign_clicks", per_user,
+                              "hourly_campaign_click_users",
+                              ["campaign_id", "window_start", "user_id"]).read()
     return (state.groupBy("campaign_id", "window_start", "window_end")
             .agg(F.sum("clicks").alias("clicks"), F.count("user_id").alias("clickers")))
 
@@ -213,9 +251,8 @@ def stream_daily_order_revenue(ctx: StreamContext) -> DataFrame:
                 .groupBy("_t", "user_id")
                 .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue_usd").alias("revenue_usd"))
                 .select(F.col("_t").cast("date").alias("date"), "user_id", "orders", "revenue_usd"))
-    _aggregate_stream(ctx, "daily_order_revenue", per_user, "daily_order_revenue_users",
-                      ["date", "user_id"])
-    state = ctx.store.read("daily_order_revenue_users")
+    state = _aggregate_stream(ctx, "daily_order_revenue", per_user, "daily_order_revenue_users",
+                              ["date", "user_id"]).read()
     return (state.groupBy("date")
             .agg(F.sum("orders").alias("orders"), F.count("user_id").alias("buyers"),
                  F.sum("revenue_usd").alias("revenue_usd")))
@@ -225,9 +262,8 @@ def stream_daily_spend_upsert(ctx: StreamContext) -> DataFrame:
     """Per (date, campaign) spend totals, upserted as spend rows and restatements arrive."""
     spend = clean.clean_daily_spend(ctx.raw("daily_spend"))
     totals = spend.groupBy("date", "campaign_id").agg(F.sum("spend_usd").alias("spend_usd"))
-    _aggregate_stream(ctx, "daily_spend_upsert", totals, "daily_spend_totals",
-                      ["date", "campaign_id"])
-    return ctx.store.read("daily_spend_totals")
+    return _aggregate_stream(ctx, "daily_spend_upsert", totals, "daily_spend_totals",
+                             ["date", "campaign_id"]).read()
 
 
 # Click-order pairing ------------------------------------------------------------------
@@ -275,9 +311,8 @@ def stream_conversion_labels(ctx: StreamContext) -> DataFrame:
     because labels are rebuilt from the counts rather than emitted once.
     """
     keys = _click_order_keys(ctx, with_campaign=False)
-    _aggregate_stream(ctx, "conversion_labels", keys, "user_day_click_order_counts",
-                      ["date", "campaign_id", "user_id", "kind"])
-    state = ctx.store.read("user_day_click_order_counts")
+    state = _aggregate_stream(ctx, "conversion_labels", keys, "user_day_click_order_counts",
+                              ["date", "campaign_id", "user_id", "kind"]).read()
     n_clicks = state.where(F.col("kind") == "click").select("user_id", "date",
                                                              F.col("rows").alias("n_clicks"))
     n_orders = state.where((F.col("kind") == "order") & F.col("user_id").isNotNull()

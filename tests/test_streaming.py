@@ -81,3 +81,19 @@ def test_rows_arriving_in_parts_with_restarts(spark, job, sql, run):
         ctx = streams.StreamContext(spark, dst, root=state, max_files_per_trigger=1)
         out = run(ctx)
     assert_same(out, sql, dst)
+
+
+def test_keyed_change_log_resolves_newest_rows_and_compacts(spark, tmp_path):
+    from adlens.sources.tables import TableStore
+    store = TableStore(spark, str(tmp_path / "store"))
+    schema = "k string, d int, v bigint"
+    log = streams.KeyedChangeLog(store, "t", ["k", "d"], schema, compact_every=2)
+    log.append(spark.createDataFrame([("a", 1, 1), (None, 1, 5), ("b", None, 7)], schema), 0)
+    log.append(spark.createDataFrame([("a", 1, 3)], schema), 1)
+    # A replayed micro-batch writes a second attempt with the same rows.
+    log.append(spark.createDataFrame([("a", 1, 3)], schema), 1)
+    log.append(spark.createDataFrame([(None, 1, 6), ("c", 2, 1)], schema), 2)
+    log.append(spark.createDataFrame([("c", 2, 4)], schema), 3)
+    got = sorted(log.read().collect(), key=lambda r: (str(r.k), str(r.d)))
+    assert [tuple(r) for r in got] == [("a", 1, 3), ("b", None, 7), ("c", 2, 4), (None, 1, 6)]
+    assert store.committed_versions("t__snapshot")
