@@ -94,6 +94,7 @@ def test_keyed_change_log_resolves_newest_rows_and_compacts(spark, tmp_path):
     log.append(spark.createDataFrame([("a", 1, 3)], schema), 1)
     log.append(spark.createDataFrame([(None, 1, 6), ("c", 2, 1)], schema), 2)
     log.append(spark.createDataFrame([("c", 2, 4)], schema), 3)
-    got = sorted(log.read().collect(), key=lambda r: (str(r.k), str(r.d)))
-    assert [tuple(r) for r in got] == [("a", 1, 3), ("b", None, 7), ("c", 2, 4), (None, 1, 6)]
+    got = [tuple(r) for r in log.read().collect()]
+    assert len(got) == 4
+    assert set(got) == {("a", 1, 3), ("b", None, 7), ("c", 2, 4), (None, 1, 6)}
     assert store.committed_versions("t__snapshot")
