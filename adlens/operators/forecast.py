@@ -140,35 +140,51 @@ def channel_revenue_forecast(channel_daily: DataFrame, as_of: _dt.date | str | N
                     keys=["channel"], interval_width=interval_width)
 
 
-def forecast_backtest(totals: DataFrame, holdout_days: int = HORIZON_DAYS,
-                      interval_width: float = INTERVAL_WIDTH) -> DataFrame:
-    """Hold out the last ``holdout_days`` observed days, forecast them from the rest, score.
+def backtest(series: DataFrame, keys: list[str] | None = None, holdout_days: int = HORIZON_DAYS,
+             interval_width: float = INTERVAL_WIDTH, value_col: str = "revenue_usd") -> DataFrame:
+    """Hold out each series' last ``holdout_days`` observed days, forecast them from the rest.
 
-    One row per held-out day with the actual and forecast revenue, the
+    One row per held-out day with the actual and forecast value, the
     interval, absolute and percentage error and whether the interval covered
-    the actual; ``mae``, ``mape`` and ``coverage`` summarise the whole window.
-    The series has one row per day, so the ranking window is small.
+    the actual; ``mae``, ``mape`` and ``coverage`` summarise each series'
+    window. Series hold one row per day, so the per-series windows are small.
     """
-    obs = totals.where(F.col("date").isNotNull() & F.col("revenue_usd").isNotNull()).select(
-        "date", "revenue_usd")
-    ranked = obs.withColumn("_rank", F.row_number().over(Window.orderBy(F.col("date").desc())))
+    keys = list(keys or [])
+    obs = series.where(F.col("date").isNotNull() & F.col(value_col).isNotNull()).select(
+        *keys, "date", value_col)
+    per_series = Window.partitionBy(*keys)
+    ranked = obs.withColumn("_rank", F.row_number().over(per_series.orderBy(F.col("date").desc())))
     train = ranked.where(F.col("_rank") > holdout_days)
     test = ranked.where(F.col("_rank") <= holdout_days)
-    last = test.agg(F.max("date").alias("end"))
-    end = last.first()["end"]
-    if end is None:
-        end = _dt.date(1970, 1, 1)
-    fc = forecast(train, "date", "revenue_usd", end, interval_width=interval_width)
-    scored = test.join(fc, "date", "left").select(
-        "date", "revenue_usd", "revenue_usd_forecast", "revenue_usd_lower", "revenue_usd_upper",
-        F.abs(F.col("revenue_usd") - F.col("revenue_usd_forecast")).alias("abs_error"),
-        F.when(F.col("revenue_usd") != 0,
-               F.abs(F.col("revenue_usd") - F.col("revenue_usd_forecast")) / F.abs("revenue_usd"))
-        .alias("pct_error"),
-        ((F.col("revenue_usd") >= F.col("revenue_usd_lower"))
-         & (F.col("revenue_usd") <= F.col("revenue_usd_upper"))).alias("covered"))
-    all_rows = Window.partitionBy()
-    return (scored.withColumn("mae", F.avg("abs_error").over(all_rows))
-            .withColumn("mape", F.avg("pct_error").over(all_rows))
-            .withColumn("coverage", F.avg(F.col("covered").cast("double")).over(all_rows))
-            .orderBy("date"))
+    end = test.agg(F.max("date")).first()[0] or _dt.date(1970, 1, 1)
+    fc = forecast(train, "date", value_col, end, keys=keys, interval_width=interval_width)
+    fc = fc.select(*[F.col(k).alias(f"_fc_{k}") for k in keys + ["date"]],
+                   *[c for c in fc.columns if c not in keys + ["date"]])
+    cond = None
+    for k in keys + ["date"]:
+        c = F.col(k).eqNullSafe(F.col(f"_fc_{k}"))
+        cond = c if cond is None else cond & c
+    actual, predicted = F.col(value_col), F.col(f"{value_col}_forecast")
+    scored = test.join(fc, cond, "left").select(
+        *keys, "date", value_col, f"{value_col}_forecast", f"{value_col}_lower",
+        f"{value_col}_upper",
+        F.abs(actual - predicted).alias("abs_error"),
+        F.when(actual != 0, F.abs(actual - predicted) / F.abs(actual)).alias("pct_error"),
+        ((actual >= F.col(f"{value_col}_lower")) & (actual <= F.col(f"{value_col}_upper")))
+        .alias("covered"))
+    return (scored.withColumn("mae", F.avg("abs_error").over(per_series))
+            .withColumn("mape", F.avg("pct_error").over(per_series))
+            .withColumn("coverage", F.avg(F.col("covered").cast("double")).over(per_series))
+            .orderBy(*keys, "date"))
+
+
+def forecast_backtest(totals: DataFrame, holdout_days: int = HORIZON_DAYS,
+                      interval_width: float = INTERVAL_WIDTH) -> DataFrame:
+    """Backtest of the total daily revenue forecast over the last ``holdout_days`` days."""
+    return backtest(totals, None, holdout_days, interval_width)
+
+
+def channel_forecast_backtest(channel_daily: DataFrame, holdout_days: int = HORIZON_DAYS,
+                              interval_width: float = INTERVAL_WIDTH) -> DataFrame:
+    """The same backtest for each channel's revenue series (NULL channel its own series)."""
+    return backtest(channel_daily, ["channel"], holdout_days, interval_width)

@@ -343,6 +343,10 @@ def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.forecast_backtest(Layers(spark, source_dir).daily_totals)
 
 
+def channel_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.channel_forecast_backtest(Layers(spark, source_dir).channel_daily)
+
+
 # Propensity models ------------------------------------------------------------------
 
 def propensity_model_search(spark: SparkSession, source_dir: str,

@@ -87,3 +87,19 @@ def test_each_channel_is_its_own_series(spark):
     assert min(by_channel["search"]) == dt.date(2026, 3, 2)
     assert min(by_channel[None]) == dt.date(2026, 2, 4)
     assert len(by_channel[None]) == (dt.date(2026, 3, 9) - dt.date(2026, 2, 4)).days + 1
+
+
+def test_backtest_scores_held_out_days_per_series(spark):
+    a = _series(spark, days=70, noise=3.0, channel="search")
+    b = _series(spark, days=40, noise=3.0, channel=None)
+    out = fc.backtest(a.union(b), ["channel"], holdout_days=14).collect()
+    by_channel = {}
+    for r in out:
+        by_channel.setdefault(r.channel, []).append(r)
+    assert {k: len(v) for k, v in by_channel.items()} == {"search": 14, None: 14}
+    for rows in by_channel.values():
+        assert all(r.revenue_usd_forecast is not None for r in rows)
+        assert rows[0].mae == pytest.approx(sum(r.abs_error for r in rows) / 14)
+        assert 0.0 <= rows[0].coverage <= 1.0
+    total = fc.forecast_backtest(a.select("date", "revenue_usd")).collect()
+    assert len(total) == 14 and total[0].date == dt.date(2026, 1, 5) + dt.timedelta(days=56)
