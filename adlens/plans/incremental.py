@@ -40,6 +40,11 @@ from adlens.sources.tables import SUCCESS_MARKER, TableStore, storage_root
 CAMPAIGN_MEASURES = "campaign_day_measures"
 CAMPAIGN_DAILY_GOLD = "campaign_daily_gold"
 CHANNEL_DAILY_GOLD = "channel_daily_gold"
+REFRESH_LOG = "refresh_log"
+REFRESH_LOG_SCHEMA = ("batch_id bigint, dates_recomputed int, first_date date, last_date date, "
+                      "undated_recomputed boolean, campaigns_changed int, new_spend_rows bigint, "
+                      "new_impression_rows bigint, new_click_rows bigint, new_order_rows bigint, "
+                      "new_campaign_rows bigint")
 
 # Raw input -> (cleaning function, column holding the row's date after cleaning).
 SILVER_INPUTS = {
@@ -130,10 +135,32 @@ class IncrementalGold:
             dates = self._affected_dates(batch)
             campaigns = (batch.where(F.col("_kind") == "campaigns")
                          .select(F.col("campaign_id").cast("int").alias("campaign_id")).distinct())
-            self._refresh(dates, campaigns)
+            date_list, changed_ids = self._refresh(dates, campaigns)
+            self._log_run(batch, batch_id, date_list, changed_ids)
         finally:
             batch.unpersist()
 
+    def _log_run(self, batch: DataFrame, batch_id: int, dates: list, campaign_ids: list) -> None:
+        """Append one refresh-log row: what arrived and which dates and campaigns were redone."""
+        arrived = {r["_kind"]: r["count"] for r in batch.groupBy("_kind").count().collect()}
+        known = [d for d in dates if d is not None]
+        row = (batch_id, len(dates), min(known) if known else None, max(known) if known else None,
+               None in dates, len(campaign_ids),
+               *[int(arrived.get(name, 0)) for name in SILVER_INPUTS])
+        log = self.spark.createDataFrame([row], REFRESH_LOG_SCHEMA)
+        self.increments.write_version(log, REFRESH_LOG, "parquet", tag=f"b{batch_id:012d}")
+
+    def refresh_log(self) -> DataFrame:
+        """One row per processed micro-batch (the newest attempt of each), oldest first."""
+        newest: dict[str, str] = {}
+        for name in self.increments.committed_versions(REFRESH_LOG, SUCCESS_MARKER):
+            newest[name.rsplit("-", 1)[-1]] = name
+        if not newest:
+            return self.spark.createDataFrame([], REFRESH_LOG_SCHEMA)
+        base = self.increments.table_dir(REFRESH_LOG)
+        return (self.spark.read.schema(REFRESH_LOG_SCHEMA)
+                .parquet(*[f"{base}/{v}" for v in newest.values()]).orderBy("batch_id"))
+
     def _affected_dates(self, batch: DataFrame) -> DataFrame:
         parts = []
         for name, (cleaner, date_col) in SILVER_INPUTS.items():
@@ -146,7 +173,7 @@ class IncrementalGold:
 
     # recomputation ------------------------------------------------------------------
 
-    def _refresh(self, dates: DataFrame, changed_campaigns: DataFrame) -> None:
+    def _refresh(self, dates: DataFrame, changed_campaigns: DataFrame) -> tuple[list, list]:
         # Affected calendar days and edited campaign ids are short lists (bounded by
         # the calendar and by master-data edits); as literals they prune Parquet
         # row groups of the date-clustered silver increments.
@@ -185,6 +212,7 @@ class IncrementalGold:
         in_days = _in_dates(F.col("date"), days)
         channel_rows = metrics.channel_daily_kpis(campaign_daily.where(in_days))
         self._merge(CHANNEL_DAILY_GOLD, channel_rows, ~in_days)
+        return date_list, changed_ids
 
     def _merge(self, table: str, fresh: DataFrame, keep_old: Column) -> DataFrame:
         """New version of ``table``: old rows where ``keep_old`` holds, plus ``fresh`` rows."""

@@ -185,6 +185,13 @@ def gold_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return IncrementalGold(spark, source_dir).run()
 
 
+def gold_incremental_refresh_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brings the incremental gold tables up to date, then lists what each refresh redid."""
+    job = IncrementalGold(spark, source_dir)
+    job.run()
+    return job.refresh_log()
+
+
 def gold_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     store = batch.dataset_store(spark, source_dir)
     return batch.gold_csv_export(store, Layers(spark, source_dir).channel_daily)

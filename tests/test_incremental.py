@@ -35,3 +35,19 @@ def test_incremental_refresh_matches_full_rebuild(spark):
     # Nothing new: the stored table is unchanged.
     again = IncrementalGold(spark, dst, root=state).run()
     assert_same(again, CHANNEL_DAILY_KPIS_SQL, dst)
+
+
+def test_refresh_log_lists_each_batch(spark):
+    src = data_dir("odd")
+    dst = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _deliver(src, dst, 0, 2, ["daily_spend", "purchases", "impressions", "ad_clicks", "campaigns"])
+    job = IncrementalGold(spark, dst, root=state)
+    job.run()
+    _deliver(src, dst, 1, 2, ["daily_spend"])
+    job = IncrementalGold(spark, dst, root=state)
+    job.run()
+    log = job.refresh_log().collect()
+    assert [r.batch_id for r in log] == [0, 1]
+    assert log[1].new_impression_rows == 0 and log[1].new_spend_rows > 0
+    assert log[1].dates_recomputed <= log[0].dates_recomputed
