@@ -19,6 +19,7 @@ from adlens.operators import (audience, audits, explore, forecast, metrics, mode
 from adlens.plans import batch, training
 from adlens.plans.incremental import IncrementalGold
 from adlens.plans.layers import Layers
+from adlens.session import use_utc
 from adlens.streaming import jobs as streams
 from adlens.sources.raw import read_raw
 from adlens.sources.schemas import RAW_TABLES
@@ -204,6 +205,7 @@ def raw_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 # Raw-data audits --------------------------------------------------------------
 
 def _raw_tables(spark: SparkSession, source_dir: str) -> dict:
+    use_utc(spark)
     return {name: read_raw(spark, source_dir, name) for name in RAW_TABLES}
 
 
