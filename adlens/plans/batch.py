@@ -77,11 +77,12 @@ class StoredSilver:
         self.orders = store.read("orders_silver")
 
 
-def raw_ingest(store: TableStore, spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the six raw inputs unchanged, read with their declared schemas."""
+def raw_ingest(store: TableStore, spark: SparkSession, source_dir: str,
+               fmt: str = "parquet") -> DataFrame:
+    """Store the six raw inputs (Parquet or CSV exports) unchanged, with their declared schemas."""
     rows = []
     for name in RAW_TABLES:
-        stored = store.write(read_raw(spark, source_dir, name), name)
+        stored = store.write(read_raw(spark, source_dir, name, fmt), name)
         rows.append((name, stored.count()))
     return _report(spark, rows, "table_name string, rows bigint")
 

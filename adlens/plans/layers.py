@@ -19,11 +19,11 @@ from adlens.sources.raw import RawInputs
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
         use_utc(spark)
         self.spark = spark
         self.source_dir = source_dir
-        self.raw = RawInputs(spark, source_dir)
+        self.raw = RawInputs(spark, source_dir, fmt)
 
     # silver
     @cached_property

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from adlens.sources.tables import TableStore
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -39,7 +38,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
-def write_csv_version(store: TableStore, df: DataFrame, name: str) -> str:
+def write_csv_version(store, df: DataFrame, name: str) -> str:
     """Write ``df`` as the new current CSV version of ``name`` in ``store``; return its path."""
     return store.write_version(df, name, "csv", WRITE_OPTIONS)
 

@@ -113,3 +113,23 @@ def test_recent_channel_share_sums_to_one(spark):
     assert sum(r.clicks_share for r in rows) == pytest.approx(1.0)
     sql = explore.RECENT_CHANNEL_SHARE_SQL.replace("CURRENT_DATE - 7", "DATE '2026-02-13'")
     assert_same(queries.recent_channel_share(spark, folder, as_of="2026-02-20"), sql, folder, ordered=True)
+
+
+def test_csv_exports_load_like_parquet(spark, tmp_path):
+    from adlens.sources.csv import write_csv
+    from adlens.sources.raw import infer_csv, read_raw
+    folder = data_dir("odd")
+    for name in RAW:
+        write_csv(read_raw(spark, folder, name), str(tmp_path / f"{name}.csv"))
+    for name in RAW:
+        a = read_raw(spark, folder, name)
+        b = read_raw(spark, str(tmp_path), name, fmt="csv")
+        assert a.schema == b.schema
+        assert b.count() == a.count()
+    # Same KPIs from the CSV export as from Parquet.
+    from adlens.plans.layers import Layers
+    x = Layers(spark, folder).channel_daily
+    y = Layers(spark, str(tmp_path), fmt="csv").channel_daily
+    assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
+    inferred = infer_csv(spark, str(tmp_path / "daily_spend.csv"))
+    assert dict(inferred.dtypes)["spend_usd"] == "double"
