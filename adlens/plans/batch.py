@@ -14,6 +14,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,8 @@ from adlens.sources.raw import read_raw
 from adlens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from adlens.sources.tables import TableStore, storage_root
 
+T_ = TypeVar("T_")
+
 CAMPAIGN_DAILY_GOLD = "campaign_daily_gold"
 CHANNEL_DAILY_GOLD = "channel_daily_gold"
 
@@ -65,6 +70,17 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def run_concurrently(tasks: list[Callable[[], T_]]) -> list[T_]:
+    """Run independent Spark jobs from several threads; results in task order.
+
+    Jobs over different tables do not depend on each other. Submitting them
+    together lets the scheduler fill the cluster with the tasks of all of
+    them instead of running one small job after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tasks), 6))) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 class StoredSilver:
     """Cleaned tables read from a store, in the shape the gold operators expect."""
 
@@ -80,10 +96,10 @@ class StoredSilver:
 def raw_ingest(store: TableStore, spark: SparkSession, source_dir: str,
                fmt: str = "parquet") -> DataFrame:
     """Store the six raw inputs (Parquet or CSV exports) unchanged, with their declared schemas."""
-    rows = []
-    for name in RAW_TABLES:
-        stored = store.write(read_raw(spark, source_dir, name, fmt), name)
-        rows.append((name, stored.count()))
+    def ingest(name: str) -> tuple[str, int]:
+        return name, store.write(read_raw(spark, source_dir, name, fmt), name).count()
+
+    rows = run_concurrently([lambda n=name: ingest(n) for name in RAW_TABLES])
     return _report(spark, rows, "table_name string, rows bigint")
 
 
@@ -94,8 +110,9 @@ def silver_refresh(store: TableStore) -> DataFrame:
     are stored rows whose date or event-time text was present but unreadable.
     """
     spark = store.spark
-    rows = []
-    for silver_name, (raw_name, cleaner, keep, unparsed) in SILVER_TABLES.items():
+
+    def refresh(silver_name: str) -> tuple[str, int, int, int]:
+        raw_name, cleaner, keep, unparsed = SILVER_TABLES[silver_name]
         raw = store.read(raw_name)
         store.write(cleaner(raw), silver_name)
         kept = F.lit(True) if keep is None else keep()
@@ -103,7 +120,9 @@ def silver_refresh(store: TableStore) -> DataFrame:
         stats = raw.agg(F.count(F.lit(1)).alias("raw"),
                         F.count(F.when(kept, True)).alias("kept"),
                         F.count(F.when(kept & unparsed(), True)).alias("unparsed")).first()
-        rows.append((silver_name, stats["kept"], stats["raw"] - stats["kept"], stats["unparsed"]))
+        return silver_name, stats["kept"], stats["raw"] - stats["kept"], stats["unparsed"]
+
+    rows = run_concurrently([lambda n=name: refresh(n) for name in SILVER_TABLES])
     return _report(spark, rows,
                    "table_name string, rows bigint, dropped_rows bigint, unparsed_rows bigint")
 
@@ -120,11 +139,10 @@ def gold_refresh(store: TableStore, silver) -> DataFrame:
 def publish_reporting_views(store: TableStore) -> DataFrame:
     """(Re)publish the three reporting views over the stored tables of the store's schema."""
     spark = store.spark
-    rows = []
     for view, body in REPORTING_VIEWS.items():
-        qualified = store.qualified(view)
-        spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {body.format(schema=store.schema)}")
-        rows.append((view, spark.table(qualified).count()))
+        spark.sql(f"CREATE OR REPLACE VIEW {store.qualified(view)} AS {body.format(schema=store.schema)}")
+    rows = run_concurrently([lambda v=view: (v, spark.table(store.qualified(v)).count())
+                             for view in REPORTING_VIEWS])
     return _report(spark, rows, "view_name string, rows bigint")
 
 
@@ -202,13 +220,14 @@ def raw_csv_roundtrip(store: TableStore, spark: SparkSession, source_dir: str) -
     ``mismatched_rows`` is the size of the multiset difference in both
     directions (``exceptAll``), with empty text counted as NULL.
     """
-    rows = []
-    for name in RAW_TABLES:
+    def roundtrip(name: str) -> tuple[str, int, int, int]:
         original = read_raw(spark, source_dir, name)
         path = write_csv_version(store, original, f"{name}_csv")
         back = read_csv(spark, path, RAW_SCHEMAS[name])
         a, b = _empty_as_null(original), _empty_as_null(back)
         mismatched = a.exceptAll(b).count() + b.exceptAll(a).count()
-        rows.append((name, original.count(), back.count(), mismatched))
+        return name, original.count(), back.count(), mismatched
+
+    rows = run_concurrently([lambda n=name: roundtrip(n) for name in RAW_TABLES])
     return _report(spark, rows,
                    "table_name string, rows_written bigint, rows_read bigint, mismatched_rows bigint")
