@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlens.operators import clean, metrics
+from adlens.plans.batch import run_concurrently
 from adlens.sources.schemas import RAW_SCHEMAS
 from adlens.sources.tables import SUCCESS_MARKER, TableStore, storage_root
 
@@ -128,10 +129,13 @@ class IncrementalGold:
         try:
             if batch.isEmpty():
                 return
-            for name, (cleaner, _) in SILVER_INPUTS.items():
+            def append(name: str) -> None:
+                cleaner, _ = SILVER_INPUTS[name]
                 rows = batch.where(F.col("_kind") == name).select(
                     [f.name for f in RAW_SCHEMAS[name].fields])
                 self._write_increment(cleaner(rows), name, batch_id)
+
+            run_concurrently([lambda n=name: append(n) for name in SILVER_INPUTS])
             dates = self._affected_dates(batch)
             campaigns = (batch.where(F.col("_kind") == "campaigns")
                          .select(F.col("campaign_id").cast("int").alias("campaign_id")).distinct())
