@@ -11,6 +11,7 @@ half-written model that readers would pick up.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,9 +70,7 @@ def propensity_training_job(store: TableStore, layers, timeout_minutes: float =
     model, path = load_best_model(store)
     training = store.read(TRAINING_TABLE)
     scored = models.score(model, training)
-    holdout = models.with_predictors(training).select("user_id").where(F.col("holdout")).distinct()
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-
+    holdout = models.with_predictors(training).where(F.col("holdout")).select("user_id").distinct()
     held = scored.join(holdout, "user_id", "left_semi").select(
         F.col("converted").cast("double").alias("label"), F.col("probability").alias("score"))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score").evaluate(held)
