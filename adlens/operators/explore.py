@@ -84,6 +84,29 @@ def channel_revenue_moving_average(channel_daily: DataFrame, rows: int = 7) -> D
                     F.avg("revenue_usd").over(w).alias(f"revenue_usd_ma{rows}")))
 
 
+def weekly_channel_trend(channel_daily: DataFrame) -> DataFrame:
+    """Weekly spend, revenue and ROAS per channel with the change against the previous week.
+
+    Weeks start on Monday. The previous week is the calendar week before (a
+    channel without rows that week has no change figures). The window runs
+    per channel over one row per week.
+    """
+    weekly = (channel_daily.where(F.col("date").isNotNull())
+              .groupBy(F.date_trunc("week", "date").cast("date").alias("week"), "channel")
+              .agg(F.sum("spend_usd").alias("spend_usd"), F.sum("revenue_usd").alias("revenue_usd")))
+    w = Window.partitionBy("channel").orderBy("week")
+    prev_week = F.lag("week").over(w)
+    is_prev = F.coalesce(F.datediff("week", prev_week) == 7, F.lit(False))
+    prev_spend = F.when(is_prev, F.lag("spend_usd").over(w))
+    prev_revenue = F.when(is_prev, F.lag("revenue_usd").over(w))
+    return weekly.select(
+        "week", "channel", "spend_usd", "revenue_usd",
+        F.when(F.col("spend_usd") > 0, F.col("revenue_usd") / F.col("spend_usd")).alias("roas"),
+        F.when(prev_spend > 0, (F.col("spend_usd") - prev_spend) / prev_spend).alias("spend_change"),
+        F.when(prev_revenue > 0, (F.col("revenue_usd") - prev_revenue) / prev_revenue)
+        .alias("revenue_change"))
+
+
 def weekday_seasonality(totals: DataFrame) -> DataFrame:
     """Mean daily revenue, spend and clicks per weekday, Sunday = 1 first."""
     return (totals.groupBy(F.dayofweek("date").alias("dow"),
@@ -205,3 +228,17 @@ SELECT channel, revenue_usd, spend_usd, clicks,
        CASE WHEN SUM(spend_usd) OVER () > 0 THEN spend_usd / SUM(spend_usd) OVER () END AS spend_share,
        CASE WHEN SUM(clicks) OVER () > 0 THEN clicks * 1.0 / SUM(clicks) OVER () END AS clicks_share
 FROM t ORDER BY revenue_usd DESC NULLS LAST, channel ASC NULLS LAST"""
+
+WEEKLY_CHANNEL_TREND_SQL = f"""WITH {GOLD_CTES_SQL},
+wk AS (SELECT CAST(date_trunc('week', date) AS DATE) AS week, channel,
+              SUM(spend_usd) AS spend_usd, SUM(revenue_usd) AS revenue_usd
+       FROM channel_daily WHERE date IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT *, LAG(week) OVER (PARTITION BY channel ORDER BY week) AS pw,
+             LAG(spend_usd) OVER (PARTITION BY channel ORDER BY week) AS ps,
+             LAG(revenue_usd) OVER (PARTITION BY channel ORDER BY week) AS pr
+      FROM wk)
+SELECT week, channel, spend_usd, revenue_usd,
+       CASE WHEN spend_usd > 0 THEN revenue_usd / spend_usd END AS roas,
+       CASE WHEN week - pw = 7 AND ps > 0 THEN (spend_usd - ps) / ps END AS spend_change,
+       CASE WHEN week - pw = 7 AND pr > 0 THEN (revenue_usd - pr) / pr END AS revenue_change
+FROM l"""

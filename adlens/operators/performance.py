@@ -136,6 +136,20 @@ def campaign_budget_pacing(campaigns: DataFrame, spend: DataFrame) -> DataFrame:
             .withColumn("budget_used", ratio_or_null("cumulative_spend", "budget_usd")))
 
 
+def campaign_budget_overrun(pacing: DataFrame) -> DataFrame:
+    """Campaigns whose cumulative spend passed their budget: when, for how many days, by how much.
+
+    Built on the pacing rows (one per campaign and spend day); the grouping
+    is per campaign over at most one row per day.
+    """
+    over = pacing.where(F.col("cumulative_spend") > F.col("budget_usd"))
+    g = (over.groupBy("campaign_id")
+         .agg(F.min("date").alias("first_over_date"), F.count(F.lit(1)).alias("days_over"),
+              F.max("cumulative_spend").alias("spend_to_date"), F.max("budget_usd").alias("budget_usd")))
+    return g.select("campaign_id", "budget_usd", "first_over_date", "days_over", "spend_to_date",
+                    (F.col("spend_to_date") - F.col("budget_usd")).alias("overrun_usd"))
+
+
 def spend_outside_flight(campaigns: DataFrame, spend: DataFrame) -> DataFrame:
     """Spend billed before a campaign's earliest start or after its latest end date."""
     flight = (campaigns.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id")
@@ -292,6 +306,11 @@ SELECT d.campaign_id, d.date, d.spend_usd,
        CASE WHEN b.budget_usd > 0 THEN SUM(d.spend_usd) OVER (PARTITION BY d.campaign_id ORDER BY d.date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / b.budget_usd END AS budget_used
 FROM d JOIN b ON d.campaign_id = b.campaign_id"""
 
+CAMPAIGN_BUDGET_OVERRUN_SQL = f"""WITH p AS ({CAMPAIGN_BUDGET_PACING_SQL})
+SELECT campaign_id, MAX(budget_usd) AS budget_usd, MIN(date) AS first_over_date, COUNT(*) AS days_over,
+       MAX(cumulative_spend) AS spend_to_date, MAX(cumulative_spend) - MAX(budget_usd) AS overrun_usd
+FROM p WHERE cumulative_spend > budget_usd GROUP BY campaign_id"""
+
 SPEND_OUTSIDE_FLIGHT_SQL = f"""WITH {SILVER_CTES_SQL},
 f AS (SELECT campaign_id, MIN(start_date) AS s, MAX(end_date) AS e FROM campaigns_silver
       WHERE campaign_id IS NOT NULL GROUP BY 1),

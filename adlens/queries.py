@@ -119,6 +119,10 @@ def channel_revenue_moving_average(spark: SparkSession, source_dir: str) -> Data
     return explore.channel_revenue_moving_average(Layers(spark, source_dir).channel_daily)
 
 
+def weekly_channel_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.weekly_channel_trend(Layers(spark, source_dir).channel_daily)
+
+
 def weekday_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.weekday_seasonality(Layers(spark, source_dir).daily_totals)
 
@@ -312,6 +316,10 @@ def campaign_budget_pacing(spark: SparkSession, source_dir: str) -> DataFrame:
     return performance.campaign_budget_pacing(layers.campaigns, layers.spend)
 
 
+def campaign_budget_overrun(spark: SparkSession, source_dir: str) -> DataFrame:
+    return performance.campaign_budget_overrun(campaign_budget_pacing(spark, source_dir))
+
+
 def spend_outside_flight(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     return performance.spend_outside_flight(layers.campaigns, layers.spend)

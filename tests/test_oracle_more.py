@@ -3,7 +3,7 @@
 import pytest
 
 from adlens import queries
-from adlens.operators import audience, audits, performance, propensity
+from adlens.operators import audience, audits, explore, performance, propensity
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -27,6 +27,8 @@ CASES = [
     ("multi_campaign_credit", performance.MULTI_CAMPAIGN_CREDIT_SQL, False),
     ("campaign_budget_pacing", performance.CAMPAIGN_BUDGET_PACING_SQL, False),
     ("spend_outside_flight", performance.SPEND_OUTSIDE_FLIGHT_SQL, False),
+    ("campaign_budget_overrun", performance.CAMPAIGN_BUDGET_OVERRUN_SQL, False),
+    ("weekly_channel_trend", explore.WEEKLY_CHANNEL_TREND_SQL, False),
     ("kpi_rollup", performance.KPI_ROLLUP_SQL, False),
     ("signup_to_first_order_lag", performance.SIGNUP_TO_FIRST_ORDER_LAG_SQL, False),
     ("cohort_weekly_revenue", performance.COHORT_WEEKLY_REVENUE_SQL, False),
