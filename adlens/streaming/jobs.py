@@ -126,7 +126,8 @@ class KeyedChangeLog:
     def exists(self) -> bool:
         return bool(self._latest_attempts(self.name))
 
-    def read(self) -> DataFrame:
+    def read(self, keys_where: Column | None = None) -> DataFrame:
+        """Current rows; ``keys_where`` (on key columns only) is applied before resolving."""
         snapshot = self._latest_attempts(f"{self.name}__snapshot")
         since = snapshot[-1][0] if snapshot else -1
         paths = [f"{self.store.table_dir(self.name)}/{v}"
@@ -136,13 +137,16 @@ class KeyedChangeLog:
         if not paths:
             return self.store.spark.createDataFrame([], self.schema)
         rows = self.store.spark.read.parquet(*paths)
+        if keys_where is not None:
+            rows = rows.where(keys_where)
         values = [c for c in rows.columns if c not in self.keys and c != "_batch"]
         newest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
         return newest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def _upsert_batches(log: KeyedChangeLog, after: Callable[[DataFrame], None] | None = None):
+def _upsert_batches(log: KeyedChangeLog,
+                    after: Callable[[KeyedChangeLog, DataFrame], None] | None = None):
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -150,14 +154,36 @@ def _upsert_batches(log: KeyedChangeLog, after: Callable[[DataFrame], None] | No
                 return
             log.append(batch, batch_id)
             if after is not None:
-                after(log.read())
+                after(log, batch)
         finally:
             batch.unpersist()
     return apply
 
 
+def _date_filter(dates: list, column: str = "date") -> Column:
+    """``column`` is one of ``dates``; a None in ``dates`` matches a NULL."""
+    known = [d for d in dates if d is not None]
+    cond = F.col(column).isin(known) if known else F.lit(False)
+    if any(d is None for d in dates):
+        cond = cond | F.col(column).isNull()
+    return F.coalesce(cond, F.lit(False))
+
+
+def _rebuild_dates(store: TableStore, table: str, dates: list, fresh: DataFrame) -> DataFrame:
+    """New version of ``table``: its rows of other dates plus ``fresh`` rows for ``dates``."""
+    if store.exists(table):
+        fresh = store.read(table).where(~_date_filter(dates)).unionByName(fresh)
+    return store.write(fresh, table)
+
+
+def _changed_dates(batch: DataFrame) -> list:
+    """Distinct dates of a micro-batch's changed keys (a short list: days with new rows)."""
+    return [r["date"] for r in batch.select("date").distinct().collect()]
+
+
 def _aggregate_stream(ctx: StreamContext, job: str, stream: DataFrame, state_table: str,
-                      keys: list[str], after: Callable[[DataFrame], None] | None = None
+                      keys: list[str],
+                      after: Callable[[KeyedChangeLog, DataFrame], None] | None = None
                       ) -> KeyedChangeLog:
     log = KeyedChangeLog(ctx.store, state_table, keys, stream.schema)
     _run(stream.writeStream.outputMode("update")
@@ -295,12 +321,18 @@ def stream_same_day_attribution(ctx: StreamContext) -> DataFrame:
     """Same-day attribution kept current as clicks and orders stream in (dated groups only)."""
     keys = _click_order_keys(ctx, with_campaign=True)
 
-    def rebuild(state: DataFrame) -> None:
-        ctx.store.write(_attribution_from_keys(state).where(F.col("date").isNotNull()),
-                        "same_day_attribution")
+    def rebuild(log: KeyedChangeLog, batch: DataFrame) -> None:
+        # Attribution of a date depends only on that date's clicks and orders.
+        dates = [d for d in _changed_dates(batch) if d is not None]
+        if not dates:
+            return
+        state = log.read(_date_filter(dates))
+        _rebuild_dates(ctx.store, "same_day_attribution", dates, _attribution_from_keys(state))
 
     _aggregate_stream(ctx, "same_day_attribution", keys, "click_order_keys",
                       ["date", "campaign_id", "user_id", "kind"], rebuild)
+    if not ctx.store.exists("same_day_attribution"):
+        return ctx.spark.createDataFrame([], "date date, campaign_id int, orders bigint, revenue_usd double")
     return ctx.store.read("same_day_attribution")
 
 
@@ -327,9 +359,10 @@ def stream_channel_daily_kpis(ctx: StreamContext, campaigns: DataFrame) -> DataF
 
     The stream keeps running totals per (date, campaign, user, source):
     spend and impressions without a user, clicks per clicker, orders per
-    buyer. Each micro-batch rebuilds the campaign-day and channel-day tables
-    from that state with the same rules as the batch job; ``campaigns`` is
-    the master table, read when the tables are rebuilt.
+    buyer. Each micro-batch recomputes the campaign-day and channel-day rows
+    of the dates it touched from that state, with the same rules as the batch
+    job, and merges them into the stored tables; ``campaigns`` is the master
+    table, read when rows are recomputed.
     """
     spend = clean.clean_daily_spend(ctx.raw("daily_spend")).select(
         "date", "campaign_id", F.lit(None).cast("int").alias("user_id"), F.lit("spend").alias("kind"),
@@ -347,13 +380,31 @@ def stream_channel_daily_kpis(ctx: StreamContext, campaigns: DataFrame) -> DataF
              .groupBy("date", "campaign_id", "user_id", "kind")
              .agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount")))
 
-    def rebuild(state: DataFrame) -> None:
-        campaign_daily = ctx.store.write(_campaign_daily_from_state(state, campaigns),
+    def rebuild(log: KeyedChangeLog, batch: DataFrame) -> None:
+        # Every KPI of a date depends only on that date's rows (attribution is same-day).
+        dates = _changed_dates(batch)
+        state = log.read(_date_filter(dates))
+        fresh = _campaign_daily_from_state(state, campaigns)
+        campaign_daily = _rebuild_dates(ctx.store, "campaign_daily_kpis", dates, fresh)
+        _rebuild_dates(ctx.store, "channel_daily_kpis", dates,
+                       metrics.channel_daily_kpis(campaign_daily.where(_date_filter(dates))))
+
+    log = _aggregate_stream(ctx, "channel_daily_kpis", keyed, "kpi_keys",
+                            ["date", "campaign_id", "user_id", "kind"], rebuild)
+    # Master rows apply to every date: when they changed since the tables were
+    # last rebuilt, every date is recomputed once from the resolved state.
+    row_hash = F.xxhash64(*campaigns.columns)
+    fingerprint = campaigns.agg(F.count(F.lit(1)).alias("rows"),
+                                F.bit_xor(row_hash).alias("hash_xor"),
+                                F.sum(F.pmod(row_hash, F.lit(2147483647))).alias("hash_sum"))
+    seen = ctx.store.read("campaigns_fingerprint") if ctx.store.exists("campaigns_fingerprint") else None
+    current = fingerprint.first()
+    if log.exists() and (seen is None or seen.first() != current):
+        campaign_daily = ctx.store.write(_campaign_daily_from_state(log.read(), campaigns),
                                          "campaign_daily_kpis")
         ctx.store.write(metrics.channel_daily_kpis(campaign_daily), "channel_daily_kpis")
-
-    _aggregate_stream(ctx, "channel_daily_kpis", keyed, "kpi_keys",
-                      ["date", "campaign_id", "user_id", "kind"], rebuild)
+        ctx.store.write(ctx.spark.createDataFrame([current], fingerprint.schema),
+                        "campaigns_fingerprint")
     return ctx.store.read("channel_daily_kpis")
 
 

@@ -98,3 +98,23 @@ def test_keyed_change_log_resolves_newest_rows_and_compacts(spark, tmp_path):
     assert len(got) == 4
     assert set(got) == {("a", 1, 3), ("b", None, 7), ("c", 2, 4), (None, 1, 6)}
     assert store.committed_versions("t__snapshot")
+
+
+def test_channel_kpis_follow_campaign_edits_on_every_date(spark):
+    """A campaigns file replaced between runs re-labels dates that got no new rows."""
+    src = data_dir("sf0.01")
+    dst = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _deliver(src, dst, 0, 1)
+    ctx = streams.StreamContext(spark, dst, root=state)
+    streams.stream_channel_daily_kpis(ctx, streams.master_campaigns(spark, dst))
+    # Made-up edit for the test: every campaign moves to one channel.
+    table = pq.read_table(os.path.join(src, "campaigns.parquet"))
+    import pyarrow as pa
+    table = table.set_column(table.schema.get_field_index("channel"), "channel",
+                             pa.array(["email"] * table.num_rows))
+    edited = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pq.write_table(table, os.path.join(edited, "campaigns.parquet"))
+    campaigns = streams.master_campaigns(spark, edited)
+    out = streams.stream_channel_daily_kpis(streams.StreamContext(spark, dst, root=state), campaigns)
+    assert {r.channel for r in out.select("channel").distinct().collect()} <= {"email", None}
