@@ -65,3 +65,28 @@ def test_kpis_agree_with_join_formulation(spark, campaigns, spend, imps, clicks,
                 performance.CAMPAIGN_LIFETIME_TOTALS_SQL, folder)
     assert_same(audience.placement_device_kpis(layers.impressions, layers.clicks),
                 audience.PLACEMENT_DEVICE_KPIS_SQL, folder)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(campaign_rows, spend_rows, event_rows, event_rows, order_rows, customer_rows)
+def test_cohort_and_attribution_reports_agree_with_sql(spark, campaigns, spend, imps, clicks,
+                                                       orders, customers):
+    from adlens.operators import reports
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(folder, campaigns, spend, imps, clicks, orders, customers)
+    layers = Layers(spark, folder)
+    assert_same(reports.cohort_ltv(layers.customers, layers.orders), reports.COHORT_LTV_SQL, folder)
+    assert_same(performance.cohort_weekly_revenue(layers.customers, layers.orders),
+                performance.COHORT_WEEKLY_REVENUE_SQL, folder)
+    assert_same(performance.signup_to_first_order_lag(layers.customers, layers.orders),
+                performance.SIGNUP_TO_FIRST_ORDER_LAG_SQL, folder)
+    assert_same(performance.channel_weekly_cac(layers.campaigns, layers.spend, layers.customers),
+                performance.CHANNEL_WEEKLY_CAC_SQL, folder)
+    assert_same(performance.attribution_reconciliation(layers.orders, layers.clicks, layers.daily_totals),
+                performance.ATTRIBUTION_RECONCILIATION_SQL, folder)
+    assert_same(performance.unattributed_orders(layers.orders, layers.clicks),
+                performance.UNATTRIBUTED_ORDERS_SQL, folder)
+    assert_same(performance.multi_campaign_credit(layers.clicks, layers.orders),
+                performance.MULTI_CAMPAIGN_CREDIT_SQL, folder)
+    assert_same(propensity.conversion_labels(layers.clicks, layers.orders),
+                propensity.CONVERSION_LABELS_SQL, folder)
