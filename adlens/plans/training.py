@@ -10,6 +10,8 @@ half-written model that readers would pick up.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
@@ -22,6 +24,8 @@ TRAINING_TABLE = "propensity_training_set"
 MODEL_NAME = "propensity_model"
 COMMIT_MARKER = "_committed/_SUCCESS"
 
+log = logging.getLogger(__name__)
+
 
 def store_training_set(store: TableStore, layers) -> DataFrame:
     return store.write(propensity.propensity_training_set(layers.impressions, layers.clicks,
@@ -56,7 +60,9 @@ def load_best_model(store: TableStore) -> tuple[PipelineModel, str] | None:
 
 def run_model_search(store: TableStore, layers, timeout_minutes: float = 10.0) -> models.SearchResult:
     result = models.model_search(store_training_set(store, layers), timeout_minutes)
-    save_best_model(store, result)
+    path = save_best_model(store, result)
+    log.info("best propensity trial %d (%s, holdout AUC %.4f) saved to %s",
+             result.best_trial_id, result.best_family, result.best_auc, path)
     return result
 
 
