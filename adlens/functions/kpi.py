@@ -29,8 +29,3 @@ def ratio_or_null(num, den) -> Column:
 def week_monday(c) -> Column:
     """Monday of the ISO week holding date `c`, as a date."""
     return F.date_trunc("week", _col(c)).cast("date")
-
-
-def sum_or_null(c) -> Column:
-    """Sum of non-NULL values, NULL when every value is NULL (plain SQL SUM)."""
-    return F.sum(_col(c))
