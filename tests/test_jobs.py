@@ -133,3 +133,11 @@ def test_csv_exports_load_like_parquet(spark, tmp_path):
     assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
     inferred = infer_csv(spark, str(tmp_path / "daily_spend.csv"))
     assert dict(inferred.dtypes)["spend_usd"] == "double"
+
+
+def test_command_line_runner_writes_a_report(spark, tmp_path):
+    from adlens.__main__ import available, main
+    assert "campaign_daily_kpis" in available() and "stream_channel_daily_kpis" in available()
+    out = str(tmp_path / "totals")
+    main(["daily_totals", data_dir("sf0.001"), "--output", out])
+    assert spark.read.parquet(out).count() == queries.daily_totals(spark, data_dir("sf0.001")).count()
