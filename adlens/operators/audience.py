@@ -91,6 +91,27 @@ def placement_device_kpis(impressions: DataFrame, clicks: DataFrame) -> DataFram
                     ratio_or_null("clicks", "impressions").alias("ctr"))
 
 
+def frequency_conversion_curve(impressions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Same-day conversion of user-days by how many impressions the user saw that day.
+
+    One row per impression count k that occurs (no bucketing or cap):
+    user-days with k impressions, those with a same-day order, and the
+    conversion rate. Impressions and orders are both reduced to one row per
+    (user, day) before they meet.
+    """
+    seen = (impressions.where(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
+            .groupBy("user_id", F.col("event_date").alias("date"))
+            .agg(F.count(F.lit(1)).alias("impressions")))
+    bought = (orders.where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
+              .select("user_id", F.col("order_date").alias("date")).distinct()
+              .withColumn("bought", F.lit(True)))
+    g = (seen.join(bought, ["user_id", "date"], "left").groupBy("impressions")
+         .agg(F.count(F.lit(1)).alias("user_days"),
+              F.count("bought").alias("converted_user_days")))
+    return g.select("impressions", "user_days", "converted_user_days",
+                    (F.col("converted_user_days") / F.col("user_days")).alias("conversion_rate"))
+
+
 def approx_daily_campaign_reach(impressions: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
     """Exact impressions and approximate distinct users per (date, campaign)."""
     known = impressions.where(F.col("event_date").isNotNull() & F.col("campaign_id").isNotNull()
@@ -192,3 +213,13 @@ c AS (SELECT campaign_id, COUNT(*) AS impressions FROM impressions_silver
       WHERE campaign_id IS NOT NULL GROUP BY 1)
 SELECT campaign_id, impressions FROM c
 WHERE impressions > 0.01 * (SELECT SUM(impressions) FROM c)"""
+
+FREQUENCY_CONVERSION_CURVE_SQL = f"""WITH {SILVER_CTES_SQL},
+s AS (SELECT user_id, event_date AS date, COUNT(*) AS impressions FROM impressions_silver
+      WHERE user_id IS NOT NULL AND event_date IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT DISTINCT user_id, order_date AS date FROM orders_silver
+      WHERE user_id IS NOT NULL AND order_date IS NOT NULL)
+SELECT s.impressions, COUNT(*) AS user_days, COUNT(b.user_id) AS converted_user_days,
+       COUNT(b.user_id) * 1.0 / COUNT(*) AS conversion_rate
+FROM s LEFT JOIN b ON s.user_id = b.user_id AND s.date = b.date
+GROUP BY s.impressions"""

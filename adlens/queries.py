@@ -267,6 +267,11 @@ def placement_device_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return audience.placement_device_kpis(layers.impressions, layers.clicks)
 
 
+def frequency_conversion_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return audience.frequency_conversion_curve(layers.impressions, layers.orders)
+
+
 def approx_daily_campaign_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     return audience.approx_daily_campaign_reach(Layers(spark, source_dir).impressions)
 

@@ -16,6 +16,7 @@ CASES = [
     ("propensity_training_set", propensity.PROPENSITY_TRAINING_SET_SQL, False),
     ("campaign_reach_frequency", audience.CAMPAIGN_REACH_FREQUENCY_SQL, False),
     ("frequency_distribution", audience.FREQUENCY_DISTRIBUTION_SQL, False),
+    ("frequency_conversion_curve", audience.FREQUENCY_CONVERSION_CURVE_SQL, False),
     ("hourly_traffic_profile", audience.HOURLY_TRAFFIC_PROFILE_SQL, True),
     ("device_country_kpis", audience.DEVICE_COUNTRY_KPIS_SQL, False),
     ("placement_device_kpis", audience.PLACEMENT_DEVICE_KPIS_SQL, False),
