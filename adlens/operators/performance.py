@@ -122,6 +122,51 @@ def multi_campaign_credit(clicks: DataFrame, orders: DataFrame) -> DataFrame:
                     (credited - F.col("order_revenue")).alias("excess_revenue")))
 
 
+ATTRIBUTION_WINDOWS = (0, 1, 3, 7)
+
+
+def attribution_window_comparison(clicks: DataFrame, orders: DataFrame,
+                                  windows: tuple[int, ...] = ATTRIBUTION_WINDOWS) -> DataFrame:
+    """Order revenue explained and credited when clicks up to N days before the order count.
+
+    For each window N (0 is same-day credit), a buyer-day is matched when the
+    buyer clicked a known campaign on the order day or up to N days before;
+    ``credited_revenue`` gives the day's whole revenue to every such campaign,
+    as the same-day attribution does. Each buyer-day is expanded to its
+    ``max(N) + 1`` candidate click days and equi-joined with distinct
+    (user, day, campaign) click keys, so no user's clicks are paired with all
+    of their orders.
+    """
+    longest = max(windows)
+    order_days = (orders.where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
+                  .groupBy("user_id", F.col("order_date").alias("date"))
+                  .agg(F.sum("revenue_usd").alias("revenue_usd")))
+    candidates = order_days.select(
+        "user_id", "date", "revenue_usd",
+        F.explode(F.sequence(F.lit(0), F.lit(longest))).alias("lag_days")).withColumn(
+        "click_date", F.date_sub("date", F.col("lag_days")))
+    clicked = (_known(clicks, "user_id", "event_date", "campaign_id")
+               .select("user_id", F.col("event_date").alias("click_date"), "campaign_id").distinct())
+    nearest = (candidates.join(clicked, ["user_id", "click_date"], "inner")
+               .groupBy("user_id", "date", "campaign_id")
+               .agg(F.min("lag_days").alias("lag_days"), F.first("revenue_usd").alias("revenue_usd")))
+    per_window = (nearest.select("*", F.explode(F.array(*[F.lit(w) for w in windows])).alias("window_days"))
+                  .where(F.col("lag_days") <= F.col("window_days"))
+                  .groupBy("window_days", "user_id", "date")
+                  .agg(F.count(F.lit(1)).alias("campaigns"), F.first("revenue_usd").alias("revenue_usd")))
+    g = (per_window.groupBy("window_days")
+         .agg(F.count(F.lit(1)).alias("buyer_days"),
+              F.sum("revenue_usd").alias("matched_revenue"),
+              F.sum(F.col("revenue_usd") * F.col("campaigns")).alias("credited_revenue")))
+    all_windows = order_days.sparkSession.createDataFrame([(w,) for w in windows], "window_days int")
+    return (all_windows.join(g, "window_days", "left")
+            .select(F.col("window_days").cast("int").alias("window_days"),
+                    F.coalesce("buyer_days", F.lit(0)).cast("bigint").alias("buyer_days"),
+                    F.coalesce("matched_revenue", F.lit(0.0)).alias("matched_revenue"),
+                    F.coalesce("credited_revenue", F.lit(0.0)).alias("credited_revenue"))
+            .orderBy("window_days"))
+
+
 def campaign_budget_pacing(campaigns: DataFrame, spend: DataFrame) -> DataFrame:
     """Cumulative daily spend of each campaign against its largest non-NULL budget."""
     daily = (_known(spend, "date", "campaign_id").groupBy("campaign_id", "date")
@@ -364,3 +409,19 @@ SELECT k.week, k.channel, COALESCE(sp.spend_usd, 0) AS spend_usd, COALESCE(su.si
        CASE WHEN COALESCE(su.signups, 0) > 0 THEN COALESCE(sp.spend_usd, 0) / su.signups END AS cac
 FROM k LEFT JOIN sp ON k.week = sp.week AND k.channel IS NOT DISTINCT FROM sp.channel
        LEFT JOIN su ON k.week = su.week AND k.channel IS NOT DISTINCT FROM su.channel"""
+
+ATTRIBUTION_WINDOW_COMPARISON_SQL = f"""WITH {SILVER_CTES_SQL},
+od AS (SELECT user_id, order_date AS date, SUM(revenue_usd) AS revenue_usd FROM orders_silver
+       WHERE user_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2),
+ck AS (SELECT DISTINCT user_id, event_date AS click_date, campaign_id FROM clicks_silver
+       WHERE user_id IS NOT NULL AND event_date IS NOT NULL AND campaign_id IS NOT NULL),
+w AS (SELECT * FROM (VALUES (0), (1), (3), (7)) t(window_days)),
+pairs AS (SELECT w.window_days, od.user_id, od.date, od.revenue_usd, COUNT(DISTINCT ck.campaign_id) AS campaigns
+          FROM w JOIN od ON TRUE JOIN ck ON ck.user_id = od.user_id
+           AND ck.click_date BETWEEN od.date - w.window_days AND od.date
+          GROUP BY 1, 2, 3, 4)
+SELECT w.window_days, COALESCE(COUNT(p.user_id), 0) AS buyer_days,
+       COALESCE(SUM(p.revenue_usd), 0) AS matched_revenue,
+       COALESCE(SUM(p.revenue_usd * p.campaigns), 0) AS credited_revenue
+FROM w LEFT JOIN pairs p ON w.window_days = p.window_days
+GROUP BY w.window_days ORDER BY w.window_days"""

@@ -316,6 +316,11 @@ def multi_campaign_credit(spark: SparkSession, source_dir: str) -> DataFrame:
     return performance.multi_campaign_credit(layers.clicks, layers.orders)
 
 
+def attribution_window_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return performance.attribution_window_comparison(layers.clicks, layers.orders)
+
+
 def campaign_budget_pacing(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     return performance.campaign_budget_pacing(layers.campaigns, layers.spend)

@@ -117,3 +117,17 @@ def test_fan_out_chunks_keep_every_copy(spark, monkeypatch):
     for r in rows:
         per_user[(r.user_id, r.converted)] = per_user.get((r.user_id, r.converted), 0) + 1
     assert per_user == {(1, 1): 10, (2, 0): 3, (None, 0): 1}
+
+
+def test_same_day_window_equals_same_day_attribution(raw):
+    from pyspark.sql import functions as F
+    from adlens.operators import performance
+    windows = {r.window_days: r for r in
+               performance.attribution_window_comparison(raw["clicks"], raw["orders"]).collect()}
+    same_day = (metrics.same_day_attribution(raw["clicks"], raw["orders"])
+                .where("campaign_id IS NOT NULL AND date IS NOT NULL")
+                .agg(F.sum("revenue_usd")).first()[0])
+    assert windows[0].credited_revenue == pytest.approx(same_day)
+    # User 11 clicked on D1 and ordered on D2: only the windows of a day or more see it.
+    assert windows[0].buyer_days == 2 and windows[1].buyer_days == 3
+    assert windows[1].matched_revenue == pytest.approx(windows[0].matched_revenue + 70.0)

@@ -26,6 +26,7 @@ CASES = [
     ("attribution_reconciliation", performance.ATTRIBUTION_RECONCILIATION_SQL, False),
     ("unattributed_orders", performance.UNATTRIBUTED_ORDERS_SQL, False),
     ("multi_campaign_credit", performance.MULTI_CAMPAIGN_CREDIT_SQL, False),
+    ("attribution_window_comparison", performance.ATTRIBUTION_WINDOW_COMPARISON_SQL, True),
     ("campaign_budget_pacing", performance.CAMPAIGN_BUDGET_PACING_SQL, False),
     ("spend_outside_flight", performance.SPEND_OUTSIDE_FLIGHT_SQL, False),
     ("campaign_budget_overrun", performance.CAMPAIGN_BUDGET_OVERRUN_SQL, False),
