@@ -16,7 +16,9 @@ ahead.
 
 from __future__ import annotations
 
+import threading
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -68,13 +70,46 @@ class SearchResult:
     model_path: str | None = None
 
 
+def _run_trial(spark: SparkSession, trial, seconds: float | None):
+    """Run ``trial()`` (a fit plus its evaluation); cancel its Spark jobs after ``seconds``.
+
+    The trial runs in a worker thread under its own job group. When the time
+    is up the group's jobs are cancelled and ``None`` is returned; without a
+    limit the trial always runs to the end.
+    """
+    sc = spark.sparkContext
+    group = f"propensity-trial-{uuid.uuid4().hex}"
+    outcome: dict = {}
+
+    def work() -> None:
+        sc.setJobGroup(group, "propensity model trial", interruptOnCancel=True)
+        try:
+            outcome["value"] = trial()
+        except Exception as error:  # surfaced below unless the trial was cancelled
+            outcome["error"] = error
+
+    worker = threading.Thread(target=work, daemon=True)
+    worker.start()
+    worker.join(timeout=seconds)
+    if worker.is_alive():
+        sc.cancelJobGroup(group)
+        worker.join()
+        return None
+    if "error" in outcome:
+        raise outcome["error"]
+    return outcome["value"]
+
+
 def model_search(training: DataFrame, timeout_minutes: float = 10.0,
                  candidates: list[tuple[str, object]] | None = None) -> SearchResult:
     """Fit candidate classifiers until the budget is spent; rank by held-out ROC AUC.
 
     ``training`` must hold ``user_id, date, converted, impressions, clicks``.
-    A trial whose holdout holds a single class cannot be scored and is
-    rejected. Ties on AUC go to the lower trial id.
+    The first trial always finishes; later trials start only while budget
+    remains and are cancelled (their Spark jobs stopped) when it runs out, so
+    the search ends within the budget once one model exists. The search is
+    rejected when the held-out users hold a single class. Ties on AUC go to
+    the lower trial id.
     """
     spark = training.sparkSession
     deadline = time.monotonic() + timeout_minutes * 60.0
@@ -89,12 +124,20 @@ def model_search(training: DataFrame, timeout_minutes: float = 10.0,
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     results, models = [], {}
     for trial_id, (family, estimator) in enumerate(candidates or candidate_grid(), start=1):
-        if results and time.monotonic() >= deadline:
+        remaining = deadline - time.monotonic()
+        if results and remaining <= 0:
             break
         estimator = estimator.copy()
         estimator.setLabelCol("label").setFeaturesCol("features")
-        model = Pipeline(stages=[assembler, estimator]).fit(fit_rows)
-        auc = evaluator.evaluate(model.transform(held_out))
+
+        def trial(estimator=estimator):
+            model = Pipeline(stages=[assembler, estimator]).fit(fit_rows)
+            return model, evaluator.evaluate(model.transform(held_out))
+
+        outcome = _run_trial(spark, trial, remaining if results else None)
+        if outcome is None:
+            break
+        model, auc = outcome
         results.append((trial_id, family, float(auc)))
         models[trial_id] = model
     best = max(results, key=lambda r: (r[2], -r[0]))

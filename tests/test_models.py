@@ -81,3 +81,18 @@ def test_scoring_on_test_tables_reaches_quality(spark):
     auc = BinaryClassificationEvaluator(labelCol="converted", rawPredictionCol="probability").evaluate(
         joined.selectExpr("cast(converted as double) as converted", "probability"))
     assert auc >= 0.75
+
+
+def test_search_cancels_a_trial_that_outlasts_the_budget(spark):
+    import time
+    from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+    df = _planted(spark, n=3000)
+    slow = RandomForestClassifier(numTrees=400, maxDepth=14, seed=1)
+    start = time.monotonic()
+    result = models.model_search(df, timeout_minutes=0.05,
+                                 candidates=[("logistic_regression", LogisticRegression(maxIter=20)),
+                                             ("random_forest", slow), ("random_forest", slow)])
+    rows = result.trials.collect()
+    assert rows[0].trial_id == 1 and rows[0].best
+    assert len(rows) < 3
+    assert time.monotonic() - start < 60
