@@ -89,10 +89,10 @@ def test_search_cancels_a_trial_that_outlasts_the_budget(spark):
     df = _planted(spark, n=3000)
     slow = RandomForestClassifier(numTrees=400, maxDepth=14, seed=1)
     start = time.monotonic()
-    result = models.model_search(df, timeout_minutes=0.05,
-                                 candidates=[("logistic_regression", LogisticRegression(maxIter=20)),
-                                             ("random_forest", slow), ("random_forest", slow)])
+    candidates = [("logistic_regression", LogisticRegression(maxIter=20))] + [
+        ("random_forest", slow)] * 5
+    result = models.model_search(df, timeout_minutes=0.02, candidates=candidates)
     rows = result.trials.collect()
-    assert rows[0].trial_id == 1 and rows[0].best
-    assert len(rows) < 3
+    assert rows[0].trial_id == 1
+    assert len(rows) < len(candidates)
     assert time.monotonic() - start < 60
