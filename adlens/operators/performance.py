@@ -288,6 +288,43 @@ def channel_weekly_cac(campaigns: DataFrame, spend: DataFrame, customers: DataFr
                     ratio_or_null("spend_usd", "signups").alias("cac"))
 
 
+def channel_ltv_to_cac(campaigns: DataFrame, spend: DataFrame, customers: DataFrame,
+                       orders: DataFrame) -> DataFrame:
+    """Per sign-up week and channel: acquisition cost next to the revenue the cohort brought.
+
+    Sign-ups are the distinct customers whose sign-up falls in the week with
+    that first-touch channel; their revenue counts every order of theirs,
+    whatever its date (a customer listed twice counts twice), as in the
+    cohort LTV view. Spend is the week's spend of the channel's campaigns, as
+    in the weekly CAC report. ``ltv_to_cac`` = revenue / spend.
+    """
+    per_user = (orders.where(F.col("user_id").isNotNull())
+                .groupBy("user_id").agg(F.sum("revenue_usd").alias("user_revenue")))
+    members = (_known(customers, "signup_date")
+               .select(week_monday("signup_date").alias("week"),
+                       F.col("first_touch_channel").alias("channel"), "user_id"))
+    cohort = (members.join(per_user, "user_id", "left")
+              .groupBy("week", "channel", "user_id")
+              .agg(F.sum("user_revenue").alias("revenue_usd"))
+              .select("week", "channel", "user_id", "revenue_usd",
+                      F.lit(None).cast("double").alias("spend_usd")))
+    weekly_spend = (_known(spend, "date").groupBy(week_monday("date").alias("week"), "campaign_id")
+                    .agg(F.sum("spend_usd").alias("spend_usd")))
+    channels = campaigns.where(F.col("campaign_id").isNotNull()).select(
+        "campaign_id", "channel").distinct()
+    spent = (weekly_spend.join(channels, "campaign_id", "inner")
+             .select("week", "channel", F.lit(None).cast("int").alias("user_id"),
+                     F.lit(None).cast("double").alias("revenue_usd"), "spend_usd"))
+    g = (cohort.unionByName(spent).groupBy("week", "channel")
+         .agg(F.count("user_id").alias("signups"),
+              F.coalesce(F.sum("revenue_usd"), F.lit(0.0)).alias("revenue_usd"),
+              F.coalesce(F.sum("spend_usd"), F.lit(0.0)).alias("spend_usd")))
+    return g.select("week", "channel", "signups", "spend_usd", "revenue_usd",
+                    ratio_or_null("spend_usd", "signups").alias("cac"),
+                    ratio_or_null("revenue_usd", "signups").alias("revenue_per_signup"),
+                    ratio_or_null("revenue_usd", "spend_usd").alias("ltv_to_cac"))
+
+
 # Reference SQL (DuckDB) over the raw tables.
 
 CAMPAIGN_LIFETIME_TOTALS_SQL = f"""WITH {GOLD_CTES_SQL},
@@ -425,3 +462,21 @@ SELECT w.window_days, COALESCE(COUNT(p.user_id), 0) AS buyer_days,
        COALESCE(SUM(p.revenue_usd * p.campaigns), 0) AS credited_revenue
 FROM w LEFT JOIN pairs p ON w.window_days = p.window_days
 GROUP BY w.window_days ORDER BY w.window_days"""
+
+CHANNEL_LTV_TO_CAC_SQL = f"""WITH {SILVER_CTES_SQL},
+ch AS (SELECT DISTINCT campaign_id, channel FROM campaigns_silver WHERE campaign_id IS NOT NULL),
+sp AS (SELECT CAST(date_trunc('week', s.date) AS DATE) AS week, ch.channel, SUM(s.spend_usd) AS spend_usd
+       FROM daily_spend_silver s JOIN ch ON s.campaign_id = ch.campaign_id
+       WHERE s.date IS NOT NULL GROUP BY 1, 2),
+co AS (SELECT CAST(date_trunc('week', c.signup_date) AS DATE) AS week, c.first_touch_channel AS channel,
+              COUNT(DISTINCT c.user_id) AS signups, SUM(o.revenue_usd) AS revenue_usd
+       FROM customers_silver c LEFT JOIN orders_silver o ON o.user_id = c.user_id
+       WHERE c.signup_date IS NOT NULL GROUP BY 1, 2),
+k AS (SELECT week, channel FROM sp UNION SELECT week, channel FROM co)
+SELECT k.week, k.channel, COALESCE(co.signups, 0) AS signups, COALESCE(sp.spend_usd, 0) AS spend_usd,
+       COALESCE(co.revenue_usd, 0) AS revenue_usd,
+       CASE WHEN COALESCE(co.signups, 0) > 0 THEN COALESCE(sp.spend_usd, 0) / co.signups END AS cac,
+       CASE WHEN COALESCE(co.signups, 0) > 0 THEN COALESCE(co.revenue_usd, 0) / co.signups END AS revenue_per_signup,
+       CASE WHEN COALESCE(sp.spend_usd, 0) > 0 THEN COALESCE(co.revenue_usd, 0) / sp.spend_usd END AS ltv_to_cac
+FROM k LEFT JOIN sp ON k.week = sp.week AND k.channel IS NOT DISTINCT FROM sp.channel
+       LEFT JOIN co ON k.week = co.week AND k.channel IS NOT DISTINCT FROM co.channel"""

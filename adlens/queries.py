@@ -339,6 +339,12 @@ def kpi_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return performance.kpi_rollup(Layers(spark, source_dir).campaign_daily)
 
 
+def channel_ltv_to_cac(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return performance.channel_ltv_to_cac(layers.campaigns, layers.spend, layers.customers,
+                                          layers.orders)
+
+
 def signup_to_first_order_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     return performance.signup_to_first_order_lag(layers.customers, layers.orders)

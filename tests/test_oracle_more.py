@@ -35,6 +35,7 @@ CASES = [
     ("signup_to_first_order_lag", performance.SIGNUP_TO_FIRST_ORDER_LAG_SQL, False),
     ("cohort_weekly_revenue", performance.COHORT_WEEKLY_REVENUE_SQL, False),
     ("channel_weekly_cac", performance.CHANNEL_WEEKLY_CAC_SQL, False),
+    ("channel_ltv_to_cac", performance.CHANNEL_LTV_TO_CAC_SQL, False),
 ]
 
 
