@@ -187,15 +187,9 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compared, "a long, b long")
 
 
-def jaccard_components(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` with n_shingles and component_id, the smallest doc_id that links of similar texts reach.
-
-    Words are what lies between ASCII white space, in lower case for A to Z. Texts of fewer than five words have one
-    shingle, the whole text; null and blank texts have none and are linked with nothing. Repeated rows and ids are
-    documents of their own. Own columns named n_shingles or component_id are replaced.
-    """
+def _groups(docs: DataFrame) -> DataFrame:
+    """(doc_id, row_key, n_shingles, component) for each row; the component of a text without words is null."""
     shared_folder(docs.sparkSession)
-    docs = docs.drop("n_shingles", "component_id")
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
     summary = summaries(keyed).checkpoint()
     first = first_shingles(keyed, common_shingles(summary)).checkpoint()
@@ -219,11 +213,32 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
 
     number = summary.groupBy("row_key").agg(F.first("set_id").alias("set_id"), F.first("n_shingles").alias("n_shingles"))
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key")).join(number, "row_key").join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
-    rows = rows.withColumn("component", F.coalesce("component", "set_id"))
+    return rows.select("doc_id", "row_key", "n_shingles", F.coalesce("component", "set_id").alias("component"))
+
+
+def jaccard_components(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for each row; component_id is the smallest doc_id that links of similar texts reach.
+
+    Words are what lies between ASCII white space, in lower case for A to Z. Texts of fewer than five words have one
+    shingle, the whole text; null and blank texts have none and are linked with nothing. Repeated rows and ids are
+    documents of their own. Columns other than doc_id and text are ignored.
+    """
+    rows = _groups(docs)
     smallest = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return rows.join(smallest, "component", "left").select("doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` without those that belong to the group of a document with a smaller doc_id.
+
+    Groups are those of `jaccard_components`. Texts without words stay; rows that agree in doc_id and text become one.
+    """
+    rows = _groups(docs)
+    first = rows.where("component is not null").groupBy("component").agg(F.expr("min(struct(doc_id, row_key)).row_key").alias("_row_key"))
+    kept = first.select("_row_key").unionByName(rows.where("component is null").select(F.col("row_key").alias("_row_key")).distinct())
+    return docs.withColumn("_row_key", F.xxhash64("doc_id", "text")).join(kept, "_row_key").dropDuplicates(["_row_key"]).select(*docs.columns)
+
+
 def _block_pairs(table: pa.Table) -> pa.Table:
     counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int32)
     ids = table.column("set_id").to_numpy()

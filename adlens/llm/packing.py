@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlens.llm.storage import shared_folder
 from adlens.llm.text import chunks
 from adlens.llm.token_files import binaries
 from adlens.llm.tokens import encoder
@@ -123,6 +124,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_
     `capacity` is an error. Other columns pass through, except that own columns named sequence_id or offset are
     replaced.
     """
+    shared_folder(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     schema = _fields(pieces) + "sequence_id long, offset long, _full boolean"
 
@@ -149,5 +151,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_
     return first.where("_full").unionByName(again).drop("_full")
 
 
+def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
+    """doc_id, piece, start, length, ids_crc32, sequence_id and offset for all pieces of all documents.
+
+    A training job reads the ids themselves from `token_pieces` and places them by these numbers.
+    """
+    shared_folder(docs.sparkSession)
+    pieces = token_pieces(docs, tokenizer, capacity)
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).checkpoint(), capacity)
+
+
 def _fields(frame: DataFrame) -> str:
     return "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in frame.schema.fields)

@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlens.llm import packing, secrets, token_files, toxicity
+from adlens.llm import hash_search, html_text, jaccard_join, line_dedup, packing, pieces, pivot_search, secrets, token_files, toxicity
 from adlens.llm.storage import shared_folder
 from adlens.llm.tokens import default_tokenizer
 
@@ -43,9 +43,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of at most 4,096 token ids, each with its place in a training sequence."""
-    pieces = packing.token_pieces(table(spark, folder, "documents"), default_tokenizer())
-    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).checkpoint()
-    return packing.pack(digests)
+    return packing.packed_documents(table(spark, folder, "documents"), default_tokenizer())
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +63,40 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     read = token_files.read_token_files(spark, path).select("doc_id", "block", "place", "n_tokens", F.crc32("ids").alias("ids_crc32"))
     earlier = F.coalesce(F.sum("n_tokens").over(Window.partitionBy("block").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return read.withColumn("earlier", earlier).join(blocks, "block").select("doc_id", (F.col("before") + F.col("earlier")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest integer inner products of every twentieth embedding, scaled by 64 and rounded down, with all others."""
+    scaled = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double"))
+    finite = F.expr("not exists(embedding, x -> x is null or isnan(x) or abs(x) = float('infinity'))")
+    rows = table(spark, folder, "embeddings").where(finite).select("vec_id", scaled.alias("vector"))
+    return pivot_search.exact_top_k(rows, rows.where("vec_id % 20 = 0"), 20).withColumn("score", F.col("score").cast("long"))
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth embedding, by inner product."""
+    rows = table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return hash_search.approximate_top_k(rows, rows.where("vec_id % 20 = 0"), 20)
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document the number of its shingles and the group of similar documents that it belongs to."""
+    return jaccard_join.jaccard_components(table(spark, folder, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that an earlier one has."""
+    return line_dedup.drop_repeated_lines(table(spark, folder, "documents")).select("doc_id", "text", "n_dropped")
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each web page as plain text with its layout."""
+    return html_text.extract_text(table(spark, folder, "pages")).select("page_id", "url", "text")
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of each document: how many, their checksum, and whether decoding them gives the text again."""
+    model = pieces.default_model()
+    rows = pieces.decode_pieces(pieces.encode_pieces(table(spark, folder, "documents").select("doc_id", "text"), model), model)
+    same = F.coalesce("text", F.lit("")) == F.col("decoded")
+    return rows.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), F.xxhash64("piece_ids").alias("ids_hash"), same.alias("round_trip"))

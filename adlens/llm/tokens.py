@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,43 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+class WordMemory:
+    """Ids of words seen before; `learn` gives (all ids, how many per word) for new ones.
+
+    The memory is bounded: after `CACHED_WORDS` words it starts afresh.
+    """
+
+    def __init__(self, learn: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
+        self.learn = learn
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.string())
+        self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def encode(self, distinct: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts that `text.words` describes, and the offsets of each text."""
+        if len(self.known) > CACHED_WORDS:
+            self._forget()
+        place = pc.index_in(distinct, value_set=self.known)
+        if place.null_count:
+            new, known = distinct.filter(place.is_null()), len(self.known)
+            ids, lengths = self.learn(new)
+            self.known = pa.concat_arrays([self.known, new])
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+            self.lengths, self.ids = np.concatenate([self.lengths, lengths]), np.concatenate([self.ids, ids])
+            missing = place.is_null().to_numpy(zero_copy_only=False)
+            place = pc.fill_null(place, 0).to_numpy(zero_copy_only=False).copy()
+            place[missing] = known + np.arange(missing.sum())
+        row = np.asarray(place)[codes]
+        lengths = self.lengths[row]
+        return self.ids[segments(self.starts[row], lengths)], np.concatenate([[0], np.cumsum(lengths)])[offsets]
+
+
 class WordEncoder:
     """Encodes each distinct word once and remembers its ids.
 
-    Exact for vocabularies that drop white space and mark word ends, since no token then reaches over a blank. The
-    memory is bounded: after `CACHED_WORDS` words it starts afresh.
+    Exact for vocabularies that drop white space and mark word ends, since no token then reaches over a blank.
     """
 
     def __init__(self, path: str):
@@ -43,11 +76,7 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(self.suffix)]] = True
         self.marks = self._library([".", ","])[0]
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known = pa.array([""])
-        self.starts, self.lengths, self.ids = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int32)
+        self.memory = WordMemory(self._learn)
 
     def _library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and how many each has."""
@@ -60,7 +89,7 @@ class WordEncoder:
         lengths = np.diff(np.flatnonzero(self.ends[ids]), prepend=-1)
         return (ids, lengths) if len(lengths) == len(plain) else self._library(plain)
 
-    def _learn(self, new: pa.Array) -> None:
+    def _learn(self, new: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         listed = new.to_pylist()
         plain = [PLAIN_WORD.fullmatch(w) for w in listed]
         bases: dict[str, int] = {}
@@ -73,28 +102,11 @@ class WordEncoder:
         starts, lengths = (np.cumsum(lengths) - lengths)[row], lengths[row]
         ids = ids[segments(starts, lengths)]
         ids = np.insert(ids, np.cumsum(lengths)[mark >= 0], self.marks[mark[mark >= 0]])
-        lengths = lengths + (mark >= 0)
-        self.known = pa.concat_arrays([self.known, new])
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, ids])
+        return ids, lengths + (mark >= 0)
 
     def encode(self, texts: pa.Array, end_id: int | None = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array and the offsets of each text; each text closes with `end_id` unless that is None."""
-        distinct, codes, offsets = words(texts)
-        if len(self.known) > CACHED_WORDS:
-            self._forget()
-        place = pc.index_in(distinct, value_set=self.known)
-        if place.null_count:
-            known = len(self.known)
-            self._learn(distinct.filter(place.is_null()))
-            missing = place.is_null().to_numpy(zero_copy_only=False)
-            place = pc.fill_null(place, 0).to_numpy(zero_copy_only=False).copy()
-            place[missing] = known + np.arange(missing.sum())
-        row = np.asarray(place)[codes]
-        lengths = self.lengths[row]
-        ids = self.ids[segments(self.starts[row], lengths)]
-        at = np.concatenate([[0], np.cumsum(lengths)])[offsets]
+        ids, at = self.memory.encode(*words(texts))
         if end_id is None:
             return ids, at
         return np.insert(ids, at[1:], end_id), at + np.arange(len(at))
