@@ -25,7 +25,7 @@ HASH = np.uint64(0x9E3779B97F4A7C15)
 
 
 def compress(ids: np.ndarray, at: np.ndarray, first_rule: int, least: int = 16, at_once: int = 4096,
-             gain: float = 0.02) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+             gain: float = 0.05) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(symbols, their offsets for each document, rules): rule k writes symbol `first_rule + k` for a pair of symbols.
 
     Each pass replaces up to `at_once` of the most frequent pairs that a third of the positions shows `least` times or

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from adlens.llm.text import segments, words
 
 END_ID = 1
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_500_000
 #: Latin letters, perhaps with one full stop or comma: always one token group for the letters and one for the mark.
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 _encoders: dict[str, WordEncoder] = {}
