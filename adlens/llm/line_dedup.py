@@ -25,26 +25,45 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line", F.expr("btrim(line, ' \\t\\r')"))
 
 
-def _half_keys() -> Column:
-    """Keys of the halves that a line shares with any line one edit apart: of its own length or one word longer."""
+def _half_keys() -> list[Column]:
+    """Keys of the halves that a line shares with any line one edit apart, of its own length or one word longer.
+
+    The first two are for first halves, the other two for last halves; null where the shorter line has too few words.
+    """
     keys = []
-    for base in ("n_words", "n_words - 1"):
-        keys.append(f"if({base} >= {NEAR_WORDS}, xxhash64({base}, 1, substring_index(line, ' ', cast(floor(({base}) / 2) as int))), null)")
-        keys.append(f"if({base} >= {NEAR_WORDS}, xxhash64({base}, 2, substring_index(line, ' ', cast(-ceil(({base}) / 2) as int))), null)")
-    return F.expr(f"filter(array({', '.join(keys)}), k -> k is not null)")
+    for side, words in ((1, "cast(floor(({base}) / 2) as int)"), (2, "cast(-ceil(({base}) / 2) as int)")):
+        for number, base in enumerate(("n_words", "n_words - 1")):
+            half = f"substring_index(line, ' ', {words.format(base=base)})"
+            keys.append(F.expr(f"if({base} >= {NEAR_WORDS}, xxhash64({base}, {side}, {half}), null)").alias(f"half_{side}{number}"))
+    return keys
+
+
+def _filter(keys: DataFrame, key: str) -> Column:
+    """Whether `key` may be among the one column of `keys`, by a bitmap of fixed size.
+
+    It spares most other rows a shuffle; rows that pass by chance are sorted out by the join that follows.
+    """
+    slots = 1 << 15
+    spots = keys.select(F.pmod(F.col(keys.columns[0]), F.lit(64 * slots)).alias("spot"))
+    words = spots.select(F.expr("cast(spot div 64 as int)").alias("at"), F.expr("shiftleft(1L, cast(spot % 64 as int))").alias("bits"))
+    every = keys.sparkSession.range(slots).select(F.col("id").cast("int").alias("at"), F.lit(0).cast("long").alias("bits"))
+    bitmap = words.unionByName(every).groupBy("at").agg(F.bit_or("bits").alias("bits")).agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "bits"))), lambda x: x["bits"]).alias("map"))
+    spot = F.pmod(F.col(key), F.lit(64 * slots))
+    return F.getbit(F.get(bitmap.scalar(), (spot / 64).cast("int")), (spot % 64).cast("int")) == 1
 
 
 def _variants(lines: DataFrame) -> DataFrame:
     """(key, kind, word_no) for each line whole (0), with each word left out (1), and with each word open (2).
 
     Keys are sums of word-and-position hashes, so running sums give every variant in one pass over the words. A word
-    behind the one left out counts at the position before its own.
+    behind the one left out counts at the position before its own. A line that shares only one half with others differs in
+    the other half, so just the words there are left out.
     """
-    words = lines.select("line_id", "place", F.posexplode(F.split("line", " ")).alias("word_no", "word"))
+    words = lines.select("line_id", "place", "first_shared", "last_shared", F.posexplode(F.split("line", " ")).alias("word_no", "word"))
     for name, at in (("own", "word_no"), ("moved", "word_no - 1")):
         words = words.withColumn(name, F.expr(f"xxhash64(word, {at})"))
     halves = [(f"{name}_{part}", F.expr(f"shiftrightunsigned({name}, 32)" if part == "high" else f"{name} & 4294967295L")) for name in ("own", "moved") for part in ("high", "low")]
-    words = words.select("line_id", "place", "word_no", *[h.alias(name) for name, h in halves])
+    words = words.select("line_id", "place", "first_shared", "last_shared", "word_no", *[h.alias(name) for name, h in halves])
     line, before = Window.partitionBy("line_id"), Window.partitionBy("line_id").orderBy("word_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = [F.count("*").over(line).alias("n_words")]
     for part in ("high", "low"):
@@ -53,12 +72,17 @@ def _variants(lines: DataFrame) -> DataFrame:
     whole = "struct(0 as kind, xxhash64(n_words, -1, all_high, all_low) as key)"
     without = "struct(1 as kind, xxhash64(n_words - 1, -1, own_so_far_high - own_high + moved_after_high, own_so_far_low - own_low + moved_after_low) as key)"
     opened = "struct(2 as kind, xxhash64(n_words, word_no, all_high - own_high, all_low - own_low) as key)"
-    variants = summed.select("line_id", "place", "word_no", F.explode(F.expr(f"if(word_no = 0, array({whole}, {without}, {opened}), array({without}, {opened}))")).alias("v"))
+    differs = "(first_shared and word_no >= floor((n_words - 1) / 2)) or (last_shared and word_no < n_words - ceil((n_words - 1) / 2))"
+    listed = F.expr(f"concat(if(word_no = 0, array({whole}), array()), if({differs}, array({without}, {opened}), array()))")
+    variants = summed.select("line_id", "place", "word_no", F.explode(listed).alias("v"))
     return variants.select("line_id", "place", "word_no", "v.kind", "v.key")
 
 
 def near_repeats(lines: DataFrame) -> DataFrame:
-    """line_id of each of the distinct `lines` (line_id, place, line) that an earlier one equals but for one word."""
+    """line_id of each of the distinct `lines` that an earlier one equals but for one word.
+
+    They have line_id, place, line, and whether other lines share their first and last half.
+    """
     variants = _variants(lines)
     firsts = variants.groupBy("key").agg(F.min(F.when(F.col("kind") != 1, F.col("place"))).alias("whole"), F.min(F.when(F.col("kind") != 0, F.col("place"))).alias("less"))
     partner = F.when(F.col("kind") == 1, F.col("whole")).otherwise(F.col("less"))
@@ -93,23 +117,24 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", F.col("_row_key").alias("row_key"), "text")
     n_words = F.expr("length(line) - length(replace(line, ' ', '')) + 1")
     lines = _lines(keyed).select("doc_id", "row_key", "line_no", F.when(F.col("line") != "", F.xxhash64("line")).alias("line_id"), n_words.alias("n_words"), "line")
-    lines = lines.select("doc_id", "row_key", "line_no", "line_id", _half_keys().alias("halves")).checkpoint()
-
-    written = lines.where("line_id is not null")
-    firsts = written.groupBy("line_id").agg(F.expr(f"min({PLACE})").alias("place"), F.first("halves").alias("halves"))
-    firsts = firsts.checkpoint()
-    halves = firsts.select("line_id", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a <> b").select("half")
-    likely = firsts.join(halves.join(shared, "half", "left_semi").select("line_id").distinct(), "line_id", "left_semi").select("line_id", "place")
-    texts = keyed.join(likely.select("line_id", "place", F.col("place.row_key").alias("row_key"), F.col("place.line_no").alias("line_no")).groupBy("row_key").agg(F.collect_list(F.struct("line_no", "line_id", "place")).alias("chosen")), "row_key")
-    chosen = texts.select(F.split("text", "\n").alias("parts"), F.explode("chosen").alias("c")).select("c.line_id", "c.place", F.expr("btrim(parts[c.line_no], ' \\t\\r')").alias("line"))
+    lines = lines.select("doc_id", "row_key", "line_no", "line_id", *_half_keys()).checkpoint()
+
+    written, halves = lines.where("line_id is not null"), ["half_10", "half_11", "half_20", "half_21"]
+    firsts = written.groupBy("line_id").agg(F.expr(f"min({PLACE})").alias("place"), *[F.first(h).alias(h) for h in halves]).checkpoint()
+    listed = firsts.select("line_id", F.posexplode(F.array(*halves)).alias("number", "half")).where("half is not null")
+    shared = listed.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a <> b").select("half")
+    sides = listed.join(shared, "half", "left_semi").groupBy("line_id").agg(F.max(F.col("number") < 2).alias("first_shared"), F.max(F.col("number") >= 2).alias("last_shared"))
+    likely = firsts.select("line_id", "place").join(sides, "line_id").select("place.row_key", F.struct("place.line_no", "line_id", "place", "first_shared", "last_shared").alias("c")).checkpoint()
+    texts = keyed.where(_filter(likely.select("row_key"), "row_key")).join(likely.groupBy("row_key").agg(F.collect_list("c").alias("chosen")), "row_key")
+    chosen = texts.select(F.split("text", "\n").alias("parts"), F.explode("chosen").alias("c")).select("c.line_id", "c.place", "c.first_shared", "c.last_shared", F.expr("btrim(parts[c.line_no], ' \\t\\r')").alias("line"))
     near = near_repeats(chosen.dropDuplicates(["line_id"]).checkpoint()).withColumn("near", F.lit(True))
 
     marks = written.join(firsts.select("line_id", "place").join(near, "line_id", "left"), "line_id")
     marks = marks.select("row_key", "line_no", F.expr(f"near is not null or place < {PLACE}").alias("gone"))
     marks = marks.unionByName(lines.where("line_id is null").select("row_key", "line_no", F.lit(False).alias("gone")))
-    cuts = marks.groupBy("row_key").agg(F.array_sort(F.collect_set(F.struct("line_no", "gone"))).alias("cuts"), F.max("gone").alias("any")).where("any")
+    cuts = marks.groupBy("row_key").agg(F.array_sort(F.collect_set(F.struct("line_no", "gone"))).alias("cuts"), F.max("gone").alias("any")).where("any").select(F.col("row_key").alias("_row_key"), "cuts").checkpoint()
     left = F.expr("array_join(filter(split(text, '\n'), (x, i) -> not cuts[i].gone), '\n')")
-    joined = docs.join(cuts.select(F.col("row_key").alias("_row_key"), "cuts"), "_row_key", "left")
+    touched = _filter(cuts.select("_row_key"), "_row_key")
+    joined = docs.where(touched).join(cuts, "_row_key", "left").unionByName(docs.where(~touched), allowMissingColumns=True)
     names = [F.when(F.col("cuts").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "_row_key"]
     return joined.select(*names, F.coalesce(F.expr("size(filter(cuts, x -> x.gone))"), F.lit(0)).alias("n_dropped"))
