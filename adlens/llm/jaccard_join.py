@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.graph import components
-from adlens.llm.storage import shared_folder
+from adlens.llm.storage import may_hold, shared_folder
 from adlens.llm.text import chunks, words
 
 SHINGLE_WORDS, PERCENT = 5, 80
 GROUPS = 64
+#: Counts are stored in 16 bits; the largest value stands for any larger count.
+MOST = (1 << 16) - 1
 #: Bits of a shingle's hash; the remaining bits of a 64-bit sort key number the documents of a chunk.
 HASH_BITS, TEXTS_AT_ONCE = 52, 4000
 COMMON_IN_CHUNK, COMMON_KEPT = 8, 100_000
@@ -88,7 +90,8 @@ def summaries(docs: DataFrame) -> DataFrame:
         for part, sets, at, ids in _parts(batches):
             sizes = np.diff(at)
             row = np.repeat(np.arange(len(sizes)), sizes)
-            counts = np.bincount(row * GROUPS + (sets % np.uint64(GROUPS)).astype(np.int64), minlength=len(sizes) * GROUPS).astype("<u4").reshape(-1, GROUPS)
+            counts = np.bincount(row * GROUPS + (sets % np.uint64(GROUPS)).astype(np.int64), minlength=len(sizes) * GROUPS)
+            counts = np.minimum(counts, MOST).astype("<u2").reshape(-1, GROUPS)
             seen, times = np.unique(sets[np.repeat(_once(ids, at), sizes)], return_counts=True)
             often = times >= COMMON_IN_CHUNK
             rest = [None] * (len(sizes) - 1)
@@ -170,21 +173,37 @@ def tree_pairs(counts: np.ndarray, sizes: np.ndarray, group: np.ndarray) -> tupl
     return tuple(np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 2
 
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose stored sets reach the similarity."""
+def points(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Stored count vectors as rows."""
+    counts = np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, GROUPS).astype(np.int64)
+    return np.where(counts == MOST, 1 << 40, counts)
+
+
+def similar(pairs: DataFrame, summary: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) of sets that reach the similarity: first by their count vectors, then by the sets."""
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            overlap = np.minimum(points(batch.column("x")), points(batch.column("y"))).sum(1)
+            kept = (100 + PERCENT) * overlap >= PERCENT * batch.column("size").to_numpy()
+            yield batch.select(["a", "b", "row_a", "row_b"]).filter(pa.array(kept))
+
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]))
+                both = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)]))
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= PERCENT * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compared, "a long, b long")
+    left = summary.select(F.col("set_id").alias("a"), F.col("row_key").alias("row_a"), F.col("counts").alias("x"), F.col("n_shingles").alias("m"))
+    right = summary.select(F.col("set_id").alias("b"), F.col("row_key").alias("row_b"), F.col("counts").alias("y"), F.col("n_shingles").alias("n"))
+    close = pairs.join(left, "a").join(right, "b").select("a", "b", "row_a", "row_b", "x", "y", F.expr("m + n").alias("size"))
+    close = close.mapInArrow(possible, "a long, b long, row_a long, row_b long").checkpoint()
+    wanted = close.select(F.explode(F.array("row_a", "row_b")).alias("row_key")).distinct()
+    sets = _stored_sets(keyed.where(may_hold(wanted, "row_key")).join(wanted, "row_key")).dropDuplicates(["set_id"]).checkpoint()
+    first, second = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
+    return close.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(compared, "a long, b long")
 
 
 def _groups(docs: DataFrame) -> DataFrame:
@@ -192,24 +211,21 @@ def _groups(docs: DataFrame) -> DataFrame:
     shared_folder(docs.sparkSession)
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
     summary = summaries(keyed).checkpoint()
-    first = first_shingles(keyed, common_shingles(summary)).checkpoint()
-    within = "100 * least(n_shingles, other) >= 80 * greatest(n_shingles, other)"
-
-    shared = first.groupBy("shingle").agg(F.min("set_id").alias("lead"), F.max("set_id").alias("last"), F.min_by("n_shingles", "set_id").alias("other")).where("lead <> last")
-    blocks = first.join(shared.drop("last"), "shingle").checkpoint()
-    wanted = summary.join(blocks.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
-    sets = _stored_sets(keyed.join(wanted.select("row_key"), "row_key")).dropDuplicates(["set_id"]).checkpoint()
+    single = summary.where("set_id is not null").groupBy("set_id").agg(F.min_by(F.struct("row_key", "n_shingles", "counts"), "row_key").alias("s")).select("set_id", "s.*").checkpoint()
+    first = first_shingles(keyed, common_shingles(summary))
 
+    shared = first.groupBy("shingle").agg(F.min("set_id").alias("lead"), F.max("set_id").alias("last"), F.min_by("n_shingles", "set_id").alias("other")).where("lead <> last").drop("last").checkpoint()
+    blocks = first.where(may_hold(shared.select("shingle"), "shingle", 1 << 18)).join(shared, "shingle").checkpoint()
+    within = f"100 * least(n_shingles, other) >= {PERCENT} * greatest(n_shingles, other)"
     stars = blocks.where(f"set_id <> lead and {within}").select(F.col("set_id").alias("a"), F.col("lead").alias("b")).distinct()
-    links = similar(stars, sets).checkpoint()
+    links = similar(stars, single, keyed).checkpoint()
     known = components(links)
 
     grouped = blocks.select("shingle", "set_id", "n_shingles").distinct().join(known.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     open_blocks = grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("members"))
     open_blocks = open_blocks.where("x <> y").groupBy("n", "members").agg(F.min("shingle").alias("shingle"))
-    points = summary.where("set_id is not null").groupBy("set_id").agg(F.first("counts").alias("counts"))
-    pairs = grouped.join(open_blocks.select("shingle"), "shingle").join(points, "set_id").groupBy("shingle").applyInArrow(_block_pairs, "a long, b long").distinct()
-    links = links.unionByName(similar(pairs, sets))
+    pairs = grouped.join(open_blocks.select("shingle"), "shingle").join(single.select("set_id", "counts"), "set_id").groupBy("shingle").applyInArrow(_block_pairs, "a long, b long").distinct()
+    links = links.unionByName(similar(pairs, single, keyed))
 
     number = summary.groupBy("row_key").agg(F.first("set_id").alias("set_id"), F.first("n_shingles").alias("n_shingles"))
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key")).join(number, "row_key").join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -240,7 +256,7 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
 
 
 def _block_pairs(table: pa.Table) -> pa.Table:
-    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int32)
+    counts = points(table.column("counts"))
     ids = table.column("set_id").to_numpy()
     a, b = tree_pairs(counts, table.column("n_shingles").to_numpy(), table.column("component").to_numpy())
     return pa.table({"a": np.maximum(ids[a], ids[b]), "b": np.minimum(ids[a], ids[b])})

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlens.llm.storage import shared_folder
+from adlens.llm.storage import may_hold, shared_folder
 
 #: Shorter lines must be equal: a single word would be too much of them.
 NEAR_WORDS = 10
@@ -38,20 +38,6 @@ def _half_keys() -> list[Column]:
     return keys
 
 
-def _filter(keys: DataFrame, key: str) -> Column:
-    """Whether `key` may be among the one column of `keys`, by a bitmap of fixed size.
-
-    It spares most other rows a shuffle; rows that pass by chance are sorted out by the join that follows.
-    """
-    slots = 1 << 15
-    spots = keys.select(F.pmod(F.col(keys.columns[0]), F.lit(64 * slots)).alias("spot"))
-    words = spots.select(F.expr("cast(spot div 64 as int)").alias("at"), F.expr("shiftleft(1L, cast(spot % 64 as int))").alias("bits"))
-    every = keys.sparkSession.range(slots).select(F.col("id").cast("int").alias("at"), F.lit(0).cast("long").alias("bits"))
-    bitmap = words.unionByName(every).groupBy("at").agg(F.bit_or("bits").alias("bits")).agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "bits"))), lambda x: x["bits"]).alias("map"))
-    spot = F.pmod(F.col(key), F.lit(64 * slots))
-    return F.getbit(F.get(bitmap.scalar(), (spot / 64).cast("int")), (spot % 64).cast("int")) == 1
-
-
 def _variants(lines: DataFrame) -> DataFrame:
     """(key, kind, word_no) for each line whole (0), with each word left out (1), and with each word open (2).
 
@@ -117,15 +103,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", F.col("_row_key").alias("row_key"), "text")
     n_words = F.expr("length(line) - length(replace(line, ' ', '')) + 1")
     lines = _lines(keyed).select("doc_id", "row_key", "line_no", F.when(F.col("line") != "", F.xxhash64("line")).alias("line_id"), n_words.alias("n_words"), "line")
-    lines = lines.select("doc_id", "row_key", "line_no", "line_id", *_half_keys()).checkpoint()
-
     written, halves = lines.where("line_id is not null"), ["half_10", "half_11", "half_20", "half_21"]
-    firsts = written.groupBy("line_id").agg(F.expr(f"min({PLACE})").alias("place"), *[F.first(h).alias(h) for h in halves]).checkpoint()
+    firsts = written.select("doc_id", "row_key", "line_no", "line_id", *_half_keys()).groupBy("line_id").agg(F.expr(f"min({PLACE})").alias("place"), *[F.first(h).alias(h) for h in halves]).checkpoint()
     listed = firsts.select("line_id", F.posexplode(F.array(*halves)).alias("number", "half")).where("half is not null")
     shared = listed.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a <> b").select("half")
     sides = listed.join(shared, "half", "left_semi").groupBy("line_id").agg(F.max(F.col("number") < 2).alias("first_shared"), F.max(F.col("number") >= 2).alias("last_shared"))
     likely = firsts.select("line_id", "place").join(sides, "line_id").select("place.row_key", F.struct("place.line_no", "line_id", "place", "first_shared", "last_shared").alias("c")).checkpoint()
-    texts = keyed.where(_filter(likely.select("row_key"), "row_key")).join(likely.groupBy("row_key").agg(F.collect_list("c").alias("chosen")), "row_key")
+    texts = keyed.where(may_hold(likely.select("row_key"), "row_key")).join(likely.groupBy("row_key").agg(F.collect_list("c").alias("chosen")), "row_key")
     chosen = texts.select(F.split("text", "\n").alias("parts"), F.explode("chosen").alias("c")).select("c.line_id", "c.place", "c.first_shared", "c.last_shared", F.expr("btrim(parts[c.line_no], ' \\t\\r')").alias("line"))
     near = near_repeats(chosen.dropDuplicates(["line_id"]).checkpoint()).withColumn("near", F.lit(True))
 
@@ -134,7 +118,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     marks = marks.unionByName(lines.where("line_id is null").select("row_key", "line_no", F.lit(False).alias("gone")))
     cuts = marks.groupBy("row_key").agg(F.array_sort(F.collect_set(F.struct("line_no", "gone"))).alias("cuts"), F.max("gone").alias("any")).where("any").select(F.col("row_key").alias("_row_key"), "cuts").checkpoint()
     left = F.expr("array_join(filter(split(text, '\n'), (x, i) -> not cuts[i].gone), '\n')")
-    touched = _filter(cuts.select("_row_key"), "_row_key")
+    touched = may_hold(cuts.select("_row_key"), "_row_key")
     joined = docs.where(touched).join(cuts, "_row_key", "left").unionByName(docs.where(~touched), allowMissingColumns=True)
     names = [F.when(F.col("cuts").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "_row_key"]
     return joined.select(*names, F.coalesce(F.expr("size(filter(cuts, x -> x.gone))"), F.lit(0)).alias("n_dropped"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from adlens.llm.text import chunks
+from adlens.llm.text import CHUNK_BYTES, chunks
 from adlens.llm.tokens import WordMemory
 
 SPACE = "▁"
@@ -179,7 +179,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     docs = docs.drop("piece_ids")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches):
+        for part in chunks(batches, limit=CHUNK_BYTES // 4):
             ids, at = codec(model).encode(part.column("text"))
             yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids))], [*part.schema.names, "piece_ids"])
 
