@@ -25,12 +25,12 @@ from adlens.llm.storage import may_hold, shared_folder
 from adlens.llm.text import chunks, words
 
 SHINGLE_WORDS, PERCENT = 5, 80
-GROUPS = 64
-#: Counts are stored in 16 bits; the largest value stands for any larger count.
-MOST = (1 << 16) - 1
+GROUPS = 256
+#: Counts are stored in 8 bits; the largest value stands for any larger count.
+MOST = (1 << 8) - 1
 #: Bits of a shingle's hash; the remaining bits of a 64-bit sort key number the documents of a chunk.
 HASH_BITS, TEXTS_AT_ONCE = 52, 4000
-COMMON_IN_CHUNK, COMMON_KEPT = 8, 100_000
+COMMON_IN_CHUNK, COMMON_KEPT = 3, 500_000
 LEAF = 32
 SUMMARY = "row_key long, set_id long, n_shingles long, counts binary, common array<long>, common_counts array<long>"
 
@@ -91,7 +91,7 @@ def summaries(docs: DataFrame) -> DataFrame:
             sizes = np.diff(at)
             row = np.repeat(np.arange(len(sizes)), sizes)
             counts = np.bincount(row * GROUPS + (sets % np.uint64(GROUPS)).astype(np.int64), minlength=len(sizes) * GROUPS)
-            counts = np.minimum(counts, MOST).astype("<u2").reshape(-1, GROUPS)
+            counts = np.minimum(counts, MOST).astype(np.uint8).reshape(-1, GROUPS)
             seen, times = np.unique(sets[np.repeat(_once(ids, at), sizes)], return_counts=True)
             often = times >= COMMON_IN_CHUNK
             rest = [None] * (len(sizes) - 1)
@@ -175,8 +175,8 @@ def tree_pairs(counts: np.ndarray, sizes: np.ndarray, group: np.ndarray) -> tupl
 
 def points(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Stored count vectors as rows."""
-    counts = np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, GROUPS).astype(np.int64)
-    return np.where(counts == MOST, 1 << 40, counts)
+    counts = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, GROUPS).astype(np.int32)
+    return np.where(counts == MOST, 1 << 20, counts)
 
 
 def similar(pairs: DataFrame, summary: DataFrame, keyed: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def _variants(lines: DataFrame) -> DataFrame:
     behind the one left out counts at the position before its own. A line that shares only one half with others differs in
     the other half, so just the words there are left out.
     """
-    words = lines.select("line_id", "place", "first_shared", "last_shared", F.posexplode(F.split("line", " ")).alias("word_no", "word"))
+    words = lines.repartition("line_id").select("line_id", "place", "first_shared", "last_shared", F.posexplode(F.split("line", " ")).alias("word_no", "word"))
     for name, at in (("own", "word_no"), ("moved", "word_no - 1")):
         words = words.withColumn(name, F.expr(f"xxhash64(word, {at})"))
     halves = [(f"{name}_{part}", F.expr(f"shiftrightunsigned({name}, 32)" if part == "high" else f"{name} & 4294967295L")) for name in ("own", "moved") for part in ("high", "low")]
