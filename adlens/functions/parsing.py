@@ -9,10 +9,10 @@ A shape check runs first because Spark's string casts are lenient (they accept
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# yyyy-MM-dd with ASCII digits only.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# yyyy-MM-dd with ASCII digits only; \z, unlike $, allows no line break at the end.
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # yyyy-MM-dd, 'T' or one blank, HH:mm:ss, optional fraction of 1 to 6 digits.
-EVENT_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+EVENT_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _col(c) -> Column:

@@ -12,8 +12,6 @@ of scalar results; the data itself never passes through the driver.
 
 from __future__ import annotations
 
-import hashlib
-import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -29,7 +27,7 @@ from adlens.session import use_utc
 from adlens.sources.csv import read_csv, write_csv_version
 from adlens.sources.raw import read_raw
 from adlens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
-from adlens.sources.tables import TableStore, storage_root
+from adlens.sources.tables import TableStore, folder_tag, storage_root
 
 T_ = TypeVar("T_")
 
@@ -56,14 +54,17 @@ SILVER_TABLES = {
 REPORTING_VIEWS = {
     "vw_channel_kpis": reports.CHANNEL_KPIS_VIEW_SQL,
     "vw_campaign_performance": reports.CAMPAIGN_PERFORMANCE_VIEW_SQL,
-    "vw_ltv_by_cohort": reports.LTV_BY_COHORT_VIEW_SQL + "ORDER BY signup_week DESC NULLS LAST, channel ASC NULLS LAST\n",
+    "vw_ltv_by_cohort": reports.LTV_BY_COHORT_VIEW_SQL,
 }
 
 
 def dataset_store(spark: SparkSession, source_dir: str) -> TableStore:
-    """The table store and catalog schema for the tables derived from one delivery folder."""
+    """The table store and catalog schema for the tables derived from one delivery folder.
+
+    A changed delivery gets a store of its own, so stored tables never answer for other inputs.
+    """
     use_utc(spark)
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    tag = folder_tag(spark, source_dir, with_contents=True)
     return TableStore(spark, f"{storage_root(spark)}/adlens/{tag}", schema=f"adlens_{tag}")
 
 

@@ -25,8 +25,6 @@ changes nothing.
 
 from __future__ import annotations
 
-import hashlib
-import os
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +34,7 @@ from pyspark.sql import types as T
 from adlens.operators import clean, metrics
 from adlens.plans.batch import run_concurrently
 from adlens.sources.schemas import RAW_SCHEMAS
-from adlens.sources.tables import SUCCESS_MARKER, TableStore, storage_root
+from adlens.sources.tables import SUCCESS_MARKER, TableStore, folder_tag, storage_root
 
 CAMPAIGN_MEASURES = "campaign_day_measures"
 CAMPAIGN_DAILY_GOLD = "campaign_daily_gold"
@@ -83,7 +81,7 @@ class IncrementalGold:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
-        tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+        tag = folder_tag(spark, source_dir)
         self.root = (root or f"{storage_root(spark)}/adlens/{tag}/incremental").rstrip("/")
         self.store = TableStore(spark, f"{self.root}/tables")
         self.increments = TableStore(spark, f"{self.root}/silver")
@@ -183,7 +181,7 @@ class IncrementalGold:
         # row groups of the date-clustered silver increments.
         date_list = [r["date"] for r in dates.collect()]
         changed_ids = [r["campaign_id"] for r in changed_campaigns.collect()]
-        in_dates = _in_dates(F.col("date"), date_list)
+        in_dates = _in_values(F.col("date"), date_list)
 
         def silver(name: str) -> DataFrame:
             df = self.silver(name)
@@ -191,10 +189,10 @@ class IncrementalGold:
                 df = self.spark.createDataFrame([], clean_schema(name))
             return df
 
-        spend = silver("daily_spend").where(_in_dates(F.col("date"), date_list))
-        imps = silver("impressions").where(_in_dates(F.col("event_date"), date_list))
-        clicks = silver("ad_clicks").where(_in_dates(F.col("event_date"), date_list))
-        orders = silver("purchases").where(_in_dates(F.col("order_date"), date_list))
+        spend = silver("daily_spend").where(_in_values(F.col("date"), date_list))
+        imps = silver("impressions").where(_in_values(F.col("event_date"), date_list))
+        clicks = silver("ad_clicks").where(_in_values(F.col("event_date"), date_list))
+        orders = silver("purchases").where(_in_values(F.col("order_date"), date_list))
         campaigns = silver("campaigns")
 
         matched = metrics.matched_clickers(clicks, orders).where(
@@ -205,15 +203,13 @@ class IncrementalGold:
         fresh = metrics.reduce_activity(metrics.stacked_activity(spend, imps, clicks) + [matched])
         measures = self._merge(CAMPAIGN_MEASURES, fresh, ~in_dates)
 
-        touched = in_dates
-        if changed_ids:
-            touched = touched | F.col("campaign_id").isin(changed_ids)
+        touched = in_dates | _in_values(F.col("campaign_id"), changed_ids)
         gold_rows = metrics.kpis_from_activity(measures.where(touched), campaigns)
         campaign_daily = self._merge(CAMPAIGN_DAILY_GOLD, gold_rows, ~touched)
 
         changed_days = [r["date"] for r in campaign_daily.where(touched).select("date").distinct().collect()]
         days = sorted(set(date_list) | set(changed_days), key=lambda d: (d is None, d))
-        in_days = _in_dates(F.col("date"), days)
+        in_days = _in_values(F.col("date"), days)
         channel_rows = metrics.channel_daily_kpis(campaign_daily.where(in_days))
         self._merge(CHANNEL_DAILY_GOLD, channel_rows, ~in_days)
         return date_list, changed_ids
@@ -227,11 +223,11 @@ class IncrementalGold:
         return self.store.write(merged, table)
 
 
-def _in_dates(c: Column, dates: list) -> Column:
-    """``c`` is one of ``dates``, where a None in ``dates`` matches a NULL ``c``."""
-    known = [d for d in dates if d is not None]
+def _in_values(c: Column, values: list) -> Column:
+    """``c`` is one of ``values``, where a None in ``values`` matches a NULL ``c``; never NULL itself."""
+    known = [v for v in values if v is not None]
     cond = c.isin(known) if known else F.lit(False)
-    if any(d is None for d in dates):
+    if len(known) < len(values):
         cond = cond | c.isNull()
     return F.coalesce(cond, F.lit(False))
 

@@ -14,6 +14,7 @@ views (which resolve table names on every query) follow refreshes.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -57,6 +58,23 @@ class _Fs:
         return sorted(s.getPath().getName() for s in self.fs.listStatus(p) if s.isDirectory())
 
 
+def folder_tag(spark: SparkSession, source_dir: str, with_contents: bool = False) -> str:
+    """A short name for a delivery folder, the same from wherever a job is started.
+
+    With ``with_contents`` it also changes whenever a file directly in the folder, or
+    the size or number of files below it, does.
+    """
+    fs = _Fs(spark, source_dir)
+    path = fs.fs.makeQualified(fs._Path(source_dir))
+    parts = [path.toString()]
+    if with_contents:
+        for entry in fs.fs.listStatus(path):
+            inside = fs.fs.getContentSummary(entry.getPath())
+            parts.append(f"{entry.getPath().getName()} {entry.getModificationTime()} "
+                         f"{inside.getLength()} {inside.getFileCount()}")
+    return hashlib.sha1("\n".join([parts[0], *sorted(parts[1:])]).encode()).hexdigest()[:12]
+
+
 class TableStore:
     """Versioned Parquet tables under ``root``, optionally registered in a catalog schema."""
 

@@ -9,26 +9,16 @@ Two sink patterns are used:
 
 * Row-preserving jobs (cleaning) append to a Parquet file sink, which is
   exactly-once through its metadata log.
-* Aggregating jobs let Spark's state store keep the running totals per key
-  and emit changed keys in ``update`` mode; ``foreachBatch`` appends those
-  rows to a keyed change log (:class:`KeyedChangeLog`), whose newest row per
-  key is the current value. Each micro-batch writes only its changed keys,
-  and a replayed micro-batch rewrites the same values. Derived result tables
-  (for example channel-day KPIs) are rebuilt from the resolved state in the
-  same micro-batch.
-
-Event-time aggregations carry a watermark longer than the 72 hours by which
-rows may arrive late, so their state stays bounded without dropping
-expected late rows. Jobs that pair clicks with orders cannot bound the
-pairing by time (an order may arrive long before or after its clicks), so
-their state is kept per key for the whole history, the same size as their
-stored table.
+* Aggregating jobs sum up only the new rows of each micro-batch per key and
+  store these sums under the batch id (:class:`KeyedSums`); reading adds them
+  up. No watermark decides what still counts, so a row counts however late it
+  arrives, and no state store grows with the history. A replayed micro-batch
+  replaces its own sums. Derived result tables (for example channel-day KPIs)
+  are rebuilt from the sums for the dates that the micro-batch touched.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,30 +32,21 @@ from adlens.operators.metrics import (CHANNEL_DAILY_KPIS_SQL, DAILY_CAMPAIGN_SPE
 from adlens.operators.propensity import CONVERSION_LABELS_SQL, ENGAGEMENT_FEATURES_SQL
 from adlens.sources.raw import read_raw
 from adlens.sources.schemas import RAW_SCHEMAS
-from adlens.sources.tables import TableStore, storage_root
-
-# Rows may arrive up to 72 hours behind others; the default watermarks allow a margin.
-# Rows later than the watermark are dropped by Spark, so raise these for feeds
-# that can be later than that.
-EVENT_LATENESS = "73 hours"
-ORDER_LATENESS = "4 days"
+from adlens.sources.tables import TableStore, folder_tag, storage_root
 
 
 class StreamContext:
     """Where one delivery folder's streams read from and keep their state and tables."""
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None,
-                 max_files_per_trigger: int | None = None, event_lateness: str = EVENT_LATENESS,
-                 order_lateness: str = ORDER_LATENESS):
+                 max_files_per_trigger: int | None = None):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
-        tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+        tag = folder_tag(spark, source_dir)
         self.root = (root or f"{storage_root(spark)}/adlens/{tag}/streams").rstrip("/")
         self.store = TableStore(spark, f"{self.root}/tables")
         self.max_files_per_trigger = max_files_per_trigger
-        self.event_lateness = event_lateness
-        self.order_lateness = order_lateness
 
     def raw(self, name: str) -> DataFrame:
         """Raw input ``name`` as a stream of newly arriving ``<name>*.parquet`` files."""
@@ -88,17 +69,14 @@ def _run(writer) -> None:
     query.awaitTermination()
 
 
-class KeyedChangeLog:
-    """A keyed table kept as the log of its changed rows, one increment per micro-batch.
+class KeyedSums:
+    """A keyed table of running sums, kept as the sums that each micro-batch adds.
 
-    ``update``-mode aggregations emit each changed key once per micro-batch
-    with its running total, so the newest row of a key is its current value.
-    Appending the changed rows costs O(changes) per micro-batch; readers
-    resolve the newest row per key (NULL keys group as values). Every
-    ``compact_every`` increments a snapshot is written, so a read never
-    scans more than that many increments on top of the last snapshot.
-    Increments are tagged with their batch id: a replayed batch writes
-    another attempt with identical rows and readers keep one attempt per id.
+    Storing a micro-batch costs as much as its keys; readers add the sums of
+    all batches up (NULL keys group as values). Once ``compact_every`` earlier
+    batches have piled up they are summed into a snapshot, so a read stays
+    short. Sums are tagged with their batch id: a replayed batch writes
+    another attempt, and readers take the newest attempt of each id.
     """
 
     def __init__(self, store: TableStore, name: str, keys: list[str], schema,
@@ -112,52 +90,34 @@ class KeyedChangeLog:
             newest[int(version.rsplit("-b", 1)[-1])] = version
         return sorted(newest.items())
 
-    def append(self, changed: DataFrame, batch_id: int) -> None:
-        self.store.write_version(changed.withColumn("_batch", F.lit(batch_id).cast("bigint")),
-                                 self.name, "parquet", tag=f"b{batch_id:012d}")
+    def append(self, sums: DataFrame, batch_id: int) -> None:
         snapshot = self._latest_attempts(f"{self.name}__snapshot")
-        since = snapshot[-1][0] if snapshot else -1
-        pending = [b for b, _ in self._latest_attempts(self.name) if b > since]
-        if len(pending) >= self.compact_every:
-            resolved = self.read().withColumn("_batch", F.lit(batch_id).cast("bigint"))
-            self.store.write_version(resolved, f"{self.name}__snapshot", "parquet",
-                                     tag=f"b{batch_id:012d}")
+        earlier = [b for b, _ in self._latest_attempts(self.name)
+                   if (snapshot[-1][0] if snapshot else -1) < b < batch_id]
+        if len(earlier) >= self.compact_every:
+            # Only batches before this one: those are finished and never replayed.
+            self.store.write_version(self.read(before=batch_id), f"{self.name}__snapshot", "parquet",
+                                     tag=f"b{earlier[-1]:012d}")
+        self.store.write_version(sums, self.name, "parquet", tag=f"b{batch_id:012d}")
 
     def exists(self) -> bool:
         return bool(self._latest_attempts(self.name))
 
-    def read(self, keys_where: Column | None = None) -> DataFrame:
-        """Current rows; ``keys_where`` (on key columns only) is applied before resolving."""
+    def read(self, keys_where: Column | None = None, before: int | None = None) -> DataFrame:
+        """Current sums; ``keys_where`` (on key columns only) is applied before adding up."""
         snapshot = self._latest_attempts(f"{self.name}__snapshot")
         since = snapshot[-1][0] if snapshot else -1
         paths = [f"{self.store.table_dir(self.name)}/{v}"
-                 for b, v in self._latest_attempts(self.name) if b > since]
+                 for b, v in self._latest_attempts(self.name)
+                 if b > since and (before is None or b < before)]
         if snapshot:
             paths.append(f"{self.store.table_dir(self.name + '__snapshot')}/{snapshot[-1][1]}")
         if not paths:
             return self.store.spark.createDataFrame([], self.schema)
-        rows = self.store.spark.read.parquet(*paths)
+        rows = self.store.spark.read.schema(self.schema).parquet(*paths)
         if keys_where is not None:
             rows = rows.where(keys_where)
-        values = [c for c in rows.columns if c not in self.keys and c != "_batch"]
-        newest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
-        return newest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def _upsert_batches(log: KeyedChangeLog,
-                    after: Callable[[KeyedChangeLog, DataFrame], None] | None = None):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            log.append(batch, batch_id)
-            if after is not None:
-                after(log, batch)
-        finally:
-            batch.unpersist()
-    return apply
+        return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in self.keys])
 
 
 def _date_filter(dates: list, column: str = "date") -> Column:
@@ -181,15 +141,25 @@ def _changed_dates(batch: DataFrame) -> list:
     return [r["date"] for r in batch.select("date").distinct().collect()]
 
 
-def _aggregate_stream(ctx: StreamContext, job: str, stream: DataFrame, state_table: str,
-                      keys: list[str],
-                      after: Callable[[KeyedChangeLog, DataFrame], None] | None = None
-                      ) -> KeyedChangeLog:
-    log = KeyedChangeLog(ctx.store, state_table, keys, stream.schema)
-    _run(stream.writeStream.outputMode("update")
-         .option("checkpointLocation", ctx.checkpoint(job))
-         .foreachBatch(_upsert_batches(log, after)))
-    return log
+def _aggregate_stream(ctx: StreamContext, job: str, rows: DataFrame,
+                      summed: Callable[[DataFrame], DataFrame], state_table: str, keys: list[str],
+                      after: Callable[[KeyedSums, DataFrame], None] | None = None) -> KeyedSums:
+    """Add the sums of all new ``rows`` to a state table; ``summed`` groups rows by ``keys``."""
+    sums = KeyedSums(ctx.store, state_table, keys,
+                     summed(ctx.spark.createDataFrame([], rows.schema)).schema)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = summed(batch).persist()
+        try:
+            if not new.isEmpty():
+                sums.append(new, batch_id)
+                if after is not None:
+                    after(sums, new)
+        finally:
+            new.unpersist()
+
+    _run(rows.writeStream.option("checkpointLocation", ctx.checkpoint(job)).foreachBatch(apply))
+    return sums
 
 
 # Row-preserving cleaning ----------------------------------------------------------
@@ -203,46 +173,36 @@ def stream_clean_events(ctx: StreamContext, raw_name: str, job: str) -> DataFram
     return ctx.spark.read.parquet(ctx.sink_path(job))
 
 
-# Event-time counts ----------------------------------------------------------------
+# Event counts ---------------------------------------------------------------------
 
-def _event_counts(ctx: StreamContext, extra_keys: list[str], window: str) -> DataFrame:
-    """Impressions and clicks with a known time, tagged, watermarked and windowed."""
+def _dated_events(ctx: StreamContext, *columns: str) -> DataFrame:
+    """Impressions and clicks with a known time, told apart by two 0/1 columns."""
     def tagged(name: str, imp: int) -> DataFrame:
-        ev = clean.clean_events(ctx.raw(name)).where(F.col("event_ts").isNotNull())
-        return ev.select("event_ts", *extra_keys, F.lit(imp).alias("is_impression"),
-                         F.lit(1 - imp).alias("is_click"))
-    events = tagged("impressions", 1).unionByName(tagged("ad_clicks", 0))
-    return (events.withWatermark("event_ts", ctx.event_lateness)
-            .groupBy(F.window("event_ts", window).alias("w"), *extra_keys)
-            .agg(F.sum("is_impression").cast("bigint").alias("impressions"),
-                 F.sum("is_click").cast("bigint").alias("clicks")))
+        events = clean.clean_events(ctx.raw(name)).where(F.col("event_ts").isNotNull())
+        return events.select(F.col("event_date").alias("date"), *columns,
+                             F.lit(imp).alias("is_impression"), F.lit(1 - imp).alias("is_click"))
+    return tagged("impressions", 1).unionByName(tagged("ad_clicks", 0))
+
+
+def _event_sums(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda events: events.groupBy(*keys).agg(
+        F.sum("is_impression").cast("bigint").alias("impressions"),
+        F.sum("is_click").cast("bigint").alias("clicks"))
 
 
 def stream_daily_campaign_counts(ctx: StreamContext) -> DataFrame:
     """Running impression and click counts per (event date, campaign) from both streams."""
-    counts = _event_counts(ctx, ["campaign_id"], "1 day").select(
-        F.col("w.start").cast("date").alias("date"), "campaign_id", "impressions", "clicks")
-    log = _aggregate_stream(ctx, "daily_campaign_counts", counts, "daily_campaign_counts",
-                            ["date", "campaign_id"])
-    return log.read()
+    keys = ["date", "campaign_id"]
+    return _aggregate_stream(ctx, "daily_campaign_counts", _dated_events(ctx, "campaign_id"),
+                             _event_sums(*keys), "daily_campaign_counts", keys).read()
 
 
 def stream_user_daily_engagement(ctx: StreamContext) -> DataFrame:
     """Per (user, day) impression and click counts; days without an impression are left out."""
-    known = F.col("user_id").isNotNull()
-
-    def tagged(name: str, imp: int) -> DataFrame:
-        ev = clean.clean_events(ctx.raw(name)).where(F.col("event_ts").isNotNull() & known)
-        return ev.select("event_ts", "user_id", F.lit(imp).alias("is_impression"),
-                         F.lit(1 - imp).alias("is_click"))
-    counts = (tagged("impressions", 1).unionByName(tagged("ad_clicks", 0))
-              .withWatermark("event_ts", ctx.event_lateness)
-              .groupBy(F.window("event_ts", "1 day").alias("w"), "user_id")
-              .agg(F.sum("is_impression").cast("bigint").alias("impressions"),
-                   F.sum("is_click").cast("bigint").alias("clicks"))
-              .select("user_id", F.col("w.start").cast("date").alias("date"), "impressions", "clicks"))
-    state = _aggregate_stream(ctx, "user_daily_engagement", counts,
-                              "user_daily_engagement_state", ["user_id", "date"]).read()
+    keys = ["user_id", "date"]
+    events = _dated_events(ctx, "user_id").where(F.col("user_id").isNotNull())
+    state = _aggregate_stream(ctx, "user_daily_engagement", events, _event_sums(*keys),
+                              "user_daily_engagement_state", keys).read()
     return state.where(F.col("impressions") > 0).select(
         "user_id", "date", "impressions",
         F.when(F.col("clicks") > 0, F.col("clicks")).alias("clicks"))
@@ -255,14 +215,15 @@ def stream_hourly_campaign_clicks(ctx: StreamContext) -> DataFrame:
     exact; the per-hour result is a small aggregate of that table.
     """
     clicks = clean.clean_events(ctx.raw("ad_clicks")).where(F.col("event_ts").isNotNull())
-    per_user = (clicks.withWatermark("event_ts", ctx.event_lateness)
-                .groupBy("campaign_id", F.window("event_ts", "1 hour").alias("w"), "user_id")
+    keys = ["campaign_id", "window_start", "window_end", "user_id"]
+
+    def per_user(batch: DataFrame) -> DataFrame:
+        return (batch.groupBy("campaign_id", F.window("event_ts", "1 hour").alias("w"), "user_id")
                 .agg(F.count(F.lit(1)).alias("clicks"))
                 .select("campaign_id", F.col("w.start").alias("window_start"),
                         F.col("w.end").alias("window_end"), "user_id", "clicks"))
-    state = _aggregate_stream(ctx, "hourly_campaign_clicks", per_user,
-                              "hourly_campaign_click_users",
-                              ["campaign_id", "window_start", "user_id"]).read()
+    state = _aggregate_stream(ctx, "hourly_campaign_clicks", clicks, per_user,
+                              "hourly_campaign_click_users", keys).read()
     return (state.groupBy("campaign_id", "window_start", "window_end")
             .agg(F.sum("clicks").alias("clicks"), F.count("user_id").alias("clickers")))
 
@@ -272,13 +233,13 @@ def stream_hourly_campaign_clicks(ctx: StreamContext) -> DataFrame:
 def stream_daily_order_revenue(ctx: StreamContext) -> DataFrame:
     """Per order date: order rows, distinct buyers and revenue from the order stream."""
     orders = clean.clean_orders(ctx.raw("purchases")).where(F.col("order_date").isNotNull())
-    per_user = (orders.withColumn("_t", F.col("order_date").cast("timestamp"))
-                .withWatermark("_t", ctx.order_lateness)
-                .groupBy("_t", "user_id")
-                .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue_usd").alias("revenue_usd"))
-                .select(F.col("_t").cast("date").alias("date"), "user_id", "orders", "revenue_usd"))
-    state = _aggregate_stream(ctx, "daily_order_revenue", per_user, "daily_order_revenue_users",
-                              ["date", "user_id"]).read()
+    orders = orders.withColumnRenamed("order_date", "date")
+
+    def per_user(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("date", "user_id").agg(F.count(F.lit(1)).alias("orders"),
+                                                    F.sum("revenue_usd").alias("revenue_usd"))
+    state = _aggregate_stream(ctx, "daily_order_revenue", orders, per_user,
+                              "daily_order_revenue_users", ["date", "user_id"]).read()
     return (state.groupBy("date")
             .agg(F.sum("orders").alias("orders"), F.count("user_id").alias("buyers"),
                  F.sum("revenue_usd").alias("revenue_usd")))
@@ -287,15 +248,23 @@ def stream_daily_order_revenue(ctx: StreamContext) -> DataFrame:
 def stream_daily_spend_upsert(ctx: StreamContext) -> DataFrame:
     """Per (date, campaign) spend totals, upserted as spend rows and restatements arrive."""
     spend = clean.clean_daily_spend(ctx.raw("daily_spend"))
-    totals = spend.groupBy("date", "campaign_id").agg(F.sum("spend_usd").alias("spend_usd"))
-    return _aggregate_stream(ctx, "daily_spend_upsert", totals, "daily_spend_totals",
-                             ["date", "campaign_id"]).read()
+    keys = ["date", "campaign_id"]
+    return _aggregate_stream(ctx, "daily_spend_upsert", spend,
+                             lambda rows: rows.groupBy(*keys).agg(F.sum("spend_usd").alias("spend_usd")),
+                             "daily_spend_totals", keys).read()
 
 
 # Click-order pairing ------------------------------------------------------------------
 
-def _click_order_keys(ctx: StreamContext, with_campaign: bool) -> DataFrame:
-    """Clicks per (date, campaign, user) and orders per (date, user), in one keyed stream."""
+ROW_KEYS = ["date", "campaign_id", "user_id", "kind"]
+
+
+def _row_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*ROW_KEYS).agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount"))
+
+
+def _click_order_rows(ctx: StreamContext, with_campaign: bool) -> DataFrame:
+    """Clicks with date, campaign and user, and orders with date and user, in one stream."""
     clicks = clean.clean_events(ctx.raw("ad_clicks"))
     orders = clean.clean_orders(ctx.raw("purchases"))
     c = clicks.select(F.col("event_date").alias("date"),
@@ -303,8 +272,7 @@ def _click_order_keys(ctx: StreamContext, with_campaign: bool) -> DataFrame:
                       "user_id", F.lit("click").alias("kind"), F.lit(None).cast("double").alias("amount"))
     o = orders.select(F.col("order_date").alias("date"), F.lit(None).cast("int").alias("campaign_id"),
                       "user_id", F.lit("order").alias("kind"), F.col("revenue_usd").alias("amount"))
-    return (c.unionByName(o).groupBy("date", "campaign_id", "user_id", "kind")
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount")))
+    return c.unionByName(o)
 
 
 def _attribution_from_keys(state: DataFrame) -> DataFrame:
@@ -319,9 +287,9 @@ def _attribution_from_keys(state: DataFrame) -> DataFrame:
 
 def stream_same_day_attribution(ctx: StreamContext) -> DataFrame:
     """Same-day attribution kept current as clicks and orders stream in (dated groups only)."""
-    keys = _click_order_keys(ctx, with_campaign=True)
+    keys = _click_order_rows(ctx, with_campaign=True)
 
-    def rebuild(log: KeyedChangeLog, batch: DataFrame) -> None:
+    def rebuild(log: KeyedSums, batch: DataFrame) -> None:
         # Attribution of a date depends only on that date's clicks and orders.
         dates = [d for d in _changed_dates(batch) if d is not None]
         if not dates:
@@ -329,8 +297,8 @@ def stream_same_day_attribution(ctx: StreamContext) -> DataFrame:
         state = log.read(_date_filter(dates))
         _rebuild_dates(ctx.store, "same_day_attribution", dates, _attribution_from_keys(state))
 
-    _aggregate_stream(ctx, "same_day_attribution", keys, "click_order_keys",
-                      ["date", "campaign_id", "user_id", "kind"], rebuild)
+    _aggregate_stream(ctx, "same_day_attribution", keys, _row_sums, "click_order_keys",
+                      ROW_KEYS, rebuild)
     if not ctx.store.exists("same_day_attribution"):
         return ctx.spark.createDataFrame([], "date date, campaign_id int, orders bigint, revenue_usd double")
     return ctx.store.read("same_day_attribution")
@@ -342,9 +310,9 @@ def stream_conversion_labels(ctx: StreamContext) -> DataFrame:
     A click first seen without an order is relabelled when the order arrives,
     because labels are rebuilt from the counts rather than emitted once.
     """
-    keys = _click_order_keys(ctx, with_campaign=False)
-    state = _aggregate_stream(ctx, "conversion_labels", keys, "user_day_click_order_counts",
-                              ["date", "campaign_id", "user_id", "kind"]).read()
+    keys = _click_order_rows(ctx, with_campaign=False)
+    state = _aggregate_stream(ctx, "conversion_labels", keys, _row_sums,
+                              "user_day_click_order_counts", ROW_KEYS).read()
     n_clicks = state.where(F.col("kind") == "click").select("user_id", "date",
                                                              F.col("rows").alias("n_clicks"))
     n_orders = state.where((F.col("kind") == "order") & F.col("user_id").isNotNull()
@@ -376,11 +344,9 @@ def stream_channel_daily_kpis(ctx: StreamContext, campaigns: DataFrame) -> DataF
     orders = clean.clean_orders(ctx.raw("purchases")).select(
         F.col("order_date").alias("date"), F.lit(None).cast("int").alias("campaign_id"), "user_id",
         F.lit("order").alias("kind"), F.col("revenue_usd").alias("amount"))
-    keyed = (spend.unionByName(imps).unionByName(clicks).unionByName(orders)
-             .groupBy("date", "campaign_id", "user_id", "kind")
-             .agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount")))
+    rows = spend.unionByName(imps).unionByName(clicks).unionByName(orders)
 
-    def rebuild(log: KeyedChangeLog, batch: DataFrame) -> None:
+    def rebuild(log: KeyedSums, batch: DataFrame) -> None:
         # Every KPI of a date depends only on that date's rows (attribution is same-day).
         dates = _changed_dates(batch)
         state = log.read(_date_filter(dates))
@@ -389,8 +355,8 @@ def stream_channel_daily_kpis(ctx: StreamContext, campaigns: DataFrame) -> DataF
         _rebuild_dates(ctx.store, "channel_daily_kpis", dates,
                        metrics.channel_daily_kpis(campaign_daily.where(_date_filter(dates))))
 
-    log = _aggregate_stream(ctx, "channel_daily_kpis", keyed, "kpi_keys",
-                            ["date", "campaign_id", "user_id", "kind"], rebuild)
+    log = _aggregate_stream(ctx, "channel_daily_kpis", rows, _row_sums, "kpi_keys",
+                            ROW_KEYS, rebuild)
     # Master rows apply to every date: when they changed since the tables were
     # last rebuilt, every date is recomputed once from the resolved state.
     row_hash = F.xxhash64(*campaigns.columns)

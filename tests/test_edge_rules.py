@@ -131,3 +131,28 @@ def test_same_day_window_equals_same_day_attribution(raw):
     # User 11 clicked on D1 and ordered on D2: only the windows of a day or more see it.
     assert windows[0].buyer_days == 2 and windows[1].buyer_days == 3
     assert windows[1].matched_revenue == pytest.approx(windows[0].matched_revenue + 70.0)
+
+
+def test_dates_with_a_line_break_are_unreadable(spark):
+    from adlens.functions.parsing import parse_date, parse_event_ts
+    rows = spark.createDataFrame([("2026-01-05\n", "2026-01-05T10:00:00\n"), ("2026-01-05", "2026-01-05T10:00:00")], "d string, t string")
+    assert [r.d is None and r.t is None for r in rows.select(parse_date("d").alias("d"), parse_event_ts("t").alias("t")).collect()] == [True, False]
+
+
+def test_reports_follow_changed_inputs(spark, tmp_path):
+    """A replaced input file changes a stored report's rows (the edit is made up for the test)."""
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from adlens import queries
+    from tests.conftest import data_dir
+    folder = tmp_path / "in"
+    shutil.copytree(data_dir("sf0.001"), folder)
+    before = queries.campaign_performance(spark, str(folder)).count()
+    campaigns = pq.read_table(folder / "campaigns.parquet")
+    names = pa.array(["renamed"] * campaigns.num_rows)
+    pq.write_table(campaigns.set_column(campaigns.schema.get_field_index("campaign_name"), "campaign_name", names), folder / "campaigns.parquet")
+    after = queries.campaign_performance(spark, str(folder))
+    assert after.count() == before and {r.campaign_name for r in after.collect()} == {"renamed"}

@@ -83,23 +83,49 @@ def test_rows_arriving_in_parts_with_restarts(spark, job, sql, run):
     assert_same(out, sql, dst)
 
 
-def test_keyed_change_log_resolves_newest_rows_and_compacts(spark, tmp_path):
+def test_keyed_sums_add_up_and_compact(spark, tmp_path):
     from adlens.sources.tables import TableStore
     store = TableStore(spark, str(tmp_path / "store"))
     schema = "k string, d int, v bigint"
-    log = streams.KeyedChangeLog(store, "t", ["k", "d"], schema, compact_every=2)
-    log.append(spark.createDataFrame([("a", 1, 1), (None, 1, 5), ("b", None, 7)], schema), 0)
-    log.append(spark.createDataFrame([("a", 1, 3)], schema), 1)
-    # A replayed micro-batch writes a second attempt with the same rows.
-    log.append(spark.createDataFrame([("a", 1, 3)], schema), 1)
-    log.append(spark.createDataFrame([(None, 1, 6), ("c", 2, 1)], schema), 2)
-    log.append(spark.createDataFrame([("c", 2, 4)], schema), 3)
-    got = [tuple(r) for r in log.read().collect()]
+    sums = streams.KeyedSums(store, "t", ["k", "d"], schema, compact_every=2)
+    sums.append(spark.createDataFrame([("a", 1, 1), (None, 1, 5), ("b", None, 7)], schema), 0)
+    sums.append(spark.createDataFrame([("a", 1, 3)], schema), 1)
+    # A replayed micro-batch replaces its own sums, before and after a snapshot.
+    sums.append(spark.createDataFrame([("a", 1, 3)], schema), 1)
+    for _ in range(2):
+        sums.append(spark.createDataFrame([(None, 1, 6), ("c", 2, 1)], schema), 2)
+    sums.append(spark.createDataFrame([("c", 2, 4)], schema), 3)
+    got = [tuple(r) for r in sums.read().collect()]
     assert len(got) == 4
-    assert set(got) == {("a", 1, 3), ("b", None, 7), ("c", 2, 4), (None, 1, 6)}
+    assert set(got) == {("a", 1, 4), ("b", None, 7), ("c", 2, 5), (None, 1, 11)}
     assert store.committed_versions("t__snapshot")
 
 
+def test_rows_count_however_late(spark, tmp_path):
+    """A click ten days and an order thirty days behind the rest still count after a restart (made-up rows)."""
+    folder, state = tmp_path / "in", str(tmp_path / "state")
+    folder.mkdir()
+    event = {"user_id": 1, "campaign_id": 7, "device": "mobile", "country": "US", "placement": "feed"}
+
+    def deliver(name, rows, number):
+        schema = streams.RAW_SCHEMAS[name]
+        spark.createDataFrame(rows, schema).toPandas().to_parquet(folder / f"{name}_{number}.parquet", coerce_timestamps="us")
+
+    def results():
+        ctx = streams.StreamContext(spark, str(folder), root=state)
+        counts = {(str(r.date), r.impressions, r.clicks) for r in streams.stream_daily_campaign_counts(ctx).collect()}
+        return counts, {(str(r.date), r.orders, r.revenue_usd) for r in streams.stream_daily_order_revenue(ctx).collect()}
+
+    order = {"user_id": 1, "device": "mobile", "revenue_usd": 5.0}
+    deliver("impressions", [event | {"event_ts": "2026-01-20T10:00:00"}], 1)
+    deliver("ad_clicks", [event | {"event_ts": "2026-01-20T10:00:00"}], 1)
+    deliver("purchases", [order | {"order_date": "2026-02-10"}], 1)
+    assert results() == ({("2026-01-20", 1, 1)}, {("2026-02-10", 1, 5.0)})
+    deliver("ad_clicks", [event | {"event_ts": "2026-01-10T10:00:00"}], 2)
+    deliver("purchases", [order | {"order_date": "2026-01-11"}], 2)
+    assert results() == ({("2026-01-20", 1, 1), ("2026-01-10", 0, 1)}, {("2026-02-10", 1, 5.0), ("2026-01-11", 1, 5.0)})
+
+
 def test_channel_kpis_follow_campaign_edits_on_every_date(spark):
     """A campaigns file replaced between runs re-labels dates that got no new rows."""
     src = data_dir("sf0.01")
