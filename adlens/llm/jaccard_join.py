@@ -247,10 +247,10 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The rows of `docs` without those that belong to the group of a document with a smaller doc_id.
 
-    Groups are those of `jaccard_components`. Texts without words stay; rows that agree in doc_id and text become one.
+    Groups are those of `jaccard_components`. Texts without words stay, ids come before nulls, and rows that agree in doc_id and text become one.
     """
     rows = _groups(docs)
-    first = rows.where("component is not null").groupBy("component").agg(F.expr("min(struct(doc_id, row_key)).row_key").alias("_row_key"))
+    first = rows.where("component is not null").groupBy("component").agg(F.expr("min(struct(doc_id is null, doc_id, row_key)).row_key").alias("_row_key"))
     kept = first.select("_row_key").unionByName(rows.where("component is null").select(F.col("row_key").alias("_row_key")).distinct())
     return docs.withColumn("_row_key", F.xxhash64("doc_id", "text")).join(kept, "_row_key").dropDuplicates(["_row_key"]).select(*docs.columns)
 
