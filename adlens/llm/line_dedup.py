@@ -64,12 +64,18 @@ def _variants(lines: DataFrame) -> DataFrame:
     return variants.select("line_id", "place", "word_no", "v.kind", "v.key")
 
 
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` some row of another line has too. Few do, and a bitmap keeps most others out of the join."""
+    both = rows.groupBy(key).agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a <> b").select(key).checkpoint()
+    return rows.where(may_hold(both, key, 1 << 18)).join(both, key, "left_semi").checkpoint()
+
+
 def near_repeats(lines: DataFrame) -> DataFrame:
     """line_id of each of the distinct `lines` that an earlier one equals but for one word.
 
     They have line_id, place, line, and whether other lines share their first and last half.
     """
-    variants = _variants(lines)
+    variants = _shared(_variants(lines), "key")
     firsts = variants.groupBy("key").agg(F.min(F.when(F.col("kind") != 1, F.col("place"))).alias("whole"), F.min(F.when(F.col("kind") != 0, F.col("place"))).alias("less"))
     partner = F.when(F.col("kind") == 1, F.col("whole")).otherwise(F.col("less"))
     found = variants.join(firsts, "key").withColumn("partner", partner).where("partner < place")
@@ -106,8 +112,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     written, halves = lines.where("line_id is not null"), ["half_10", "half_11", "half_20", "half_21"]
     firsts = written.select("doc_id", "row_key", "line_no", "line_id", *_half_keys()).groupBy("line_id").agg(F.expr(f"min({PLACE})").alias("place"), *[F.first(h).alias(h) for h in halves]).checkpoint()
     listed = firsts.select("line_id", F.posexplode(F.array(*halves)).alias("number", "half")).where("half is not null")
-    shared = listed.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a <> b").select("half")
-    sides = listed.join(shared, "half", "left_semi").groupBy("line_id").agg(F.max(F.col("number") < 2).alias("first_shared"), F.max(F.col("number") >= 2).alias("last_shared"))
+    sides = _shared(listed, "half").groupBy("line_id").agg(F.max(F.col("number") < 2).alias("first_shared"), F.max(F.col("number") >= 2).alias("last_shared"))
     likely = firsts.select("line_id", "place").join(sides, "line_id").select("place.row_key", F.struct("place.line_no", "line_id", "place", "first_shared", "last_shared").alias("c")).checkpoint()
     texts = keyed.where(may_hold(likely.select("row_key"), "row_key")).join(likely.groupBy("row_key").agg(F.collect_list("c").alias("chosen")), "row_key")
     chosen = texts.select(F.split("text", "\n").alias("parts"), F.explode("chosen").alias("c")).select("c.line_id", "c.place", "c.first_shared", "c.last_shared", F.expr("btrim(parts[c.line_no], ' \\t\\r')").alias("line"))
