@@ -123,7 +123,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     chosen = known.select("doc_id", (F.col("toxic") == 1).cast("int").alias("toxic"), (1 / share).alias("weight")).where(place < share)
     texts = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text")
-    return chosen.join(texts, "doc_id").drop("doc_id").toArrow()
+    return texts.join(F.broadcast(chosen), "doc_id").select("toxic", "weight", "text").toArrow()  # chosen is as small as the sample
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
