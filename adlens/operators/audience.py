@@ -125,8 +125,8 @@ def approx_channel_weekly_reach(campaigns: DataFrame, impressions: DataFrame, cl
                                 lg_k: int = REACH_SKETCH_LG_K) -> DataFrame:
     """Approximate distinct users per (week, channel) over impressions and clicks.
 
-    An event counts for every distinct channel value among its campaign's
-    master rows (NULL for unknown campaigns). Users are sketched per
+    An event counts for every distinct channel text among its campaign's
+    master rows (NULL for campaigns without one). Users are sketched per
     (week, campaign) first; the sketches, not the events, meet the campaign
     map and are merged per channel.
     """
@@ -135,7 +135,7 @@ def approx_channel_weekly_reach(campaigns: DataFrame, impressions: DataFrame, cl
           .where(F.col("user_id").isNotNull() & F.col("event_date").isNotNull()))
     sketches = (ev.groupBy(week_monday("event_date").alias("week"), "campaign_id")
                 .agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch")))
-    channels = campaigns.select("campaign_id", "channel").distinct()
+    channels = campaigns.where(F.col("channel").isNotNull()).select("campaign_id", "channel").distinct()
     return (sketches.join(channels, "campaign_id", "left")
             .groupBy("week", "channel")
             .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("reach")))

@@ -7,7 +7,7 @@ reduces to per-weekday counts, means and centred sums of squares, so fitting
 is two small aggregations and any number of series (one per channel, say)
 fit in the same plan. Series with fewer than two observations on some
 weekday fall back to a plain trend; with fewer than three observations the
-forecast is the mean and the bounds are NULL.
+forecast is the mean and the bounds are infinite.
 
 Interval: ``yhat ± t * s * sqrt(1 + 1/n_w + (t - t_w)^2 / Sxx)`` with the
 residual standard error ``s`` on ``n - k - 1`` degrees of freedom and a
@@ -113,7 +113,9 @@ def forecast(series: DataFrame, time_col: str, value_col: str, end_date,
     se = F.sqrt(F.col("s2") * (F.lit(1.0) + F.lit(1.0) / n_g
                                + F.when(F.col("sxx") > 0, (t - t_g) ** 2 / F.col("sxx"))
                                .otherwise(F.lit(0.0))))
-    half = F.when((n >= 3) & F.col("s2").isNotNull(), _t_quantile(z, F.col("dof")) * se)
+    # one or two points say nothing about the spread, so any value lies within their bounds
+    half = (F.when((n >= 3) & F.col("s2").isNotNull(), _t_quantile(z, F.col("dof")) * se)
+            .otherwise(F.lit(float("inf"))))
     name = value_col
     return horizon.select(*keys, "date",
                           yhat.alias(f"{name}_forecast"),

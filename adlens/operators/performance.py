@@ -277,7 +277,7 @@ def channel_weekly_cac(campaigns: DataFrame, spend: DataFrame, customers: DataFr
         "campaign_id", "channel").distinct()
     spend_part = (weekly_spend.join(channels, "campaign_id", "inner")
                   .select("week", "channel", "spend_usd", F.lit(None).cast("int").alias("user_id")))
-    signup_part = (_known(customers, "signup_date")
+    signup_part = (_known(customers, "signup_date", "user_id")
                    .select(week_monday("signup_date").alias("week"),
                            F.col("first_touch_channel").alias("channel"),
                            F.lit(None).cast("double").alias("spend_usd"), "user_id"))
@@ -300,7 +300,7 @@ def channel_ltv_to_cac(campaigns: DataFrame, spend: DataFrame, customers: DataFr
     """
     per_user = (orders.where(F.col("user_id").isNotNull())
                 .groupBy("user_id").agg(F.sum("revenue_usd").alias("user_revenue")))
-    members = (_known(customers, "signup_date")
+    members = (_known(customers, "signup_date", "user_id")
                .select(week_monday("signup_date").alias("week"),
                        F.col("first_touch_channel").alias("channel"), "user_id"))
     cohort = (members.join(per_user, "user_id", "left")
@@ -440,7 +440,7 @@ sp AS (SELECT CAST(date_trunc('week', s.date) AS DATE) AS week, ch.channel, SUM(
        WHERE s.date IS NOT NULL GROUP BY 1, 2),
 su AS (SELECT CAST(date_trunc('week', signup_date) AS DATE) AS week, first_touch_channel AS channel,
               COUNT(DISTINCT user_id) AS signups
-       FROM customers_silver WHERE signup_date IS NOT NULL GROUP BY 1, 2),
+       FROM customers_silver WHERE signup_date IS NOT NULL AND user_id IS NOT NULL GROUP BY 1, 2),
 k AS (SELECT week, channel FROM sp UNION SELECT week, channel FROM su)
 SELECT k.week, k.channel, COALESCE(sp.spend_usd, 0) AS spend_usd, COALESCE(su.signups, 0) AS signups,
        CASE WHEN COALESCE(su.signups, 0) > 0 THEN COALESCE(sp.spend_usd, 0) / su.signups END AS cac
@@ -471,7 +471,7 @@ sp AS (SELECT CAST(date_trunc('week', s.date) AS DATE) AS week, ch.channel, SUM(
 co AS (SELECT CAST(date_trunc('week', c.signup_date) AS DATE) AS week, c.first_touch_channel AS channel,
               COUNT(DISTINCT c.user_id) AS signups, SUM(o.revenue_usd) AS revenue_usd
        FROM customers_silver c LEFT JOIN orders_silver o ON o.user_id = c.user_id
-       WHERE c.signup_date IS NOT NULL GROUP BY 1, 2),
+       WHERE c.signup_date IS NOT NULL AND c.user_id IS NOT NULL GROUP BY 1, 2),
 k AS (SELECT week, channel FROM sp UNION SELECT week, channel FROM co)
 SELECT k.week, k.channel, COALESCE(co.signups, 0) AS signups, COALESCE(sp.spend_usd, 0) AS spend_usd,
        COALESCE(co.revenue_usd, 0) AS revenue_usd,

@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from adlens.operators import clean, metrics
 from adlens.plans.batch import run_concurrently
+from adlens.sources.raw import raw_path
 from adlens.sources.schemas import RAW_SCHEMAS
 from adlens.sources.tables import SUCCESS_MARKER, TableStore, folder_tag, storage_root
 
@@ -105,11 +106,10 @@ class IncrementalGold:
     # the stream ---------------------------------------------------------------------
 
     def _raw_stream(self, name: str) -> DataFrame:
-        reader = (self.spark.readStream.schema(RAW_SCHEMAS[name])
-                  .option("pathGlobFilter", f"{name}*.parquet"))
+        reader = self.spark.readStream.schema(RAW_SCHEMAS[name])
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return _as_superset(reader.parquet(self.source_dir), name)
+        return _as_superset(reader.parquet(raw_path(self.source_dir, name)), name)
 
     def run(self) -> DataFrame:
         """Process every raw file not yet processed; return the stored channel-day table."""

@@ -30,7 +30,7 @@ from adlens.operators.clean import CLEAN_CLICKS_SQL, CLEAN_IMPRESSIONS_SQL, SILV
 from adlens.operators.metrics import (CHANNEL_DAILY_KPIS_SQL, DAILY_CAMPAIGN_SPEND_SQL,
                                       GOLD_CTES_SQL)
 from adlens.operators.propensity import CONVERSION_LABELS_SQL, ENGAGEMENT_FEATURES_SQL
-from adlens.sources.raw import read_raw
+from adlens.sources.raw import raw_path, read_raw
 from adlens.sources.schemas import RAW_SCHEMAS
 from adlens.sources.tables import TableStore, folder_tag, storage_root
 
@@ -50,11 +50,10 @@ class StreamContext:
 
     def raw(self, name: str) -> DataFrame:
         """Raw input ``name`` as a stream of newly arriving ``<name>*.parquet`` files."""
-        reader = (self.spark.readStream.schema(RAW_SCHEMAS[name])
-                  .option("pathGlobFilter", f"{name}*.parquet"))
+        reader = self.spark.readStream.schema(RAW_SCHEMAS[name])
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return reader.parquet(self.source_dir)
+        return reader.parquet(raw_path(self.source_dir, name))
 
     def checkpoint(self, job: str) -> str:
         return f"{self.root}/checkpoints/{job}"

@@ -33,7 +33,7 @@ def test_channel_weekly_reach_within_bound(spark, scale):
     _, exact = duckdb_rows(f"""WITH {SILVER_CTES_SQL},
         ev AS (SELECT user_id, campaign_id, event_date FROM impressions_silver
                UNION ALL SELECT user_id, campaign_id, event_date FROM clicks_silver),
-        ch AS (SELECT DISTINCT campaign_id, channel FROM campaigns_silver)
+        ch AS (SELECT DISTINCT campaign_id, channel FROM campaigns_silver WHERE channel IS NOT NULL)
         SELECT CAST(date_trunc('week', event_date) AS DATE), ch.channel, COUNT(DISTINCT ev.user_id)
         FROM ev LEFT JOIN ch ON ev.campaign_id = ch.campaign_id
         WHERE ev.user_id IS NOT NULL AND ev.event_date IS NOT NULL GROUP BY 1, 2""", folder)

@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from adlens.operators import clean, metrics, propensity, reports
+from adlens.operators import clean, metrics, performance, propensity, reports
 
 D1, D2 = "2024-01-07", "2024-01-08"
 
@@ -156,3 +156,13 @@ def test_reports_follow_changed_inputs(spark, tmp_path):
     pq.write_table(campaigns.set_column(campaigns.schema.get_field_index("campaign_name"), "campaign_name", names), folder / "campaigns.parquet")
     after = queries.campaign_performance(spark, str(folder))
     assert after.count() == before and {r.campaign_name for r in after.collect()} == {"renamed"}
+
+
+def test_customers_without_an_id_add_no_rows_to_cost_reports(spark):
+    campaigns = spark.createDataFrame([(1, "search"), (1, None)], "campaign_id int, channel string")
+    spend = spark.createDataFrame([(dt.date(2026, 1, 6), 1, 30.0)], "date date, campaign_id int, spend_usd double").limit(0)
+    customers = spark.createDataFrame([(None, dt.date(2026, 1, 6), "social"), (7, dt.date(2026, 1, 7), "search")], "user_id int, signup_date date, first_touch_channel string")
+    orders = spark.createDataFrame([(7, dt.date(2026, 1, 8), 12.0)], "user_id int, order_date date, revenue_usd double")
+    monday = dt.date(2026, 1, 5)
+    assert [tuple(r) for r in performance.channel_weekly_cac(campaigns, spend, customers).collect()] == [(monday, "search", 0.0, 1, 0.0)]
+    assert [tuple(r)[:5] for r in performance.channel_ltv_to_cac(campaigns, spend, customers, orders).collect()] == [(monday, "search", 1, 0.0, 12.0)]

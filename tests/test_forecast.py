@@ -63,13 +63,14 @@ def test_matches_numpy_least_squares_with_gaps(spark):
         assert r.revenue_usd_lower <= r.revenue_usd_forecast <= r.revenue_usd_upper
 
 
-def test_short_series_nulls_and_empty_horizon(spark):
+def test_short_series_and_empty_horizon(spark):
     rows = [(None, dt.date(2026, 1, 1), 10.0), (None, dt.date(2026, 1, 2), None),
             (None, None, 5.0), (None, dt.date(2026, 1, 3), 14.0)]
     series = spark.createDataFrame(rows, "channel string, date date, revenue_usd double")
     out = fc.forecast(series, "date", "revenue_usd", "2026-01-05").orderBy("date").collect()
     assert [r.date for r in out] == [dt.date(2026, 1, 4), dt.date(2026, 1, 5)]
-    assert all(r.revenue_usd_forecast == pytest.approx(12.0) and r.revenue_usd_lower is None for r in out)
+    assert all(r.revenue_usd_forecast == pytest.approx(12.0) for r in out)
+    assert all((r.revenue_usd_lower, r.revenue_usd_upper) == (-math.inf, math.inf) for r in out)
     assert fc.forecast(series, "date", "revenue_usd", "2026-01-03").count() == 0
     three = series.union(spark.createDataFrame([(None, dt.date(2026, 1, 4), 13.0)], series.schema))
     for r in fc.forecast(three, "date", "revenue_usd", "2026-01-10").collect():

@@ -5,8 +5,12 @@ import tempfile
 
 import pyarrow.parquet as pq
 
+from adlens import queries
+from adlens.operators.clean import CLEAN_CLICKS_SQL
 from adlens.operators.metrics import CHANNEL_DAILY_KPIS_SQL
 from adlens.plans.incremental import IncrementalGold
+from adlens.sources.raw import read_raw
+from adlens.sources.schemas import RAW_SCHEMAS
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -37,6 +41,16 @@ def test_incremental_refresh_matches_full_rebuild(spark):
     assert_same(again, CHANNEL_DAILY_KPIS_SQL, dst)
 
 
+def test_folders_of_part_files_give_the_same_rows(spark):
+    src = data_dir("odd")
+    dst = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in RAW_SCHEMAS:
+        read_raw(spark, src, name).repartition(2).write.parquet(f"{dst}/{name}.parquet")
+    assert_same(IncrementalGold(spark, dst, root=tempfile.mkdtemp(prefix="run-", dir="/tmp")).run(), CHANNEL_DAILY_KPIS_SQL, src)
+    assert_same(queries.channel_daily_kpis(spark, dst), CHANNEL_DAILY_KPIS_SQL, src)
+    assert_same(queries.stream_clean_clicks(spark, dst), CLEAN_CLICKS_SQL, src)
+
+
 def test_refresh_log_lists_each_batch(spark):
     src = data_dir("odd")
     dst = tempfile.mkdtemp(prefix="run-", dir="/tmp")
