@@ -2,9 +2,13 @@
 
 The join is exact. Two sets that similar must share one of their first fifth of shingles in any common order; the order
 used here puts shingles last that many documents hold. Documents with such a shingle in common form a block. Within the
-blocks an R-tree over count vectors (shingles per hash group) finds the pairs whose summed coordinate minima still allow
+blocks R-trees over count vectors (shingles per hash group) find the pairs whose summed coordinate minima still allow
 the similarity, and only those have their sets compared.
 
+A pair is looked for in the block of the first shingle that both sets hold. All they share lies from there on, so texts
+that have a template in common, but too much of their own before it, are no pair of the template's blocks. Large blocks
+are dealt into parts, and each pair of parts is a task of its own.
+
 Documents with equal sets are one node of the graph, and a pair whose ends are already connected is not compared again,
 so large groups of copies cost no quadratic work.
 """
@@ -12,6 +16,7 @@ so large groups of copies cost no quadratic work.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -32,6 +37,8 @@ MOST = (1 << 8) - 1
 HASH_BITS, TEXTS_AT_ONCE = 52, 4000
 COMMON_IN_CHUNK, COMMON_KEPT = 3, 500_000
 LEAF = 32
+#: Sets of a block that one task compares with as many others; larger blocks are split.
+PART_SETS = 1 << 11
 SUMMARY = "row_key long, set_id long, n_shingles long, counts binary, common array<long>, common_counts array<long>"
 
 
@@ -111,7 +118,10 @@ def common_shingles(summary: DataFrame) -> np.ndarray:
 
 
 def first_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """(shingle, set_id, n_shingles) for the first fifth of each set, common shingles last."""
+    """(shingle, set_id, n_shingles, reach) for the first fifth of each set, common shingles last.
+
+    The reach counts the set's shingles from this one on, in the order that all sets share.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,24 +142,48 @@ def first_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
             place = np.where(is_late == 1, early[row] + late_before, early_before)
             need = sizes - -(-sizes * PERCENT // 100) + 1
             kept = np.flatnonzero((place < need[row]) & _once(ids, at)[row])
-            yield pa.RecordBatch.from_arrays([pa.array(sets[kept].view(np.int64)), pa.array(ids[row[kept]]), pa.array(sizes[row[kept]])], ["shingle", "set_id", "n_shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(sets[kept].view(np.int64)), pa.array(ids[row[kept]]), pa.array(sizes[row[kept]]), pa.array((sizes[row] - place)[kept])], ["shingle", "set_id", "n_shingles", "reach"])
+
+    return docs.mapInArrow(listed, "shingle long, set_id long, n_shingles long, reach long")
+
+
+@dataclass
+class Members:
+    """Sets of a block, or the nodes of one level of an R-tree over them, with bounds of what lies below each."""
+
+    counts: np.ndarray  # largest count of each coordinate
+    size: np.ndarray  # smallest
+    reach: np.ndarray  # largest
+    first: np.ndarray  # smallest component
+    last: np.ndarray  # largest component
 
-    return docs.mapInArrow(listed, "shingle long, set_id long, n_shingles long")
+    def take(self, rows: np.ndarray) -> Members:
+        return Members(self.counts[rows], self.size[rows], self.reach[rows], self.first[rows], self.last[rows])
 
+    def above(self) -> Members:
+        at = np.arange(0, len(self.size), LEAF)
+        return Members(np.maximum.reduceat(self.counts, at), np.minimum.reduceat(self.size, at), np.maximum.reduceat(self.reach, at), np.minimum.reduceat(self.first, at), np.maximum.reduceat(self.last, at))
 
-def tree_pairs(counts: np.ndarray, sizes: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of different groups whose count vectors allow the similarity, found by joining an R-tree with itself.
+    def order(self) -> np.ndarray:
+        """Sets of a large component side by side, so that whole nodes of it are passed over; then by size."""
+        _, number, times = np.unique(self.first, return_inverse=True, return_counts=True)
+        return np.lexsort((*self.counts.T[:2], self.size, np.where(times[number] > LEAF, number, -1)))
 
-    Every node keeps the largest count of each coordinate and the smallest size below it. The minima of two nodes'
-    coordinates, summed, bound any overlap of their sets; it must reach the share that the sizes ask for.
+
+def tree_pairs(left: Members, right: Members) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of different components, one set from each side, that may be similar, found by joining two R-trees.
+
+    The minima of two nodes' coordinates, summed, bound any overlap of their sets, and so does either reach; the bound
+    must come up to the share that the sizes ask for.
     """
-    order = np.lexsort((*counts.T[:2], sizes))
-    levels = [(counts[order], sizes[order])]
-    while len(levels[-1][1]) > LEAF:
-        corner, least = levels[-1]
-        starts = np.arange(0, len(least), LEAF)
-        levels.append((np.maximum.reduceat(corner, starts), np.minimum.reduceat(least, starts)))
-    a, b = (x.ravel() for x in np.triu_indices(len(levels[-1][1])))
+    nothing = np.zeros(0, np.int64)
+    if not len(left.size) or not len(right.size):
+        return nothing, nothing
+    orders = left.order(), right.order()
+    levels = [(left.take(orders[0]), right.take(orders[1]))]
+    while max(len(side.size) for side in levels[-1]) > LEAF:
+        levels.append(tuple(side.above() for side in levels[-1]))
+    a, b = (x.ravel() for x in np.indices([len(side.size) for side in levels[-1]]))
     found: list[tuple[np.ndarray, np.ndarray]] = []
     stack = [(len(levels) - 1, a, b)]
     while stack:
@@ -157,20 +191,22 @@ def tree_pairs(counts: np.ndarray, sizes: np.ndarray, group: np.ndarray) -> tupl
         if len(a) > 1 << 15:
             stack += [(level, a[i:i + (1 << 15)], b[i:i + (1 << 15)]) for i in range(0, len(a), 1 << 15)]
             continue
-        corner, least = levels[level]
-        kept = (100 + PERCENT) * np.minimum(corner[a], corner[b]).sum(1) >= PERCENT * (least[a] + least[b])
+        x, y = levels[level]
+        least = PERCENT * (x.size[a] + y.size[b])
+        kept = ((100 + PERCENT) * np.minimum(x.reach[a], y.reach[b]) >= least) & ((x.first[a] != y.last[b]) | (x.last[a] != y.first[b]))
+        a, b, least = a[kept], b[kept], least[kept]
+        kept = (100 + PERCENT) * np.minimum(x.counts[a], y.counts[b]).sum(1) >= least
         a, b = a[kept], b[kept]
         if level == 0:
-            other = group[order[a]] != group[order[b]]
-            found.append((order[a[other]], order[b[other]]))
+            found.append((orders[0][a], orders[1][b]))
         elif len(a):
-            below = len(levels[level - 1][1])
+            below = [len(side.size) for side in levels[level - 1]]
             for i in range(0, len(a), 64):
                 x = (a[i:i + 64, None, None] * LEAF + np.arange(LEAF)[:, None] + np.zeros((1, LEAF), np.int64)).ravel()
                 y = (b[i:i + 64, None, None] * LEAF + np.zeros((LEAF, 1), np.int64) + np.arange(LEAF)).ravel()
-                inside = (x < below) & (y < below) & (x <= y)
+                inside = (x < below[0]) & (y < below[1])
                 stack.append((level - 1, x[inside], y[inside]))
-    return tuple(np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 2
+    return tuple(np.concatenate([nothing, *x]) for x in zip(*found, strict=True)) if found else (nothing, nothing)
 
 
 def points(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -206,6 +242,27 @@ def similar(pairs: DataFrame, summary: DataFrame, keyed: DataFrame) -> DataFrame
     return close.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(compared, "a long, b long")
 
 
+def dealt(grouped: DataFrame) -> DataFrame:
+    """The members of all blocks that may still hold a link, each with the (part, turn) of the tasks that need it.
+
+    `grouped` has shingle, set_id, n_shingles, reach and component. A task compares the chosen members of its part with
+    all members of its turn. Either of two choices meets every pair that matters, and the smaller one is taken: the
+    members outside the block's largest component, or those that reach over as much as two sets of their size must
+    share, as the smaller set of a similar pair does.
+    """
+    early = f"{100 + PERCENT} * reach >= {2 * PERCENT} * n_shingles"
+    facts = grouped.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("members"), F.expr(f"count_if({early})").alias("n_early"), F.max("reach").alias("reach"))
+    facts = facts.groupBy("shingle").agg(F.count("*").alias("n_components"), F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n"), F.bit_xor("members").alias("members"), F.sum("n_early").alias("n_early"), F.max("reach").alias("reach"))
+    # of blocks with the same members the one of the first shingle has all their pairs
+    facts = facts.where("n_components > 1").groupBy("n", "members").agg(F.max_by(F.struct("shingle", "n_early", "most"), "reach").alias("b")).where("b.n_early > 0")
+    facts = facts.select("b.*", "n", F.expr("n - b.most.n < b.n_early").alias("by_component"))
+    parts = facts.select("shingle", "by_component", F.col("most.component").alias("largest"), F.expr(f"ceil(least(n - most.n, n_early) / {PART_SETS})").alias("parts"), F.expr(f"ceil(n / {PART_SETS})").alias("turns"))
+    members = grouped.join(parts, "shingle").withColumn("chosen", F.expr(f"if(by_component, component <> largest, {early})"))
+    members = members.withColumn("own_part", F.expr("pmod(set_id, parts)")).withColumn("own_turn", F.expr("pmod(set_id, turns)"))
+    tasks = "array_distinct(concat(transform(sequence(0L, parts - 1), p -> struct(p as part, own_turn as turn)), transform(filter(sequence(0L, turns - 1), t -> chosen), t -> struct(own_part as part, t as turn))))"
+    return members.withColumn("task", F.explode(F.expr(tasks))).select("shingle", "task.part", "task.turn", "set_id", "n_shingles", "reach", "component", "chosen", "own_part", "own_turn")
+
+
 def _groups(docs: DataFrame) -> DataFrame:
     """(doc_id, row_key, n_shingles, component) for each row; the component of a text without words is null."""
     shared_folder(docs.sparkSession)
@@ -221,10 +278,8 @@ def _groups(docs: DataFrame) -> DataFrame:
     links = similar(stars, single, keyed).checkpoint()
     known = components(links)
 
-    grouped = blocks.select("shingle", "set_id", "n_shingles").distinct().join(known.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    open_blocks = grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("members"))
-    open_blocks = open_blocks.where("x <> y").groupBy("n", "members").agg(F.min("shingle").alias("shingle"))
-    pairs = grouped.join(open_blocks.select("shingle"), "shingle").join(single.select("set_id", "counts"), "set_id").groupBy("shingle").applyInArrow(_block_pairs, "a long, b long").distinct()
+    grouped = blocks.select("shingle", "set_id", "n_shingles", "reach").distinct().join(known.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    pairs = dealt(grouped).join(single.select("set_id", "counts"), "set_id").groupBy("shingle", "part", "turn").applyInArrow(_block_pairs, "a long, b long").distinct()
     links = links.unionByName(similar(pairs, single, keyed))
 
     number = summary.groupBy("row_key").agg(F.first("set_id").alias("set_id"), F.first("n_shingles").alias("n_shingles"))
@@ -256,9 +311,12 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
 
 
 def _block_pairs(table: pa.Table) -> pa.Table:
-    counts = points(table.column("counts"))
-    ids = table.column("set_id").to_numpy()
-    a, b = tree_pairs(counts, table.column("n_shingles").to_numpy(), table.column("component").to_numpy())
+    ids, component = table.column("set_id").to_numpy(), table.column("component").to_numpy()
+    every = Members(points(table.column("counts")), table.column("n_shingles").to_numpy(), table.column("reach").to_numpy(), component, component)
+    left = np.flatnonzero(table.column("chosen").to_numpy() & (table.column("own_part").to_numpy() == table.column("part").to_numpy()))
+    right = np.flatnonzero(table.column("own_turn").to_numpy() == table.column("turn").to_numpy())
+    a, b = tree_pairs(every.take(left), every.take(right))
+    a, b = left[a], right[b]
     return pa.table({"a": np.maximum(ids[a], ids[b]), "b": np.minimum(ids[a], ids[b])})
 
 

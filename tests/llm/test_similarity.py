@@ -5,7 +5,8 @@ import re
 
 import pytest
 
-from adlens.llm.jaccard_join import jaccard_components, one_of_each_group
+from adlens.llm import jaccard_join
+from adlens.llm.jaccard_join import dealt, jaccard_components, one_of_each_group
 from adlens.llm.line_dedup import NEAR_WORDS, drop_repeated_lines
 
 WORDS = [f"w{i}" for i in range(60)]
@@ -50,6 +51,29 @@ def test_components_match_brute_force(spark, rows):
     assert len(kept) < len(rows) and jaccard_components(docs.limit(0)).count() == 0
 
 
+def test_large_blocks_are_split(spark, rows, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PART_SETS", 10)
+    schema = "shingle long, set_id long, n_shingles long, reach long, component long"
+    members = [(1, i, 100, 100, i) for i in range(95)]  # similar for all that is known
+    members += [(2, i, 100, 85, i) for i in range(95, 300)]  # 15 shingles of their own before the common ones
+    members += [(3, i, 100, 100, 300 + i // 399) for i in range(300, 400)]  # linked but for one
+    tasks: dict = {}
+    for r in dealt(spark.createDataFrame(members, schema)).collect():
+        tasks.setdefault((r.shingle, r.part, r.turn), []).append(r)
+    assert {shingle for shingle, _, _ in tasks} == {1, 3} and max(map(len, tasks.values())) <= 20
+    met = {frozenset((a.set_id, b.set_id)) for (_, part, turn), task in tasks.items() for a in task if a.chosen and a.own_part == part for b in task if b.own_turn == turn and a.component != b.component}
+    assert met == {frozenset((a, b)) for a in range(95) for b in range(a)} | {frozenset((399, b)) for b in range(300, 399)}
+    test_components_match_brute_force(spark, rows)
+
+
+def test_texts_on_one_template(spark):
+    """Made-up texts with 78 to 96% of a template: some pairs are similar and some are not."""
+    rng = random.Random(4)
+    template = " ".join(rng.choice(WORDS) for _ in range(200))
+    texts = [" ".join(f"own{rng.randrange(30)}" for _ in range(rng.randrange(8, 50))) + " " + template for _ in range(120)]
+    test_components_match_brute_force(spark, [*enumerate(texts), (3, texts[3]), (None, texts[5])])
+
+
 def one_edit(a, b):
     if a == b:
         return True
