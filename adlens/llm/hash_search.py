@@ -3,7 +3,8 @@
 Vectors get a further component that gives them one length, and queries are scaled to that length, so that near vectors
 have large inner products. A hash is the bin of a random Gaussian projection; a bucket is a tuple of hashes. A query
 visits buckets in the order of the estimated chance that a near vector lies in them, until these chances add up to
-`cover` in each table. Candidates of all tables are merged and ranked by their exact scores.
+`cover` in each table. Candidates of all tables are merged and ranked by their exact scores. A query that has found too
+few goes on through the buckets of one table until it has enough or has seen all vectors.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ _normal = np.vectorize(lambda x: 0.5 * (1 + erf(x / sqrt(2))), otypes=[float])
 def approximate_top_k(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES, cover: float = COVER) -> DataFrame:
     """(query_id, rank, vec_id, score) of the `k` nearest vectors found, by exact inner product, ties to smaller ids.
 
+    Every query gets `k` rows, or all vectors if there are fewer.
     Both tables have vec_id and vector; a query's own id is no hit. Zero vectors and rows that `usable` leaves out take
     no part. All vectors are indexed; the number of hashes grows with the logarithm of their number.
     """
@@ -95,5 +97,30 @@ def approximate_top_k(vectors: DataFrame, queries: DataFrame, k: int, tables: in
                 yield pa.RecordBatch.from_arrays([pa.array(cell), batch.column("vec_id").take(pa.array(row)), batch.column("vector").take(pa.array(row)), pa.array(np.full(len(row), -np.inf))], ["cell", "query_id", "vector", "least"])
 
     cells = rows.mapInArrow(indexed, "cell long, vec_id long, vector array<double>")
-    routes = usable(queries, nonzero=True).mapInArrow(probes, "cell long, query_id long, vector array<double>, least double")
-    return nearest(search_cells(cells, routes, width, k), k)
+    asked = usable(queries, nonzero=True).checkpoint()
+    kind = "cell long, query_id long, vector array<double>, least double"
+    found = nearest(search_cells(cells, asked.mapInArrow(probes, kind), width, k), k, tables).checkpoint()
+    enough = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    wanting = asked.join(enough, "vec_id", "left_anti").checkpoint()
+    if not n or wanting.isEmpty():
+        return found
+
+    first = cells.where(F.col("cell") < span ** hashes)
+    held = first.groupBy("cell").count().orderBy("cell").toArrow()
+    shared = vectors.sparkSession.sparkContext.broadcast((held.column("cell").to_numpy(), held.column("count").to_numpy()))
+
+    def further(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The most likely buckets of the first table that hold `k` vectors besides the query's own."""
+        numbers, counts = shared.value
+        low = (numbers[:, None] // weights % span - span // 2) * BIN
+        for batch in batches:
+            at = lifted(matrix(batch.column("vector"), width), True) @ lines[0] + shifts[0]
+            for i, each in enumerate(at):
+                chance = (_normal((low + BIN - each) / spread) - _normal((low - each) / spread)).prod(1)
+                order = np.lexsort((((low + BIN / 2 - each) ** 2).sum(1), -chance))  # far buckets all have a chance of 0
+                visited = numbers[order[:int(np.searchsorted(np.cumsum(counts[order]), k + 1)) + 1]]
+                row = pa.array(np.full(len(visited), i))
+                yield pa.RecordBatch.from_arrays([pa.array(visited), batch.column("vec_id").take(row), batch.column("vector").take(row), pa.array(np.full(len(visited), -np.inf))], ["cell", "query_id", "vector", "least"])
+
+    earlier = found.select("query_id", F.array(F.struct((-F.col("score")).alias("minus_score"), "vec_id")).alias("hits"))
+    return nearest(earlier.unionByName(search_cells(first, wanting.mapInArrow(further, kind), width, k)), k, 2)

@@ -74,7 +74,10 @@ def search_cells(vectors: DataFrame, routes: DataFrame, width: int, k: int) -> D
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(best, HITS)
 
 
-def nearest(hits: DataFrame, k: int) -> DataFrame:
-    """(query_id, rank, vec_id, score) of each query's `k` best hits over all cells; equal scores go to smaller ids."""
-    merged = hits.groupBy("query_id").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))), 1, k).alias("hits"))
+def nearest(hits: DataFrame, k: int, copies: int = 4) -> DataFrame:
+    """(query_id, rank, vec_id, score) of each query's `k` best hits over all cells; equal scores go to smaller ids.
+
+    A query may have met a vector up to `copies` times, so its `k` best are among that many times `k` hits.
+    """
+    merged = hits.groupBy("query_id").agg(F.slice(F.array_distinct(F.slice(F.array_sort(F.flatten(F.collect_list("hits"))), 1, copies * k)), 1, k).alias("hits"))
     return merged.select("query_id", F.posexplode("hits").alias("place", "hit")).select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.minus_score")).alias("score"))

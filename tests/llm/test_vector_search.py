@@ -43,5 +43,15 @@ def test_hash_search_recall_and_scores(spark):
 def test_few_or_no_vectors(spark):
     rows = spark.createDataFrame([(0, [1.0, 2.0], ""), (1, [2.0], ""), (2, [0.0, 0.0], "")], SCHEMA)
     assert [(r.vec_id, r.score) for r in exact_top_k(rows, rows.where("vec_id = 0"), 5).orderBy("rank").collect()] == [(1, 2.0), (2, 0.0)]
-    assert [r.vec_id for r in approximate_top_k(rows, rows.where("vec_id = 0"), 5, cover=1.0).collect()] in ([1], [])
+    assert [r.vec_id for r in approximate_top_k(rows, rows.where("vec_id = 0"), 5).collect()] == [1]
     assert exact_top_k(rows.limit(0), rows, 5).count() == 0 and approximate_top_k(rows.limit(0), rows, 5).count() == 0
+
+
+def test_hash_search_fills_up(spark):
+    """Each query gets k rows or all candidates, also far ones, and beside one vector that dwarfs the others."""
+    values, rows = table(spark, False)
+    asked = rows.where("vec_id % 20 = 0")
+    assert approximate_top_k(rows, asked, 500).count() == 20 * 399
+    long = spark.createDataFrame([(5000, [1e9] * 8, "")], SCHEMA)
+    hits = approximate_top_k(rows.unionByName(long), asked, 10).groupBy("query_id").count().collect()
+    assert [r["count"] for r in hits] == [10] * 20
