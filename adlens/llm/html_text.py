@@ -14,14 +14,19 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from adlens.llm.media import holds
 from adlens.llm.text import chunks
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+)>?""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
-HIDING_RULE = re.compile(r"([^{}]+)\{[^{}]*(?:display\s*:\s*none|visibility\s*:\s*hidden)[^{}]*\}", re.IGNORECASE)
+CSS_ASIDE = re.compile(r"""/\*.*?(?:\*/|\Z)|"[^"\n]*"|'[^'\n]*'""", re.DOTALL)
+STYLE_SHEET = re.compile(r"<style([^>]*)>(.*?)</style", re.DOTALL | re.IGNORECASE)
+SHOWING = re.compile(r"(?<![\w-])(display|visibility)\s*:\s*([\w-]+)\s*(!?)", re.IGNORECASE)
 SIMPLE_SELECTOR = re.compile(r"[.#]?[a-zA-Z][\w-]*")
 
+#: What a head may hold; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template head html".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW_TEXT = frozenset("script style textarea title".split())
 UNSEEN = frozenset("head script style template noscript title datalist iframe object audio video canvas svg".split())
@@ -60,6 +65,8 @@ def parse(html: str) -> Element:
 
     while match := TOKEN.search(html, at):
         if match.start() > at:
+            if path[-1].tag == "head" and html[at:match.start()].strip():
+                close(len(path) - 1)
             path[-1].children.append(html[at:match.start()])
         at = match.end()
         if not match[2]:
@@ -73,6 +80,8 @@ def parse(html: str) -> Element:
             elif tag == "br":
                 path[-1].children.append(Element("br", {}))
             continue
+        if path[-1].tag == "head" and tag not in IN_HEAD:
+            close(len(path) - 1)
         ends, borders = ENDS.get(tag, (frozenset(), frozenset()))
         if any(open_tags.get(e) for e in ends):
             lowest = None
@@ -97,18 +106,43 @@ def parse(html: str) -> Element:
         elif tag not in VOID:
             path.append(element)
             open_tags[tag] = open_tags.get(tag, 0) + 1
+    if path[-1].tag == "head" and html[at:].strip():
+        close(len(path) - 1)
     path[-1].children.append(html[at:])
     return root
 
 
 def hiding_selectors(html: str) -> frozenset[str]:
-    """Tags, .classes and #ids that the page's own style sheets hide; compound selectors are ignored."""
-    found: set[str] = set()
-    if "none" in html or "hidden" in html:
-        for sheet in re.findall(r"<style[^>]*>(.*?)</style", html, re.DOTALL | re.IGNORECASE):
-            for rule in HIDING_RULE.finditer(sheet):
-                found |= {s.strip() for s in rule[1].split(",") if SIMPLE_SELECTOR.fullmatch(s.strip())}
-    return frozenset(found)
+    """Tags, .classes and #ids that the page's own style sheets hide on a desktop screen; compound selectors are ignored.
+
+    Of a selector's rules the last one counts, or the last important one.
+    """
+    found: dict[tuple[str, str], tuple[bool, bool]] = {}
+
+    def note(selectors: str, declarations: str) -> None:
+        for name, value, important in SHOWING.findall(declarations):
+            for selector in map(str.strip, selectors.split(",")):
+                key = selector, name.lower()
+                if SIMPLE_SELECTOR.fullmatch(selector) and (important or not found.get(key, (False, False))[1]):
+                    found[key] = value.lower() in ("none", "hidden", "collapse"), bool(important)
+
+    if "none" in html.lower() or "hidden" in html.lower():
+        for given, sheet in STYLE_SHEET.findall(html):
+            media = next((m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(given) if m[1].lower() == "media"), "")
+            open_blocks = [("", holds(unescape(media)))]  # selectors of each open block, and whether it applies
+            for text, brace in re.findall(r"([^{}]*)([{}])", CSS_ASIDE.sub(" ", sheet)):
+                selectors, applies = open_blocks[-1]
+                before, _, start = text.rpartition(";") if brace == "{" else (text, "", "")
+                if applies:
+                    note(selectors, before)
+                start = start.strip()
+                if brace == "}":
+                    del open_blocks[max(1, len(open_blocks) - 1):]
+                elif start.startswith("@"):
+                    open_blocks.append((selectors, applies and (start[:6].lower() != "@media" or holds(start[6:]))))
+                else:
+                    open_blocks.append((f"{selectors} {start}" if selectors else start, applies))
+    return frozenset(selector for (selector, _), (hides, _) in found.items() if hides)
 
 
 def visible(element: Element, hiding: frozenset[str]) -> bool:

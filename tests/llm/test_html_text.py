@@ -27,6 +27,23 @@ def test_hidden_text_stays_out():
     assert render(page) == "6"
 
 
+def test_head_ends_where_content_starts():
+    assert render("<head><title>T</title><meta charset=utf-8>\n<p>one<p>two") == "one\n\ntwo"
+    assert render("<html><head><title>T</title> plain <b>text</b>") == "plain text"
+    assert render("<head><script>x</script><style>y</style>last") == "last"
+
+
+def test_hiding_rules_for_other_media_do_not_count():
+    def shown(css, given=""):
+        return render(f"<style{given}>{css}</style><p class=nav>menu</p>") == "menu"
+
+    assert shown("@media print{.nav{display:none}}") and shown(".nav{display:none}", " media=print")
+    assert shown("@media (max-width: 600px){a{color:red}.nav{display:none}}") and shown("@media screen and (width < 40em){.nav{display:none}}")
+    assert shown(".nav{display:none} @media (min-width:48em){.nav{display:block}}") and shown("@media not all and (min-width: 9px){.nav{display:none}}")
+    assert not shown("@media print{a{color:red}} .nav{display:none}") and not shown("/* } */ @media screen, print{.nav, b{color:red; display:none}}")
+    assert not shown("@media (min-width:600px) and (400px <= width <= 2000px){.nav{visibility:hidden}}") and not shown(".nav{display:none!important}.nav{display:block}")
+
+
 def test_entities_and_preformatted():
     assert render("<pre>a  b\n c</pre>x &lt; y &amp; z") == "a  b\n c\n\nx < y & z"
 
