@@ -11,11 +11,19 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlens.llm import hash_search, html_text, jaccard_join, line_dedup, packing, pieces, pivot_search, secrets, token_files, toxicity
+from adlens.llm import hash_search, html_text, jaccard_join, line_dedup, packing, pieces, pivot_search, secrets, token_files, toxicity, url_filter
 from adlens.llm.storage import shared_folder
 from adlens.llm.tokens import default_tokenizer
 
 TOXIC_FROM = 0.7
+#: Sites and sections that the corpus takes or leaves whatever their pages look like.
+URL_RULES = [
+    url_filter.Rule("allow", "com/"),
+    url_filter.Rule("block", "example.com/en/"),
+    url_filter.Rule("allow", "www.example.com/en/"),
+    url_filter.Rule("block", "net/es/"),
+    url_filter.Rule("block", "net/fr/"),
+]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,3 +108,8 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     rows = pieces.decode_pieces(pieces.encode_pieces(table(spark, folder, "documents").select("doc_id", "text"), model), model)
     same = F.coalesce("text", F.lit("")) == F.col("decoded")
     return rows.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), F.xxhash64("piece_ids").alias("ids_hash"), same.alias("round_trip"))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page's url may enter the corpus, with the rule or path template that decides."""
+    return url_filter.judge_urls(table(spark, folder, "pages").select("page_id", "url"), URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template", "purity")
