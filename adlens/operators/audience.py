@@ -166,8 +166,37 @@ def frequent_campaigns(impressions: DataFrame, share: float = 0.01) -> DataFrame
     return counts.where(F.col("impressions") > F.lit(share * n)).select("campaign_id", "impressions")
 
 
+def cross_channel_reach(campaigns: DataFrame, impressions: DataFrame, clicks: DataFrame,
+                        orders: DataFrame) -> DataFrame:
+    """Users, buyers and their revenue per exact set of channels that reached them.
+
+    A user's set holds every channel text of the campaigns they saw or clicked; it is empty when
+    none of these has one. Events are reduced to one row per user and campaign before channels are
+    looked up, and the sets hold channels, not events.
+    """
+    met = (_events(impressions, clicks, "user_id", "campaign_id").where("user_id IS NOT NULL")
+           .select("user_id", "campaign_id").distinct())
+    channels = campaigns.where("channel IS NOT NULL").select("campaign_id", "channel").distinct()
+    reached = (met.join(channels, "campaign_id", "left").groupBy("user_id")
+               .agg(F.array_sort(F.collect_set("channel")).alias("channels")))
+    bought = orders.groupBy("user_id").agg(F.sum("revenue_usd").alias("revenue_usd"))
+    return (reached.join(bought, "user_id", "left").groupBy("channels")
+            .agg(F.count(F.lit(1)).alias("users"), F.count("revenue_usd").alias("buyers"),
+                 F.coalesce(F.sum("revenue_usd"), F.lit(0.0)).alias("revenue_usd")))
+
+
 # Reference SQL (DuckDB) over the raw tables.
 
+CROSS_CHANNEL_REACH_SQL = f"""WITH {SILVER_CTES_SQL},
+people AS (SELECT DISTINCT user_id, campaign_id FROM
+           (SELECT user_id, campaign_id FROM impressions_silver UNION ALL SELECT user_id, campaign_id FROM clicks_silver)
+           WHERE user_id IS NOT NULL),
+sets AS (SELECT user_id, IFNULL(list_sort(list(DISTINCT channel) FILTER (channel IS NOT NULL)), []) AS channels
+         FROM people LEFT JOIN campaigns_silver USING (campaign_id) GROUP BY 1)
+SELECT array_to_string(channels, '|') AS channels, COUNT(DISTINCT user_id) AS users,
+       COUNT(DISTINCT CASE WHEN revenue_usd IS NOT NULL THEN user_id END) AS buyers, IFNULL(SUM(revenue_usd), 0) AS revenue_usd
+FROM sets LEFT JOIN orders_silver USING (user_id) GROUP BY 1"""
+
 CAMPAIGN_REACH_FREQUENCY_SQL = f"""WITH {SILVER_CTES_SQL}
 SELECT campaign_id, COUNT(*) AS impressions, COUNT(DISTINCT user_id) AS reach,
        COUNT(*) * 1.0 / COUNT(DISTINCT user_id) AS avg_frequency

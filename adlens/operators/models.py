@@ -5,8 +5,7 @@ regression, random forest, gradient-boosted trees) on the propensity
 training set and ranks them by ROC AUC on held-out users. Users are split
 by a hash of ``user_id``, so the fan-out copies of one click never sit on
 both sides. Trials run one after another, each fitted by the executors; the
-search stops starting trials once the time budget is spent and always
-finishes at least one.
+search stops when the time budget is spent.
 
 Predictors are the user-day's impression and click counts (NULL as 0), the
 clicks per impression and the weekday. They describe the whole day of the
@@ -34,10 +33,11 @@ from pyspark.sql import functions as F
 FEATURES = ["impressions", "clicks", "clicks_per_impression", "weekday"]
 HOLDOUT_BUCKETS = 5  # one bucket in five of the users is held out
 SEED = 42
+FIRST_TRIAL_MINUTES = 2.0
 
 
-def with_predictors(training: DataFrame) -> DataFrame:
-    """Model inputs (NULL counts as 0), the label and the user-hash holdout flag."""
+def with_predictors(training: DataFrame, *kept: str) -> DataFrame:
+    """Model inputs (NULL counts as 0), the label, the user-hash holdout flag and the ``kept`` columns."""
     imp = F.coalesce(F.col("impressions"), F.lit(0)).cast("double")
     clk = F.coalesce(F.col("clicks"), F.lit(0)).cast("double")
     return training.select(
@@ -46,7 +46,7 @@ def with_predictors(training: DataFrame) -> DataFrame:
         (clk / (imp + F.lit(1.0))).alias("clicks_per_impression"),
         F.coalesce(F.dayofweek("date"), F.lit(0)).cast("double").alias("weekday"),
         (F.pmod(F.xxhash64("user_id"), F.lit(HOLDOUT_BUCKETS)) == 0).alias("holdout"),
-        F.col("converted").cast("double").alias("label"))
+        F.col("converted").cast("double").alias("label"), *kept)
 
 
 def candidate_grid() -> list[tuple[str, object]]:
@@ -70,12 +70,11 @@ class SearchResult:
     model_path: str | None = None
 
 
-def _run_trial(spark: SparkSession, trial, seconds: float | None):
+def _run_trial(spark: SparkSession, trial, seconds: float):
     """Run ``trial()`` (a fit plus its evaluation); cancel its Spark jobs after ``seconds``.
 
     The trial runs in a worker thread under its own job group. When the time
-    is up the group's jobs are cancelled and ``None`` is returned; without a
-    limit the trial always runs to the end.
+    is up the group's jobs are cancelled and ``None`` is returned.
     """
     sc = spark.sparkContext
     group = f"propensity-trial-{uuid.uuid4().hex}"
@@ -105,41 +104,49 @@ def model_search(training: DataFrame, timeout_minutes: float = 10.0,
     """Fit candidate classifiers until the budget is spent; rank by held-out ROC AUC.
 
     ``training`` must hold ``user_id, date, converted, impressions, clicks``.
-    The first trial always finishes; later trials start only while budget
-    remains and are cancelled (their Spark jobs stopped) when it runs out, so
-    the search ends within the budget once one model exists. The search is
+    Trials start only while budget remains and are cancelled (their Spark jobs
+    stopped) when it runs out. The first trial has at least ``FIRST_TRIAL_MINUTES``;
+    if it doesn't end by then, the search fails with a ``TimeoutError``. Rows that agree in all predictors and the label are
+    counted once and weighted, so a trial's work depends on the number of
+    different user-days, not on the number of clicks. The search is
     rejected when the held-out users hold a single class. Ties on AUC go to
     the lower trial id.
     """
     spark = training.sparkSession
     deadline = time.monotonic() + timeout_minutes * 60.0
-    data = with_predictors(training)
+    data = with_predictors(training).groupBy(*FEATURES, "label", "holdout").agg(
+        F.count(F.lit(1)).cast("double").alias("weight")).cache()
     fit_rows = data.where(~F.col("holdout"))
     held_out = data.where(F.col("holdout"))
     classes = held_out.agg(F.countDistinct("label").alias("c")).first()["c"]
     if classes < 2:
         raise ValueError("the held-out users hold a single class; AUC is undefined")
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                              metricName="areaUnderROC")
+                                              metricName="areaUnderROC", weightCol="weight")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     results, models = [], {}
     for trial_id, (family, estimator) in enumerate(candidates or candidate_grid(), start=1):
         remaining = deadline - time.monotonic()
-        if results and remaining <= 0:
+        if trial_id == 1:
+            remaining = max(remaining, FIRST_TRIAL_MINUTES * 60)
+        elif remaining <= 0:
             break
         estimator = estimator.copy()
-        estimator.setLabelCol("label").setFeaturesCol("features")
+        estimator.setLabelCol("label").setFeaturesCol("features").setWeightCol("weight")
 
         def trial(estimator=estimator):
             model = Pipeline(stages=[assembler, estimator]).fit(fit_rows)
             return model, evaluator.evaluate(model.transform(held_out))
 
-        outcome = _run_trial(spark, trial, remaining if results else None)
+        outcome = _run_trial(spark, trial, remaining)
         if outcome is None:
             break
         model, auc = outcome
         results.append((trial_id, family, float(auc)))
         models[trial_id] = model
+    data.unpersist()
+    if not results:
+        raise TimeoutError("the first trial took too long")
     best = max(results, key=lambda r: (r[2], -r[0]))
     rows = [(t, f, a, t == best[0]) for t, f, a in results]
     trials = spark.createDataFrame(rows, "trial_id int, model_family string, holdout_auc double, best boolean")

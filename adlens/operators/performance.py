@@ -230,21 +230,21 @@ def kpi_rollup(campaign_daily: DataFrame) -> DataFrame:
 
 # Cohorts -------------------------------------------------------------------
 
-def signup_to_first_order_lag(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Buyers per first-touch channel and days from sign-up to first order.
+def first_signups(customers: DataFrame) -> DataFrame:
+    """(user_id, signup_date, channel) of each user's earliest sign-up (ties: smallest channel, NULL last)."""
+    return (_known(customers, "user_id", "signup_date").groupBy("user_id")
+            .agg(F.min(F.struct("signup_date",
+                                F.col("first_touch_channel").isNull().alias("_null_channel"),
+                                "first_touch_channel")).alias("s"))
+            .select("user_id", F.col("s.signup_date").alias("signup_date"),
+                    F.col("s.first_touch_channel").alias("channel")))
 
-    A user's sign-up is their earliest signup row (ties: smallest channel,
-    NULL last); negative lags are kept.
-    """
-    first_signup = (_known(customers, "user_id", "signup_date").groupBy("user_id")
-                    .agg(F.min(F.struct("signup_date",
-                                        F.col("first_touch_channel").isNull().alias("_null_channel"),
-                                        "first_touch_channel")).alias("s"))
-                    .select("user_id", F.col("s.signup_date").alias("signup_date"),
-                            F.col("s.first_touch_channel").alias("channel")))
+
+def signup_to_first_order_lag(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Buyers per first-touch channel and days from first sign-up to first order; negative lags are kept."""
     first_order = (_known(orders, "user_id", "order_date").groupBy("user_id")
                    .agg(F.min("order_date").alias("first_order")))
-    return (first_signup.join(first_order, "user_id", "inner")
+    return (first_signups(customers).join(first_order, "user_id", "inner")
             .groupBy("channel", F.datediff("first_order", "signup_date").cast("int").alias("lag_days"))
             .agg(F.count(F.lit(1)).alias("buyers")))
 

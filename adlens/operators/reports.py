@@ -95,7 +95,7 @@ ORDER BY signup_week DESC NULLS LAST, channel ASC NULLS LAST
 """
 
 CAMPAIGN_PERFORMANCE_VIEW_SQL = _CAMPAIGN_PERFORMANCE.format(
-    names="{schema}.campaigns_silver", kpis="{schema}.campaign_daily_gold")
+    names="{schema}.campaigns_silver", kpis="{schema}.daily_channel_metrics_gold")
 LTV_BY_COHORT_VIEW_SQL = _COHORT_LTV.format(orders="{schema}.orders_silver", customers="{schema}.customers_silver")
 
 # Reference SQL (DuckDB) over the raw tables.

@@ -1,10 +1,10 @@
 """Batch jobs: raw load, silver and gold refresh, reporting views, CSV exchange.
 
-All jobs write through :class:`adlens.sources.tables.TableStore`, so every
-stored table is replaced by publishing a complete new version. A job stopped
-at any step leaves each table at its last complete version and a rerun
-produces the same tables as one clean run: nothing is appended, so nothing
-can be doubled.
+All jobs write through :class:`adlens.sources.tables.TableStore` to one schema
+per delivery folder, whose table and view names stay the same when the folder's
+files change. A job stopped at any step leaves each table with its last complete
+contents and a rerun produces the same tables as one clean run: nothing is
+appended, so nothing can be doubled.
 
 Small per-table reports (row counts and the like) are built from a handful
 of scalar results; the data itself never passes through the driver.
@@ -21,17 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlens.functions.parsing import date_is_bad, event_ts_is_bad, is_valid_money
-from adlens.operators import clean, metrics, reports
+from adlens.operators import clean, metrics, reports, traffic
 from adlens.plans.layers import Layers
 from adlens.session import use_utc
-from adlens.sources.csv import read_csv, write_csv_version
+from adlens.sources.csv import read_csv, replace_csv
 from adlens.sources.raw import read_raw
 from adlens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from adlens.sources.tables import TableStore, folder_tag, storage_root
 
 T_ = TypeVar("T_")
 
-CAMPAIGN_DAILY_GOLD = "campaign_daily_gold"
+CAMPAIGN_DAILY_GOLD = "daily_channel_metrics_gold"
 CHANNEL_DAILY_GOLD = "channel_daily_gold"
 
 # Silver table -> (raw input, cleaning function, rows kept, rows whose date text did not parse).
@@ -59,13 +59,11 @@ REPORTING_VIEWS = {
 
 
 def dataset_store(spark: SparkSession, source_dir: str) -> TableStore:
-    """The table store and catalog schema for the tables derived from one delivery folder.
-
-    A changed delivery gets a store of its own, so stored tables never answer for other inputs.
-    """
+    """The table store and catalog schema for the tables derived from one delivery folder."""
     use_utc(spark)
-    tag = folder_tag(spark, source_dir, with_contents=True)
-    return TableStore(spark, f"{storage_root(spark)}/adlens/{tag}", schema=f"adlens_{tag}")
+    tag = folder_tag(spark, source_dir)
+    return TableStore(spark, f"{storage_root(spark)}/adlens/{tag}", schema=f"adlens_{tag}",
+                      inputs=folder_tag(spark, source_dir, with_contents=True))
 
 
 def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -148,20 +146,28 @@ def publish_reporting_views(store: TableStore) -> DataFrame:
     return _report(spark, rows, "view_name string, rows bigint")
 
 
-_VIEW_INPUTS = ("campaigns_silver", "customers_silver", "orders_silver",
-                CAMPAIGN_DAILY_GOLD, CHANNEL_DAILY_GOLD)
-
-
 def ensure_reporting_tables(store: TableStore, spark: SparkSession, source_dir: str) -> None:
-    """Make sure the tables behind the reporting views exist and are registered."""
-    if all(store.exists(name) for name in _VIEW_INPUTS):
-        store.attach(_VIEW_INPUTS)
-        return
+    """Make sure the tables behind the reporting views hold what the folder's files now give."""
     layers = Layers(spark, source_dir)
-    store.write(layers.campaigns, "campaigns_silver")
-    store.write(layers.customers, "customers_silver")
-    store.write(layers.orders, "orders_silver")
-    gold_refresh(store, layers)
+    for name, rows in {"campaigns_silver": layers.campaigns, "customers_silver": layers.customers,
+                       "orders_silver": layers.orders}.items():
+        if not store.is_current(name):
+            store.write(rows, name)
+    current_channel_daily(store, layers)
+
+
+def current_campaign_daily(store: TableStore, layers) -> DataFrame:
+    """The stored campaign-day table, rebuilt first if the folder's files changed."""
+    if not store.is_current(CAMPAIGN_DAILY_GOLD):
+        gold_refresh(store, layers)
+    return store.read(CAMPAIGN_DAILY_GOLD)
+
+
+def current_channel_daily(store: TableStore, layers) -> DataFrame:
+    """The stored channel-day table, rebuilt first if the folder's files changed."""
+    if not (store.is_current(CAMPAIGN_DAILY_GOLD) and store.is_current(CHANNEL_DAILY_GOLD)):
+        gold_refresh(store, layers)
+    return store.read(CHANNEL_DAILY_GOLD)
 
 
 def published_view(spark: SparkSession, source_dir: str, view: str) -> DataFrame:
@@ -174,15 +180,29 @@ def published_view(spark: SparkSession, source_dir: str, view: str) -> DataFrame
     return spark.table(qualified)
 
 
-def full_refresh(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
+def full_refresh(spark: SparkSession, source_dir: str, store: TableStore, fmt: str = "parquet") -> DataFrame:
     """Raw load, cleaning, gold tables and reporting views; returns the stored channel-day table."""
-    raw_ingest(store, spark, source_dir)
+    raw_ingest(store, spark, source_dir, fmt)
     silver_refresh(store)
     gold_refresh(store, StoredSilver(store))
     publish_reporting_views(store)
     return store.read(CHANNEL_DAILY_GOLD)
 
 
+def traffic_refresh(store: TableStore, checked: DataFrame) -> DataFrame:
+    """Store valid events and, with their reason, rejected ones; return the report over both.
+
+    ``checked`` is stored first, so the three tables and the report come from one pass over the events.
+    """
+    checked = store.write(checked, "traffic_checked")
+    valid = checked.where("NOT automated").drop("copies", "automated")
+    run_concurrently([
+        lambda: store.write(clean.clean_impressions(valid.where("NOT is_click")), "valid_impressions"),
+        lambda: store.write(clean.clean_clicks(valid.where("is_click")), "valid_clicks"),
+        lambda: store.write(traffic.rejected_events(checked), "rejected_traffic")])
+    return traffic.traffic_report(checked)
+
+
 # CSV exchange ----------------------------------------------------------------
 
 CHANNEL_DAILY_SCHEMA = T.StructType([
@@ -200,7 +220,8 @@ CHANNEL_DAILY_SCHEMA = T.StructType([
 
 def gold_csv_export(store: TableStore, channel_daily: DataFrame) -> DataFrame:
     """Write the channel-day KPI rows as a CSV folder with a header; return them read back."""
-    path = write_csv_version(store, channel_daily, f"{CHANNEL_DAILY_GOLD}_csv")
+    path = store.table_dir(f"{CHANNEL_DAILY_GOLD}_csv")
+    replace_csv(channel_daily, path)
     return read_csv(store.spark, path, CHANNEL_DAILY_SCHEMA)
 
 
@@ -222,7 +243,8 @@ def raw_csv_roundtrip(store: TableStore, spark: SparkSession, source_dir: str) -
     """
     def roundtrip(name: str) -> tuple[str, int, int, int]:
         original = read_raw(spark, source_dir, name)
-        path = write_csv_version(store, original, f"{name}_csv")
+        path = store.table_dir(f"{name}_csv")
+        replace_csv(original, path)
         back = read_csv(spark, path, RAW_SCHEMAS[name])
         a, b = _empty_as_null(original), _empty_as_null(back)
         mismatched = a.exceptAll(b).count() + b.exceptAll(a).count()

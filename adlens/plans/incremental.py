@@ -1,244 +1,164 @@
-"""Incremental gold refresh: recompute only the dates (and campaigns) that new rows touch.
-
-New raw rows arrive as new ``<table>*.parquet`` files in the delivery folder.
-A Structured Streaming file source remembers which files were processed (in
-its checkpoint), and each micro-batch of new rows is handled by
-``foreachBatch``:
-
-1. The batch's rows are cleaned and appended to the silver row store as one
-   increment per table, tagged with the batch id.
-2. Affected keys are the dates of new spend, impression, click and order rows
-   (NULL date included) and the ids of new or edited campaigns rows.
-3. Campaign-day *measures* (everything but the channel) are recomputed from
-   the silver rows of the affected dates only and merged into the stored
-   measures table. Every measure of a date depends only on rows of that
-   date, because attribution pairs clicks and orders of the same day.
-4. The campaign-day gold table is rebuilt for affected dates and affected
-   campaigns (measures joined with the current campaigns master rows), and
-   the channel-day table for every date whose campaign-day rows changed.
-
-Every write publishes a new complete table version, and increments of a
-replayed batch replace (never add to) that batch's earlier attempt, so a run
-restarted after a stop gives the same tables and a run with no new files
-changes nothing.
+"""A warehouse that stays current while raw rows keep arriving.
+
+The six raw inputs are read as file streams. Each micro-batch is cleaned and stored as a partition
+named by its batch id, beside the sums that the KPIs need of it; a replayed batch replaces its own
+partitions, so a restart after a stop neither loses nor doubles rows. When the streams have caught
+up, the KPI tables are rewritten for the dates on which sums or campaigns are new. A log remembers
+up to which batch of each input that was done.
+
+All results have fixed SQL names in one schema: the cleaned tables, the campaign-day and channel-day
+KPI tables and the reporting views. The names are views over the stored partitions, so queries see
+new rows without anything being republished.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from adlens.operators import clean, metrics
-from adlens.plans.batch import run_concurrently
+from adlens.operators import metrics
+from adlens.operators.running_kpis import campaign_daily_from_sums, key_sums, keyed_rows
+from adlens.plans.batch import (CAMPAIGN_DAILY_GOLD, CHANNEL_DAILY_GOLD, REPORTING_VIEWS, SILVER_TABLES,
+                                run_concurrently)
+from adlens.session import use_utc
 from adlens.sources.raw import raw_path
 from adlens.sources.schemas import RAW_SCHEMAS
-from adlens.sources.tables import SUCCESS_MARKER, TableStore, folder_tag, storage_root
-
-CAMPAIGN_MEASURES = "campaign_day_measures"
-CAMPAIGN_DAILY_GOLD = "campaign_daily_gold"
-CHANNEL_DAILY_GOLD = "channel_daily_gold"
-REFRESH_LOG = "refresh_log"
-REFRESH_LOG_SCHEMA = ("batch_id bigint, dates_recomputed int, first_date date, last_date date, "
-                      "undated_recomputed boolean, campaigns_changed int, new_spend_rows bigint, "
-                      "new_impression_rows bigint, new_click_rows bigint, new_order_rows bigint, "
-                      "new_campaign_rows bigint")
-
-# Raw input -> (cleaning function, column holding the row's date after cleaning).
-SILVER_INPUTS = {
-    "daily_spend": (clean.clean_daily_spend, "date"),
-    "impressions": (clean.clean_impressions, "event_date"),
-    "ad_clicks": (clean.clean_clicks, "event_date"),
-    "purchases": (clean.clean_orders, "order_date"),
-    "campaigns": (clean.clean_campaigns, None),
-}
-
+from adlens.sources.tables import folder_tag, in_values, overwrite_partitions, read_partitions, storage_root
 
-def _superset_schema() -> T.StructType:
-    fields: dict[str, T.StructField] = {}
-    for schema in RAW_SCHEMAS.values():
-        for f in schema.fields:
-            fields.setdefault(f.name, f)
-    return T.StructType([T.StructField("_kind", T.StringType())] + list(fields.values()))
+#: Raw input -> cleaned table.
+CLEANED = {raw: silver for silver, (raw, *_) in SILVER_TABLES.items()}
+#: Raw inputs whose rows fall on dates.
+DATED = ("daily_spend", "impressions", "ad_clicks", "purchases")
+LOG = (
+    "batch_id bigint, dates_recomputed int, first_date date, last_date date, undated_recomputed boolean, "
+    "campaigns_changed int, new_spend_rows bigint, new_impression_rows bigint, new_click_rows bigint, "
+    "new_order_rows bigint, new_campaign_rows bigint, last_batches map<string,bigint>")
 
 
-SUPERSET = _superset_schema()
-
-
-def _as_superset(df: DataFrame, kind: str) -> DataFrame:
-    present = set(df.columns)
-    return df.select(F.lit(kind).alias("_kind"), *[
-        (F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in SUPERSET.fields[1:]])
-
-
-class IncrementalGold:
-    """Gold tables of one delivery folder, kept current as raw files keep arriving."""
+class LiveWarehouse:
+    """Cleaned tables, KPI tables and views of one delivery folder, kept current as files arrive."""
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None,
                  max_files_per_trigger: int | None = None):
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        use_utc(spark)
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
-        tag = folder_tag(spark, source_dir)
-        self.root = (root or f"{storage_root(spark)}/adlens/{tag}/incremental").rstrip("/")
-        self.store = TableStore(spark, f"{self.root}/tables")
-        self.increments = TableStore(spark, f"{self.root}/silver")
+        self.root = (root or f"{storage_root(spark)}/adlens/{folder_tag(spark, source_dir)}/live").rstrip("/")
+        self.schema = f"adlens_live_{folder_tag(spark, source_dir)}"
         self.max_files_per_trigger = max_files_per_trigger
 
-    # silver increments ---------------------------------------------------------------
+    def _stored(self, name: str, schema: T.StructType) -> DataFrame:
+        return read_partitions(self.spark, f"{self.root}/{name}", schema)
 
-    def _write_increment(self, df: DataFrame, table: str, batch_id: int) -> None:
-        self.increments.write_version(df, table, "parquet", tag=f"b{batch_id:012d}")
+    def _cleaned(self, raw: str) -> DataFrame:
+        """Cleaned rows of a raw input with their ``batch``."""
+        _, cleaner, *_ = SILVER_TABLES[CLEANED[raw]]
+        columns = cleaner(self.spark.createDataFrame([], RAW_SCHEMAS[raw])).schema
+        return self._stored(CLEANED[raw], T.StructType([*columns.fields, T.StructField("batch", T.LongType())]))
 
-    def silver(self, table: str) -> DataFrame | None:
-        """All committed increments of a silver table, one attempt per batch id."""
-        latest: dict[str, str] = {}
-        for name in self.increments.committed_versions(table, SUCCESS_MARKER):
-            latest[name.rsplit("-", 1)[-1]] = name  # names sort by time; keep the newest attempt
-        if not latest:
-            return None
-        base = self.increments.table_dir(table)
-        return self.spark.read.parquet(*[f"{base}/{v}" for v in sorted(latest.values())])
+    def _sums(self) -> DataFrame:
+        """Sums of all dated inputs per key, ``source`` and ``batch``."""
+        columns = key_sums(keyed_rows("daily_spend", self._cleaned("daily_spend").limit(0))).schema
+        return self._stored("sums", T.StructType(
+            [*columns.fields, T.StructField("source", T.StringType()), T.StructField("batch", T.LongType())]))
 
-    # the stream ---------------------------------------------------------------------
+    # Arriving rows ---------------------------------------------------------------------
 
-    def _raw_stream(self, name: str) -> DataFrame:
-        reader = self.spark.readStream.schema(RAW_SCHEMAS[name])
+    def _follow(self, raw: str) -> StreamingQuery:
+        """Start the stream of one raw input; it ends when all files present have been read."""
+        _, cleaner, *_ = SILVER_TABLES[CLEANED[raw]]
+        reader = self.spark.readStream.schema(RAW_SCHEMAS[raw])
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return _as_superset(reader.parquet(raw_path(self.source_dir, name)), name)
+
+        def store(rows: DataFrame, batch_id: int) -> None:
+            number = F.lit(batch_id).cast("bigint")
+            overwrite_partitions(rows.withColumn("batch", number), f"{self.root}/{CLEANED[raw]}", "batch")
+            if raw in DATED:
+                new = key_sums(keyed_rows(raw, self._cleaned(raw).where(F.col("batch") == batch_id)))
+                overwrite_partitions(new.withColumns({"source": F.lit(raw), "batch": number}),
+                                     f"{self.root}/sums", "date", "source", "batch")
+
+        return (cleaner(reader.parquet(raw_path(self.source_dir, raw))).writeStream.foreachBatch(store)
+                .option("checkpointLocation", f"{self.root}/checkpoints/{raw}")
+                .trigger(availableNow=True).start())
 
     def run(self) -> DataFrame:
-        """Process every raw file not yet processed; return the stored channel-day table."""
-        stream = reduce(DataFrame.unionByName, [self._raw_stream(n) for n in SILVER_INPUTS])
-        query = (stream.writeStream.foreachBatch(self._apply_batch)
-                 .option("checkpointLocation", f"{self.root}/checkpoint")
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
-        if not self.store.exists(CHANNEL_DAILY_GOLD):
-            return self.spark.createDataFrame([], metrics_channel_schema())
-        return self.store.read(CHANNEL_DAILY_GOLD)
-
-    def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            def append(name: str) -> None:
-                cleaner, _ = SILVER_INPUTS[name]
-                rows = batch.where(F.col("_kind") == name).select(
-                    [f.name for f in RAW_SCHEMAS[name].fields])
-                self._write_increment(cleaner(rows), name, batch_id)
-
-            run_concurrently([lambda n=name: append(n) for name in SILVER_INPUTS])
-            dates = self._affected_dates(batch)
-            campaigns = (batch.where(F.col("_kind") == "campaigns")
-                         .select(F.col("campaign_id").cast("int").alias("campaign_id")).distinct())
-            date_list, changed_ids = self._refresh(dates, campaigns)
-            self._log_run(batch, batch_id, date_list, changed_ids)
-        finally:
-            batch.unpersist()
-
-    def _log_run(self, batch: DataFrame, batch_id: int, dates: list, campaign_ids: list) -> None:
-        """Append one refresh-log row: what arrived and which dates and campaigns were redone."""
-        arrived = {r["_kind"]: r["count"] for r in batch.groupBy("_kind").count().collect()}
-        known = [d for d in dates if d is not None]
-        row = (batch_id, len(dates), min(known) if known else None, max(known) if known else None,
-               None in dates, len(campaign_ids),
-               *[int(arrived.get(name, 0)) for name in SILVER_INPUTS])
-        log = self.spark.createDataFrame([row], REFRESH_LOG_SCHEMA)
-        self.increments.write_version(log, REFRESH_LOG, "parquet", tag=f"b{batch_id:012d}")
+        """Take in every raw file not yet read and bring all tables up to date; return the channel-day table."""
+        for stream in [self._follow(raw) for raw in RAW_SCHEMAS]:
+            stream.awaitTermination()
+        self._refresh_kpis()
+        self._publish()
+        return self.spark.table(f"{self.schema}.{CHANNEL_DAILY_GOLD}")
+
+    # KPI tables ------------------------------------------------------------------------
+
+    def _refresh_kpis(self) -> None:
+        done = self.refresh_log().orderBy(F.desc("batch_id")).first()
+        before = dict(done.last_batches) if done else {}
+
+        def new(raw: str) -> tuple[int, int | None]:
+            rows = self._cleaned(raw).where(F.col("batch") > before.get(raw, -1))
+            return rows.agg(F.count(F.lit(1)), F.max("batch")).first()
+
+        arrived = dict(zip(RAW_SCHEMAS, run_concurrently([lambda raw=raw: new(raw) for raw in RAW_SCHEMAS])))
+        if done and not any(last is not None for _, last in arrived.values()):
+            return
+        sums, campaigns = self._sums(), self._cleaned("campaigns")
+        fresh = F.lit(False)
+        for raw in DATED:
+            fresh = fresh | ((F.col("source") == raw) & (F.col("batch") > before.get(raw, -1)))
+        edited = campaigns.where(F.col("batch") > before.get("campaigns", -1)).select("campaign_id").distinct()
+        relabelled = sums.select("date", "campaign_id").distinct().join(edited, "campaign_id", "left_semi")
+        touched = sums.where(fresh).select("date").unionByName(relabelled.select("date")).distinct()
+        dates = [r["date"] for r in touched.collect()]  # calendar days
+        if dates:
+            daily = campaign_daily_from_sums(sums.where(in_values(F.col("date"), dates)), campaigns)
+            overwrite_partitions(daily, f"{self.root}/{CAMPAIGN_DAILY_GOLD}", "date")
+            again = self._stored(CAMPAIGN_DAILY_GOLD, daily.schema).where(in_values(F.col("date"), dates))
+            overwrite_partitions(metrics.channel_daily_kpis(again), f"{self.root}/{CHANNEL_DAILY_GOLD}", "date")
+        known = sorted(d for d in dates if d is not None)
+        counts = [arrived[raw][0] for raw in (*DATED, "campaigns")]
+        last = before | {raw: batch for raw, (_, batch) in arrived.items() if batch is not None}
+        row = (done.batch_id + 1 if done else 0, len(dates), known[0] if known else None, known[-1] if known else None,
+               None in dates, edited.count(), *counts, last)
+        overwrite_partitions(self.spark.createDataFrame([row], LOG), f"{self.root}/refresh_log", "batch_id")
 
     def refresh_log(self) -> DataFrame:
-        """One row per processed micro-batch (the newest attempt of each), oldest first."""
-        newest: dict[str, str] = {}
-        for name in self.increments.committed_versions(REFRESH_LOG, SUCCESS_MARKER):
-            newest[name.rsplit("-", 1)[-1]] = name
-        if not newest:
-            return self.spark.createDataFrame([], REFRESH_LOG_SCHEMA)
-        base = self.increments.table_dir(REFRESH_LOG)
-        return (self.spark.read.schema(REFRESH_LOG_SCHEMA)
-                .parquet(*[f"{base}/{v}" for v in newest.values()]).orderBy("batch_id"))
-
-    def _affected_dates(self, batch: DataFrame) -> DataFrame:
-        parts = []
-        for name, (cleaner, date_col) in SILVER_INPUTS.items():
-            if date_col is None:
-                continue
-            rows = batch.where(F.col("_kind") == name).select(
-                [f.name for f in RAW_SCHEMAS[name].fields])
-            parts.append(cleaner(rows).select(F.col(date_col).alias("date")))
-        return reduce(DataFrame.unionByName, parts).distinct()
-
-    # recomputation ------------------------------------------------------------------
-
-    def _refresh(self, dates: DataFrame, changed_campaigns: DataFrame) -> tuple[list, list]:
-        # Affected calendar days and edited campaign ids are short lists (bounded by
-        # the calendar and by master-data edits); as literals they prune Parquet
-        # row groups of the date-clustered silver increments.
-        date_list = [r["date"] for r in dates.collect()]
-        changed_ids = [r["campaign_id"] for r in changed_campaigns.collect()]
-        in_dates = _in_values(F.col("date"), date_list)
-
-        def silver(name: str) -> DataFrame:
-            df = self.silver(name)
-            if df is None:
-                df = self.spark.createDataFrame([], clean_schema(name))
-            return df
-
-        spend = silver("daily_spend").where(_in_values(F.col("date"), date_list))
-        imps = silver("impressions").where(_in_values(F.col("event_date"), date_list))
-        clicks = silver("ad_clicks").where(_in_values(F.col("event_date"), date_list))
-        orders = silver("purchases").where(_in_values(F.col("order_date"), date_list))
-        campaigns = silver("campaigns")
-
-        matched = metrics.matched_clickers(clicks, orders).where(
-            F.col("campaign_id").isNotNull()).select(
-            "date", "campaign_id", F.lit(None).cast("double").alias("spend_usd"),
-            F.lit(None).cast("bigint").alias("impressions"), F.lit(None).cast("bigint").alias("clicks"),
-            F.lit(1).cast("bigint").alias("buyers"), "revenue_usd", F.lit(3).alias("_src"))
-        fresh = metrics.reduce_activity(metrics.stacked_activity(spend, imps, clicks) + [matched])
-        measures = self._merge(CAMPAIGN_MEASURES, fresh, ~in_dates)
-
-        touched = in_dates | _in_values(F.col("campaign_id"), changed_ids)
-        gold_rows = metrics.kpis_from_activity(measures.where(touched), campaigns)
-        campaign_daily = self._merge(CAMPAIGN_DAILY_GOLD, gold_rows, ~touched)
-
-        changed_days = [r["date"] for r in campaign_daily.where(touched).select("date").distinct().collect()]
-        days = sorted(set(date_list) | set(changed_days), key=lambda d: (d is None, d))
-        in_days = _in_values(F.col("date"), days)
-        channel_rows = metrics.channel_daily_kpis(campaign_daily.where(in_days))
-        self._merge(CHANNEL_DAILY_GOLD, channel_rows, ~in_days)
-        return date_list, changed_ids
-
-    def _merge(self, table: str, fresh: DataFrame, keep_old: Column) -> DataFrame:
-        """New version of ``table``: old rows where ``keep_old`` holds, plus ``fresh`` rows."""
-        if self.store.exists(table):
-            merged = self.store.read(table).where(keep_old).unionByName(fresh)
-        else:
-            merged = fresh
-        return self.store.write(merged, table)
-
-
-def _in_values(c: Column, values: list) -> Column:
-    """``c`` is one of ``values``, where a None in ``values`` matches a NULL ``c``; never NULL itself."""
-    known = [v for v in values if v is not None]
-    cond = c.isin(known) if known else F.lit(False)
-    if len(known) < len(values):
-        cond = cond | c.isNull()
-    return F.coalesce(cond, F.lit(False))
-
-
-def clean_schema(name: str) -> T.StructType:
-    """Schema of a cleaned table, derived from its cleaning function."""
-    spark = SparkSession.getActiveSession()
-    cleaner, _ = SILVER_INPUTS[name]
-    return cleaner(spark.createDataFrame([], RAW_SCHEMAS[name])).schema
-
-
-def metrics_channel_schema() -> str:
-    return ("date date, channel string, spend_usd double, impressions bigint, clicks bigint, "
-            "ctr double, revenue_usd double, cvr_estimate double, roas double")
+        """One row per refresh that found new rows: what arrived and which dates it recomputed."""
+        return self._stored("refresh_log", T.StructType.fromDDL(LOG)).orderBy("batch_id")
+
+    # SQL names -------------------------------------------------------------------------
+
+    def _publish(self) -> None:
+        """Make sure that every table and view has its name in the schema."""
+        spark, schema = self.spark, self.schema
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        campaigns = self._cleaned("campaigns")
+        daily = campaign_daily_from_sums(self._sums(), campaigns)
+        tables = {CLEANED[raw]: self._cleaned(raw).drop("batch").schema for raw in RAW_SCHEMAS}
+        tables |= {CAMPAIGN_DAILY_GOLD: daily.schema, CHANNEL_DAILY_GOLD: metrics.channel_daily_kpis(daily).schema}
+        for name, columns in tables.items():
+            listed = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in columns)
+            stored = f"parquet.`{self.root}/{name}`"
+            if self._stored(name, columns).isEmpty():  # no file tells the columns yet
+                nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in columns)
+                stored = f"(SELECT {nulls}) WHERE false"
+            spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT {listed} FROM {stored}")
+        for view, body in REPORTING_VIEWS.items():
+            spark.sql(f"CREATE OR REPLACE VIEW {schema}.{view} AS {body.format(schema=schema)}")
+
+    def contents(self) -> DataFrame:
+        """Row count, spend and revenue of every table and view, read by name."""
+        def summary(name: str) -> DataFrame:
+            rows = self.spark.table(f"{self.schema}.{name}")
+            totals = [(F.sum(c) if c in rows.columns else F.lit(None)).cast("double").alias(c) for c in ("spend_usd", "revenue_usd")]
+            return rows.agg(F.count(F.lit(1)).alias("rows"), *totals).select(F.lit(name).alias("table_name"), "*")
+
+        names = [*CLEANED.values(), CAMPAIGN_DAILY_GOLD, CHANNEL_DAILY_GOLD, *REPORTING_VIEWS]
+        result = summary(names[0])
+        for name in names[1:]:
+            result = result.unionByName(summary(name))
+        return result

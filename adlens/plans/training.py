@@ -11,6 +11,7 @@ half-written model that readers would pick up.
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -33,8 +34,8 @@ def store_training_set(store: TableStore, layers) -> DataFrame:
 
 
 def training_set(store: TableStore, layers) -> DataFrame:
-    """The stored training set, built and stored when absent."""
-    if store.exists(TRAINING_TABLE):
+    """The stored training set, built and stored when absent or older than the inputs."""
+    if store.is_current(TRAINING_TABLE):
         return store.read(TRAINING_TABLE)
     return store_training_set(store, layers)
 
@@ -58,8 +59,21 @@ def load_best_model(store: TableStore) -> tuple[PipelineModel, str] | None:
     return PipelineModel.load(path), path
 
 
+def ensure_model(store: TableStore, layers) -> PipelineModel:
+    """The saved best model, searched for when none is saved yet."""
+    loaded = load_best_model(store)
+    if loaded is None:
+        run_model_search(store, layers)
+        loaded = load_best_model(store)
+    return loaded[0]
+
+
 def run_model_search(store: TableStore, layers, timeout_minutes: float = 10.0) -> models.SearchResult:
-    result = models.model_search(store_training_set(store, layers), timeout_minutes)
+    started = time.monotonic()
+    training = store_training_set(store, layers)
+    # The budget covers the training set and leaves room for a first trial that outlasts it.
+    spent = (time.monotonic() - started) / 60 + models.FIRST_TRIAL_MINUTES
+    result = models.model_search(training, timeout_minutes - spent)
     path = save_best_model(store, result)
     log.info("best propensity trial %d (%s, holdout AUC %.4f) saved to %s",
              result.best_trial_id, result.best_family, result.best_auc, path)

@@ -3,8 +3,9 @@
 Each function takes a SparkSession and the folder holding the six raw inputs
 (``campaigns``, ``daily_spend``, ``customers``, ``purchases``,
 ``impressions``, ``ad_clicks`` as ``<name>.parquet``) and returns a
-DataFrame. Reports are lazy plans; jobs that must store tables write them
-under the session's shared storage folder (see
+DataFrame. Reports are lazy plans; those over the KPI tables read the stored
+ones, which are rebuilt first if the folder's files changed. Jobs that must
+store tables write them under the session's shared storage folder (see
 ``adlens.sources.tables.storage_root``) and return what they stored.
 """
 
@@ -14,10 +15,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import (audience, audits, explore, forecast, metrics, models, performance,
-                              propensity)
+from adlens.operators import (alerts, attribution, audience, audits, customer_value, explore, forecast, metrics,
+                              mix_model, models, performance, propensity, retargeting, traffic)
 from adlens.plans import batch, training
-from adlens.plans.incremental import IncrementalGold
+from adlens.plans.incremental import LiveWarehouse
 from adlens.plans.layers import Layers
 from adlens.session import use_utc
 from adlens.streaming import jobs as streams
@@ -93,52 +94,60 @@ def channel_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold_refresh(spark, source_dir)
 
 
+def _stored_channel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return batch.current_channel_daily(batch.dataset_store(spark, source_dir), Layers(spark, source_dir))
+
+
+def _stored_campaign_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return batch.current_campaign_daily(batch.dataset_store(spark, source_dir), Layers(spark, source_dir))
+
+
 # Exploration ---------------------------------------------------------------
 
 def channel_daily_sorted(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.channel_daily_sorted(Layers(spark, source_dir).channel_daily)
+    return explore.channel_daily_sorted(_stored_channel_daily(spark, source_dir))
 
 
 def completeness_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.completeness_profile(Layers(spark, source_dir).channel_daily)
+    return explore.completeness_profile(_stored_channel_daily(spark, source_dir))
 
 
 def channel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.channel_summary(Layers(spark, source_dir).channel_daily)
+    return explore.channel_summary(_stored_channel_daily(spark, source_dir))
 
 
 def daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Layers(spark, source_dir).daily_totals
+    return explore.daily_totals(_stored_channel_daily(spark, source_dir))
 
 
 def revenue_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.revenue_moving_average(Layers(spark, source_dir).daily_totals)
+    return explore.revenue_moving_average(daily_totals(spark, source_dir))
 
 
 def channel_revenue_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.channel_revenue_moving_average(Layers(spark, source_dir).channel_daily)
+    return explore.channel_revenue_moving_average(_stored_channel_daily(spark, source_dir))
 
 
 def weekly_channel_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.weekly_channel_trend(Layers(spark, source_dir).channel_daily)
+    return explore.weekly_channel_trend(_stored_channel_daily(spark, source_dir))
 
 
 def weekday_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.weekday_seasonality(Layers(spark, source_dir).daily_totals)
+    return explore.weekday_seasonality(daily_totals(spark, source_dir))
 
 
 def spend_revenue_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.spend_revenue_correlation(Layers(spark, source_dir).daily_totals)
+    return explore.spend_revenue_correlation(daily_totals(spark, source_dir))
 
 
 def recent_channel_totals(spark: SparkSession, source_dir: str,
                           as_of: _dt.date | str | None = None) -> DataFrame:
-    return explore.recent_channel_totals(Layers(spark, source_dir).channel_daily, as_of=as_of)
+    return explore.recent_channel_totals(_stored_channel_daily(spark, source_dir), as_of=as_of)
 
 
 def recent_channel_share(spark: SparkSession, source_dir: str,
                          as_of: _dt.date | str | None = None) -> DataFrame:
-    return explore.recent_channel_share(Layers(spark, source_dir).channel_daily, as_of=as_of)
+    return explore.recent_channel_share(_stored_channel_daily(spark, source_dir), as_of=as_of)
 
 
 # Reporting views -----------------------------------------------------------
@@ -187,19 +196,31 @@ def publish_reporting_views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bring the incrementally maintained gold tables up to date with the folder's files."""
-    return IncrementalGold(spark, source_dir).run()
+    return LiveWarehouse(spark, source_dir).run()
 
 
 def gold_incremental_refresh_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Brings the incremental gold tables up to date, then lists what each refresh redid."""
-    job = IncrementalGold(spark, source_dir)
+    job = LiveWarehouse(spark, source_dir)
     job.run()
-    return job.refresh_log()
+    return job.refresh_log().drop("last_batches")
+
+
+def live_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Takes in new files, then lists every live table and view with its rows, spend and revenue."""
+    job = LiveWarehouse(spark, source_dir)
+    job.run()
+    return job.contents()
+
+
+def csv_delivery_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The full refresh of a delivery whose six inputs are CSV files or folders with header lines."""
+    return batch.full_refresh(spark, source_dir, batch.dataset_store(spark, source_dir), fmt="csv")
 
 
 def gold_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     store = batch.dataset_store(spark, source_dir)
-    return batch.gold_csv_export(store, Layers(spark, source_dir).channel_daily)
+    return batch.gold_csv_export(store, _stored_channel_daily(spark, source_dir))
 
 
 def raw_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -303,7 +324,7 @@ def top_campaigns_by_roas(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def attribution_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
-    return performance.attribution_reconciliation(layers.orders, layers.clicks, layers.daily_totals)
+    return performance.attribution_reconciliation(layers.orders, layers.clicks, daily_totals(spark, source_dir))
 
 
 def unattributed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -336,7 +357,7 @@ def spend_outside_flight(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return performance.kpi_rollup(Layers(spark, source_dir).campaign_daily)
+    return performance.kpi_rollup(_stored_campaign_daily(spark, source_dir))
 
 
 def channel_ltv_to_cac(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -360,24 +381,63 @@ def channel_weekly_cac(spark: SparkSession, source_dir: str) -> DataFrame:
     return performance.channel_weekly_cac(layers.campaigns, layers.spend, layers.customers)
 
 
+# Attribution that adds up, spend effects and customer value ---------------------------
+
+def multi_touch_attribution(spark: SparkSession, source_dir: str, lookback_days: int = 7) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return attribution.multi_touch_attribution(layers.clicks, layers.orders, lookback_days)
+
+
+def data_driven_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return attribution.data_driven_attribution(layers.campaigns, layers.clicks, layers.orders)
+
+
+def marketing_mix_model(spark: SparkSession, source_dir: str, decay: float = 0.5) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return mix_model.marketing_mix_model(layers.campaigns, layers.spend, layers.orders, decay)
+
+
+def customer_value_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return customer_value.customer_value_forecast(layers.customers, layers.orders, layers.impressions, layers.clicks)
+
+
+def kpi_anomaly_alerts(spark: SparkSession, source_dir: str, days: int = 14, spreads: float = 3.0) -> DataFrame:
+    return alerts.kpi_anomaly_alerts(_stored_channel_daily(spark, source_dir), days, spreads)
+
+
+def cross_channel_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return audience.cross_channel_reach(layers.campaigns, layers.impressions, layers.clicks, layers.orders)
+
+
+def invalid_traffic_filter(spark: SparkSession, source_dir: str, min_impressions: int = 500,
+                           max_ctr: float = 0.01) -> DataFrame:
+    """Stores valid and rejected ad events and reports their numbers per date and campaign."""
+    raw = _raw_tables(spark, source_dir)
+    checked = traffic.checked_events(raw["impressions"], raw["ad_clicks"], min_impressions, max_ctr)
+    return batch.traffic_refresh(batch.dataset_store(spark, source_dir), checked)
+
+
 # Forecasts ------------------------------------------------------------------------
 
 def revenue_forecast(spark: SparkSession, source_dir: str,
                      as_of: _dt.date | str | None = None) -> DataFrame:
-    return forecast.revenue_forecast(Layers(spark, source_dir).daily_totals, as_of=as_of)
+    return forecast.revenue_forecast(daily_totals(spark, source_dir), as_of=as_of)
 
 
 def channel_revenue_forecast(spark: SparkSession, source_dir: str,
                              as_of: _dt.date | str | None = None) -> DataFrame:
-    return forecast.channel_revenue_forecast(Layers(spark, source_dir).channel_daily, as_of=as_of)
+    return forecast.channel_revenue_forecast(_stored_channel_daily(spark, source_dir), as_of=as_of)
 
 
 def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return forecast.forecast_backtest(Layers(spark, source_dir).daily_totals)
+    return forecast.forecast_backtest(daily_totals(spark, source_dir))
 
 
 def channel_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return forecast.channel_forecast_backtest(Layers(spark, source_dir).channel_daily)
+    return forecast.channel_forecast_backtest(_stored_channel_daily(spark, source_dir))
 
 
 # Propensity models ------------------------------------------------------------------
@@ -393,14 +453,19 @@ def propensity_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scores every training row with the saved best model, reloaded from its path."""
     store = batch.dataset_store(spark, source_dir)
     layers = Layers(spark, source_dir)
-    loaded = training.load_best_model(store)
-    if loaded is None:
-        training.run_model_search(store, layers)
-        loaded = training.load_best_model(store)
-    model, _ = loaded
+    model = training.ensure_model(store, layers)
     return models.score(model, training.training_set(store, layers))
 
 
+def retargeting_audience(spark: SparkSession, source_dir: str, as_of: _dt.date | str | None = None,
+                         days: int = 14) -> DataFrame:
+    """Users to address again, with the saved model's conversion probability."""
+    layers = Layers(spark, source_dir)
+    model = training.ensure_model(batch.dataset_store(spark, source_dir), layers)
+    audience_rows = retargeting.recent_clickers(layers.impressions, layers.clicks, layers.orders, as_of, days)
+    return retargeting.retargeting_audience(audience_rows, model)
+
+
 def propensity_logistic_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.logistic_coefficients(propensity_training_set(spark, source_dir))
 

@@ -2,7 +2,7 @@
 
 Inputs live in one folder as `<name>*.parquet`, files or folders of part files,
 for batch jobs and streams alike, or as CSV exports
-`<name>.csv` (a file or a folder of part files with a header line). They are
+`<name>.csv` or `<name>` (a file or a folder of part files with a header line each). They are
 read with the declared schemas by default, so no inference pass runs and
 types do not drift between deliveries; CSV inference is available for
 exploring an unfamiliar export.
@@ -18,7 +18,7 @@ from adlens.sources.schemas import RAW_SCHEMAS
 
 def raw_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     """Pattern of an input's files or folders; Parquet deliveries may add `<name>_1.parquet` and so on."""
-    return f"{source_dir.rstrip('/')}/{name}{'*' if fmt == 'parquet' else ''}.{fmt}"
+    return f"{source_dir.rstrip('/')}/{name}" + ("*.parquet" if fmt == "parquet" else "{,.csv}")
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:

@@ -1,26 +1,28 @@
-"""Stored tables that a stopped or repeated run can never leave half-written.
-
-Each write goes to a new version folder under ``<root>/<table>/``; Spark's
-file commit protocol writes the ``_SUCCESS`` marker only after every task
-has committed. Readers take the newest version that has the marker, so a run
-stopped mid-write leaves the previous complete version in place and a rerun
-simply publishes a newer one. Nothing is deleted: older versions stay for
-audit and time travel until an operator prunes them.
-
-When a catalog schema is given, each table is also registered there as an
-external Parquet table pointing at its current version, so SQL users and
-views (which resolve table names on every query) follow refreshes.
+"""Stored tables under fixed names that a stopped or repeated run can never leave half-written.
+
+A table has a few folders that are written in turn. A write replaces the oldest contents; Spark
+puts the ``_SUCCESS`` marker there only after every task has committed, and readers take the folder
+with the newest marker. So a run stopped mid-write leaves the current contents in place, queries that
+still read one of the earlier copies can finish, and the number of copies stays fixed.
+
+When a catalog schema is given, each table is also registered there as an external Parquet table
+that is pointed at the new contents, so SQL users and views follow refreshes. The catalog also
+records which inputs a table was made from; :meth:`TableStore.is_current` compares them.
 """
 
 from __future__ import annotations
 
 import hashlib
 import time
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
+INPUTS = "adlens.inputs"
+#: Folders of a table: its current contents and three earlier ones.
+COPIES = ("a", "b", "c", "d")
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -51,6 +53,11 @@ class _Fs:
     def exists(self, path: str) -> bool:
         return self.fs.exists(self._Path(path))
 
+    def modified(self, path: str) -> int | None:
+        """Time of the last change in milliseconds, None for a path that doesn't exist."""
+        p = self._Path(path)
+        return self.fs.getFileStatus(p).getModificationTime() if self.fs.exists(p) else None
+
     def list_dirs(self, path: str) -> list[str]:
         p = self._Path(path)
         if not self.fs.exists(p):
@@ -76,12 +83,16 @@ def folder_tag(spark: SparkSession, source_dir: str, with_contents: bool = False
 
 
 class TableStore:
-    """Versioned Parquet tables under ``root``, optionally registered in a catalog schema."""
+    """Parquet tables under ``root``, optionally registered in a catalog schema.
 
-    def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
+    ``inputs`` names the state of the data that the tables are made from.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None, inputs: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.inputs = inputs
         self._fs = _Fs(spark, self.root)
         if schema:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
@@ -89,69 +100,79 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def committed_versions(self, name: str, marker: str = SUCCESS_MARKER) -> list[str]:
+    def _written(self, name: str, marker: str = SUCCESS_MARKER) -> list[str]:
+        """The folders of ``name`` that hold complete contents, oldest first."""
         base = self.table_dir(name)
-        return [v for v in self._fs.list_dirs(base)
-                if v.startswith("v") and self._fs.exists(f"{base}/{v}/{marker}")]
+        times = {f"{base}/{v}": self._fs.modified(f"{base}/{v}/{marker}") for v in self._fs.list_dirs(base)}
+        return sorted((path for path, time in times.items() if time is not None), key=lambda path: (times[path], path))
 
     def current_path(self, name: str, marker: str = SUCCESS_MARKER) -> str | None:
-        versions = self.committed_versions(name, marker)
-        return f"{self.table_dir(name)}/{versions[-1]}" if versions else None
+        return next(reversed(self._written(name, marker)), None)
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
-    def new_version_path(self, name: str, tag: str | None = None) -> str:
-        label = tag or uuid.uuid4().hex[:8]
-        return f"{self.table_dir(name)}/v{time.time_ns():020d}-{label}"
-
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Store ``df`` as the new current version of ``name`` and return it read back."""
-        path = self.write_version(df, name, "parquet", partition_by=partition_by)
+    def is_current(self, name: str) -> bool:
+        """Whether ``name`` was stored in this catalog from the same state of the inputs."""
+        if not self.schema or not self.spark.catalog.tableExists(self.qualified(name)):
+            return False
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)} ('{INPUTS}')").first()
+        return found.value == self.inputs and self.exists(name)
+
+    def new_version_path(self, name: str, tag: str) -> str:
+        """A new folder below ``name``, for contents that are kept beside earlier ones."""
+        return f"{self.table_dir(name)}/v{time.time_ns():020d}-{tag}"
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Replace the contents of ``name`` by ``df`` and return them read back."""
+        written = self._written(name)
+        unused = [path for copy in COPIES if (path := f"{self.table_dir(name)}/{copy}") not in written]
+        path = (unused or written)[0]
+        df.write.mode("overwrite").parquet(path)
         self._register(name, path)
         return self.spark.read.parquet(path)
 
-    def write_version(self, df: DataFrame, name: str, fmt: str, options: dict | None = None,
-                      partition_by: list[str] | None = None, tag: str | None = None) -> str:
-        """Write ``df`` in format ``fmt`` to a new version folder of ``name``; return its path."""
-        path = self.new_version_path(name, tag)
-        writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        return path
-
     def read(self, name: str) -> DataFrame:
         path = self.current_path(name)
         if path is None:
-            raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
+            raise FileNotFoundError(f"table {name} has no stored contents under {self.root}")
         return self.spark.read.parquet(path)
 
     def qualified(self, name: str) -> str:
         return f"{self.schema}.{name}" if self.schema else name
 
-    def attach(self, names) -> None:
-        """Register existing tables (for example after a restart) in the catalog schema."""
-        for name in names:
-            path = self.current_path(name)
-            if path is not None:
-                self._register(name, path)
-
     def _register(self, name: str, path: str) -> None:
         if not self.schema:
             return
-        qualified = self.qualified(name)
+        qualified, properties = self.qualified(name), f"TBLPROPERTIES ('{INPUTS}' = '{self.inputs}')"
         if self.spark.catalog.tableExists(qualified):
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+            self.spark.sql(f"ALTER TABLE {qualified} SET {properties}")
             self.spark.sql(f"REFRESH TABLE {qualified}")
         else:
-            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}' {properties}")
+
+
+def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Write ``rows`` under ``path``, replacing only the partitions (by ``columns``) that they fall in.
+
+    Rows are first gathered by partition, large ones in several tasks, so that files don't get small.
+    """
+    rows.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+
+
+def read_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What :func:`overwrite_partitions` left under ``path``; no rows when nothing was written yet."""
+    if not _Fs(spark, path).exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def read_table(spark: SparkSession, name: str, columns: list[str] | None = None) -> DataFrame:
-    """A catalog table by (optionally schema-qualified) name, whole or by column.
+def in_values(column: Column, values: list) -> Column:
+    """``column`` is one of ``values``, where a None in ``values`` matches a NULL; never NULL itself.
 
-    Selecting columns here lets Catalyst prune the Parquet scan to them.
+    Without a function around it, the condition picks partitions before any file is opened.
     """
-    df = spark.table(name)
-    return df.select(*columns) if columns else df
+    known = [v for v in values if v is not None]
+    found = column.isNotNull() & column.isin(known) if known else F.lit(False)
+    return found | column.isNull() if len(known) < len(values) else found

@@ -10,29 +10,31 @@ Two sink patterns are used:
 * Row-preserving jobs (cleaning) append to a Parquet file sink, which is
   exactly-once through its metadata log.
 * Aggregating jobs sum up only the new rows of each micro-batch per key and
-  store these sums under the batch id (:class:`KeyedSums`); reading adds them
-  up. No watermark decides what still counts, so a row counts however late it
+  store these sums as a partition named by the batch id; reading adds them up.
+  No watermark decides what still counts, so a row counts however late it
   arrives, and no state store grows with the history. A replayed micro-batch
-  replaces its own sums. Derived result tables (for example channel-day KPIs)
-  are rebuilt from the sums for the dates that the micro-batch touched.
+  replaces its own partition. Derived result tables (for example channel-day KPIs)
+  are partitioned by date and rewritten for the dates that a micro-batch touched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from adlens.operators import clean, metrics, propensity
+from adlens.operators import clean, metrics, propensity, running_kpis
 from adlens.operators.clean import CLEAN_CLICKS_SQL, CLEAN_IMPRESSIONS_SQL, SILVER_CTES_SQL
 from adlens.operators.metrics import (CHANNEL_DAILY_KPIS_SQL, DAILY_CAMPAIGN_SPEND_SQL,
                                       GOLD_CTES_SQL)
 from adlens.operators.propensity import CONVERSION_LABELS_SQL, ENGAGEMENT_FEATURES_SQL
 from adlens.sources.raw import raw_path, read_raw
 from adlens.sources.schemas import RAW_SCHEMAS
-from adlens.sources.tables import TableStore, folder_tag, storage_root
+from adlens.sources.tables import TableStore, folder_tag, in_values, overwrite_partitions, read_partitions, storage_root
 
 
 class StreamContext:
@@ -61,6 +63,9 @@ class StreamContext:
     def sink_path(self, job: str) -> str:
         return f"{self.root}/sinks/{job}"
 
+    def sums_path(self, job: str) -> str:
+        return f"{self.root}/sums/{job}"
+
 
 def _run(writer) -> None:
     """Process everything available now, then stop (restartable from the checkpoint)."""
@@ -68,97 +73,33 @@ def _run(writer) -> None:
     query.awaitTermination()
 
 
-class KeyedSums:
-    """A keyed table of running sums, kept as the sums that each micro-batch adds.
+def _added_up(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """The sums of all micro-batches together (NULL keys group as values)."""
+    return sums.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums.columns if c not in {*keys, "batch"}])
+
+
+def _aggregate_stream(ctx: StreamContext, job: str, rows: DataFrame, summed: Callable[[DataFrame], DataFrame],
+                      keys: list[str], after: Callable[[DataFrame, list], None] | None = None) -> DataFrame:
+    """Store the sums that each micro-batch of ``rows`` adds; return those of all batches per key.
 
-    Storing a micro-batch costs as much as its keys; readers add the sums of
-    all batches up (NULL keys group as values). Once ``compact_every`` earlier
-    batches have piled up they are summed into a snapshot, so a read stays
-    short. Sums are tagged with their batch id: a replayed batch writes
-    another attempt, and readers take the newest attempt of each id.
+    ``summed`` groups rows by ``keys``. With ``after`` the sums are also partitioned by date, and it
+    gets all stored sums and the dates of the new ones (a short list: days with new rows).
     """
+    path, by = ctx.sums_path(job), ["date", "batch"] if after else ["batch"]
+    schema = summed(ctx.spark.createDataFrame([], rows.schema)).withColumn("batch", F.lit(0).cast("bigint")).schema
 
-    def __init__(self, store: TableStore, name: str, keys: list[str], schema,
-                 compact_every: int = 32):
-        self.store, self.name, self.keys, self.compact_every = store, name, keys, compact_every
-        self.schema = schema
-
-    def _latest_attempts(self, name: str) -> list[tuple[int, str]]:
-        newest: dict[int, str] = {}
-        for version in self.store.committed_versions(name):
-            newest[int(version.rsplit("-b", 1)[-1])] = version
-        return sorted(newest.items())
-
-    def append(self, sums: DataFrame, batch_id: int) -> None:
-        snapshot = self._latest_attempts(f"{self.name}__snapshot")
-        earlier = [b for b, _ in self._latest_attempts(self.name)
-                   if (snapshot[-1][0] if snapshot else -1) < b < batch_id]
-        if len(earlier) >= self.compact_every:
-            # Only batches before this one: those are finished and never replayed.
-            self.store.write_version(self.read(before=batch_id), f"{self.name}__snapshot", "parquet",
-                                     tag=f"b{earlier[-1]:012d}")
-        self.store.write_version(sums, self.name, "parquet", tag=f"b{batch_id:012d}")
-
-    def exists(self) -> bool:
-        return bool(self._latest_attempts(self.name))
-
-    def read(self, keys_where: Column | None = None, before: int | None = None) -> DataFrame:
-        """Current sums; ``keys_where`` (on key columns only) is applied before adding up."""
-        snapshot = self._latest_attempts(f"{self.name}__snapshot")
-        since = snapshot[-1][0] if snapshot else -1
-        paths = [f"{self.store.table_dir(self.name)}/{v}"
-                 for b, v in self._latest_attempts(self.name)
-                 if b > since and (before is None or b < before)]
-        if snapshot:
-            paths.append(f"{self.store.table_dir(self.name + '__snapshot')}/{snapshot[-1][1]}")
-        if not paths:
-            return self.store.spark.createDataFrame([], self.schema)
-        rows = self.store.spark.read.schema(self.schema).parquet(*paths)
-        if keys_where is not None:
-            rows = rows.where(keys_where)
-        return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in self.keys])
-
-
-def _date_filter(dates: list, column: str = "date") -> Column:
-    """``column`` is one of ``dates``; a None in ``dates`` matches a NULL."""
-    known = [d for d in dates if d is not None]
-    cond = F.col(column).isin(known) if known else F.lit(False)
-    if any(d is None for d in dates):
-        cond = cond | F.col(column).isNull()
-    return F.coalesce(cond, F.lit(False))
-
-
-def _rebuild_dates(store: TableStore, table: str, dates: list, fresh: DataFrame) -> DataFrame:
-    """New version of ``table``: its rows of other dates plus ``fresh`` rows for ``dates``."""
-    if store.exists(table):
-        fresh = store.read(table).where(~_date_filter(dates)).unionByName(fresh)
-    return store.write(fresh, table)
-
-
-def _changed_dates(batch: DataFrame) -> list:
-    """Distinct dates of a micro-batch's changed keys (a short list: days with new rows)."""
-    return [r["date"] for r in batch.select("date").distinct().collect()]
-
-
-def _aggregate_stream(ctx: StreamContext, job: str, rows: DataFrame,
-                      summed: Callable[[DataFrame], DataFrame], state_table: str, keys: list[str],
-                      after: Callable[[KeyedSums, DataFrame], None] | None = None) -> KeyedSums:
-    """Add the sums of all new ``rows`` to a state table; ``summed`` groups rows by ``keys``."""
-    sums = KeyedSums(ctx.store, state_table, keys,
-                     summed(ctx.spark.createDataFrame([], rows.schema)).schema)
+    def stored() -> DataFrame:
+        return read_partitions(ctx.spark, path, schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = summed(batch).persist()
-        try:
-            if not new.isEmpty():
-                sums.append(new, batch_id)
-                if after is not None:
-                    after(sums, new)
-        finally:
-            new.unpersist()
+        overwrite_partitions(summed(batch).withColumn("batch", F.lit(batch_id).cast("bigint")), path, *by)
+        if after is not None:
+            dates = [r["date"] for r in stored().where(F.col("batch") == batch_id).select("date").distinct().collect()]
+            if dates:
+                after(stored(), dates)
 
     _run(rows.writeStream.option("checkpointLocation", ctx.checkpoint(job)).foreachBatch(apply))
-    return sums
+    return _added_up(stored(), keys)
 
 
 # Row-preserving cleaning ----------------------------------------------------------
@@ -193,15 +134,14 @@ def stream_daily_campaign_counts(ctx: StreamContext) -> DataFrame:
     """Running impression and click counts per (event date, campaign) from both streams."""
     keys = ["date", "campaign_id"]
     return _aggregate_stream(ctx, "daily_campaign_counts", _dated_events(ctx, "campaign_id"),
-                             _event_sums(*keys), "daily_campaign_counts", keys).read()
+                             _event_sums(*keys), keys)
 
 
 def stream_user_daily_engagement(ctx: StreamContext) -> DataFrame:
     """Per (user, day) impression and click counts; days without an impression are left out."""
     keys = ["user_id", "date"]
     events = _dated_events(ctx, "user_id").where(F.col("user_id").isNotNull())
-    state = _aggregate_stream(ctx, "user_daily_engagement", events, _event_sums(*keys),
-                              "user_daily_engagement_state", keys).read()
+    state = _aggregate_stream(ctx, "user_daily_engagement", events, _event_sums(*keys), keys)
     return state.where(F.col("impressions") > 0).select(
         "user_id", "date", "impressions",
         F.when(F.col("clicks") > 0, F.col("clicks")).alias("clicks"))
@@ -221,8 +161,7 @@ def stream_hourly_campaign_clicks(ctx: StreamContext) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("clicks"))
                 .select("campaign_id", F.col("w.start").alias("window_start"),
                         F.col("w.end").alias("window_end"), "user_id", "clicks"))
-    state = _aggregate_stream(ctx, "hourly_campaign_clicks", clicks, per_user,
-                              "hourly_campaign_click_users", keys).read()
+    state = _aggregate_stream(ctx, "hourly_campaign_clicks", clicks, per_user, keys)
     return (state.groupBy("campaign_id", "window_start", "window_end")
             .agg(F.sum("clicks").alias("clicks"), F.count("user_id").alias("clickers")))
 
@@ -237,8 +176,7 @@ def stream_daily_order_revenue(ctx: StreamContext) -> DataFrame:
     def per_user(batch: DataFrame) -> DataFrame:
         return batch.groupBy("date", "user_id").agg(F.count(F.lit(1)).alias("orders"),
                                                     F.sum("revenue_usd").alias("revenue_usd"))
-    state = _aggregate_stream(ctx, "daily_order_revenue", orders, per_user,
-                              "daily_order_revenue_users", ["date", "user_id"]).read()
+    state = _aggregate_stream(ctx, "daily_order_revenue", orders, per_user, ["date", "user_id"])
     return (state.groupBy("date")
             .agg(F.sum("orders").alias("orders"), F.count("user_id").alias("buyers"),
                  F.sum("revenue_usd").alias("revenue_usd")))
@@ -249,58 +187,34 @@ def stream_daily_spend_upsert(ctx: StreamContext) -> DataFrame:
     spend = clean.clean_daily_spend(ctx.raw("daily_spend"))
     keys = ["date", "campaign_id"]
     return _aggregate_stream(ctx, "daily_spend_upsert", spend,
-                             lambda rows: rows.groupBy(*keys).agg(F.sum("spend_usd").alias("spend_usd")),
-                             "daily_spend_totals", keys).read()
+                             lambda rows: rows.groupBy(*keys).agg(F.sum("spend_usd").alias("spend_usd")), keys)
 
 
 # Click-order pairing ------------------------------------------------------------------
 
-ROW_KEYS = ["date", "campaign_id", "user_id", "kind"]
-
-
-def _row_sums(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*ROW_KEYS).agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount"))
-
-
-def _click_order_rows(ctx: StreamContext, with_campaign: bool) -> DataFrame:
-    """Clicks with date, campaign and user, and orders with date and user, in one stream."""
-    clicks = clean.clean_events(ctx.raw("ad_clicks"))
-    orders = clean.clean_orders(ctx.raw("purchases"))
-    c = clicks.select(F.col("event_date").alias("date"),
-                      (F.col("campaign_id") if with_campaign else F.lit(None).cast("int")).alias("campaign_id"),
-                      "user_id", F.lit("click").alias("kind"), F.lit(None).cast("double").alias("amount"))
-    o = orders.select(F.col("order_date").alias("date"), F.lit(None).cast("int").alias("campaign_id"),
-                      "user_id", F.lit("order").alias("kind"), F.col("revenue_usd").alias("amount"))
-    return c.unionByName(o)
-
-
-def _attribution_from_keys(state: DataFrame) -> DataFrame:
-    clickers = state.where(F.col("kind") == "click").select("date", "campaign_id", "user_id")
-    revenue = (state.where((F.col("kind") == "order") & F.col("date").isNotNull()
-                           & F.col("user_id").isNotNull())
-               .select("date", "user_id", F.col("amount").alias("revenue_usd")))
-    return (clickers.join(revenue, ["user_id", "date"], "left")
-            .groupBy("date", "campaign_id")
-            .agg(F.count("revenue_usd").alias("orders"), F.sum("revenue_usd").alias("revenue_usd")))
+def _click_order_rows(ctx: StreamContext) -> DataFrame:
+    """Clicks and orders in one stream, in the shape that their sums need."""
+    clicks, orders = clean.clean_events(ctx.raw("ad_clicks")), clean.clean_orders(ctx.raw("purchases"))
+    return running_kpis.keyed_rows("ad_clicks", clicks).unionByName(running_kpis.keyed_rows("purchases", orders))
 
 
 def stream_same_day_attribution(ctx: StreamContext) -> DataFrame:
     """Same-day attribution kept current as clicks and orders stream in (dated groups only)."""
-    keys = _click_order_rows(ctx, with_campaign=True)
+    path = ctx.sink_path("same_day_attribution")
+    result = T.StructType.fromDDL("date date, campaign_id int, orders bigint, revenue_usd double")
 
-    def rebuild(log: KeyedSums, batch: DataFrame) -> None:
+    def rebuild(sums: DataFrame, dates: list) -> None:
         # Attribution of a date depends only on that date's clicks and orders.
-        dates = [d for d in _changed_dates(batch) if d is not None]
-        if not dates:
-            return
-        state = log.read(_date_filter(dates))
-        _rebuild_dates(ctx.store, "same_day_attribution", dates, _attribution_from_keys(state))
+        known = sums.where(in_values(F.col("date"), [d for d in dates if d is not None]))
+        clickers = known.where("kind = 'click'").select("date", "campaign_id", "user_id").distinct()
+        revenue = (known.where("kind = 'order' AND user_id IS NOT NULL").groupBy("date", "user_id")
+                   .agg(F.sum("amount").alias("revenue_usd")))
+        credited = (clickers.join(revenue, ["user_id", "date"], "left").groupBy("date", "campaign_id")
+                    .agg(F.count("revenue_usd").alias("orders"), F.sum("revenue_usd").alias("revenue_usd")))
+        overwrite_partitions(credited, path, "date")
 
-    _aggregate_stream(ctx, "same_day_attribution", keys, _row_sums, "click_order_keys",
-                      ROW_KEYS, rebuild)
-    if not ctx.store.exists("same_day_attribution"):
-        return ctx.spark.createDataFrame([], "date date, campaign_id int, orders bigint, revenue_usd double")
-    return ctx.store.read("same_day_attribution")
+    _aggregate_stream(ctx, "same_day_attribution", _click_order_rows(ctx), running_kpis.key_sums, running_kpis.KEYS, rebuild)
+    return read_partitions(ctx.spark, path, result)
 
 
 def stream_conversion_labels(ctx: StreamContext) -> DataFrame:
@@ -309,90 +223,44 @@ def stream_conversion_labels(ctx: StreamContext) -> DataFrame:
     A click first seen without an order is relabelled when the order arrives,
     because labels are rebuilt from the counts rather than emitted once.
     """
-    keys = _click_order_rows(ctx, with_campaign=False)
-    state = _aggregate_stream(ctx, "conversion_labels", keys, _row_sums,
-                              "user_day_click_order_counts", ROW_KEYS).read()
-    n_clicks = state.where(F.col("kind") == "click").select("user_id", "date",
-                                                             F.col("rows").alias("n_clicks"))
-    n_orders = state.where((F.col("kind") == "order") & F.col("user_id").isNotNull()
-                           & F.col("date").isNotNull()).select("user_id", "date",
-                                                                F.col("rows").alias("n_orders"))
-    counts = n_clicks.join(n_orders, ["user_id", "date"], "left")
-    return propensity.fan_out(counts)
+    keys = ["date", "user_id", "kind"]
+    state = _aggregate_stream(ctx, "conversion_labels", _click_order_rows(ctx),
+                              lambda rows: rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")), keys)
+    n_clicks = state.where("kind = 'click'").select("user_id", "date", F.col("rows").alias("n_clicks"))
+    n_orders = (state.where("kind = 'order' AND user_id IS NOT NULL AND date IS NOT NULL")
+                .select("user_id", "date", F.col("rows").alias("n_orders")))
+    return propensity.fan_out(n_clicks.join(n_orders, ["user_id", "date"], "left"))
 
 
 def stream_channel_daily_kpis(ctx: StreamContext, campaigns: DataFrame) -> DataFrame:
     """Channel-day KPIs kept current while spend, impressions, clicks and orders stream in.
 
-    The stream keeps running totals per (date, campaign, user, source):
-    spend and impressions without a user, clicks per clicker, orders per
-    buyer. Each micro-batch recomputes the campaign-day and channel-day rows
-    of the dates it touched from that state, with the same rules as the batch
-    job, and merges them into the stored tables; ``campaigns`` is the master
-    table, read when rows are recomputed.
+    Each micro-batch rewrites the dates it touched in the channel-day table, with the rules of the
+    batch job; ``campaigns`` is the master table as it is when rows are recomputed. Master rows apply
+    to every date, so an edit of them recomputes all dates once, from the sums.
     """
-    spend = clean.clean_daily_spend(ctx.raw("daily_spend")).select(
-        "date", "campaign_id", F.lit(None).cast("int").alias("user_id"), F.lit("spend").alias("kind"),
-        F.col("spend_usd").alias("amount"))
-    imps = clean.clean_events(ctx.raw("impressions")).select(
-        F.col("event_date").alias("date"), "campaign_id", F.lit(None).cast("int").alias("user_id"),
-        F.lit("impression").alias("kind"), F.lit(None).cast("double").alias("amount"))
-    clicks = clean.clean_events(ctx.raw("ad_clicks")).select(
-        F.col("event_date").alias("date"), "campaign_id", "user_id", F.lit("click").alias("kind"),
-        F.lit(None).cast("double").alias("amount"))
-    orders = clean.clean_orders(ctx.raw("purchases")).select(
-        F.col("order_date").alias("date"), F.lit(None).cast("int").alias("campaign_id"), "user_id",
-        F.lit("order").alias("kind"), F.col("revenue_usd").alias("amount"))
-    rows = spend.unionByName(imps).unionByName(clicks).unionByName(orders)
-
-    def rebuild(log: KeyedSums, batch: DataFrame) -> None:
-        # Every KPI of a date depends only on that date's rows (attribution is same-day).
-        dates = _changed_dates(batch)
-        state = log.read(_date_filter(dates))
-        fresh = _campaign_daily_from_state(state, campaigns)
-        campaign_daily = _rebuild_dates(ctx.store, "campaign_daily_kpis", dates, fresh)
-        _rebuild_dates(ctx.store, "channel_daily_kpis", dates,
-                       metrics.channel_daily_kpis(campaign_daily.where(_date_filter(dates))))
-
-    log = _aggregate_stream(ctx, "channel_daily_kpis", rows, _row_sums, "kpi_keys",
-                            ROW_KEYS, rebuild)
-    # Master rows apply to every date: when they changed since the tables were
-    # last rebuilt, every date is recomputed once from the resolved state.
+    cleaners = {"daily_spend": clean.clean_daily_spend, "impressions": clean.clean_events,
+                "ad_clicks": clean.clean_events, "purchases": clean.clean_orders}
+    rows = reduce(DataFrame.unionByName, [running_kpis.keyed_rows(n, c(ctx.raw(n))) for n, c in cleaners.items()])
+    path = ctx.sink_path("channel_daily_kpis")
+
+    def rebuild(sums: DataFrame, dates: list) -> None:
+        daily = running_kpis.campaign_daily_from_sums(sums.where(in_values(F.col("date"), dates)), campaigns)
+        overwrite_partitions(metrics.channel_daily_kpis(daily), path, "date")
+
+    sums = _aggregate_stream(ctx, "channel_daily_kpis", rows, running_kpis.key_sums, running_kpis.KEYS, rebuild)
+    schema = metrics.channel_daily_kpis(running_kpis.campaign_daily_from_sums(sums, campaigns)).schema
     row_hash = F.xxhash64(*campaigns.columns)
     fingerprint = campaigns.agg(F.count(F.lit(1)).alias("rows"),
                                 F.bit_xor(row_hash).alias("hash_xor"),
                                 F.sum(F.pmod(row_hash, F.lit(2147483647))).alias("hash_sum"))
-    seen = ctx.store.read("campaigns_fingerprint") if ctx.store.exists("campaigns_fingerprint") else None
+    seen = ctx.store.read("campaigns_fingerprint").first() if ctx.store.exists("campaigns_fingerprint") else None
     current = fingerprint.first()
-    if log.exists() and (seen is None or seen.first() != current):
-        campaign_daily = ctx.store.write(_campaign_daily_from_state(log.read(), campaigns),
-                                         "campaign_daily_kpis")
-        ctx.store.write(metrics.channel_daily_kpis(campaign_daily), "channel_daily_kpis")
-        ctx.store.write(ctx.spark.createDataFrame([current], fingerprint.schema),
-                        "campaigns_fingerprint")
-    return ctx.store.read("channel_daily_kpis")
-
-
-def _campaign_daily_from_state(state: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Campaign-day KPIs from the keyed running totals (same NULL rules as the batch job)."""
-    kind = F.col("kind")
-    activity_rows = state.where(kind.isin("spend", "impression", "click")).select(
-        "date", "campaign_id",
-        F.when(kind == "spend", F.col("amount")).alias("spend_usd"),
-        F.when(kind == "impression", F.col("rows")).alias("impressions"),
-        F.when(kind == "click", F.col("rows")).alias("clicks"),
-        F.lit(None).cast("bigint").alias("buyers"), F.lit(None).cast("double").alias("revenue_usd"),
-        F.when(kind == "spend", 0).when(kind == "impression", 1).otherwise(2).alias("_src"))
-    clickers = (state.where((kind == "click") & F.col("date").isNotNull()
-                            & F.col("campaign_id").isNotNull() & F.col("user_id").isNotNull())
-                .select("date", "campaign_id", "user_id"))
-    revenue = (state.where((kind == "order") & F.col("date").isNotNull() & F.col("user_id").isNotNull())
-               .select("date", "user_id", F.col("amount").alias("revenue_usd")))
-    matched = clickers.join(revenue, ["user_id", "date"], "inner").select(
-        "date", "campaign_id", F.lit(None).cast("double").alias("spend_usd"),
-        F.lit(None).cast("bigint").alias("impressions"), F.lit(None).cast("bigint").alias("clicks"),
-        F.lit(1).cast("bigint").alias("buyers"), "revenue_usd", F.lit(3).alias("_src"))
-    return metrics.kpis_from_activity(metrics.reduce_activity([activity_rows, matched]), campaigns)
+    if seen != current:
+        if seen is not None:
+            rebuild(sums, [r["date"] for r in sums.select("date").distinct().collect()])
+        ctx.store.write(ctx.spark.createDataFrame([current], fingerprint.schema), "campaigns_fingerprint")
+    return read_partitions(ctx.spark, path, schema)
 
 
 def master_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:

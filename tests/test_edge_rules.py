@@ -142,6 +142,7 @@ def test_dates_with_a_line_break_are_unreadable(spark):
 def test_reports_follow_changed_inputs(spark, tmp_path):
     """A replaced input file changes a stored report's rows (the edit is made up for the test)."""
     import shutil
+    from pathlib import Path
 
     import pyarrow as pa
     import pyarrow.parquet as pq
@@ -149,7 +150,9 @@ def test_reports_follow_changed_inputs(spark, tmp_path):
     from adlens import queries
     from tests.conftest import data_dir
     folder = tmp_path / "in"
-    shutil.copytree(data_dir("sf0.001"), folder)
+    folder.mkdir()
+    for file in Path(data_dir("sf0.001")).glob("*.parquet"):
+        shutil.copyfile(file, folder / file.name)  # without the permissions, which may forbid changes
     before = queries.campaign_performance(spark, str(folder)).count()
     campaigns = pq.read_table(folder / "campaigns.parquet")
     names = pa.array(["renamed"] * campaigns.num_rows)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from adlens import queries
 from adlens.operators.clean import CLEAN_CLICKS_SQL
 from adlens.operators.metrics import CHANNEL_DAILY_KPIS_SQL
-from adlens.plans.incremental import IncrementalGold
+from adlens.plans.incremental import LiveWarehouse
 from adlens.sources.raw import read_raw
 from adlens.sources.schemas import RAW_SCHEMAS
 from tests.conftest import data_dir
@@ -33,11 +33,11 @@ def test_incremental_refresh_matches_full_rebuild(spark):
         _deliver(src, dst, part, 3, events)
         if part < 2:
             _deliver(src, dst, part, 2, ["campaigns"])
-        job = IncrementalGold(spark, dst, root=state, max_files_per_trigger=2)
+        job = LiveWarehouse(spark, dst, root=state, max_files_per_trigger=2)
         out = job.run()
         assert_same(out, CHANNEL_DAILY_KPIS_SQL, dst)
     # Nothing new: the stored table is unchanged.
-    again = IncrementalGold(spark, dst, root=state).run()
+    again = LiveWarehouse(spark, dst, root=state).run()
     assert_same(again, CHANNEL_DAILY_KPIS_SQL, dst)
 
 
@@ -46,7 +46,7 @@ def test_folders_of_part_files_give_the_same_rows(spark):
     dst = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in RAW_SCHEMAS:
         read_raw(spark, src, name).repartition(2).write.parquet(f"{dst}/{name}.parquet")
-    assert_same(IncrementalGold(spark, dst, root=tempfile.mkdtemp(prefix="run-", dir="/tmp")).run(), CHANNEL_DAILY_KPIS_SQL, src)
+    assert_same(LiveWarehouse(spark, dst, root=tempfile.mkdtemp(prefix="run-", dir="/tmp")).run(), CHANNEL_DAILY_KPIS_SQL, src)
     assert_same(queries.channel_daily_kpis(spark, dst), CHANNEL_DAILY_KPIS_SQL, src)
     assert_same(queries.stream_clean_clicks(spark, dst), CLEAN_CLICKS_SQL, src)
 
@@ -56,10 +56,10 @@ def test_refresh_log_lists_each_batch(spark):
     dst = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _deliver(src, dst, 0, 2, ["daily_spend", "purchases", "impressions", "ad_clicks", "campaigns"])
-    job = IncrementalGold(spark, dst, root=state)
+    job = LiveWarehouse(spark, dst, root=state)
     job.run()
     _deliver(src, dst, 1, 2, ["daily_spend"])
-    job = IncrementalGold(spark, dst, root=state)
+    job = LiveWarehouse(spark, dst, root=state)
     job.run()
     log = job.refresh_log().collect()
     assert [r.batch_id for r in log] == [0, 1]

@@ -83,22 +83,18 @@ def test_rows_arriving_in_parts_with_restarts(spark, job, sql, run):
     assert_same(out, sql, dst)
 
 
-def test_keyed_sums_add_up_and_compact(spark, tmp_path):
-    from adlens.sources.tables import TableStore
-    store = TableStore(spark, str(tmp_path / "store"))
-    schema = "k string, d int, v bigint"
-    sums = streams.KeyedSums(store, "t", ["k", "d"], schema, compact_every=2)
-    sums.append(spark.createDataFrame([("a", 1, 1), (None, 1, 5), ("b", None, 7)], schema), 0)
-    sums.append(spark.createDataFrame([("a", 1, 3)], schema), 1)
-    # A replayed micro-batch replaces its own sums, before and after a snapshot.
-    sums.append(spark.createDataFrame([("a", 1, 3)], schema), 1)
-    for _ in range(2):
-        sums.append(spark.createDataFrame([(None, 1, 6), ("c", 2, 1)], schema), 2)
-    sums.append(spark.createDataFrame([("c", 2, 4)], schema), 3)
-    got = [tuple(r) for r in sums.read().collect()]
-    assert len(got) == 4
-    assert set(got) == {("a", 1, 4), ("b", None, 7), ("c", 2, 5), (None, 1, 11)}
-    assert store.committed_versions("t__snapshot")
+def test_replayed_batches_replace_their_partition(spark, tmp_path):
+    """A batch that is written again counts once; other partitions, NULL ones too, keep their rows."""
+    from adlens.sources.tables import in_values, overwrite_partitions, read_partitions
+    path, schema = str(tmp_path / "sums"), "v bigint, d string, batch bigint"
+    empty = spark.createDataFrame([], schema)
+    assert read_partitions(spark, path, empty.schema).count() == 0
+    for batch, rows in ((0, [(1, "a"), (2, None)]), (1, [(3, "a")]), (1, [(3, "a")]), (0, [(1, "a"), (2, None)])):
+        overwrite_partitions(spark.createDataFrame([(*r, batch) for r in rows], schema), path, "d", "batch")
+    stored = read_partitions(spark, path, empty.schema)
+    assert sorted(r.v for r in stored.collect()) == [1, 2, 3]
+    assert [r.v for r in stored.where(in_values(stored.d, [None])).collect()] == [2]
+    assert stored.where(in_values(stored.d, [])).count() == 0 and stored.where(in_values(stored.d, ["a", None])).count() == 3
 
 
 def test_rows_count_however_late(spark, tmp_path):
