@@ -84,24 +84,43 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-logits)), -np.expm1(-_sums(np.logaddexp(0, logits), bag.documents))
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, rounds: int = 150, rate: float = 0.3, sparsity: float = 1e-4) -> ToxicityModel:
+@dataclass
+class Sample:
+    """Labelled documents as numbered words, for fitting on the driver.
+
+    `features` has a row for each distinct word and `codes` the word numbers in order; `sentences` and `documents` are offsets
+    as in `Bags`. Words that only repeat the word before them are left out.
+    """
+
+    features: np.ndarray
+    codes: np.ndarray
+    sentences: np.ndarray
+    documents: np.ndarray
+    toxic: np.ndarray
+    weight: np.ndarray
+
+
+def fit(rows: Sample, rounds: int = 150, rate: float = 0.3, sparsity: float = 1e-4) -> ToxicityModel:
     """Maximises the likelihood of the document labels under noisy-or by AdaGrad steps over all given rows; the penalty
     `sparsity` on absolute weights leaves neutral words at zero."""
-    bag = bags(texts)
-    features = word_features(bag.distinct)
     model = ToxicityModel(np.zeros(FEATURES), -6.0)
     squares, square = np.full(FEATURES, 1e-8), 1e-8
-    of_word = np.repeat(np.arange(len(bag.sentences) - 1), np.diff(bag.sentences))
-    of_sentence = np.repeat(np.arange(len(toxic)), np.diff(bag.documents))
-    weight = weight / weight.sum()
+    of_sentence = np.repeat(np.arange(len(rows.toxic)), np.diff(rows.documents))
+    lengths, weight = np.diff(rows.sentences), rows.weight / rows.weight.sum()
+    # whole sentences of about a million words are worked on at once, which bounds the memory
+    cuts = np.unique(np.append(np.searchsorted(rows.sentences, np.arange(0, len(rows.codes), 1 << 20)), len(lengths)))
+    parts = list(zip(cuts[:-1], cuts[1:], strict=True))
     for _ in range(rounds):
-        per_word = model.weights[features].sum(1)
-        logits = np.clip(model.intercept + _sums(per_word[bag.codes] * bag.counts, bag.sentences), -30, 30)
-        clean = np.exp(-_sums(np.logaddexp(0, logits), bag.documents))  # probability that no sentence is toxic
-        pull = np.where(toxic == 1, clean / np.maximum(1 - clean, 1e-9), -1.0) * weight
+        per_word = model.weights[rows.features].sum(1)
+        sums = [_sums(per_word[rows.codes[rows.sentences[a]:rows.sentences[b]]], rows.sentences[a:b + 1] - rows.sentences[a]) for a, b in parts]
+        logits = np.clip(model.intercept + np.concatenate([np.zeros(0), *sums]), -30, 30)
+        clean = np.exp(-_sums(np.logaddexp(0, logits), rows.documents))  # probability that no sentence is toxic
+        pull = np.where(rows.toxic == 1, clean / np.maximum(1 - clean, 1e-9), -1.0) * weight
         slope = pull[of_sentence] / (1 + np.exp(-logits))
-        by_word = np.bincount(bag.codes, slope[of_word] * bag.counts, len(bag.distinct))
-        gradient = np.bincount(features.ravel(), np.repeat(by_word, features.shape[1]), FEATURES)
+        by_word = np.zeros(len(rows.features))
+        for a, b in parts:
+            by_word += np.bincount(rows.codes[rows.sentences[a]:rows.sentences[b]], np.repeat(slope[a:b], lengths[a:b]), len(by_word))
+        gradient = np.bincount(rows.features.ravel(), np.repeat(by_word, rows.features.shape[1]), FEATURES)
         squares += gradient ** 2
         step = rate / np.sqrt(squares)
         moved = model.weights + step * gradient
@@ -111,28 +130,51 @@ def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, rounds: int = 15
     return model
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> pa.Table:
-    """text, toxic and weight of about `per_label` documents of either label, chosen by a hash of doc_id.
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as word numbers and sentence lengths; the first row of a chunk lists the features of the chunk's words."""
+    for part in chunks(batches):
+        bag = bags(part.column("text"))
+        names = pd.util.hash_array(bag.distinct.to_numpy(zero_copy_only=False), categorize=False).astype(np.uint32).view(np.int32) if len(bag.distinct) else np.zeros(0, np.int32)
+        known = np.column_stack([names, word_features(bag.distinct)]).astype(np.int32) if len(names) else np.zeros((0, 5), np.int32)
+        kept = np.concatenate([[0], np.cumsum(bag.counts > 0)])
+        words_of, ends = names[bag.codes[bag.counts > 0]], kept[bag.sentences]
+        numbers = [words_of[ends[a]:ends[b]].tobytes() for a, b in zip(bag.documents[:-1], bag.documents[1:], strict=True)]
+        lengths = [np.diff(ends[a:b + 1]).astype(np.int32).tobytes() for a, b in zip(bag.documents[:-1], bag.documents[1:], strict=True)]
+        features = [known.tobytes(), *[b""] * (part.num_rows - 1)]
+        yield pa.RecordBatch.from_arrays([part.column("toxic"), part.column("weight"), *(pa.array(x, pa.binary()) for x in (numbers, lengths, features))], ["toxic", "weight", "words", "sentences", "features"])
+
 
-    Rows without a doc_id, label or text and texts over `SAMPLE_CHARS` take no part; of repeated labels the largest
-    counts. The weights restore the share of toxic documents among all labels.
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> Sample:
+    """About `per_label` documents of either label, chosen by a hash of doc_id. Tasks number the words; no text reaches the driver.
+
+    Rows without a doc_id, label or text take no part; of repeated labels the largest counts. Of a text over `SAMPLE_CHARS` a
+    passage of that length is taken, at a place chosen by a hash. The weights restore the share of toxic documents among all labels.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = F.least(F.lit(1.0), F.lit(float(per_label)) / F.when(F.col("toxic") == 1, counts.get(1, 1)).otherwise(max(1, sum(counts.values()) - counts.get(1, 0))))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     chosen = known.select("doc_id", (F.col("toxic") == 1).cast("int").alias("toxic"), (1 / share).alias("weight")).where(place < share)
-    texts = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text")
-    return texts.join(F.broadcast(chosen), "doc_id").select("toxic", "weight", "text").toArrow()  # chosen is as small as the sample
+    start = F.pmod(F.xxhash64("doc_id", F.lit("passage")), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
+    texts = docs.where("text is not null").select("doc_id", F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"))
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("toxic", "weight", "text")  # chosen is as small as the sample
+    found = rows.mapInArrow(_numbered, "toxic int, weight double, words binary, sentences binary, features binary").toArrow()
+
+    def joined(column: str) -> np.ndarray:
+        return np.frombuffer(b"".join(found.column(column).to_pylist()), np.int32)
+
+    known_words = joined("features").reshape(-1, 5)
+    names, first = np.unique(known_words[:, 0], return_index=True)
+    sizes = np.array([len(x) // 4 for x in found.column("sentences").to_pylist()], np.int64)
+    sentences, documents = (np.concatenate([[0], np.cumsum(x)]).astype(np.int64) for x in (joined("sentences"), sizes))
+    codes = np.searchsorted(names, joined("words")).astype(np.int32)
+    return Sample(known_words[first, 1:].astype(np.int64), codes, sentences, documents, found.column("toxic").to_numpy(), found.column("weight").to_numpy())
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """The model for `labels` (doc_id, toxic) over the texts of `docs`. Without labels every text scores near 0."""
-    rows = labelled_sample(docs, labels).combine_chunks()
-    if not rows.num_rows:
-        return ToxicityModel(np.zeros(FEATURES), -6.0)
-    texts = rows.column("text").cast(pa.string()).combine_chunks()
-    return fit(texts, rows.column("toxic").to_numpy(), rows.column("weight").to_numpy())
+    rows = labelled_sample(docs, labels)
+    return fit(rows) if len(rows.toxic) else ToxicityModel(np.zeros(FEATURES), -6.0)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
