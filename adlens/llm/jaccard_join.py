@@ -9,8 +9,9 @@ A pair is looked for in the block of the first shingle that both sets hold. All
 that have a template in common, but too much of their own before it, are no pair of the template's blocks. Large blocks
 are dealt into parts, and each pair of parts is a task of its own.
 
-Documents with equal sets are one node of the graph, and a pair whose ends are already connected is not compared again,
-so large groups of copies cost no quadratic work.
+Documents with equal sets are one node of the graph, and a pair whose ends are already connected is not compared again.
+A task finds the members of its part that have a possible partner, then gets their sets, compares them and returns only
+links that join two groups. So neither large groups of copies nor of similar texts are written out as pairs.
 """
 
 from __future__ import annotations
@@ -215,6 +216,13 @@ def points(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.where(counts == MOST, 1 << 20, counts)
 
 
+def alike(x: pa.Buffer, y: pa.Buffer) -> bool:
+    """Whether two stored sets reach the similarity."""
+    both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]))
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= PERCENT * (len(both) - shared)
+
+
 def similar(pairs: DataFrame, summary: DataFrame, keyed: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of sets that reach the similarity: first by their count vectors, then by the sets."""
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,11 +233,7 @@ def similar(pairs: DataFrame, summary: DataFrame, keyed: DataFrame) -> DataFrame
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                both = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)]))
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= PERCENT * (len(both) - shared))
+            keep = [alike(x.as_buffer(), y.as_buffer()) for x, y in zip(batch.column("x"), batch.column("y"), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     left = summary.select(F.col("set_id").alias("a"), F.col("row_key").alias("row_a"), F.col("counts").alias("x"), F.col("n_shingles").alias("m"))
@@ -237,7 +241,7 @@ def similar(pairs: DataFrame, summary: DataFrame, keyed: DataFrame) -> DataFrame
     close = pairs.join(left, "a").join(right, "b").select("a", "b", "row_a", "row_b", "x", "y", F.expr("m + n").alias("size"))
     close = close.mapInArrow(possible, "a long, b long, row_a long, row_b long").checkpoint()
     wanted = close.select(F.explode(F.array("row_a", "row_b")).alias("row_key")).distinct()
-    sets = _stored_sets(keyed.where(may_hold(wanted, "row_key")).join(wanted, "row_key")).dropDuplicates(["set_id"]).checkpoint()
+    sets = _stored_sets(keyed, wanted).checkpoint()
     first, second = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
     return close.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(compared, "a long, b long")
 
@@ -279,8 +283,10 @@ def _groups(docs: DataFrame) -> DataFrame:
     known = components(links)
 
     grouped = blocks.select("shingle", "set_id", "n_shingles", "reach").distinct().join(known.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    pairs = dealt(grouped).join(single.select("set_id", "counts"), "set_id").groupBy("shingle", "part", "turn").applyInArrow(_block_pairs, "a long, b long").distinct()
-    links = links.unionByName(similar(pairs, single, keyed))
+    members, task = dealt(grouped).join(single.select("set_id", "counts"), "set_id"), ["shingle", "part", "turn"]
+    partnered = members.groupBy(*task).applyInArrow(_with_partners, members.schema).checkpoint()
+    sets = _stored_sets(keyed, partnered.select("set_id").distinct().join(single, "set_id").select("row_key"))
+    links = links.unionByName(partnered.join(sets, "set_id").groupBy(*task).applyInArrow(_joining_links, "a long, b long"))
 
     number = summary.groupBy("row_key").agg(F.first("set_id").alias("set_id"), F.first("n_shingles").alias("n_shingles"))
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key")).join(number, "row_key").join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -305,24 +311,51 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     Groups are those of `jaccard_components`. Texts without words stay, ids come before nulls, and rows that agree in doc_id and text become one.
     """
     rows = _groups(docs)
-    first = rows.where("component is not null").groupBy("component").agg(F.expr("min(struct(doc_id is null, doc_id, row_key)).row_key").alias("_row_key"))
-    kept = first.select("_row_key").unionByName(rows.where("component is null").select(F.col("row_key").alias("_row_key")).distinct())
-    return docs.withColumn("_row_key", F.xxhash64("doc_id", "text")).join(kept, "_row_key").dropDuplicates(["_row_key"]).select(*docs.columns)
+    first = rows.where("component is not null").groupBy("component").agg(F.expr("min(struct(doc_id is null, doc_id, row_key)).row_key").alias("row_key"))
+    kept = first.select("row_key").unionByName(rows.where("component is null").select("row_key").distinct())
+    own = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    return own.join(kept, "row_key").dropDuplicates(["row_key"]).select("row.*")
 
 
-def _block_pairs(table: pa.Table) -> pa.Table:
-    ids, component = table.column("set_id").to_numpy(), table.column("component").to_numpy()
+def _possible_pairs(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of a task's members that may be similar and aren't connected yet."""
+    component = table.column("component").to_numpy()
     every = Members(points(table.column("counts")), table.column("n_shingles").to_numpy(), table.column("reach").to_numpy(), component, component)
     left = np.flatnonzero(table.column("chosen").to_numpy() & (table.column("own_part").to_numpy() == table.column("part").to_numpy()))
     right = np.flatnonzero(table.column("own_turn").to_numpy() == table.column("turn").to_numpy())
     a, b = tree_pairs(every.take(left), every.take(right))
-    a, b = left[a], right[b]
-    return pa.table({"a": np.maximum(ids[a], ids[b]), "b": np.minimum(ids[a], ids[b])})
+    return left[a], right[b]
+
+
+def _with_partners(table: pa.Table) -> pa.Table:
+    return table.take(pa.array(np.unique(np.concatenate(_possible_pairs(table)))))
+
+
+def _joining_links(table: pa.Table) -> pa.Table:
+    """Links between similar sets, each of which joins two groups that no earlier link of this task connects."""
+    ids, sets = table.column("set_id").to_pylist(), table.column("shingles").to_pylist()
+    group = np.unique(table.column("component").to_numpy(), return_inverse=True)[1].tolist()
+    above = list(range(len(group)))
+
+    def top(node: int) -> int:
+        while above[node] != node:
+            above[node] = node = above[above[node]]
+        return node
+
+    links = []
+    for i, j in zip(*(rows.tolist() for rows in _possible_pairs(table)), strict=True):
+        x, y = top(group[i]), top(group[j])
+        if x != y and alike(sets[i], sets[j]):
+            above[x] = y
+            links.append((ids[i], ids[j]))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def _stored_sets(keyed: DataFrame) -> DataFrame:
+def _stored_sets(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(set_id, shingles) of the rows with the `wanted` keys, once for each set."""
     def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets, at, ids in _parts(batches):
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array([sets[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())], ["set_id", "shingles"])
 
-    return keyed.mapInArrow(stored, "set_id long, shingles binary")
+    rows = keyed.where(may_hold(wanted, "row_key")).join(wanted, "row_key")
+    return rows.mapInArrow(stored, "set_id long, shingles binary").dropDuplicates(["set_id"])

@@ -41,6 +41,11 @@ def test_packing(spark):
         assert sorted(i for b in bins for i in b) == list(range(len(sizes)))
         assert all(sum(sizes[i] for i in b) <= 100 for b in bins) and len(bins) <= 1.1 * max(sum(sizes) / 100, sum(s > 50 for s in sizes)) + 1
     assert len(packing.local_search([[0, 1], [2, 3], [4]], [50, 10, 50, 10, 80], 100)) == 2  # only exchanges empty a bin here
+    sizes = [rng.randint(1000, 2000) for _ in range(2000)]
+    fitted = packing.best_fit(sizes, 4096)
+    assert len(packing.local_search([list(b) for b in fitted], sizes, 4096)) <= 0.98 * len(fitted)
+    clash = packing.pack(spark.createDataFrame([(1, "x", 30, None), (1, "x", 30, None), (2, "y", None, True)], "shard int, row string, length int, full boolean"), 50)
+    assert clash.columns == ["shard", "row", "length", "full", "sequence_id", "offset"] and clash.select("sequence_id").distinct().count() == 2
     rows = packing.packed_documents(spark.createDataFrame(ODD, "doc_id long, text string, sequence_id int"), default_tokenizer()).collect()
     places = sorted((r.sequence_id, r.offset, r.length) for r in rows)
     for (s, o, n), (t, p, _) in zip(places, places[1:]):
@@ -64,6 +69,8 @@ def test_toxicity_from_document_labels(spark):
     assert np.mean([(r.score >= 0.7) == r.toxic for r in held]) > 0.98
     flagged = [s.text for r in held for s in r.sentences]
     assert flagged and np.mean(["zgrumf" in t or "Blarky" in t for t in flagged]) > 0.95
+    long = table.where("doc_id < 600").selectExpr("doc_id", "concat(text, repeat(' lorem ipsum.', 2000)) AS text")
+    assert len(toxicity.labelled_sample(long, table).toxic) == 600  # long texts take part with a passage
     odd = toxicity.score_documents(spark.createDataFrame([(1, None, 1), (None, "", 2)], "doc_id long, text string, score int"), model)
     assert [r.score for r in odd.collect()] == [0.0, 0.0]
 
