@@ -15,7 +15,9 @@ from adlens.llm.token_files import binaries
 from adlens.llm.tokens import encoder
 
 CAPACITY = 4096
-SHARD_PIECES = 1 << 16
+SHARD_PIECES = 1 << 14
+#: Pieces of a bin that are also given in pairs, the largest ones.
+MOST_PAIRED = 64
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -62,57 +64,49 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(source: list[int], target: list[int], lengths: list[int], room: int) -> tuple[tuple[int, ...], tuple[int, ...]] | None:
-    """The pieces to give and to take back that fill the target's room best: one for none, one for one, or two for one."""
-    give = sorted(source, key=lambda i: lengths[i])
-    sizes = np.array([lengths[i] for i in give])
-    best, found = 0, None
-    for back in ((), *((i,) for i in target)):
-        most = room + sum(lengths[i] for i in back)
-        k = int(np.searchsorted(sizes, most, side="right")) - 1
-        options = [(int(sizes[k]), (give[k],))] if k >= 0 else []
-        if back and len(give) > 1:
-            partner = np.minimum(np.searchsorted(sizes, most - sizes, side="right") - 1, np.arange(len(sizes)) - 1)
-            sums = np.where(partner >= 0, sizes + sizes[np.maximum(partner, 0)], 0)
-            j = int(np.argmax(sums))
-            options.append((int(sums[j]), (give[j], give[int(partner[j])])) if partner[j] >= 0 else (0, ()))
-        for total, given in options:
-            gain = total - (most - room)
-            if gain > best:
-                best, found = gain, (given, back)
-    return found
-
-
-def local_search(bins: list[list[int]], lengths: list[int], capacity: int, neighbours: int = 64, patience: int = 8) -> list[list[int]]:
+def _sums(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What one piece or two can add up to, in ascending order, and the two pieces of each sum (-1 for none)."""
+    large = np.argsort(-sizes, kind="stable")[:MOST_PAIRED]
+    first, second = np.triu_indices(len(large), 1)
+    both = np.concatenate([np.column_stack([np.arange(len(sizes)), np.full(len(sizes), -1)]), np.column_stack([large[first], large[second]])])
+    total = np.where(both[:, 1] >= 0, sizes[both].sum(1), sizes[both[:, 0]])
+    order = np.argsort(total, kind="stable")
+    return total[order], both[order]
+
+
+def local_search(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Empties the least filled bins by moving and exchanging pieces with fuller ones.
 
-    Every step takes content from the emptier bin to the fuller one, so the sum of squared fills rises and the search
-    ends. A bin tries the `neighbours` fullest bins with room; after `patience` bins in a row that can't be emptied
-    the search stops.
+    A bin gives one or two pieces to any bin that is at least as full and has room, for none or one of that bin's pieces. Of
+    all such steps the one is taken that moves the most content, found by looking up every possible target's room among the
+    sums that the bin can give. So the sum of squared fills rises and the search ends: when no bin has a step left, or when
+    there are no more bins than the content needs.
     """
-    fill = [sum(lengths[i] for i in b) for b in bins]
-    under = sorted((n for n in range(len(bins)) if fill[n] < capacity), key=lambda n: fill[n])
-    failures = 0
-    for source in under:
-        if failures >= patience:
-            break
-        moved = True
-        while moved and bins[source]:
-            moved = False
-            fuller = sorted((n for n in under if n != source and fill[source] <= fill[n] < capacity and bins[n]), key=lambda n: -fill[n])
-            for target in fuller[:neighbours]:
-                step = _exchange(bins[source], bins[target], lengths, capacity - fill[target])
-                if step:
-                    given, back = step
-                    bins[source] = [i for i in bins[source] if i not in given] + list(back)
-                    bins[target] = [i for i in bins[target] if i not in back] + list(given)
-                    change = sum(lengths[i] for i in given) - sum(lengths[i] for i in back)
-                    fill[source] -= change
-                    fill[target] += change
-                    moved = True
-                if not bins[source]:
-                    break
-        failures = failures + 1 if bins[source] else 0
+    size, room = np.array(lengths, np.int64), np.array([capacity - sum(lengths[i] for i in b) for b in bins], np.int64)
+    home = np.zeros(len(size) + len(bins), np.int64)  # the bin of each piece, then each bin itself for steps that take nothing back
+    for number, members in enumerate(bins):
+        home[members] = number
+    home[len(size):] = np.arange(len(bins))
+    back = np.concatenate([size, np.zeros(len(bins), np.int64)])
+    spare = len(bins) - -(-int(size.sum()) // capacity)
+    for source in np.argsort(-room, kind="stable").tolist():
+        while spare > 0 and bins[source]:
+            totals, given = _sums(size[bins[source]])
+            rows = np.flatnonzero((room[home] > 0) & (room[home] <= room[source]) & (home != source) & (room[home] < capacity))
+            fits = np.searchsorted(totals, room[home[rows]] + back[rows], side="right") - 1
+            gain = np.where(fits >= 0, totals[fits], 0) - back[rows]
+            if not len(rows) or gain.max() <= 0:
+                break
+            best = int(np.argmax(gain))
+            target, taken = int(home[rows[best]]), int(rows[best])
+            leaving = [bins[source][i] for i in given[fits[best]].tolist() if i >= 0]
+            coming = [taken] if taken < len(size) else []
+            bins[source] = [i for i in bins[source] if i not in leaving] + coming
+            bins[target] = [i for i in bins[target] if i not in coming] + leaving
+            home[leaving], home[coming] = target, source
+            room[source] += gain[best]
+            room[target] -= gain[best]
+            spare -= not bins[source]
     return [b for b in bins if b]
 
 
@@ -126,13 +120,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_
     """
     shared_folder(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
-    schema = _fields(pieces) + "sequence_id long, offset long, _full boolean"
+    own = pieces.columns
+    pieces = pieces.select(F.struct(*own).alias("row"), F.coalesce("length", F.lit(0)).cast("long").alias("length")).checkpoint()
+    schema = _fields(pieces) + "sequence_id long, offset long, full boolean"
 
     def dealt(rows: DataFrame, turn: int) -> DataFrame:
         shards = max(1, -(-rows.count() // shard_pieces))
 
         def packed(key: tuple, table: pa.Table) -> pa.Table:
-            lengths = [x or 0 for x in table.column("length").to_pylist()]
+            lengths = table.column("length").to_pylist()
             if max(lengths, default=0) > capacity:
                 raise ValueError(f"a piece is longer than {capacity}")
             bins = local_search(best_fit(lengths, capacity), lengths, capacity)
@@ -141,14 +137,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_
             for number, members in enumerate(bins):
                 ends = np.cumsum([lengths[i] for i in members])
                 sequence[members], offset[members], full[members] = base + number, np.append(0, ends[:-1]), ends[-1] >= 0.98 * capacity
-            return table.drop_columns(["_shard"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset)).append_column("_full", pa.array(full))
+            return table.drop_columns(["shard"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset)).append_column("full", pa.array(full))
 
-        spread = F.pmod(F.xxhash64(*[c for c in rows.columns if c != "_full"]), F.lit(shards)).cast("int")
-        return rows.withColumn("_shard", spread).groupBy("_shard").applyInArrow(packed, schema)
+        # a row's place in its partition parts repeated rows
+        spread = F.pmod(F.xxhash64("row", F.monotonically_increasing_id()), F.lit(shards)).cast("int")
+        return rows.withColumn("shard", spread).groupBy("shard").applyInArrow(packed, schema)
 
     first = dealt(pieces, 1).checkpoint()
-    again = dealt(first.where("not _full").select(pieces.columns), 0)
-    return first.where("_full").unionByName(again).drop("_full")
+    again = dealt(first.where("not full").select("row", "length"), 0)
+    return first.where("full").unionByName(again).select("row.*", "sequence_id", "offset")
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
@@ -158,7 +155,7 @@ def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY)
     """
     shared_folder(docs.sparkSession)
     pieces = token_pieces(docs, tokenizer, capacity)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).checkpoint(), capacity)
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)
 
 
 def _fields(frame: DataFrame) -> str:
