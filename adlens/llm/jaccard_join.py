@@ -10,8 +10,9 @@ that have a template in common, but too much of their own before it, are no pair
 are dealt into parts, and each pair of parts is a task of its own.
 
 Documents with equal sets are one node of the graph, and a pair whose ends are already connected is not compared again.
-A task finds the members of its part that have a possible partner, then gets their sets, compares them and returns only
-links that join two groups. So neither large groups of copies nor of similar texts are written out as pairs.
+A task gathers the members of its part that possible pairs connect. The same gathering found in many blocks is kept once;
+then its sets are compared, and only links that join two groups come back. So neither large groups of copies nor of similar
+texts are written out as pairs.
 """
 
 from __future__ import annotations
@@ -284,9 +285,10 @@ def _groups(docs: DataFrame) -> DataFrame:
 
     grouped = blocks.select("shingle", "set_id", "n_shingles", "reach").distinct().join(known.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     members, task = dealt(grouped).join(single.select("set_id", "counts"), "set_id"), ["shingle", "part", "turn"]
-    partnered = members.groupBy(*task).applyInArrow(_with_partners, members.schema).checkpoint()
+    gathered = members.groupBy(*task).applyInArrow(_gatherings, "gathering long, set_id long, n_shingles long, component long, counts binary")
+    partnered = gathered.dropDuplicates(["gathering", "set_id"]).checkpoint()
     sets = _stored_sets(keyed, partnered.select("set_id").distinct().join(single, "set_id").select("row_key"))
-    links = links.unionByName(partnered.join(sets, "set_id").groupBy(*task).applyInArrow(_joining_links, "a long, b long"))
+    links = links.unionByName(partnered.join(sets, "set_id").groupBy("gathering").applyInArrow(_joining_links, "a long, b long"))
 
     number = summary.groupBy("row_key").agg(F.first("set_id").alias("set_id"), F.first("n_shingles").alias("n_shingles"))
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key")).join(number, "row_key").join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -327,14 +329,28 @@ def _possible_pairs(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return left[a], right[b]
 
 
-def _with_partners(table: pa.Table) -> pa.Table:
-    return table.take(pa.array(np.unique(np.concatenate(_possible_pairs(table)))))
+def _gatherings(table: pa.Table) -> pa.Table:
+    """The members with a possible partner, each with a number that equal gatherings of connected members share."""
+    a, b = _possible_pairs(table)
+    lowest, before = np.arange(table.num_rows), None
+    while before is None or (lowest != before).any():
+        before = lowest.copy()
+        least = np.minimum(lowest[a], lowest[b])
+        np.minimum.at(lowest, a, least)
+        np.minimum.at(lowest, b, least)
+        lowest = lowest[lowest]
+    rows = np.unique(np.concatenate([a, b]))
+    numbers = np.zeros(table.num_rows, np.uint64)
+    np.bitwise_xor.at(numbers, lowest[rows], mixed(table.column("set_id").to_numpy()[rows].view(np.uint64)))
+    return table.select(["set_id", "n_shingles", "component", "counts"]).take(pa.array(rows)).add_column(0, "gathering", pa.array(numbers[lowest[rows]].view(np.int64)))
 
 
 def _joining_links(table: pa.Table) -> pa.Table:
     """Links between similar sets, each of which joins two groups that no earlier link of this task connects."""
     ids, sets = table.column("set_id").to_pylist(), table.column("shingles").to_pylist()
-    group = np.unique(table.column("component").to_numpy(), return_inverse=True)[1].tolist()
+    component, size = table.column("component").to_numpy(), table.column("n_shingles").to_numpy()
+    every = Members(points(table.column("counts")), size, size, component, component)
+    group = np.unique(component, return_inverse=True)[1].tolist()
     above = list(range(len(group)))
 
     def top(node: int) -> int:
@@ -343,9 +359,9 @@ def _joining_links(table: pa.Table) -> pa.Table:
         return node
 
     links = []
-    for i, j in zip(*(rows.tolist() for rows in _possible_pairs(table)), strict=True):
+    for i, j in zip(*(rows.tolist() for rows in tree_pairs(every, every)), strict=True):
         x, y = top(group[i]), top(group[j])
-        if x != y and alike(sets[i], sets[j]):
+        if i < j and x != y and alike(sets[i], sets[j]):
             above[x] = y
             links.append((ids[i], ids[j]))
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
