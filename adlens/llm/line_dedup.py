@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm.storage import may_hold, shared_folder
 
-#: Shorter lines must be equal: a single word would be too much of them.
+#: Shorter lines only go if an equal one came before: a single word would be too much of them.
 NEAR_WORDS = 10
 PLACE = "struct(doc_id, row_key, line_no)"
 
@@ -28,13 +28,13 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _half_keys() -> list[Column]:
     """Keys of the halves that a line shares with any line one edit apart, of its own length or one word longer.
 
-    The first two are for first halves, the other two for last halves; null where the shorter line has too few words.
+    The first two are for first halves, the other two for last halves; null where the longer line must have too few words.
     """
     keys = []
     for side, words in ((1, "cast(floor(({base}) / 2) as int)"), (2, "cast(-ceil(({base}) / 2) as int)")):
         for number, base in enumerate(("n_words", "n_words - 1")):
             half = f"substring_index(line, ' ', {words.format(base=base)})"
-            keys.append(F.expr(f"if({base} >= {NEAR_WORDS}, xxhash64({base}, {side}, {half}), null)").alias(f"half_{side}{number}"))
+            keys.append(F.expr(f"if({base} >= {NEAR_WORDS - 1}, xxhash64({base}, {side}, {half}), null)").alias(f"half_{side}{number}"))
     return keys
 
 
@@ -71,7 +71,7 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
 
 
 def near_repeats(lines: DataFrame) -> DataFrame:
-    """line_id of each of the distinct `lines` that an earlier one equals but for one word.
+    """line_id of each of the distinct `lines` of at least `NEAR_WORDS` words that an earlier one equals but for one word.
 
     They have line_id, place, line, and whether other lines share their first and last half.
     """
@@ -82,7 +82,7 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     found = found.groupBy("line_id").agg(F.min(F.struct("partner", "kind", "word_no")).alias("m")).select("line_id", "m.*")
     others = lines.select(F.col("place").alias("partner"), F.split("line", " ").alias("theirs"))
     pairs = found.join(lines.select("line_id", F.split("line", " ").alias("ours")), "line_id").join(others, "partner")
-    return pairs.where(_one_edit()).select("line_id")
+    return pairs.where((F.size("ours") >= NEAR_WORDS) & _one_edit()).select("line_id")
 
 
 def _one_edit() -> Column:
@@ -102,11 +102,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Documents are in order of doc_id, nulls first. A line goes if an earlier line equals it, or if it has at least ten
     words and an earlier one is one word edit away. White space around a line doesn't count; blank lines stay. Null and
     empty texts pass through. Rows that agree in doc_id and text count as one document. A column named n_dropped is
-    replaced.
+    replaced; others may have any name.
     """
     shared_folder(docs.sparkSession)
-    docs = docs.drop("n_dropped").withColumn("_row_key", F.xxhash64("doc_id", "text"))
-    keyed = docs.select("doc_id", F.col("_row_key").alias("row_key"), "text")
+    docs = docs.drop("n_dropped")
+    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
     n_words = F.expr("length(line) - length(replace(line, ' ', '')) + 1")
     lines = _lines(keyed).select("doc_id", "row_key", "line_no", F.when(F.col("line") != "", F.xxhash64("line")).alias("line_id"), n_words.alias("n_words"), "line")
     written, halves = lines.where("line_id is not null"), ["half_10", "half_11", "half_20", "half_21"]
@@ -121,9 +121,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     marks = written.join(firsts.select("line_id", "place").join(near, "line_id", "left"), "line_id")
     marks = marks.select("row_key", "line_no", F.expr(f"near is not null or place < {PLACE}").alias("gone"))
     marks = marks.unionByName(lines.where("line_id is null").select("row_key", "line_no", F.lit(False).alias("gone")))
-    cuts = marks.groupBy("row_key").agg(F.array_sort(F.collect_set(F.struct("line_no", "gone"))).alias("cuts"), F.max("gone").alias("any")).where("any").select(F.col("row_key").alias("_row_key"), "cuts").checkpoint()
+    cuts = marks.groupBy("row_key").agg(F.array_sort(F.collect_set(F.struct("line_no", "gone"))).alias("cuts"), F.max("gone").alias("any")).where("any").select("row_key", "cuts").checkpoint()
     left = F.expr("array_join(filter(split(text, '\n'), (x, i) -> not cuts[i].gone), '\n')")
-    touched = may_hold(cuts.select("_row_key"), "_row_key")
-    joined = docs.where(touched).join(cuts, "_row_key", "left").unionByName(docs.where(~touched), allowMissingColumns=True)
-    names = [F.when(F.col("cuts").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "_row_key"]
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("own"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    touched = may_hold(cuts.select("row_key"), "row_key")
+    joined = rows.where(touched).join(cuts, "row_key", "left").unionByName(rows.where(~touched), allowMissingColumns=True)
+    text = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(left).alias("text")
+    names = [text if c == "text" else F.col(f"own.`{c}`") for c in docs.columns]
     return joined.select(*names, F.coalesce(F.expr("size(filter(cuts, x -> x.gone))"), F.lit(0)).alias("n_dropped"))

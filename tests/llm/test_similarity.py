@@ -74,14 +74,14 @@ def test_texts_on_one_template(spark):
     test_components_match_brute_force(spark, [*enumerate(texts), (3, texts[3]), (None, texts[5])])
 
 
-def one_edit(a, b):
-    if a == b:
+def repeats(later, earlier):
+    if later == earlier:
         return True
-    short, long = sorted((a, b), key=len)
-    if len(short) < NEAR_WORDS or len(long) - len(short) > 1:
+    short, long = sorted((later, earlier), key=len)
+    if len(later) < NEAR_WORDS or len(long) - len(short) > 1:
         return False
     if len(short) == len(long):
-        return sum(x != y for x, y in zip(a, b)) == 1
+        return sum(x != y for x, y in zip(later, earlier)) == 1
     return any(long[:i] + long[i + 1:] == short for i in range(len(long)))
 
 
@@ -94,7 +94,7 @@ def test_lines_match_brute_force(spark):
         kept = []
         for line in text.split("\n"):
             words = line.strip(" \t\r").split(" ")
-            if words == [""] or not any(one_edit(words, s) for s in seen):
+            if words == [""] or not any(repeats(words, s) for s in seen):
                 kept.append(line)
             if words != [""]:
                 seen.append(words)
@@ -104,3 +104,13 @@ def test_lines_match_brute_force(spark):
     assert sorted((r.doc_id, r.text) for r in got.collect()) == [*want, (900, None)]
     assert "Python" not in got._jdf.queryExecution().toString()
     assert drop_repeated_lines(frame.limit(0)).count() == 0
+
+
+def test_one_word_fewer_before(spark):
+    """A ten-word line goes after the same one less a word; a nine-word line stays after a longer one."""
+    ten = "a b c d e f g h i j"
+    docs = [(1, "a b c d f g h i j", 7, 8, 9), (2, f"{ten}\nnew", 7, 8, 9), (3, "a b c d e f g h i", 7, 8, 9)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, cuts int, row_key int, own int")
+    got = drop_repeated_lines(frame)
+    assert got.columns == [*frame.columns, "n_dropped"]
+    assert sorted(map(tuple, got.collect())) == [(1, docs[0][1], 7, 8, 9, 0), (2, "new", 7, 8, 9, 1), (3, docs[2][1], 7, 8, 9, 0)]
