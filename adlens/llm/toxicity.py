@@ -144,6 +144,17 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([part.column("toxic"), part.column("weight"), *(pa.array(x, pa.binary()) for x in (numbers, lengths, features))], ["toxic", "weight", "words", "sentences", "features"])
 
 
+def _stored(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The 32-bit numbers in each chunk of a binary column, all rows in a run and not copied."""
+    runs = []
+    for chunk in column.cast(pa.large_binary()).chunks:
+        _, offsets, values = chunk.buffers()
+        if len(chunk) and values is not None:
+            at = np.frombuffer(offsets, np.int64)[chunk.offset:chunk.offset + len(chunk) + 1]
+            runs.append(np.frombuffer(values, np.uint8)[at[0]:at[-1]].view(np.int32))
+    return runs
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> Sample:
     """About `per_label` documents of either label, chosen by a hash of doc_id. Tasks number the words; no text reaches the driver.
 
@@ -160,14 +171,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_
     rows = texts.join(F.broadcast(chosen), "doc_id").select("toxic", "weight", "text")  # chosen is as small as the sample
     found = rows.mapInArrow(_numbered, "toxic int, weight double, words binary, sentences binary, features binary").toArrow()
 
-    def joined(column: str) -> np.ndarray:
-        return np.frombuffer(b"".join(found.column(column).to_pylist()), np.int32)
-
-    known_words = joined("features").reshape(-1, 5)
+    nothing = np.zeros(0, np.int32)
+    known_words = np.concatenate([nothing, *_stored(found.column("features"))]).reshape(-1, 5)
     names, first = np.unique(known_words[:, 0], return_index=True)
-    sizes = np.array([len(x) // 4 for x in found.column("sentences").to_pylist()], np.int64)
-    sentences, documents = (np.concatenate([[0], np.cumsum(x)]).astype(np.int64) for x in (joined("sentences"), sizes))
-    codes = np.searchsorted(names, joined("words")).astype(np.int32)
+    codes = np.concatenate([nothing, *(np.searchsorted(names, x).astype(np.int32) for x in _stored(found.column("words")))])
+    sizes = pc.binary_length(found.column("sentences")).to_numpy() // 4
+    sentences, documents = (np.concatenate([[0], np.cumsum(x, dtype=np.int64)]) for x in (np.concatenate([nothing, *_stored(found.column("sentences"))]), sizes))
     return Sample(known_words[first, 1:].astype(np.int64), codes, sentences, documents, found.column("toxic").to_numpy(), found.column("weight").to_numpy())
 
 
