@@ -7,9 +7,11 @@ doesn't show, and lays the rest out.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,18 +21,22 @@ from adlens.llm.text import chunks
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+)>?""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 CSS_ASIDE = re.compile(r"""/\*.*?(?:\*/|\Z)|"[^"\n]*"|'[^'\n]*'""", re.DOTALL)
 STYLE_SHEET = re.compile(r"<style([^>]*)>(.*?)</style", re.DOTALL | re.IGNORECASE)
 SHOWING = re.compile(r"(?<![\w-])(display|visibility)\s*:\s*([\w-]+)\s*(!?)", re.IGNORECASE)
-SIMPLE_SELECTOR = re.compile(r"[.#]?[a-zA-Z][\w-]*")
+#: One element's part of a selector, after ">" if its parent must match the part before.
+SELECTOR_PART = re.compile(r">?(?:\*|[a-zA-Z][\w-]*)?(?:[.#][\w-]+)*")
 
 #: What a head may hold; anything else ends it.
 IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template head html".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW_TEXT = frozenset("script style textarea title".split())
-UNSEEN = frozenset("head script style template noscript title datalist iframe object audio video canvas svg".split())
+UNSEEN = frozenset("head script style template noscript title datalist iframe object audio video canvas defs symbol desc metadata".split())
+#: Input fields that show no value as text.
+VALUELESS = frozenset("hidden checkbox radio password file image color range".split())
 BLOCKS = frozenset("address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form header hgroup html legend main menu nav ol pre search section summary ul table caption option".split())
+#: Other elements that start a line; "text" is a label in a drawing.
+LINES = frozenset("li tr br text".split())
 #: Blocks that stand apart by an empty line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr".split())
 #: An opening tag ends these open elements, unless one of the borders lies between.
@@ -43,6 +49,8 @@ ENDS |= dict.fromkeys(("thead", "tbody", "tfoot"), (frozenset({"thead", "tbody",
 ENDS |= {"body": (frozenset({"head"}), frozenset())}
 #: Wider cells are set as they are, so one long cell doesn't widen its whole column.
 COLUMN_WIDTH = 60
+#: Most rows that a cell can cover.
+MOST_ROWS = 65_534
 
 
 @dataclass
@@ -56,13 +64,16 @@ def parse(html: str) -> Element:
     """The page as a tree. Unknown, unclosed and stray tags are tolerated."""
     root = Element("html", {})
     path, at = [root], 0
-    open_tags = {"html": 1}  # how many of each tag are open, so that a stray end tag costs no search
+    depths: dict[str, list[int]] = {}  # where each tag is open below the root, so that no tag costs a search
 
     def close(depth: int) -> None:
         for element in path[depth:]:
-            open_tags[element.tag] -= 1
+            depths[element.tag].pop()
         del path[depth:]
 
+    def deepest(tags: Iterable[str]) -> int:
+        return max((depths[t][-1] for t in tags if depths.get(t)), default=0)
+
     while match := TOKEN.search(html, at):
         if match.start() > at:
             if path[-1].tag == "head" and html[at:match.start()].strip():
@@ -73,9 +84,8 @@ def parse(html: str) -> Element:
             continue
         tag = match[2].lower()
         if match[1]:
-            if tag != "html" and open_tags.get(tag):
-                depth = next(i for i in range(len(path) - 1, -1, -1) if path[i].tag == tag)
-                if tag in ("table", "body") or not any(e.tag in ("td", "th") for e in path[depth + 1:]):
+            if depth := deepest([tag]):
+                if tag in ("table", "body") or deepest(("td", "th")) <= depth:
                     close(depth)
             elif tag == "br":
                 path[-1].children.append(Element("br", {}))
@@ -83,15 +93,9 @@ def parse(html: str) -> Element:
         if path[-1].tag == "head" and tag not in IN_HEAD:
             close(len(path) - 1)
         ends, borders = ENDS.get(tag, (frozenset(), frozenset()))
-        if any(open_tags.get(e) for e in ends):
-            lowest = None
-            for depth in range(len(path) - 1, 0, -1):
-                if path[depth].tag in borders:
-                    break
-                if path[depth].tag in ends:
-                    lowest = depth
-            if lowest:
-                close(lowest)
+        if ends and deepest(ends) > (border := deepest(borders)):
+            inside = (depths[e][bisect_right(depths[e], border):] for e in ends if depths.get(e) and depths[e][-1] > border)
+            close(min(found[0] for found in inside))
         attributes = {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(match[3])} if match[3].strip(" /") else {}
         if tag == "html":
             root.attributes |= attributes
@@ -104,52 +108,93 @@ def parse(html: str) -> Element:
             element.children.append(html[at:stop])
             at = (html.find(">", stop) + 1 or len(html)) if end else stop
         elif tag not in VOID:
+            depths.setdefault(tag, []).append(len(path))
             path.append(element)
-            open_tags[tag] = open_tags.get(tag, 0) + 1
     if path[-1].tag == "head" and html[at:].strip():
         close(len(path) - 1)
     path[-1].children.append(html[at:])
     return root
 
 
-def hiding_selectors(html: str) -> frozenset[str]:
-    """Tags, .classes and #ids that the page's own style sheets hide on a desktop screen; compound selectors are ignored.
+class Place(NamedTuple):
+    """What an element takes over from those around it.
 
-    Of a selector's rules the last one counts, or the last important one.
+    `above` and `parent` have a bit for each selector part that an element around it, or the nearest one, matches.
     """
-    found: dict[tuple[str, str], tuple[bool, bool]] = {}
 
-    def note(selectors: str, declarations: str) -> None:
-        for name, value, important in SHOWING.findall(declarations):
-            for selector in map(str.strip, selectors.split(",")):
-                key = selector, name.lower()
-                if SIMPLE_SELECTOR.fullmatch(selector) and (important or not found.get(key, (False, False))[1]):
-                    found[key] = value.lower() in ("none", "hidden", "collapse"), bool(important)
+    literal: bool = False
+    shown: bool = True
+    above: int = 0
+    parent: int = 0
+
 
-    if "none" in html.lower() or "hidden" in html.lower():
+class StyleRules:
+    """The display and visibility that a page's style sheets set on a desktop screen.
+
+    Selectors may name tags, classes, ids, parents and ancestors; rules with other selectors are ignored.
+    """
+
+    def __init__(self, html: str) -> None:
+        self.parts: dict[str, list[tuple[int, frozenset[str]]]] = {}  # numbered, by one of the names that they ask for
+        self.before: list[str] = []  # how each part hangs on the part before: "" for none, " " or ">"
+        self.declared: dict[int, list[tuple[tuple[int, ...], str, str]]] = {}  # by a selector's last part
+        if re.search("none|hidden|collapse", html, re.IGNORECASE):
+            self._read(html)
+
+    def _read(self, html: str) -> None:
         for given, sheet in STYLE_SHEET.findall(html):
             media = next((m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(given) if m[1].lower() == "media"), "")
             open_blocks = [("", holds(unescape(media)))]  # selectors of each open block, and whether it applies
             for text, brace in re.findall(r"([^{}]*)([{}])", CSS_ASIDE.sub(" ", sheet)):
                 selectors, applies = open_blocks[-1]
                 before, _, start = text.rpartition(";") if brace == "{" else (text, "", "")
-                if applies:
-                    note(selectors, before)
+                if applies and (found := SHOWING.findall(before)):
+                    for selector in selectors.split(","):
+                        self._add(selector, found)
                 start = start.strip()
                 if brace == "}":
                     del open_blocks[max(1, len(open_blocks) - 1):]
                 elif start.startswith("@"):
                     open_blocks.append((selectors, applies and (start[:6].lower() != "@media" or holds(start[6:]))))
                 else:
-                    open_blocks.append((f"{selectors} {start}" if selectors else start, applies))
-    return frozenset(selector for (selector, _), (hides, _) in found.items() if hides)
-
+                    open_blocks.append((start, applies and not selectors))  # rules within rules are ignored
 
-def visible(element: Element, hiding: frozenset[str]) -> bool:
-    given = element.attributes
-    if element.tag in UNSEEN or "hidden" in given or HIDING_STYLE.search(given.get("style", "")):
-        return False
-    return not hiding or not hiding & {element.tag, f"#{given.get('id', '')}", *(f".{c}" for c in given.get("class", "").split())}
+    def _add(self, selector: str, found: list[tuple[str, str, str]]) -> None:
+        parts = re.sub(r"\s*>\s*", " >", selector.strip()).split()
+        if not parts or parts[0][0] == ">" or not all(p != ">" and SELECTOR_PART.fullmatch(p) for p in parts):
+            return
+        weight = [0, 0, 0]
+        for i, part in enumerate(parts):
+            names = [n if n[0] in ".#" else n.lower() for n in re.findall(r"\*|[.#]?[\w-]+", part)]
+            for name in names:
+                if name != "*":
+                    weight["#.".find(name[0]) % 3] += 1  # ids, classes, tags
+            self.parts.setdefault(names[-1], []).append((len(self.before), frozenset(names)))
+            self.before.append("" if i == 0 else ">" if part[0] == ">" else " ")
+        self.declared[len(self.before) - 1] = [((bool(mark), 0, *weight, len(self.before), k), name.lower(), value.lower()) for k, (name, value, mark) in enumerate(found)]
+
+    def enter(self, element: Element, around: Place) -> Place | None:
+        """The place of what `element` holds, or None if nothing in it shows. Inline styles go before style sheets."""
+        given, matched = element.attributes, 0
+        if element.tag in UNSEEN:
+            return None
+        literal = around.literal or element.tag in ("pre", "textarea")
+        if not self.parts and "style" not in given and "hidden" not in given:
+            return around if literal == around.literal else around._replace(literal=literal)
+        rules = [((True, 1, k) if mark else (False, 1, k), name.lower(), value.lower()) for k, (name, value, mark) in enumerate(SHOWING.findall(given.get("style", "")))]
+        if self.parts:
+            names = {"*", element.tag, f"#{given.get('id', '')}", *(f".{c}" for c in given.get("class", "").split())}
+            for number, needed in (part for name in names for part in self.parts.get(name, ())):
+                before = self.before[number]
+                if needed <= names and (not before or (around.parent if before == ">" else around.above) >> number - 1 & 1):
+                    matched |= 1 << number
+                    rules += self.declared.get(number, ())
+        styles = {"display": "none" if "hidden" in given else "", "visibility": "inherit"}
+        styles |= {name: value for _, name, value in sorted(rules)}
+        if styles["display"] == "none":
+            return None
+        shown = around.shown if styles["visibility"] in ("inherit", "unset") else styles["visibility"] not in ("hidden", "collapse")
+        return Place(literal, shown, around.above | matched, matched)
 
 
 class Page:
@@ -183,6 +228,26 @@ class Page:
         return "".join(self.parts)
 
 
+class Table:
+    """Rows of cell texts. A cell that covers more rows or columns leaves the other places empty."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[str]] = []
+        self.covered: dict[int, int] = {}  # the last row that a cell further up covers, by column
+
+    def add(self, text: str, attributes: dict[str, str]) -> None:
+        if not self.rows:
+            self.rows.append([])
+        row, number = self.rows[-1], len(self.rows) - 1
+        while self.covered.get(len(row), -1) >= number:
+            row.append("")
+        columns, rows = (int(x) if re.fullmatch(r"\d{1,5}", x, re.ASCII) else 1 for x in (attributes.get("colspan", ""), attributes.get("rowspan", "")))
+        for k in range(max(1, min(columns, 50))):
+            if rows != 1:  # 0 stands for all rows that follow
+                self.covered[len(row)] = number + (rows or MOST_ROWS) - 1
+            row.append("" if k else text)
+
+
 def aligned(rows: list[list[str]]) -> str:
     """Table rows as lines, with columns that start at the same place."""
     widths: dict[int, int] = {}
@@ -199,19 +264,25 @@ def aligned(rows: list[list[str]]) -> str:
 
 def render(html: str) -> str:
     """All visible text of a page. Blocks start lines, items get markers and indents, table cells line up."""
-    hiding = hiding_selectors(html)
+    rules = StyleRules(html)
     pages, tables, numbers = [Page()], [], []
-    stack: list[tuple[str, Element | str, bool]] = [("enter", parse(html), False)]
+    stack: list[tuple[str, Element | str, Place]] = [("enter", parse(html), Place())]
     while stack:
-        step, node, literal = stack.pop()
+        step, node, place = stack.pop()
         page = pages[-1]
         if isinstance(node, str):
-            page.write(unescape(node) if "&" in node else node, literal)
+            if place.shown:
+                page.write(unescape(node) if "&" in node else node, place.literal)
             continue
         tag = node.tag
-        breaks = 2 if tag in SPACED else 1 if tag in BLOCKS or tag in ("li", "tr", "br") else 0
+        breaks = 2 if tag in SPACED else 1 if tag in BLOCKS or tag in LINES else 0
         if step == "enter":
-            if not visible(node, hiding):
+            inner = rules.enter(node, place)
+            if inner is None:
+                continue
+            if tag == "input":
+                if inner.shown and node.attributes.get("type", "").lower() not in VALUELESS:
+                    page.write(f" {node.attributes.get('value', '')} ")
                 continue
             if tag == "br":
                 page.end_line(min(2, page.breaks + 1))
@@ -219,17 +290,16 @@ def render(html: str) -> str:
             if breaks:
                 page.end_line(1 if tag in ("ul", "ol") and numbers else breaks)
             if tag == "table":
-                tables.append([])
+                tables.append(Table())
             elif tag == "tr" and tables:
-                tables[-1].append([])
+                tables[-1].rows.append([])
             elif tag in ("ul", "ol", "menu"):
                 start = node.attributes.get("start", "1")
                 numbers.append(int(start) if tag == "ol" and re.fullmatch(r"\d{1,9}", start, re.ASCII) else 1 if tag == "ol" else None)
             if tag == "li" or tag in ("td", "th") and tables:
                 pages.append(Page())
-            stack.append(("leave", node, literal))
-            literal = literal or tag in ("pre", "textarea")
-            stack += [("enter", child, literal) for child in reversed(node.children)]
+            stack.append(("leave", node, place))
+            stack += [("enter", child, inner) for child in reversed(node.children)]
             continue
         if tag == "li":
             text = pages.pop().text().strip("\n")
@@ -239,13 +309,9 @@ def render(html: str) -> str:
             if text:
                 pages[-1].literal(marker + text.replace("\n", "\n" + " " * len(marker)))
         elif tag in ("td", "th") and tables:
-            text = pages.pop().text().strip("\n")
-            if not tables[-1]:
-                tables[-1].append([])
-            span = node.attributes.get("colspan", "1")
-            tables[-1][-1] += [text, *[""] * (min(int(span), 50) - 1 if re.fullmatch(r"\d{1,4}", span, re.ASCII) and int(span) else 0)]
+            tables[-1].add(pages.pop().text().strip("\n"), node.attributes)
         elif tag == "table":
-            if text := aligned(tables.pop()):
+            if text := aligned(tables.pop().rows):
                 pages[-1].literal(text)
         elif tag in ("ul", "ol", "menu"):
             numbers.pop()

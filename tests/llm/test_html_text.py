@@ -1,6 +1,7 @@
 """Page rendering on small pages made up for the test."""
 
 import html as entities
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,6 +45,41 @@ def test_hiding_rules_for_other_media_do_not_count():
     assert not shown("@media (min-width:600px) and (400px <= width <= 2000px){.nav{visibility:hidden}}") and not shown(".nav{display:none!important}.nav{display:block}")
 
 
+def test_inline_styles_go_before_style_sheets():
+    sheet = "<style>.x{display:none} .y{display:none!important} #z{display:block} p{display:none}</style>"
+    assert render(sheet + "<p class=x style='display:block'>a<p class=y style='display:block'>b<p id=z>c<p>d") == "a\n\nc"
+    assert render("<p style='--display:none'>a<p style='display:none;display:block'>b") == "a\n\nb"
+
+
+def test_visible_children_of_hidden_blocks():
+    assert render("<div style='visibility:hidden'>a<p>b<p style='visibility:visible'>c <b>d</b></div>e") == "c d\n\ne"
+    assert render("<div style='display:none'>a<p style='display:block'>b</div>e") == "e"
+
+
+def test_selectors_with_several_parts():
+    def shown(selector):
+        return "item" in render(f"<style>{selector}{{display:none}}</style><div class='menu top'><ul><li class=x id=n>item</ul></div>")
+
+    assert not any(map(shown, [".menu .x", "div.menu.top li", "ul>li", ".menu > ul > #n", "* li", "b, UL .x", "li.x#n"]))
+    assert all(map(shown, [".menu > .x", ".x .menu", "ol li", "li.y", ".x:hover", ".x + li", "> li", "ul > ", "b .x, i"]))
+
+
+def test_cells_over_several_rows():
+    page = "<table><tr><td rowspan=2>a<td>b<td rowspan=0>c<tr><td>d<tr><td>e<td>f</table>"
+    assert render(page) == "a  b  c\n   d\ne  f"
+
+
+def test_drawings_and_input_fields():
+    assert render("<p>a<svg><title>t</title><defs><text>no</text></defs><text>b</text><text>c</text></svg>") == "a\nb\nc"
+    assert render("Name<input value='Ann &amp; Bo'><input type=hidden value=k><input type=submit value=Send>") == "Name Ann & Bo Send"
+
+
+def test_unclosed_tags_take_linear_time():
+    start = time.process_time()
+    assert render("<b>" * 40_000 + "<p>x" * 20_000).count("x") == 20_000
+    assert time.process_time() - start < 5
+
+
 def test_entities_and_preformatted():
     assert render("<pre>a  b\n c</pre>x &lt; y &amp; z") == "a  b\n c\n\nx < y & z"
 
