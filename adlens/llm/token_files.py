@@ -25,7 +25,7 @@ HASH = np.uint64(0x9E3779B97F4A7C15)
 
 
 def compress(ids: np.ndarray, at: np.ndarray, first_rule: int, least: int = 16, at_once: int = 4096,
-             gain: float = 0.05) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+             gain: float = 0.02) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(symbols, their offsets for each document, rules): rule k writes symbol `first_rule + k` for a pair of symbols.
 
     Each pass replaces up to `at_once` of the most frequent pairs that a third of the positions shows `least` times or
@@ -85,6 +85,26 @@ def expand(symbols: np.ndarray, ends: np.ndarray, rules: np.ndarray, first_rule:
     return pool[segments(starts[symbols], lengths)], np.concatenate([[0], np.cumsum(lengths)])[ends]
 
 
+def decode(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int, start: int = 0, stop: int | None = None) -> np.ndarray:
+    """The ids from `start` to `stop` that one document's symbols stand for.
+
+    The rules' expansion lengths tell where each symbol's ids lie, so only symbols that reach into the range are opened.
+    """
+    sizes = np.concatenate([np.ones(first_rule, np.int64), lengths])
+    ends = np.cumsum(sizes[symbols])
+    total = int(ends[-1]) if len(ends) else 0
+    start, stop = min(start, total), total if stop is None else min(stop, total)
+    ids, at = np.zeros(max(0, stop - start), np.uint32), ends - sizes[symbols]
+    while len(symbols):
+        inside = (at < stop) & (at + sizes[symbols] > start)
+        symbols, at = symbols[inside], at[inside]
+        plain = symbols < first_rule
+        ids[at[plain] - start] = symbols[plain]
+        pairs, at = rules[symbols[~plain].astype(np.int64) - first_rule], at[~plain]
+        symbols, at = pairs.ravel(), np.stack([at, at + sizes[pairs[:, 0]]], 1).ravel()
+    return ids
+
+
 def binaries(ids: np.ndarray, at: np.ndarray) -> pa.Array:
     """One binary value of little-endian unsigned 32-bit ids for each document or piece."""
     return pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer((at * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
@@ -110,17 +130,44 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
                 pa.array([ends.astype("<i8").tobytes()]), pa.array([symbols.astype(width).tobytes()]), pa.array([rules.astype("<u4").tobytes()]), pa.array([lengths.astype("<u4").tobytes()]),
             ], ["block", "n_tokens", "first_rule", "doc_ids", "ends", "symbols", "rules", "lengths"])
 
-    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # Spark samples the range keys to the driver: the start of a text is enough to split a repeated doc_id
+    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id", F.substring("text", 1, 32)).sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(blocks, BLOCKS).write.option("compression", "zstd").parquet(path)
 
 
+def _block(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Symbols, their offsets for each document, and rules of a stored block."""
+    rules = np.frombuffer(row["rules"], "<u4").reshape(-1, 2)
+    width = np.uint16 if row["first_rule"] + len(rules) <= 1 << 16 else np.uint32
+    return np.frombuffer(row["symbols"], width), np.frombuffer(row["ends"], "<i8"), rules
+
+
+def read_document(spark: SparkSession, path: str, doc_id: int, start: int = 0, stop: int | None = None) -> DataFrame:
+    """The ids of one document from `start` to `stop`, without decoding any other; a row for each document of that doc_id.
+
+    `n_tokens` counts the ids returned. A range beyond the document's end is cut there; an unknown doc_id gives no row.
+    """
+    if start < 0 or stop is not None and stop < start:
+        raise ValueError("a range must start at 0 or later and not end before its start")
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            symbols, ends, rules = _block(row)
+            lengths = np.frombuffer(row["lengths"], "<u4").astype(np.int64)
+            for place in (i for i, x in enumerate(row["doc_ids"]) if x == doc_id):
+                ids = decode(symbols[ends[place]:ends[place + 1]], rules, lengths, row["first_rule"], start, stop)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([doc_id], pa.int64()), pa.array([row["block"]]), pa.array([place], pa.int32()), pa.array([len(ids)]), binaries(ids, np.array([0, len(ids)])),
+                ], ["doc_id", "block", "place", "n_tokens", "ids"])
+
+    return spark.read.parquet(path).where(F.array_contains("doc_ids", F.lit(doc_id).cast("long"))).mapInArrow(found, DOCUMENTS)
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per document with its ids; (block, place) follows the order of writing."""
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            rules = np.frombuffer(row["rules"], "<u4").reshape(-1, 2)
-            width = np.uint16 if row["first_rule"] + len(rules) <= 1 << 16 else np.uint32
-            ids, at = expand(np.frombuffer(row["symbols"], width), np.frombuffer(row["ends"], "<i8"), rules, row["first_rule"])
+            ids, at = expand(*_block(row), row["first_rule"])
             n = len(at) - 1
             yield pa.RecordBatch.from_arrays([
                 pa.array(row["doc_ids"], pa.int64()), pa.array(np.full(n, row["block"])), pa.array(np.arange(n, dtype=np.int32)), pa.array(np.diff(at)), binaries(ids, at),

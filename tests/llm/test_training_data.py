@@ -24,6 +24,11 @@ def test_ids_and_files_round_trip(spark, tmp_path):
     rows = token_files.read_token_files(spark, f"file://{tmp_path}/ids").orderBy("block", "place").collect()
     want = sorted(((d, t) for d, t, _ in ODD), key=lambda x: (x[0] is not None, x[0] or 0, x[1] or ""))
     assert [(r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in rows] == [(d, library_ids(t)) for d, t in want]
+    for doc_id in {d for d, _ in want if d is not None}:
+        for start, stop in ((0, None), (1, 3), (2, 1 << 40)):
+            alone = token_files.read_document(spark, f"file://{tmp_path}/ids", doc_id, start, stop).orderBy("block", "place").collect()
+            assert [np.frombuffer(r.ids, "<u4").tolist() for r in alone] == [library_ids(t)[start:stop] for d, t in want if d == doc_id]
+    assert token_files.read_document(spark, f"file://{tmp_path}/ids", -77).count() == 0
 
 
 def test_repeated_pairs_shrink():
@@ -32,6 +37,10 @@ def test_repeated_pairs_shrink():
     assert len(symbols) < len(ids) / 5
     again, offsets = token_files.expand(symbols, ends, rules, 50_000)
     assert (again == ids).all() and (offsets == at).all()
+    _, lengths = token_files.expansions(rules, 50_000)
+    for start, stop in ((0, None), (1000, 1007), (0, 1), (len(ids), None), (5, 5)):
+        part = token_files.decode(symbols[:ends[1]], rules, lengths, 50_000, start, stop)
+        assert part.tolist() == ids[:at[1]][start:stop].tolist()
 
 
 def test_packing(spark):
