@@ -1,86 +1,31 @@
 """Reporting views: channel cost KPIs, campaign performance and cohort LTV.
 
-Each report exists twice on purpose: as a DataFrame function (for jobs and
-tests) and as SQL text over stored table names (for catalog views that must
-follow later table refreshes, see ``adlens.plans.batch.publish_reporting_views``).
+Each view is SQL text with its tables as ``{placeholders}``. ``adlens.plans.batch.publish_reporting_views``
+fills in the names of stored tables, so that the views follow later refreshes; ``spark.sql(text, name=rows)``
+runs the same text over DataFrames.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from adlens.functions.kpi import ratio_or_null, ratio_or_zero
 from adlens.operators.clean import SILVER_CTES_SQL
 from adlens.operators.metrics import GOLD_CTES_SQL
 
-
-def channel_cost_kpis(channel_daily: DataFrame) -> DataFrame:
-    """Channel-day KPIs plus cost per click and cost-to-revenue ratio (NULL when undefined)."""
-    return channel_daily.select(
-        "date", "channel", "spend_usd", "impressions", "clicks", "ctr", "revenue_usd", "roas",
-        ratio_or_null("spend_usd", "clicks").alias("cpc_estimate"),
-        ratio_or_null("spend_usd", "revenue_usd").alias("cost_to_revenue_ratio"))
-
-
-def campaign_performance(campaign_daily: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Campaign-day KPIs labelled with the campaign's name and channel.
-
-    Inner match on campaign id: unknown or NULL campaigns drop out, and an id
-    listed n times in the master data yields n copies of each of its KPI rows
-    (which were already repeated n times by the campaign-day table).
-    """
-    labels = campaigns.where(F.col("campaign_id").isNotNull()).select(
-        "campaign_id", "campaign_name", "channel")
-    return (campaign_daily.drop("channel").join(labels, "campaign_id", "inner")
-            .select("date", "campaign_id", "campaign_name", "channel", "spend_usd",
-                    "impressions", "clicks", "ctr", "revenue_usd", "roas"))
-
-
-def cohort_ltv(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per sign-up week and first-touch channel: sign-ups, buyers, revenue, LTV per buyer.
-
-    Every order of a customer counts, whatever its date; orders of
-    non-customers drop out; a customer listed twice counts its orders twice.
-    Orders are summed per user before the join, and the two distinct counts
-    are taken by grouping first by (week, channel, user), so no row-level
-    fan-out or multi-distinct expansion reaches the shuffle.
-    """
-    per_user = (orders.where(F.col("user_id").isNotNull())
-                .groupBy("user_id").agg(F.sum("revenue_usd").alias("user_revenue")))
-    members = customers.select(
-        F.date_trunc("week", F.col("signup_date")).alias("signup_week"),
-        F.col("first_touch_channel").alias("channel"),
-        "user_id")
-    per_member = (members.join(per_user, "user_id", "left")
-                  .groupBy("signup_week", "channel", "user_id")
-                  .agg(F.sum("user_revenue").alias("revenue_usd"),
-                       F.max(F.col("user_revenue").isNotNull()).alias("bought")))
-    g = (per_member.groupBy("signup_week", "channel")
-         .agg(F.count("user_id").alias("signups"),
-              F.count(F.when(F.col("bought") & F.col("user_id").isNotNull(), True)).alias("buyers"),
-              F.sum("revenue_usd").alias("revenue_usd")))
-    return (g.select("signup_week", "channel", "signups", "buyers", "revenue_usd",
-                     ratio_or_zero("revenue_usd", "buyers").alias("ltv_per_buyer"))
-            .orderBy(F.col("signup_week").desc_nulls_last(), F.col("channel").asc_nulls_last()))
-
-
-# View bodies over stored tables; {schema} is the catalog schema holding them.
-
-CHANNEL_KPIS_VIEW_SQL = """
+CHANNEL_COST_KPIS_VIEW = """
 SELECT date, channel, spend_usd, impressions, clicks, ctr, revenue_usd, roas,
        CASE WHEN clicks > 0 THEN spend_usd / clicks END AS cpc_estimate,
        CASE WHEN revenue_usd > 0 THEN spend_usd / revenue_usd END AS cost_to_revenue_ratio
-FROM {schema}.channel_daily_gold
+FROM {channel_daily}
 """
 
-_CAMPAIGN_PERFORMANCE = """
-SELECT date, campaign_id, names.campaign_name, names.channel, spend_usd, impressions, clicks, ctr,
-       revenue_usd, roas
-FROM {names} AS names JOIN {kpis} AS kpis USING (campaign_id)
+# Unknown and NULL campaigns drop out; a campaign listed n times labels each of its rows n times.
+CAMPAIGN_PERFORMANCE_VIEW = """
+SELECT k.date, k.campaign_id, c.campaign_name, c.channel, k.spend_usd, k.impressions, k.clicks, k.ctr, k.revenue_usd, k.roas
+FROM {campaign_daily} AS k
+JOIN {campaigns} AS c ON k.campaign_id = c.campaign_id
 """
 
+# Every order of a customer counts, whatever its date; a customer listed twice counts its orders twice.
 # Orders are summed per user before customers are joined, and users are grouped before
 # they are counted: no row fans out and nothing is counted distinct.
-_COHORT_LTV = """
+COHORT_LTV_VIEW = """
 WITH buyers AS (SELECT user_id, SUM(revenue_usd) AS paid, 1 AS bought FROM {orders} GROUP BY user_id),
 members AS (
   SELECT CAST(date_trunc('week', signup_date) AS TIMESTAMP) AS signup_week,
@@ -94,20 +39,9 @@ GROUP BY signup_week, channel
 ORDER BY signup_week DESC NULLS LAST, channel ASC NULLS LAST
 """
 
-CAMPAIGN_PERFORMANCE_VIEW_SQL = _CAMPAIGN_PERFORMANCE.format(
-    names="{schema}.campaigns_silver", kpis="{schema}.daily_channel_metrics_gold")
-LTV_BY_COHORT_VIEW_SQL = _COHORT_LTV.format(orders="{schema}.orders_silver", customers="{schema}.customers_silver")
-
 # Reference SQL (DuckDB) over the raw tables.
 
-CHANNEL_COST_KPIS_SQL = f"""WITH {GOLD_CTES_SQL}
-SELECT date, channel, spend_usd, impressions, clicks, ctr, revenue_usd, roas,
-       CASE WHEN clicks > 0 THEN spend_usd / clicks END AS cpc_estimate,
-       CASE WHEN revenue_usd > 0 THEN spend_usd / revenue_usd END AS cost_to_revenue_ratio
-FROM channel_daily"""
-
-CAMPAIGN_PERFORMANCE_SQL = f"WITH {GOLD_CTES_SQL}" + _CAMPAIGN_PERFORMANCE.format(
-    names="campaigns_silver", kpis="campaign_daily")
+CHANNEL_COST_KPIS_SQL = f"WITH {GOLD_CTES_SQL}" + CHANNEL_COST_KPIS_VIEW.format(channel_daily="channel_daily")
 
-COHORT_LTV_SQL = f"WITH {SILVER_CTES_SQL}," + _COHORT_LTV.format(
+COHORT_LTV_SQL = f"WITH {SILVER_CTES_SQL}," + COHORT_LTV_VIEW.format(
     orders="orders_silver", customers="customers_silver").replace("WITH buyers", "buyers", 1)

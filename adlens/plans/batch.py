@@ -50,12 +50,21 @@ SILVER_TABLES = {
                       lambda: date_is_bad("order_date")),
 }
 
-# Reporting view -> SQL body over the stored tables of a schema.
+# Reporting view -> its SQL, with the tables that it reads as placeholders.
 REPORTING_VIEWS = {
-    "vw_channel_kpis": reports.CHANNEL_KPIS_VIEW_SQL,
-    "vw_campaign_performance": reports.CAMPAIGN_PERFORMANCE_VIEW_SQL,
-    "vw_ltv_by_cohort": reports.LTV_BY_COHORT_VIEW_SQL,
+    "vw_channel_kpis": reports.CHANNEL_COST_KPIS_VIEW,
+    "vw_campaign_performance": reports.CAMPAIGN_PERFORMANCE_VIEW,
+    "vw_ltv_by_cohort": reports.COHORT_LTV_VIEW,
 }
+VIEW_TABLES = {"campaigns": "campaigns_silver", "customers": "customers_silver", "orders": "orders_silver",
+               "campaign_daily": CAMPAIGN_DAILY_GOLD, "channel_daily": CHANNEL_DAILY_GOLD}
+
+
+def create_reporting_views(spark: SparkSession, schema: str) -> None:
+    """Create or replace the reporting views over the tables of a catalog schema."""
+    tables = {name: f"{schema}.{stored}" for name, stored in VIEW_TABLES.items()}
+    for view, body in REPORTING_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{view} AS {body.format(**tables)}")
 
 
 def dataset_store(spark: SparkSession, source_dir: str) -> TableStore:
@@ -139,8 +148,7 @@ def gold_refresh(store: TableStore, silver) -> DataFrame:
 def publish_reporting_views(store: TableStore) -> DataFrame:
     """(Re)publish the three reporting views over the stored tables of the store's schema."""
     spark = store.spark
-    for view, body in REPORTING_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {store.qualified(view)} AS {body.format(schema=store.schema)}")
+    create_reporting_views(spark, store.schema)
     rows = run_concurrently([lambda v=view: (v, spark.table(store.qualified(v)).count())
                              for view in REPORTING_VIEWS])
     return _report(spark, rows, "view_name string, rows bigint")

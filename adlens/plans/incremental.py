@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adlens.operators import metrics
 from adlens.operators.running_kpis import campaign_daily_from_sums, key_sums, keyed_rows
 from adlens.plans.batch import (CAMPAIGN_DAILY_GOLD, CHANNEL_DAILY_GOLD, REPORTING_VIEWS, SILVER_TABLES,
-                                run_concurrently)
+                                create_reporting_views, run_concurrently)
 from adlens.session import use_utc
 from adlens.sources.raw import raw_path
 from adlens.sources.schemas import RAW_SCHEMAS
@@ -147,8 +147,7 @@ class LiveWarehouse:
                 nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in columns)
                 stored = f"(SELECT {nulls}) WHERE false"
             spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT {listed} FROM {stored}")
-        for view, body in REPORTING_VIEWS.items():
-            spark.sql(f"CREATE OR REPLACE VIEW {schema}.{view} AS {body.format(schema=schema)}")
+        create_reporting_views(spark, schema)
 
     def contents(self) -> DataFrame:
         """Row count, spend and revenue of every table and view, read by name."""

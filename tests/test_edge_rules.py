@@ -84,9 +84,26 @@ def test_channel_daily(raw):
     assert (n.clicks, n.revenue_usd, n.cvr_estimate, n.roas) == (1, 40.0, 1.0, 0.0)
 
 
-def test_cohort_ltv(raw):
+def test_campaign_performance(spark, raw):
+    """Campaign 9 and a NULL campaign are unknown; campaign 2 is listed twice."""
+    daily = metrics.campaign_daily_kpis(raw["campaigns"], raw["spend"], raw["impressions"], raw["clicks"], raw["orders"])
+    listed = raw["campaigns"].unionByName(raw["campaigns"].where("campaign_id = 2").selectExpr("* EXCEPT (campaign_name)", "'B2' AS campaign_name"))
+    rows = spark.sql(reports.CAMPAIGN_PERFORMANCE_VIEW, campaign_daily=daily, campaigns=listed).collect()
+    assert sorted((str(r.date), r.campaign_name, r.channel, r.spend_usd, r.clicks, r.revenue_usd) for r in rows if r.date) == [
+        (D1, "A", "search", 100.0, 3, 100.0), (D1, "B", "search", 50.0, 1, 100.0), (D1, "B2", "search", 50.0, 1, 100.0),
+        (D1, "C", "email", 20.0, 0, None), (D2, "A", "search", 30.0, 0, None)]
+
+
+def test_channel_cost_kpis(spark, raw):
+    daily = metrics.campaign_daily_kpis(raw["campaigns"], raw["spend"], raw["impressions"], raw["clicks"], raw["orders"])
+    rows = spark.sql(reports.CHANNEL_COST_KPIS_VIEW, channel_daily=metrics.channel_daily_kpis(daily)).collect()
+    got = {(r.date, r.channel): (r.cpc_estimate, r.cost_to_revenue_ratio) for r in rows}
+    assert got[(_d(D1), "search")] == (37.5, 0.75) and got[(_d(D1), "email")] == (None, None)
+
+
+def test_cohort_ltv(spark, raw):
     got = {(r.signup_week.date(), r.channel): r for r in
-           reports.cohort_ltv(raw["customers"], raw["orders"]).collect()}
+           spark.sql(reports.COHORT_LTV_VIEW, customers=raw["customers"], orders=raw["orders"]).collect()}
     assert (got[(_d("2024-01-08"), "search")].signups, got[(_d("2024-01-08"), "search")].revenue_usd) == (1, 40.0)
     email = got[(_d("2024-01-01"), "email")]
     assert (email.signups, email.buyers, email.revenue_usd, email.ltv_per_buyer) == (1, 0, None, 0.0)

@@ -75,7 +75,7 @@ def test_cohort_and_attribution_reports_agree_with_sql(spark, campaigns, spend,
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _write(folder, campaigns, spend, imps, clicks, orders, customers)
     layers = Layers(spark, folder)
-    assert_same(reports.cohort_ltv(layers.customers, layers.orders), reports.COHORT_LTV_SQL, folder)
+    assert_same(spark.sql(reports.COHORT_LTV_VIEW, customers=layers.customers, orders=layers.orders), reports.COHORT_LTV_SQL, folder)
     assert_same(performance.cohort_weekly_revenue(layers.customers, layers.orders),
                 performance.COHORT_WEEKLY_REVENUE_SQL, folder)
     assert_same(performance.signup_to_first_order_lag(layers.customers, layers.orders),
