@@ -43,6 +43,14 @@ def test_repeated_pairs_shrink():
         assert part.tolist() == ids[:at[1]][start:stop].tolist()
 
 
+def test_pairs_count_at_every_position():
+    for shift in range(3):  # made-up ids: the pair (7, 8) comes at every third position, all other ids once
+        ids = np.arange(1000, 1300, dtype=np.uint32)
+        ids[shift::3][:99], ids[shift + 1::3][:99] = 7, 8
+        symbols, _, rules = token_files.compress(ids, np.array([0, 300]), 50_000)
+        assert rules.tolist() == [[7, 8]] and len(symbols) == 201
+
+
 def test_packing(spark):
     rng = random.Random(2)
     for sizes in ([rng.randint(1, 100) for _ in range(500)], [60] * 9 + [41, 40, 20, 39], [100, 1], []):
