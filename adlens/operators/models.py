@@ -34,6 +34,7 @@ FEATURES = ["impressions", "clicks", "clicks_per_impression", "weekday"]
 HOLDOUT_BUCKETS = 5  # one bucket in five of the users is held out
 SEED = 42
 FIRST_TRIAL_MINUTES = 2.0
+TASKS_PER_CORE = 2  # of a trial's stages; every task reports to the driver, in hundreds of stages
 
 
 def with_predictors(training: DataFrame, *kept: str) -> DataFrame:
@@ -108,14 +109,16 @@ def model_search(training: DataFrame, timeout_minutes: float = 10.0,
     stopped) when it runs out. The first trial has at least ``FIRST_TRIAL_MINUTES``;
     if it doesn't end by then, the search fails with a ``TimeoutError``. Rows that agree in all predictors and the label are
     counted once and weighted, so a trial's work depends on the number of
-    different user-days, not on the number of clicks. The search is
+    different user-days, not on the number of clicks, and its number of tasks
+    on the cluster's cores, not on the input. The search is
     rejected when the held-out users hold a single class. Ties on AUC go to
     the lower trial id.
     """
     spark = training.sparkSession
     deadline = time.monotonic() + timeout_minutes * 60.0
     data = with_predictors(training).groupBy(*FEATURES, "label", "holdout").agg(
-        F.count(F.lit(1)).cast("double").alias("weight")).cache()
+        F.count(F.lit(1)).cast("double").alias("weight")).coalesce(
+        TASKS_PER_CORE * spark.sparkContext.defaultParallelism).cache()
     fit_rows = data.where(~F.col("holdout"))
     held_out = data.where(F.col("holdout"))
     classes = held_out.agg(F.countDistinct("label").alias("c")).first()["c"]

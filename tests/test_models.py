@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from adlens import queries
 from adlens.operators import models
@@ -55,6 +56,23 @@ def test_search_learns_planted_signal_and_respects_budget(spark):
     assert best.best and best.holdout_auc > 0.7
 
 
+def test_tasks_of_a_trial_follow_the_cores(spark):
+    parts = []
+
+    class Watched(LogisticRegression):
+        def _fit(self, dataset):
+            parts.append(dataset.rdd.getNumPartitions())
+            return super()._fit(dataset)
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "500")
+    try:
+        models.model_search(_planted(spark), candidates=[("logistic_regression", Watched(maxIter=2))])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(parts) == 1 and parts[0] <= models.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def test_saved_model_reloads_and_scores_identically(spark, tmp_path):
     df = _planted(spark, n=1500)
     store = TableStore(spark, str(tmp_path / "store"))
