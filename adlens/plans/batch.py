@@ -243,20 +243,53 @@ def _empty_as_null(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
+# Groups of rows, by a hash, whose contents are compared as a whole first.
+ROW_GROUPS = 4096
+
+
+def _row_group(df: DataFrame) -> Column:
+    return F.pmod(F.xxhash64(*df.columns), F.lit(ROW_GROUPS))
+
+
+def _group_sums(df: DataFrame) -> dict[int, tuple]:
+    """Group number -> row count and sums of two 64-bit hashes of its rows, each summed in halves.
+
+    A hash passes over NULLs, so each column's NULL flag is hashed as well.
+    """
+    parts = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+    halves = [F.sum(half) for seed in (1, 2) for h in [F.xxhash64(F.lit(seed), *parts)]
+              for half in (F.shiftright(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
+    return {row[0]: tuple(row)[1:] for row in df.groupBy(_row_group(df)).agg(F.count(F.lit(1)), *halves).collect()}
+
+
+def compare_rows(a: DataFrame, b: DataFrame) -> tuple[int, int, int]:
+    """Rows of ``a``, rows of ``b``, and the size of their multiset difference in both directions.
+
+    Only groups of rows whose counts or hash sums differ have their rows shuffled and compared, so
+    tables that agree are read once each and never moved.
+    """
+    left, right = run_concurrently([lambda: _group_sums(a), lambda: _group_sums(b)])
+    differing = [group for group in left.keys() | right.keys() if left.get(group) != right.get(group)]
+    mismatched = 0
+    if differing:
+        both = a.where(_row_group(a).isin(differing)).withColumn("_n", F.lit(1)).unionAll(
+            b.where(_row_group(b).isin(differing)).withColumn("_n", F.lit(-1)))
+        mismatched = both.groupBy(*a.columns).agg(F.abs(F.sum("_n")).alias("_n")).agg(F.sum("_n")).first()[0]
+    return sum(x[0] for x in left.values()), sum(x[0] for x in right.values()), mismatched
+
+
 def raw_csv_roundtrip(store: TableStore, spark: SparkSession, source_dir: str) -> DataFrame:
     """Export each raw input as CSV, read it back with its declared schema, count differences.
 
     ``mismatched_rows`` is the size of the multiset difference in both
-    directions (``exceptAll``), with empty text counted as NULL.
+    directions, with empty text counted as NULL.
     """
     def roundtrip(name: str) -> tuple[str, int, int, int]:
         original = read_raw(spark, source_dir, name)
         path = store.table_dir(f"{name}_csv")
         replace_csv(original, path)
         back = read_csv(spark, path, RAW_SCHEMAS[name])
-        a, b = _empty_as_null(original), _empty_as_null(back)
-        mismatched = a.exceptAll(b).count() + b.exceptAll(a).count()
-        return name, original.count(), back.count(), mismatched
+        return name, *compare_rows(_empty_as_null(original), _empty_as_null(back))
 
     rows = run_concurrently([lambda n=name: roundtrip(n) for name in RAW_TABLES])
     return _report(spark, rows,

@@ -93,6 +93,26 @@ def test_raw_csv_roundtrip_loses_nothing(spark):
         assert r.mismatched_rows == 0, r
 
 
+def test_row_comparison_finds_every_difference(spark):
+    from adlens.plans.batch import compare_rows
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def table(*rows):
+        return spark.createDataFrame(rows, "a string, b string, c double").mapInArrow(counted, "a string, b string, c double")
+
+    rows = [(str(i), None, i / 7) for i in range(50)] + [("x", None, 1.0)] * 3
+    assert compare_rows(table(*rows), table(*rows[::-1])) == (53, 53, 0) and read.value == 106  # each side is read once
+    assert compare_rows(table(*rows), table(*rows[:-1])) == (53, 52, 1)  # one copy is missing
+    assert compare_rows(table(*rows), table(*rows[:-1], (None, "x", 1.0))) == (53, 53, 2)  # a value moved to the next column
+    assert compare_rows(table(*rows), table(*rows[:-2], ("x ", None, 1.0), ("x", None, None))) == (53, 53, 4)
+    assert compare_rows(table(*rows), table(*rows).limit(0)) == (53, 0, 53)
+
+
 def test_recent_totals_and_forecast_follow_reference_date(spark):
     folder = data_dir("sf0.01")
     recent = queries.recent_channel_totals(spark, folder, as_of="2026-02-20").collect()
