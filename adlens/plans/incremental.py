@@ -25,7 +25,8 @@ from adlens.plans.batch import (CAMPAIGN_DAILY_GOLD, CHANNEL_DAILY_GOLD, REPORTI
 from adlens.session import use_utc
 from adlens.sources.raw import raw_path
 from adlens.sources.schemas import RAW_SCHEMAS
-from adlens.sources.tables import folder_tag, in_values, overwrite_partitions, read_partitions, storage_root
+from adlens.sources.tables import (folder_tag, in_values, overwrite_batch, overwrite_partitions, read_partitions,
+                                   storage_root)
 
 #: Raw input -> cleaned table.
 CLEANED = {raw: silver for silver, (raw, *_) in SILVER_TABLES.items()}
@@ -74,11 +75,10 @@ class LiveWarehouse:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
 
         def store(rows: DataFrame, batch_id: int) -> None:
-            number = F.lit(batch_id).cast("bigint")
-            overwrite_partitions(rows.withColumn("batch", number), f"{self.root}/{CLEANED[raw]}", "batch")
+            overwrite_batch(rows, f"{self.root}/{CLEANED[raw]}", batch_id)
             if raw in DATED:
                 new = key_sums(keyed_rows(raw, self._cleaned(raw).where(F.col("batch") == batch_id)))
-                overwrite_partitions(new.withColumns({"source": F.lit(raw), "batch": number}),
+                overwrite_partitions(new.withColumns({"source": F.lit(raw), "batch": F.lit(batch_id).cast("bigint")}),
                                      f"{self.root}/sums", "date", "source", "batch")
 
         return (cleaner(reader.parquet(raw_path(self.source_dir, raw))).writeStream.foreachBatch(store)

@@ -161,8 +161,17 @@ def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     rows.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
+def overwrite_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Write ``rows`` under ``path`` as the partition ``batch``, replacing what it held.
+
+    As all rows fall in one partition, every task writes a file of its own and no row is shuffled.
+    """
+    (rows.withColumn("batch", F.lit(batch).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+
+
 def read_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """What :func:`overwrite_partitions` left under ``path``; no rows when nothing was written yet."""
+    """What :func:`overwrite_partitions` or :func:`overwrite_batch` left under ``path``; no rows when nothing was written yet."""
     if not _Fs(spark, path).exists(path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)

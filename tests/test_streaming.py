@@ -97,6 +97,19 @@ def test_replayed_batches_replace_their_partition(spark, tmp_path):
     assert stored.where(in_values(stored.d, [])).count() == 0 and stored.where(in_values(stored.d, ["a", None])).count() == 3
 
 
+def test_a_batch_is_stored_without_a_shuffle(spark, tmp_path):
+    from adlens.sources.tables import overwrite_batch, read_partitions
+    path, sc = str(tmp_path / "rows"), spark.sparkContext
+    sc.setJobGroup("store batches", "")
+    for batch, count in ((0, 5), (1, 7), (1, 7)):  # the second batch comes again
+        overwrite_batch(spark.range(0, count, 1, 3), path, batch)
+    jobs = [sc.statusTracker().getJobInfo(i) for i in sc.statusTracker().getJobIdsForGroup("store batches")]
+    sc.setJobGroup("tests", "")
+    assert len(jobs) == 3 and all(len(job.stageIds) == 1 for job in jobs)
+    stored = read_partitions(spark, path, spark.range(1).selectExpr("id", "id AS batch").schema)
+    assert {r.batch: r["count"] for r in stored.groupBy("batch").count().collect()} == {0: 5, 1: 7}
+
+
 def test_rows_count_however_late(spark, tmp_path):
     """A click ten days and an order thirty days behind the rest still count after a restart (made-up rows)."""
     folder, state = tmp_path / "in", str(tmp_path / "state")
