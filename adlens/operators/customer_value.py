@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,25 +57,42 @@ def customer_value_forecast(customers: DataFrame, orders: DataFrame, impressions
     Most customers buy nothing, some a lot: a Tweedie regression with a log link fits such amounts
     and never predicts less than 0. It learns from customers whose 30 days are over, apart from the
     :func:`held_out` ones. Without such customers, or without any revenue, all predictions are 0.
+
+    Customers who agree in all that the model sees are counted once and weighted. Their counts are
+    kept while it is fitted, so its many passes never go back to the events.
     """
     rows = customer_weeks(customers, orders, impressions, clicks)
     result = ["user_id", "signup_date", "channel", "first_week_usd", "later_usd"]
-    sizes = [f"log_{c}" for c in ("first_week_usd", "early_orders", "early_impressions", "early_clicks")]
-    data = rows.withColumns({c: F.log1p(c.removeprefix("log_")) for c in sizes}).withColumns({
-        "bought": (F.col("early_orders") > 0).cast("double"), "clicked": (F.col("early_clicks") > 0).cast("double")})
-    fitted = data.where(F.col("later_usd").isNotNull() & ~held_out())
-    common = [r.channel for r in fitted.where("channel IS NOT NULL").groupBy("channel").count()
-              .orderBy(F.desc("count"), "channel").limit(MOST_CHANNELS).collect()]
-    group = F.when(F.col("channel").isin(common), F.concat(F.lit("="), "channel")).otherwise("other")
-    data, fitted = data.withColumn("channel_group", group), fitted.withColumn("channel_group", group)
-    if not (fitted.agg(F.sum("later_usd")).first()[0] or 0) > 0:
-        return data.select(*result, F.lit(0.0).alias("predicted_usd"))
-    model = Pipeline(stages=[
-        StringIndexer(inputCol="channel_group", outputCol="channel_number", handleInvalid="keep"),
-        OneHotEncoder(inputCol="channel_number", outputCol="channel_flags"),
-        VectorAssembler(inputCols=["bought", "clicked", *sizes, "channel_flags"], outputCol="predictors"),
-        GeneralizedLinearRegression(family="tweedie", variancePower=1.5, linkPower=0.0, regParam=0.001, maxIter=50,
-                                    featuresCol="predictors", labelCol="later_usd", predictionCol="predicted"),
-    ]).fit(fitted)
+    facts = ["first_week_usd", "early_orders", "early_impressions", "early_clicks"]
+
+    def with_predictors(found: DataFrame, common: list[str]) -> DataFrame:
+        group = F.when(F.col("channel").isin(common), F.concat(F.lit("="), "channel")).otherwise("other")
+        return found.withColumns({f"log_{c}": F.log1p(c) for c in facts} | {
+            "bought": (F.col("early_orders") > 0).cast("double"), "clicked": (F.col("early_clicks") > 0).cast("double"),
+            "channel_group": group})
+
+    def most_frequent(found: DataFrame, column: str) -> DataFrame:
+        return found.groupBy(column).agg(F.sum("customers").alias("n")).orderBy(F.desc("n"), column)
+
+    known = rows.where(F.col("later_usd").isNotNull() & ~held_out()).groupBy("channel", *facts, "later_usd").agg(
+        F.count(F.lit(1)).cast("double").alias("customers")).coalesce(
+        2 * rows.sparkSession.sparkContext.defaultParallelism).cache()
+    try:
+        if not (known.agg(F.sum("later_usd")).first()[0] or 0) > 0:
+            return rows.select(*result, F.lit(0.0).alias("predicted_usd"))
+        common = [r.channel for r in most_frequent(known.where("channel IS NOT NULL"), "channel").limit(MOST_CHANNELS).collect()]
+        fitted = with_predictors(known, common)
+        groups = [r.channel_group for r in most_frequent(fitted, "channel_group").collect()]
+        model = Pipeline(stages=[
+            StringIndexerModel.from_labels(groups, inputCol="channel_group", outputCol="channel_number", handleInvalid="keep"),
+            OneHotEncoder(inputCol="channel_number", outputCol="channel_flags"),
+            VectorAssembler(inputCols=["bought", "clicked", *[f"log_{c}" for c in facts], "channel_flags"], outputCol="predictors"),
+            GeneralizedLinearRegression(family="tweedie", variancePower=1.5, linkPower=0.0, regParam=0.001, maxIter=50,
+                                        featuresCol="predictors", labelCol="later_usd", predictionCol="predicted",
+                                        weightCol="customers"),
+        ]).fit(fitted)
+    finally:
+        known.unpersist()
     # The log link can overflow for amounts far outside the fitted ones.
-    return model.transform(data).select(*result, F.least("predicted", F.lit(1e12)).alias("predicted_usd"))
+    return model.transform(with_predictors(rows, common)).select(
+        *result, F.least("predicted", F.lit(1e12)).alias("predicted_usd"))

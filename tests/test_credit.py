@@ -153,6 +153,21 @@ def test_customer_value_ranks_held_out_users(spark):
     assert known.later_usd.head(len(known) // 5).sum() >= 0.5 * known.later_usd.sum()
 
 
+def test_customer_value_reads_events_twice(spark):
+    """Once to fit the model, however many passes that takes, and once to predict."""
+    read, folder = spark.sparkContext.accumulator(0), data_dir("sf0.01")
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    people, sold, seen, clicked = (getattr(queries, f"clean_{name}")(spark, folder) for name in ("customers", "orders", "impressions", "clicks"))
+    forecast = customer_value.customer_value_forecast(people, sold, seen, clicked.mapInArrow(counted, clicked.schema))
+    assert forecast.agg(F.max("predicted_usd")).first()[0] > 0
+    assert read.value == 2 * clicked.count()
+
+
 def test_retargeting_audience(spark):
     """As of day 20: user 1 waits, 2 ordered since, 3 clicked too long ago, 4 ordered before the click."""
     seen = clicks(spark, (1, 11, 10, 9), (1, 12, 18, 9), (1, 10, 18, 9), (1, 5, 21, 9), (2, 10, 15, 9), (3, 10, 6, 9), (4, None, 19, 9), (None, 10, 19, 9))
