@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from adlens.functions.kpi import ratio_or_null, week_monday
 from adlens.operators.clean import SILVER_CTES_SQL
 
-# Relative standard error of approximate distinct counts (about 1%).
-REACH_RSD = 0.01
 # log2 of the HyperLogLog sketch size used for mergeable reach (about 0.8% error).
 REACH_SKETCH_LG_K = 14
 # Rank accuracy of approximate percentiles: rank error at most n / accuracy.
@@ -112,13 +110,17 @@ def frequency_conversion_curve(impressions: DataFrame, orders: DataFrame) -> Dat
                     (F.col("converted_user_days") / F.col("user_days")).alias("conversion_rate"))
 
 
-def approx_daily_campaign_reach(impressions: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
-    """Exact impressions and approximate distinct users per (date, campaign)."""
+def approx_daily_campaign_reach(impressions: DataFrame, lg_k: int = REACH_SKETCH_LG_K) -> DataFrame:
+    """Exact impressions and approximate distinct users per (date, campaign).
+
+    There can be millions of these groups, most of them small. A sketch grows with the users it has
+    seen, and a task with many groups sorts its rows and holds one sketch at a time.
+    """
     known = impressions.where(F.col("event_date").isNotNull() & F.col("campaign_id").isNotNull()
                               & F.col("user_id").isNotNull())
     return known.groupBy(F.col("event_date").alias("date"), "campaign_id").agg(
         F.count(F.lit(1)).alias("impressions"),
-        F.approx_count_distinct("user_id", rsd).alias("reach"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("reach"))
 
 
 def approx_channel_weekly_reach(campaigns: DataFrame, impressions: DataFrame, clicks: DataFrame,

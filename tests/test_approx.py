@@ -5,6 +5,7 @@ import math
 import pytest
 
 from adlens import queries
+from adlens.operators import audience
 from adlens.operators.clean import SILVER_CTES_SQL
 from tests.conftest import data_dir
 from tests.oracle import duckdb_rows
@@ -25,6 +26,12 @@ def test_daily_campaign_reach_within_bound(spark, scale):
         assert abs(approx - reach) <= max(2, 0.05 * reach)
 
 
+def test_reach_of_small_groups_is_exact(spark):
+    seen = spark.range(400 * 60).selectExpr("DATE'2026-01-01' AS event_date", "CAST(id % 400 AS int) AS campaign_id", "CAST(id AS int) AS user_id")
+    found = audience.approx_daily_campaign_reach(seen.unionAll(seen)).collect()
+    assert len(found) == 400 and {(r.impressions, r.reach) for r in found} == {(120, 60)}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_channel_weekly_reach_within_bound(spark, scale):
     folder = data_dir(scale)
