@@ -24,15 +24,21 @@ def automated_users(impressions: DataFrame, clicks: DataFrame, min_impressions:
 
 def checked_events(impressions: DataFrame, clicks: DataFrame, min_impressions: int = 500,
                    max_ctr: float = 0.01) -> DataFrame:
-    """Distinct raw rows of both inputs with ``copies`` and whether their user is ``automated``.
+    """:func:`marked_events` with the users that :func:`automated_users` finds."""
+    return marked_events(impressions, clicks, automated_users(impressions, clicks, min_impressions, max_ctr))
+
+
+def marked_events(impressions: DataFrame, clicks: DataFrame, automated: DataFrame) -> DataFrame:
+    """Distinct raw rows of both inputs with ``copies`` and whether their user is among the ``automated``.
 
     ``is_click`` names the input. Equal rows meet in an aggregation that combines them before the
-    shuffle, so neither a resent file nor an automated user makes one task heavy.
+    shuffle, so neither a resent file nor an automated user makes one task heavy. When ``automated``
+    is a stored table, Spark knows that it is small and marks the rows without a second shuffle.
     """
     columns = [f.name for f in EVENTS.fields]
     both = impressions.select(F.lit(False).alias("is_click"), *columns).unionByName(
         clicks.select(F.lit(True).alias("is_click"), *columns))
-    flagged = automated_users(impressions, clicks, min_impressions, max_ctr).withColumn("automated", F.lit(True))
+    flagged = automated.withColumn("automated", F.lit(True))
     rows = both.groupBy("is_click", *columns).agg(F.count(F.lit(1)).alias("copies"))
     return (rows.join(flagged, "user_id", "left")
             .select("is_click", *columns, "copies", F.coalesce("automated", F.lit(False)).alias("automated")))

@@ -415,9 +415,10 @@ def cross_channel_reach(spark: SparkSession, source_dir: str) -> DataFrame:
 def invalid_traffic_filter(spark: SparkSession, source_dir: str, min_impressions: int = 500,
                            max_ctr: float = 0.01) -> DataFrame:
     """Stores valid and rejected ad events and reports their numbers per date and campaign."""
-    raw = _raw_tables(spark, source_dir)
-    checked = traffic.checked_events(raw["impressions"], raw["ad_clicks"], min_impressions, max_ctr)
-    return batch.traffic_refresh(batch.dataset_store(spark, source_dir), checked)
+    raw, store = _raw_tables(spark, source_dir), batch.dataset_store(spark, source_dir)
+    events = raw["impressions"], raw["ad_clicks"]
+    automated = store.write(traffic.automated_users(*events, min_impressions, max_ctr), "automated_users")
+    return batch.traffic_refresh(store, traffic.marked_events(*events, automated))
 
 
 # Forecasts ------------------------------------------------------------------------

@@ -83,6 +83,15 @@ def test_invalid_traffic(spark):
     assert rejected == {(1, False): ("automated", 6), (2, False): ("repeated", 1), (3, True): ("repeated", 2)}
 
 
+def test_marking_stored_users_shuffles_events_once(spark, tmp_path):
+    folder, stored = data_dir("sf0.01"), str(tmp_path / "users")
+    events = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("impressions", "ad_clicks")]
+    traffic.automated_users(*events).write.parquet(stored)
+    marked = traffic.marked_events(*events, spark.read.parquet(stored))
+    assert marked._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert marked.exceptAll(traffic.checked_events(*events)).count() == 0
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_traffic_alerts_and_reach_match_reference_sql(spark, scale):
     folder = data_dir(scale)
