@@ -3,10 +3,11 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from adlens.llm import jaccard_join
-from adlens.llm.jaccard_join import dealt, jaccard_components, one_of_each_group
+from adlens.llm.jaccard_join import _gatherings, dealt, jaccard_components, one_of_each_group, summaries
 from adlens.llm.line_dedup import NEAR_WORDS, drop_repeated_lines
 
 WORDS = [f"w{i}" for i in range(60)]
@@ -74,6 +75,26 @@ def test_texts_on_one_template(spark):
     test_components_match_brute_force(spark, [*enumerate(texts), (3, texts[3]), (None, texts[5])])
 
 
+def test_long_texts_are_told_apart(spark):
+    """Two made-up texts in five versions each: only versions of one text are compared as sets."""
+    rng = random.Random(3)
+    bases = [[str(rng.randrange(10**6)) for _ in range(size)] for size in (9_000, 10_000)]
+    docs = spark.createDataFrame([(5 * k + i, " ".join([*base[500 * i:], *map(str, range(300 * i))])) for k, base in enumerate(bases) for i in range(5)], "row_key long, text string")
+    rows = summaries(docs.coalesce(1)).orderBy("row_key").toArrow().combine_chunks()
+    ids, size = rows.column("set_id"), rows.column("n_shingles")
+    same = pa.array([0] * len(ids))
+    task = {"reach": size, "component": ids, "chosen": pa.array([True] * len(ids)), "own_part": same, "own_turn": same, "part": same, "turn": same}
+    for name, values in task.items():
+        rows = rows.append_column(name, values)
+    found = _gatherings(rows)
+    text = {i: number // 5 for number, i in enumerate(ids.to_pylist())}
+    gathered: dict = {}
+    for gathering, i in zip(found["gathering"].to_pylist(), found["set_id"].to_pylist(), strict=True):
+        gathered.setdefault(gathering, set()).add(text[i])
+    assert sorted(gathered.values(), key=min) == [{0}, {1}]
+    test_components_match_brute_force(spark, [tuple(r) for r in docs.collect()])
+
+
 def repeats(later, earlier):
     if later == earlier:
         return True
