@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adlens.llm.pieces import codec, decode_pieces, default_model, encode_pieces
+from adlens.llm.pieces import PieceCodec, codec, decode_pieces, default_model, encode_pieces
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +36,16 @@ def test_long_text_without_spaces(library):
     assert len(list(codec(default_model()).stream(text))) > 10  # committed in portions
 
 
+def test_short_units_are_searched_together(library, monkeypatch):
+    """Made-up words between spaces, some with characters that have no piece; only the long one is searched alone."""
+    alone, stream = [], PieceCodec.stream
+    monkeypatch.setattr(PieceCodec, "stream", lambda self, unit: alone.append(unit) or stream(self, unit))
+    long = "erwhthattion" * 9
+    texts = [f"shreonlyea, {long} 喜\U0001f9ff\U0001f9ff.\nEses", "", "onwhblere  $$$" + " tionoire\0a" * 3, None, long]
+    assert ids_of(texts) == [library.encode(text or "") for text in texts]
+    assert alone == ["▁" + long]
+
+
 def test_whole_documents(spark, library):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet")).select("doc_id", "text", "lang")
     for row in decode_pieces(encode_pieces(docs, default_model()), default_model()).collect():
